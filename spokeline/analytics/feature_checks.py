@@ -1,0 +1,127 @@
+"""Whether the features are fit to learn from: collinearity, sparsity, collisions, drift and serving skew."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spokeline.execution import checkpoint, materialize
+from spokeline.functions.geo import od_encoded
+from spokeline.operators.grouping import aggregate, value_band, with_totals_before
+from spokeline.operators.holidays import flag_holidays
+from spokeline.operators.nearest import nearest_sites
+from spokeline.operators.weather import attach_weather_as_of
+from spokeline.schemas import LABEL, WEATHER_FEATURES
+
+SUSPECT_PAIRS = {
+    "corr_actual_vs_apparent": ("actual_temp", "apparent_temp"),
+    "corr_snowfall_vs_snow_depth": ("snowfall", "snow_depth"),
+    "corr_euclidean_vs_manhattan": ("euclidean_dist_m", "manhattan_dist_m"),
+}
+ZONE_FEATURES = (*(f"{end}_h3_r{size}" for end in ("origin", "dest") for size in (7, 8, 9)), "od_pair_r8", "od_pair_r9")
+CONTINUOUS_FEATURES = (LABEL, "euclidean_dist_m", "dist_ratio", *WEATHER_FEATURES)
+SERVED_DIFFERENTLY = ("is_holiday", *WEATHER_FEATURES)
+
+_SPLITS = ("train", "test")
+_SPLIT_COUNTS = tuple(f"count_if(split = '{split}') AS {split}" for split in _SPLITS)
+
+
+def correlations(features: DataFrame, pairs: Mapping[str, tuple[str, str]] = SUSPECT_PAIRS) -> DataFrame:
+    """One row with the Pearson correlation of each named pair; null, not an error, for a constant column."""
+    return features.selectExpr(
+        *(
+            f"if(min({x}) < max({x}) AND min({y}) < max({y}),"
+            f" try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})), NULL) AS {name}"
+            for name, (x, y) in pairs.items()
+        )
+    )
+
+
+def sparsity(both_splits: DataFrame, columns: Sequence[str] = ZONE_FEATURES) -> DataFrame:
+    """How thinly the training rows spread over each column's values, and how many test rows fall outside them."""
+    values = aggregate(both_splits.unpivot("split", list(columns), "feature", "value"), ["feature", "value"], *_SPLIT_COUNTS)
+    # n rows allow fewer than sqrt(2n) different counts, which bounds the state of this exact median.
+    summary = aggregate(
+        values,
+        ["feature"],
+        "count_if(train > 0) AS train_values",
+        "count_if(train = 1) AS single_values",
+        "median(nullif(train, 0)) AS median_rows",
+        "nullif(max(train), 0) AS max_rows",
+        "sum(if(train = 0, test, 0)) AS unseen_test_rows",
+    )
+    return _one_row_each(summary, columns).fillna(0, ["train_values", "single_values", "unseen_test_rows"])
+
+
+def code_collisions(zoned_trips: DataFrame) -> DataFrame:
+    """The hashed codes that several zone pairs share. A code holds about a millionth of the pairs."""
+    pairs = aggregate(zoned_trips, ["od_pair_r9"], "count(*) AS trips")
+    codes = aggregate(
+        pairs,
+        [od_encoded("od_pair_r9").cast("long").alias("od_code")],
+        "count(*) AS pair_count",
+        "sort_array(collect_list(od_pair_r9)) AS pairs",
+        "sum(trips) AS trips",
+    )
+    return codes.where("pair_count > 1")
+
+
+def drift(both_splits: DataFrame, columns: Sequence[str] = CONTINUOUS_FEATURES) -> DataFrame:
+    """Each column's mean and spread in both splits, and their exact Kolmogorov-Smirnov distance at 6 places."""
+    rows = checkpoint(both_splits.selectExpr("split", *columns))
+    moments = (
+        f"struct('{name}' AS feature, "
+        + ", ".join(
+            f"{function}({name}) FILTER (WHERE split = '{split}') AS {split}_{measure}"
+            for measure, function in (("mean", "avg"), ("stddev", "stddev_pop"), ("rows", "count"))
+            for split in _SPLITS
+        )
+        + ")"
+        for name in columns
+    )
+    summary = materialize(rows.selectExpr(f"inline(array({', '.join(moments)}))"))
+
+    # Rounding is costly, so equal values are counted together first.
+    exact = aggregate(rows.unpivot("split", list(columns), "feature", "value"), ["feature", "value"], *_SPLIT_COUNTS)
+    counts = aggregate(exact, ["feature", F.expr("round(value, 6) AS value")], "sum(train) AS train", "sum(test) AS test")
+    running = with_totals_before(counts.withColumn("band", value_band("value")), ["feature"], ["band", "value"], *_SPLITS)
+    gap = "try_divide(train_before + train, train_rows) - try_divide(test_before + test, test_rows)"
+    distances = aggregate(running.join(summary, "feature"), ["feature"], f"max(abs({gap})) AS ks_distance")
+    return summary.join(distances, "feature", "left").drop("train_rows", "test_rows")
+
+
+def serving_skew(features: DataFrame, stations: DataFrame, readings: DataFrame, served_holidays: DataFrame) -> DataFrame:
+    """How much the features of real trips change when they are built the way requests are.
+
+    Scoring sees one place's weather over the last day and its own holiday calendar, where training sees the
+    city's mean over all history. ``features`` also carries ``start_station_id``; the weather site nearest
+    that station stands in for the forecast.
+    """
+    sites = aggregate(readings, ["location"], "min_by(lat, datetime) AS lat", "min_by(lon, datetime) AS lon")
+    nearest = materialize(nearest_sites(stations, "short_name", sites, "location").toDF("start_station_id", "location"))
+    trained = features.selectExpr(
+        "start_station_id", "started_at", *(f"double({name}) AS trained_{name}" for name in SERVED_DIFFERENTLY)
+    )
+    served = attach_weather_as_of(trained.join(nearest, "start_station_id"), readings, "location", "started_at")
+    differences = flag_holidays(served, served_holidays, "started_at").selectExpr(
+        *(f"double({name}) - trained_{name} AS {name}" for name in SERVED_DIFFERENTLY)
+    )
+    noticeable = differences.unpivot([], list(SERVED_DIFFERENTLY), "feature", "difference").withColumn(
+        "difference", F.expr("if(abs(difference) <= 1e-6, 0, difference)")
+    )
+    summary = aggregate(
+        noticeable,
+        ["feature"],
+        "count(difference) AS compared",
+        "count_if(difference != 0) AS differing",
+        "avg(difference) AS mean_difference",
+        "avg(abs(difference)) AS mean_abs_difference",
+        "max(abs(difference)) AS max_abs_difference",
+    )
+    return _one_row_each(summary, SERVED_DIFFERENTLY).fillna(0, ["compared", "differing"])
+
+
+def _one_row_each(summary: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Keep every feature in a summary, also when there were no rows to summarise."""
+    names = summary.sparkSession.range(1).select(F.explode(F.lit(list(features))).alias("feature"))
+    return names.join(summary, "feature", "left")

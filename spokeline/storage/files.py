@@ -1,0 +1,54 @@
+"""Small markers and listings on whichever file system Spark is configured for."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, local or remote."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def resolve(self) -> tuple:
+        """The Hadoop file system and path objects behind this location."""
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def absolute(self) -> "Location":
+        system, path = self.resolve()
+        return Location(self.spark, system.makeQualified(path).toString())
+
+    def exists(self) -> bool:
+        system, path = self.resolve()
+        return system.exists(path)
+
+    def make_folder(self) -> None:
+        system, path = self.resolve()
+        system.mkdirs(path)
+
+    def children(self) -> list[str]:
+        """Names directly inside this folder; none if it does not exist."""
+        system, path = self.resolve()
+        if not system.exists(path):
+            return []
+        return sorted(status.getPath().getName() for status in system.listStatus(path))
+
+    def read_text(self) -> str:
+        system, path = self.resolve()
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str = "") -> None:
+        system, path = self.resolve()
+        stream = system.create(path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
