@@ -15,6 +15,7 @@ from spokeline.operators.holidays import holiday_calendar
 from spokeline.operators.stations import attach_positions_as_of, attach_stations
 from spokeline.operators.trips import STATION_IDS
 from spokeline.operators.weather import city_weather, with_rain_history
+from spokeline.operators.world_zones import with_world_cells
 from spokeline.operators.zones import Grid, with_city_cells
 from spokeline.plans.ingestion import station_change_history
 from spokeline.schemas import FEATURE_TABLE, STATION_TABLE
@@ -80,6 +81,11 @@ def trip_zone_pairs(spark: SparkSession, data_dir: str, grid: Grid = with_city_c
     return zoned.selectExpr("ride_id", "started_at", *cells, "od_pair_r9", "od_pair_r8", "od_encoded")
 
 
+def global_hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`trip_zone_pairs`, with the ids of the worldwide H3 grid that outside data and other cities use."""
+    return trip_zone_pairs(spark, data_dir, with_world_cells)
+
+
 def feature_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source month, how many trips survive each stage on the way to the feature table."""
     landed = Landed(spark, data_dir)
