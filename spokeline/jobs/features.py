@@ -20,6 +20,8 @@ from spokeline.schemas import DELIVERED_TRIP, FEATURE_TABLE, STAGED_FEATURES, ST
 from spokeline.sources.landed import Landed
 from spokeline.storage.store import LATEST_LOAD, Store
 
+MONTHS_PER_STEP = 24
+
 log = logging.getLogger(__name__)
 
 
@@ -78,7 +80,7 @@ def backfill_features(
     builder: FeatureBuilder,
     trips: DataFrame,
     months: Sequence[str],
-    months_per_step: int = 24,
+    months_per_step: int = MONTHS_PER_STEP,
     run_id: str | None = None,
 ) -> None:
     """Replace ``months`` of the feature table, several at a time so that one pass fills the cluster.
