@@ -12,6 +12,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 
 from spokeline.schemas import STATION, TRIP
+from tests.support import BOM
 
 
 def landed_rows(folder: str, table: str) -> list[dict]:
@@ -19,7 +20,7 @@ def landed_rows(folder: str, table: str) -> list[dict]:
 
 
 def csv_records(text: str, columns: Sequence[str]) -> list[dict]:
-    reader = csv.DictReader(io.StringIO(text.removeprefix("﻿"), newline=""))
+    reader = csv.DictReader(io.StringIO(text.removeprefix(BOM), newline=""))
     return [{name: record.get(name) or None for name in columns} for record in reader]
 
 

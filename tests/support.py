@@ -1,21 +1,32 @@
-"""Comparing tables, and building small inputs."""
+"""Comparing tables, building small made-up inputs, and stopping jobs."""
 
 import io
-import math
+import json
 import os
 import zipfile
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spokeline.operators.features import FeatureBuilder, placed_stations
+from spokeline.operators.weather import city_weather
 from spokeline.plans import sql
+from spokeline.schemas import HOLIDAY, STATION, TRIP, WEATHER_READING
 from spokeline.sources.landed import LANDED_TABLES
+from spokeline.sources.weather import HISTORY_ARRAYS
+
+BOM = "\N{BYTE ORDER MARK}"
 
 
 def data_dir(scale: str) -> str:
@@ -40,30 +51,35 @@ def expected_rows(statement: str, folder: str, **replacements: pa.Table) -> pa.T
         return connection.sql(sql.statement(statement)).to_arrow_table()
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _in_order(table: pa.Table) -> pa.Table:
     """Rows ordered by their exact columns first, so that rounding noise cannot change the order."""
-    inexact = [pa.types.is_floating(kind) for kind in table.schema.types]
-
-    def order(row: tuple) -> tuple:
-        exact = [repr(value) for value, is_float in zip(row, inexact) if not is_float]
-        return exact, [math.inf if value is None else round(value, 5) for value, is_float in zip(row, inexact) if is_float]
-
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
-
-
-def _same(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-8)
-    return type(left) is type(right) and left == right
+    flat = [column for column in table.columns if not pa.types.is_nested(column.type)]
+    keys = [column for column in flat if not pa.types.is_floating(column.type)]
+    keys += [pc.round(column, 5) for column in flat if pa.types.is_floating(column.type)]
+    order = pa.table({str(position): column for position, column in enumerate(keys)})
+    return table.take(pc.sort_indices(order, [(name, "ascending") for name in order.column_names]))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Both have the same columns and the same rows, repeats included, in any order."""
+    """Both have the same columns and types and the same rows, repeats included, in any order."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(map(_same, got, wanted)), f"{got} != {wanted}"
+    for name, got, wanted in zip(actual.column_names, _in_order(actual).columns, _in_order(expected).columns):
+        assert pa.types.is_nested(got.type) or got.type == wanted.type, f"{name} is {got.type}, not {wanted.type}"
+        if pa.types.is_floating(got.type):
+            assert got.is_null().equals(wanted.is_null()), f"{name} is null in other rows"
+            np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-8, err_msg=name)
+        elif not got.equals(wanted):
+            for got_value, wanted_value in zip(got.to_pylist(), wanted.to_pylist()):
+                assert got_value == wanted_value, f"{name}: {got_value!r}, expected {wanted_value!r}"
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """Some columns as sorted tuples, or one column as sorted values. Nulls come first."""
+    found = [tuple(row) for row in rows.selectExpr(*columns).collect()]
+    found.sort(key=lambda row: [(value is not None, value) for value in row])
+    return [row[0] for row in found] if len(columns) == 1 else found
 
 
 def at(text: str) -> datetime:
@@ -81,15 +97,8 @@ def frame(spark: SparkSession, rows: Iterable[Mapping | tuple], schema: StructTy
     return spark.createDataFrame(as_table(rows, schema), schema)
 
 
-def values(rows: DataFrame, *columns: str) -> list:
-    """Some columns as sorted tuples, or one column as sorted values. Nulls come first."""
-    found = [tuple(row) for row in rows.selectExpr(*columns).collect()]
-    found.sort(key=lambda row: [(value is not None, value) for value in row])
-    return [row[0] for row in found] if len(columns) == 1 else found
-
-
 def trip(ride_id: str | None, start: str = "2025-01-10 08:00", end: str | None = None, **changes: object) -> dict:
-    """A made-up delivered trip that is usable unless ``changes`` spoil it."""
+    """A delivered trip that is usable unless ``changes`` spoil it."""
     return {
         "ride_id": ride_id,
         "rideable_type": "classic_bike",
@@ -103,9 +112,52 @@ def trip(ride_id: str | None, start: str = "2025-01-10 08:00", end: str | None =
     }
 
 
+def trip_csv(*trips: Mapping) -> str:
+    lines = [TRIP.names, *([str(row[name] or "") for name in TRIP.names] for row in trips)]
+    return "".join(",".join(line) + "\n" for line in lines)
+
+
 def zipped(members: Mapping[str, str | bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", compression) as archive:
         for name, content in members.items():
             archive.writestr(name, content)
     return buffer.getvalue()
+
+
+def archive_table(spark: SparkSession, *contents: bytes | None, month: str = "202501", first_id: int = 0) -> DataFrame:
+    """Archives of one month that landed at the same moment, so that their ids decide which is newer."""
+    rows = [(n, f"{month}-rides.zip", at("2026-01-01"), content) for n, content in enumerate(contents, first_id)]
+    return frame(spark, rows, LANDED_TABLES["trip_archives"][0])
+
+
+def document_table(spark: SparkSession, table: str, *bodies: str | None, first_id: int = 0) -> DataFrame:
+    """Documents fetched at the same moment, so that their ids decide which is newer."""
+    rows = [(n, at("2026-01-01"), body) for n, body in enumerate(bodies, first_id)]
+    return frame(spark, rows, LANDED_TABLES[table][0])
+
+
+def weather_document(location: str | None, times: list, rain: list, **arrays: list | None) -> str:
+    """A weather document in which every measure but the rain is 1."""
+    hourly = {"time": times} | dict.fromkeys(HISTORY_ARRAYS, [1] * len(times)) | {"precipitation": rain} | arrays
+    return json.dumps({"location": {"name": location, "lat": 40.7, "lon": -74}, "hourly": hourly})
+
+
+def small_builder(spark: SparkSession) -> FeatureBuilder:
+    """Two stations, weather at 08:00 on the 10th of January to March 2025, and a holiday on 10 January."""
+    stations = frame(spark, [("1.10", "North", 40.76, -73.98), ("2.20", "South", 40.74, -73.99)], STATION)
+    readings = [(at(f"2025-0{month}-10 08:00"), "site", *[1.0] * 8) for month in (1, 2, 3)]
+    holidays = frame(spark, [(at("2025-01-10").date(), "Test Day", 2025, "state")], HOLIDAY)
+    return FeatureBuilder(placed_stations(stations), city_weather(frame(spark, readings, WEATHER_READING)), holidays)
+
+
+@contextmanager
+def stopping(owner: type, method: str, after: Callable[..., object] = lambda *arguments: None) -> Iterator[None]:
+    """Within the block, calling ``owner.method`` does only ``after`` and then stops the job."""
+
+    def stop(*arguments, **options):
+        after(*arguments, **options)
+        raise RuntimeError("stopped on purpose")
+
+    with mock.patch.object(owner, method, stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
