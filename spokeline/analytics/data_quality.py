@@ -37,7 +37,8 @@ def unknown_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
         "min(source_month) AS first_month",
         "max(source_month) AS last_month",
     )
-    by_value = aggregate(_with_numeric_value(stations), ["value"], "if(count(*) = 1, min(short_name), NULL) AS likely_station")
+    only_match = "if(count(*) = 1, min(short_name), NULL) AS likely_station"
+    by_value = aggregate(_with_numeric_value(stations), ["value"], only_match)
     matched = _with_numeric_value(unknown).join(by_value, "value", "left")
     return matched.drop("value").withColumnRenamed("short_name", "station_id")
 
@@ -70,7 +71,9 @@ def forecast_errors(forecast_hours: DataFrame, city_weather: DataFrame) -> DataF
     """How far forecast temperature and rain were from what was observed, by the number of days ahead."""
     measures = ["temperature_2m", "precipitation_mm"]
     ahead = forecast_hours.where("datetime >= fetched_at").dropna(subset=measures)
-    observed = city_weather.dropna(subset=measures).selectExpr("datetime", "temperature_2m AS observed_temp", "is_raining")
+    observed = city_weather.dropna(subset=measures).selectExpr(
+        "datetime", "temperature_2m AS observed_temp", "is_raining"
+    )
     return aggregate(
         ahead.withColumn("says_rain", rain_flag("precipitation_mm")).join(observed, "datetime"),
         [F.expr("bigint(datediff(date(datetime), date(fetched_at))) AS lead_days")],

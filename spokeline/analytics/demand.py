@@ -40,7 +40,9 @@ def zone_hourly_demand(trips: DataFrame, zones: DataFrame, city_weather: DataFra
     )
 
 
-def daily_ridership(trips: DataFrame, city_weather: DataFrame, holidays: DataFrame, first: date, last: date) -> DataFrame:
+def daily_ridership(
+    trips: DataFrame, city_weather: DataFrame, holidays: DataFrame, first: date, last: date
+) -> DataFrame:
     """One row for every date from ``first`` to ``last``, with the weekly trend, the year before and the weather."""
     dates = trips.sparkSession.range((last - first).days + 1).selectExpr(f"date '{first}' + int(id) AS trip_date")
     counts = aggregate(

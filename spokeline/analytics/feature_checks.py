@@ -39,10 +39,10 @@ def correlations(features: DataFrame, pairs: Mapping[str, tuple[str, str]] = SUS
 
 def sparsity(both_splits: DataFrame, columns: Sequence[str] = ZONE_FEATURES) -> DataFrame:
     """How thinly the training rows spread over each column's values, and how many test rows fall outside them."""
-    values = aggregate(both_splits.unpivot("split", list(columns), "feature", "value"), ["feature", "value"], *_SPLIT_COUNTS)
+    values = both_splits.unpivot("split", list(columns), "feature", "value")
     # n rows allow fewer than sqrt(2n) different counts, which bounds the state of this exact median.
     summary = aggregate(
-        values,
+        aggregate(values, ["feature", "value"], *_SPLIT_COUNTS),
         ["feature"],
         "count_if(train > 0) AS train_values",
         "count_if(train = 1) AS single_values",
@@ -67,30 +67,42 @@ def code_collisions(zoned_trips: DataFrame) -> DataFrame:
 
 
 def drift(both_splits: DataFrame, columns: Sequence[str] = CONTINUOUS_FEATURES) -> DataFrame:
-    """Each column's mean and spread in both splits, and their exact Kolmogorov-Smirnov distance at 6 places."""
-    rows = checkpoint(both_splits.selectExpr("split", *columns))
-    moments = (
-        f"struct('{name}' AS feature, "
-        + ", ".join(
-            f"{function}({name}) FILTER (WHERE split = '{split}') AS {split}_{measure}"
-            for measure, function in (("mean", "avg"), ("stddev", "stddev_pop"), ("rows", "count"))
-            for split in _SPLITS
+    """Each column's mean and spread in both splits, and their exact Kolmogorov-Smirnov distance at 6 places.
+
+    The rows are read once, to count each distinct value; everything else works on those counts.
+    """
+    values = both_splits.select("split", F.posexplode(F.array(*columns)).alias("feature_no", "value"))
+    counts = checkpoint(aggregate(values, ["feature_no", "value"], *_SPLIT_COUNTS))
+    totals = materialize(
+        aggregate(
+            counts,
+            ["feature_no"],
+            *(f"sum({split}) AS {split}_rows" for split in _SPLITS),
+            *(f"try_divide(sum({split} * value), sum({split})) AS {split}_mean" for split in _SPLITS),
         )
-        + ")"
-        for name in columns
     )
-    summary = materialize(rows.selectExpr(f"inline(array({', '.join(moments)}))"))
+    spreads = aggregate(
+        counts.join(totals, "feature_no"),
+        ["feature_no", "train_mean", "test_mean"],
+        *(
+            f"sqrt(try_divide(sum({split} * pow(value - {split}_mean, 2)), sum({split}))) AS {split}_stddev"
+            for split in _SPLITS
+        ),
+    )
 
-    # Rounding is costly, so equal values are counted together first.
-    exact = aggregate(rows.unpivot("split", list(columns), "feature", "value"), ["feature", "value"], *_SPLIT_COUNTS)
-    counts = aggregate(exact, ["feature", F.expr("round(value, 6) AS value")], "sum(train) AS train", "sum(test) AS test")
-    running = with_totals_before(counts.withColumn("band", value_band("value")), ["feature"], ["band", "value"], *_SPLITS)
+    rounded = counts.withColumn("value", F.round("value", 6)).withColumn("band", value_band("value"))
+    steps = aggregate(rounded, ["feature_no", "band", "value"], *(f"sum({split}) AS {split}" for split in _SPLITS))
+    running = with_totals_before(steps, ["feature_no"], ["band", "value"], *_SPLITS).join(totals, "feature_no")
     gap = "try_divide(train_before + train, train_rows) - try_divide(test_before + test, test_rows)"
-    distances = aggregate(running.join(summary, "feature"), ["feature"], f"max(abs({gap})) AS ks_distance")
-    return summary.join(distances, "feature", "left").drop("train_rows", "test_rows")
+    distances = aggregate(running, ["feature_no"], f"max(abs({gap})) AS ks_distance")
+
+    name = F.lit(list(columns))[F.col("feature_no")]
+    return _one_row_each(spreads.join(distances, "feature_no").withColumn("feature", name).drop("feature_no"), columns)
 
 
-def serving_skew(features: DataFrame, stations: DataFrame, readings: DataFrame, served_holidays: DataFrame) -> DataFrame:
+def serving_skew(
+    features: DataFrame, stations: DataFrame, readings: DataFrame, served_holidays: DataFrame
+) -> DataFrame:
     """How much the features of real trips change when they are built the way requests are.
 
     Scoring sees one place's weather over the last day and its own holiday calendar, where training sees the

@@ -18,7 +18,11 @@ def zone_flows(features: DataFrame) -> DataFrame:
     """The origin-destination matrix between neighbourhoods, with return flows and median travel times."""
     trips = checkpoint(features.selectExpr(*ZONE_PAIR, "exp(log_duration) AS seconds", "euclidean_dist_m", "is_ebike"))
     flows = aggregate(
-        trips, ZONE_PAIR, "count(*) AS trips", "avg(euclidean_dist_m) AS mean_dist_m", "avg(int(is_ebike)) AS ebike_share"
+        trips,
+        ZONE_PAIR,
+        "count(*) AS trips",
+        "avg(euclidean_dist_m) AS mean_dist_m",
+        "avg(int(is_ebike)) AS ebike_share",
     )
     ends = ", ".join(ZONE_PAIR)
     both_ways = f"sum(trips) OVER (PARTITION BY least({ends}), greatest({ends}))"
@@ -35,14 +39,15 @@ def zone_flows(features: DataFrame) -> DataFrame:
 
 def top_routes(trips: DataFrame, stations: DataFrame, count: int = 10) -> DataFrame:
     """Each month's ``count`` busiest routes between two different stations, for members and for others."""
-    one_way = between_known_stations(trips, stations).where("started_at IS NOT NULL AND start_station_id != end_station_id")
+    known = between_known_stations(trips, stations)
+    one_way = known.where("started_at IS NOT NULL AND start_station_id != end_station_id")
     counts = aggregate(
         one_way.withColumns({"month_label": month_label("started_at"), **rider_flags()}),
         ["month_label", "is_member", *ROUTE],
         "count(*) AS trips",
     )
     # Spark applies the rank filter in every task before the shuffle, so no task gets a whole month.
-    rank = "row_number() OVER (PARTITION BY month_label, is_member ORDER BY trips DESC, start_station_id, end_station_id)"
+    rank = f"row_number() OVER (PARTITION BY month_label, is_member ORDER BY trips DESC, {', '.join(ROUTE)})"
     top = counts.selectExpr("*", f"{rank} AS route_rank").where(f"route_rank <= {count}")
     return attach_stations(top, stations.select("short_name", "name")).selectExpr(
         "month_label", "is_member", "bigint(route_rank) AS route_rank", *ROUTE, "start_name", "end_name", "trips"
@@ -53,13 +58,9 @@ def duration_outliers(rides: DataFrame, factor: float = 3, min_rides: int = 5) -
     """Rides more than ``factor`` times slower or faster than the median of a route with ``min_rides`` or more."""
     timed = checkpoint(rides.select("ride_id", *ROUTE, elapsed_seconds("started_at", "ended_at").alias("seconds")))
     usual = materialize(exact_median(timed, ROUTE, "seconds").where(f"size >= {min_rides} AND median > 0"))
-    return (
-        timed.join(usual, ROUTE)
-        .where(f"seconds > {factor} * median OR seconds < median / {factor}")
-        .selectExpr(
-            *timed.columns, "median AS median_seconds", "size AS route_rides", "if(seconds > median, 'slow', 'fast') AS kind"
-        )
-    )
+    outliers = timed.join(usual, ROUTE).where(f"seconds > {factor} * median OR seconds < median / {factor}")
+    kind = "if(seconds > median, 'slow', 'fast') AS kind"
+    return outliers.selectExpr(*timed.columns, "median AS median_seconds", "size AS route_rides", kind)
 
 
 def frequent_routes(trips: DataFrame, min_share: float = 0.001) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from spokeline.errors import MissingInputError, SchemaError, UnfinishedMergeError
 from spokeline.functions.clock import month_range
 from spokeline.jobs import features, holidays, rebuild, scoring, stations, training, trips, weather
+from spokeline.operators.datasets import TEST_YEAR, TRAIN_YEAR
 from spokeline.operators.features import FeatureBuilder
 from spokeline.operators.holidays import DEFAULT_YEARS, new_york_rules
 from spokeline.operators.world_zones import with_world_cells
@@ -18,9 +19,9 @@ from spokeline.schemas import FEATURE_TABLE, HOLIDAY_TABLE, STAGED_TRIPS, STATIO
 from spokeline.session import build_session
 from spokeline.sources.landed import Landed, landed_files
 from spokeline.storage.store import Store
-from spokeline.streaming import requests as request_streams
-from spokeline.streaming import trips as trip_streams
-from spokeline.streaming import weather as weather_streams
+from spokeline.streaming.requests import stream_answers
+from spokeline.streaming.trips import stream_archives, stream_departures, stream_features, stream_trip_rows
+from spokeline.streaming.weather import stream_rain_history
 
 GRIDS = {"city": with_city_cells, "world": with_world_cells}
 STREAMS = ("archives", "trips", "features", "departures", "weather", "requests")
@@ -31,11 +32,11 @@ _OPTIONS = {
     "--last-month": {"metavar": "YYYY-MM", "help": "default: the first month"},
     "--months-per-step": {"type": int, "default": features.MONTHS_PER_STEP, "help": "months replaced in one pass"},
     "--years": {"type": int, "nargs": "+", "default": DEFAULT_YEARS, "help": "the years of the holiday calendar"},
-    "--train-year": {"type": int, "default": training.TRAIN_YEAR},
-    "--test-year": {"type": int, "default": training.TEST_YEAR},
+    "--train-year": {"type": int, "default": TRAIN_YEAR},
+    "--test-year": {"type": int, "default": TEST_YEAR},
     "--grid": {"choices": GRIDS, "default": "city", "help": "use the same grid for features and for scoring"},
     "--run-id": {"help": "name the run, so that starting it again skips the steps it finished"},
-    "--every": {"metavar": "INTERVAL", "help": "keep running, for example every '1 minute'; default: catch up and stop"},
+    "--every": {"metavar": "INTERVAL", "help": "such as '1 minute'; default: catch up and stop"},
     "name": {"choices": STREAMS},
 }
 
@@ -74,8 +75,9 @@ class Commands:
 
     def refresh_holidays(self) -> None:
         """Rebuild the holiday calendar from the landed rules, or else from those of New York."""
-        rules = self._if_landed("holiday_rules")
-        holidays.refresh_holidays(self.store, new_york_rules(self.store.spark) if rules is None else rules, self.args.years)
+        if (rules := self._if_landed("holiday_rules")) is None:
+            rules = new_york_rules(self.store.spark)
+        holidays.refresh_holidays(self.store, rules, self.args.years)
 
     def backfill_features(self) -> None:
         """Replace months of the feature table from the staged trips, stations, weather and holidays."""
@@ -102,12 +104,12 @@ class Commands:
         """Start or resume a stream over a landed table."""
         store, source, every = self.store, self._landed.stream, self.args.every
         starters = {
-            "archives": lambda: trip_streams.stream_archives(store, source("trip_archives"), every),
-            "trips": lambda: trip_streams.stream_trip_rows(store, source("trips"), every),
-            "features": lambda: trip_streams.stream_features(store, source("trips"), self._builder(), every),
-            "departures": lambda: trip_streams.stream_departures(store, source("trips"), every),
-            "weather": lambda: weather_streams.stream_rain_history(store, source("weather_hours"), every),
-            "requests": lambda: request_streams.stream_answers(self._desk(), source("trip_requests"), self._model_path, every),
+            "archives": lambda: stream_archives(store, source("trip_archives"), every),
+            "trips": lambda: stream_trip_rows(store, source("trips"), every),
+            "features": lambda: stream_features(store, source("trips"), self._builder(), every),
+            "departures": lambda: stream_departures(store, source("trips"), every),
+            "weather": lambda: stream_rain_history(store, source("weather_hours"), every),
+            "requests": lambda: stream_answers(self._desk(), source("trip_requests"), self._model_path, every),
         }
         starters[self.args.name]().awaitTermination()
 
@@ -132,7 +134,8 @@ class Commands:
 
     def _desk(self) -> scoring.RequestDesk:
         known, calendar = (self.store.table(spec).read() for spec in (STATION_TABLE, HOLIDAY_TABLE))
-        return scoring.RequestDesk.prepare(self.store, known, self._landed["weather_forecasts"], calendar, GRIDS[self.args.grid])
+        forecasts = self._landed["weather_forecasts"]
+        return scoring.RequestDesk.prepare(self.store, known, forecasts, calendar, GRIDS[self.args.grid])
 
 
 _COMMANDS: dict[Callable[[Commands], None], tuple[str, ...]] = {

@@ -9,7 +9,7 @@ class MissingInputError(FileNotFoundError):
 
 
 class SchemaError(ValueError):
-    """A table lacks a declared column or holds it with another type."""
+    """A table is not what it was declared to be: it lacks a column, has another type, or lies elsewhere."""
 
 
 class UnfinishedMergeError(RuntimeError):

@@ -35,14 +35,10 @@ def od_pair(origin: str, destination: str) -> Column:
 def od_encoded(pair: str) -> Column:
     """A pair's stable numeric code: its whole 128-bit MD5 modulo one million.
 
-    The digest does not fit a long, so it is read as three pieces, each weighted by its place value
-    modulo one million.
+    The digest does not fit a long, so each half is reduced to its last six decimal digits first.
     """
-    pieces = [
-        f"bigint(conv(substring(md5({pair}), {start + 1}, {end - start}), 16, 10)) * {pow(16, 32 - end, OD_CODES)}"
-        for start, end in ((0, 8), (8, 17), (17, 32))
-    ]
-    return F.expr(f"double(({' + '.join(pieces)}) % {OD_CODES})")
+    high, low = (f"bigint(substring(conv(substring(md5({pair}), {start}, 16), 16, 10), -6))" for start in (1, 17))
+    return F.expr(f"double(({high} * {2**64 % OD_CODES} + {low}) % {OD_CODES})")
 
 
 def unit_vector(lat: str, lon: str) -> dict[str, Column]:

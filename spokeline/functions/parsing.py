@@ -1,5 +1,7 @@
 """Typed values from delivered text. Text that cannot be read gives null, never an error."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,12 +31,12 @@ def parse_number(text: str) -> Column:
 _PARSERS = {T.TimestampNTZType(): parse_local_time, T.BooleanType(): parse_boolean, T.DoubleType(): parse_number}
 
 
-def parse_columns(schema: T.StructType) -> dict[str, Column]:
-    """Expressions that turn text columns into the types that ``schema`` declares, for ``withColumns``."""
+def parse_columns(fields: Iterable[T.StructField]) -> dict[str, Column]:
+    """Expressions that turn text columns into the types of ``fields``, for ``withColumns``."""
     return {
         field.name: _PARSERS[field.dataType](field.name)
         if field.dataType in _PARSERS
         else F.expr(f"try_cast({field.name} AS {field.dataType.simpleString()})")
-        for field in schema
+        for field in fields
         if field.dataType != T.StringType()
     }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokeline.execution import run_together
 from spokeline.functions.clock import month_label
 from spokeline.jobs.weather import staged_weather
-from spokeline.operators.features import FeatureBuilder, placed_stations
+from spokeline.operators.features import FeatureBuilder, placed_stations, row_funnel
 from spokeline.operators.grouping import aggregate
 from spokeline.operators.holidays import DEFAULT_YEARS, holiday_calendar
 from spokeline.operators.validation import check_schema
@@ -25,7 +25,9 @@ MONTHS_PER_STEP = 24
 log = logging.getLogger(__name__)
 
 
-def builder_from_landed(landed: Landed, grid: Grid = with_city_cells, years: Sequence[int] = DEFAULT_YEARS) -> FeatureBuilder:
+def builder_from_landed(
+    landed: Landed, grid: Grid = with_city_cells, years: Sequence[int] = DEFAULT_YEARS
+) -> FeatureBuilder:
     """Lookups straight from the landed stations, weather readings and holiday rules."""
     return FeatureBuilder(
         placed_stations(landed["stations"], grid),
@@ -39,7 +41,9 @@ def landed_features(landed: Landed, *carried: str) -> DataFrame:
     return builder_from_landed(landed).features(landed["trips"], *carried)
 
 
-def builder_from_staged(store: Store, city_sites: DataFrame | None = None, grid: Grid = with_city_cells) -> FeatureBuilder:
+def builder_from_staged(
+    store: Store, city_sites: DataFrame | None = None, grid: Grid = with_city_cells
+) -> FeatureBuilder:
     """Lookups from what the source loads staged: the open stations, and the weather of ``city_sites`` or of all."""
     return FeatureBuilder(
         placed_stations(store.staged(STAGED_STATIONS).read(), grid),
@@ -48,17 +52,17 @@ def builder_from_staged(store: Store, city_sites: DataFrame | None = None, grid:
     )
 
 
-def account_for_trips(store: Store, builder: FeatureBuilder, trips: DataFrame, load: str = LATEST_LOAD) -> dict[str, int]:
+def account_for_trips(
+    store: Store, builder: FeatureBuilder, trips: DataFrame, load: str = LATEST_LOAD
+) -> dict[str, int]:
     """Set aside the trips that give no feature row, publish the funnel, and return the rows kept per month."""
     check_schema(trips, DELIVERED_TRIP, "trips")
-    funnel, _ = run_together(
-        store.spark,
-        lambda: store.publish("feature_funnel", builder.funnel(trips)).collect(),
-        lambda: store.set_aside("features", builder.rejected(trips), load),
-    )
-    for month in sorted(funnel):
-        log.info("%s: %d trips loaded, %d dropped, %d kept", month.source_month, month.loaded, month.loaded - month.kept, month.kept)
-    return {month.source_month: month.kept for month in funnel}
+    rejected = store.set_aside("features", builder.rejected(trips), load)
+    funnel = store.publish("feature_funnel", row_funnel(trips, rejected))
+    months = sorted(funnel.select("source_month", "loaded", "kept").collect())
+    for month, loaded, kept in months:
+        log.info("%s: %d trips loaded, %d dropped, %d kept", month, loaded, loaded - kept, kept)
+    return {month: kept for month, _, kept in months}
 
 
 def replace_feature_months(store: Store, builder: FeatureBuilder, trips: DataFrame, months: Sequence[str]) -> None:
@@ -91,7 +95,8 @@ def backfill_features(
     builder = builder.materialized()
     for start in range(0, len(months), months_per_step):
         step = months[start : start + months_per_step]
-        store.once(run_id, f"features_{step[0]}_{step[-1]}", functools.partial(replace_feature_months, store, builder, trips, step))
+        replace_step = functools.partial(replace_feature_months, store, builder, trips, step)
+        store.once(run_id, f"features_{step[0]}_{step[-1]}", replace_step)
 
 
 def feature_summary(store: Store, months: Sequence[str]) -> DataFrame:

@@ -7,7 +7,15 @@ from spokeline.execution import checkpoint, materialize, run_together
 from spokeline.learning import evaluation, tuning
 from spokeline.learning.boosting import BoostingParams
 from spokeline.learning.duration_model import DurationModel
-from spokeline.operators.datasets import STRATA, TEST_YEAR, TRAIN_YEAR, model_inputs, sample_distribution, split_by_year, stratified_sample
+from spokeline.operators.datasets import (
+    STRATA,
+    TEST_YEAR,
+    TRAIN_YEAR,
+    model_inputs,
+    sample_distribution,
+    split_by_year,
+    stratified_sample,
+)
 from spokeline.schemas import LABEL, PREDICTION
 from spokeline.storage.store import Store, register_views
 
@@ -55,7 +63,8 @@ def tune(store: Store, sample: DataFrame, candidates: list[BoostingParams] | Non
 
 
 def publish_best_trials(store: Store) -> DataFrame:
-    return store.publish("best_trials", tuning.best_trials(store.report("tuning_trials", made_by="train")), "trial_rank")
+    trials = store.report("tuning_trials", made_by="train")
+    return store.publish("best_trials", tuning.best_trials(trials), "trial_rank")
 
 
 def train(store: Store, rows: DataFrame, params: BoostingParams = BoostingParams()) -> DurationModel:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.execution import checkpoint, run_together
+from spokeline.execution import materialize, run_together
 from spokeline.functions.clock import month_range
 from spokeline.operators.deliveries import latest_per_key
 from spokeline.operators.trips import ARCHIVE_DELIVERY, MONTHLY_DELIVERY, clean_trips, ride_changes, screen_trips
@@ -48,7 +48,9 @@ def merge_trips(
     )
 
 
-def ingest_trips(store: Store, archives: DataFrame, first_month: str | None = None, last_month: str | None = None) -> None:
+def ingest_trips(
+    store: Store, archives: DataFrame, first_month: str | None = None, last_month: str | None = None
+) -> None:
     """Stage and merge all archives, or those of one month or a range of months."""
     load = LATEST_LOAD
     if first_month:
@@ -56,14 +58,18 @@ def ingest_trips(store: Store, archives: DataFrame, first_month: str | None = No
         archives = archives.where(F.substring("file_name", 1, 6).isin([month.replace("-", "") for month in months]))
         load = f"{months[0]}_{months[-1]}"
     records = read_archives(store, archives, load)
-    run_together(store.spark, lambda: stage_trips(store, records), lambda: merge_trips(store, records, ARCHIVE_DELIVERY, load))
+    run_together(
+        store.spark,
+        lambda: stage_trips(store, records),
+        lambda: merge_trips(store, records, ARCHIVE_DELIVERY, load),
+    )
 
 
 def apply_corrections(store: Store, archives: DataFrame) -> DataFrame:
     """Merge ``archives`` over whatever is stored, and publish what that does to each of their rides."""
     load = "corrections"
     screening = screen_trips(read_archives(store, archives, load), ARCHIVE_DELIVERY).checkpointed()
-    batch = checkpoint(latest_per_key(screening.accepted(), ["ride_id"], ARCHIVE_DELIVERY))
+    batch = materialize(latest_per_key(screening.accepted(), ["ride_id"], ARCHIVE_DELIVERY))
     table = store.table(TRIP_TABLE)
     table.create()
     report, _ = run_together(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spokeline.execution import checkpoint, materialize, run_together
 from spokeline.functions.clock import month_label
 from spokeline.operators.deliveries import latest_per_key
-from spokeline.operators.validation import all_present
+from spokeline.operators.validation import all_present, with_reason
 from spokeline.operators.weather import with_rain_history
 from spokeline.schemas import STAGED_WEATHER, WEATHER, WEATHER_READING, WEATHER_SOURCE_TABLE, WEATHER_TABLE
 from spokeline.sources.documents import invalid_documents
@@ -54,12 +54,11 @@ def refresh_weather(store: Store, fetches: DataFrame, known: DataFrame | None =
         readings = readings.unionByName(known.join(newest, "location", "left_anti"))
     refreshed = _stage(store, readings)
 
-    series = checkpoint(staged_weather(store, refreshed))
-    complete = all_present(WEATHER.names)
+    series = checkpoint(with_reason(staged_weather(store, refreshed), {"missing_value": all_present(WEATHER.names)}))
     run_together(
         store.spark,
-        lambda: store.set_aside("weather", series.where(f"NOT {complete}").withColumn("reason", F.lit("missing_value"))),
-        lambda: store.table(WEATHER_TABLE).replace_groups(series.where(complete), refreshed),
+        lambda: store.set_aside("weather", series.where("reason IS NOT NULL")),
+        lambda: store.table(WEATHER_TABLE).replace_groups(series.where("reason IS NULL"), refreshed),
         lambda: sources.upsert(newest),
     )
 

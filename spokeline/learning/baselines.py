@@ -96,7 +96,9 @@ def linear_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
     return error.selectExpr(f"stack({len(coefficients)}, {pairs}) AS (term, coefficient)", "test_mae")
 
 
-def monthly_backtest(features: DataFrame, months: Sequence[str], params: BoostingParams = BoostingParams()) -> DataFrame:
+def monthly_backtest(
+    features: DataFrame, months: Sequence[str], params: BoostingParams = BoostingParams()
+) -> DataFrame:
     """For each month, fit a fresh model on everything before it and measure it on that month alone."""
     rows = materialize(features.selectExpr("started_at", LABEL, *MODEL_FEATURES))
 

@@ -1,7 +1,7 @@
 """Training rows packed to one byte per feature and cached, ready for the many passes of boosting."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -17,12 +17,14 @@ MAX_BINS = 64
 MIN_ROWS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 16_000_000
 
+BLOCK_ROW = "bins binary, targets binary"
+
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``rows`` has the packed ``bins`` and the ``target``. Bin ``b`` of feature ``f`` ends at ``edges[f][b]``."""
+    """Binned rows in ``blocks`` of a few thousand. Bin ``b`` of feature ``f`` ends at ``edges[f][b]``."""
 
-    rows: DataFrame
+    blocks: DataFrame
     tasks: int
     features: tuple[str, ...]
     edges: list[np.ndarray]
@@ -40,9 +42,17 @@ def as_matrix(arrays: pa.Array, width: int) -> np.ndarray:
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def unpack_bins(packed: pa.Array, width: int) -> np.ndarray:
-    fixed = packed.cast(pa.binary(width))
-    return np.frombuffer(fixed.buffers()[1], np.uint8, len(fixed) * width, fixed.offset * width).reshape(-1, width)
+def as_block(bins: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
+    """Many training rows as one Spark row, so that a pass converts nothing row by row."""
+    return pa.record_batch({"bins": [bins.tobytes()], "targets": [targets.tobytes()]})
+
+
+def from_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each block's rows-by-features matrix of bins, and its targets."""
+    for batch in batches:
+        for bins, packed_targets in zip(*batch.columns):
+            targets = np.frombuffer(packed_targets.as_buffer())
+            yield np.frombuffer(bins.as_buffer(), np.uint8).reshape(len(targets), -1), targets
 
 
 def bin_edges(rows: DataFrame, features: Sequence[str], max_bins: int) -> list[np.ndarray]:
@@ -63,9 +73,21 @@ def bin_edges(rows: DataFrame, features: Sequence[str], max_bins: int) -> list[n
     return edges
 
 
+def _pack(rows: DataFrame, features: Sequence[str], label: str, edges: Sequence[np.ndarray]) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *columns, targets = (column.to_numpy() for column in batch.columns)
+            bins = [np.searchsorted(ends, column).astype(np.uint8) for ends, column in zip(edges, columns)]
+            yield as_block(np.column_stack(bins), targets)
+
+    return rows.selectExpr(*(f"double({name})" for name in (*features, label))).mapInArrow(pack, BLOCK_ROW)
+
+
 @contextmanager
-def training_set(rows: DataFrame, features: Sequence[str], label: str, max_bins: int = MAX_BINS) -> Iterator[TrainingSet]:
-    """Bin and cache ``rows``, whose features and label are finite numbers or flags, for the length of a block."""
+def training_set(
+    rows: DataFrame, features: Sequence[str], label: str, max_bins: int = MAX_BINS
+) -> Iterator[TrainingSet]:
+    """Bin ``rows``, whose features and label are finite numbers or flags, and cache them while in use."""
     if not 2 <= max_bins <= 256:
         raise ValueError("max_bins must be between 2 and 256")
     finite = " AND ".join(f"abs(double({name})) < double('Infinity')" for name in (label, *features))
@@ -76,19 +98,12 @@ def training_set(rows: DataFrame, features: Sequence[str], label: str, max_bins:
         raise ValueError("there are no training rows")
     if usable < size:
         raise ValueError(f"{size - usable} training rows have a null or infinite value")
-    edges = bin_edges(rows, features, max_bins)
-
-    @F.arrow_udf("binary")
-    def pack(arrays: pa.Array) -> pa.Array:
-        columns = as_matrix(arrays, len(edges)).T
-        bins = np.column_stack([np.searchsorted(ends, column).astype(np.uint8) for ends, column in zip(edges, columns)])
-        return pa.Array.from_buffers(pa.binary(len(edges)), len(bins), [None, pa.py_buffer(bins)]).cast(pa.binary())
 
+    edges = bin_edges(rows, features, max_bins)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(math.ceil(size / MIN_ROWS_PER_TASK), cores), math.ceil(size / MAX_ROWS_PER_TASK))
-    packed = rows.select(pack(feature_array(features)), F.col(label).cast("double")).toDF("bins", "target")
-    packed = packed.repartition(tasks).persist()
+    blocks = _pack(rows, features, label, edges).repartition(tasks).persist()
     try:
-        yield TrainingSet(packed, tasks, tuple(features), edges, size, mean, variance)
+        yield TrainingSet(blocks, tasks, tuple(features), edges, size, mean, variance)
     finally:
-        packed.unpersist()
+        blocks.unpersist()

@@ -12,15 +12,14 @@ its leaf values are exact.
 
 import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from spokeline.execution import checkpoint
-from spokeline.learning.binning import TrainingSet, unpack_bins
+from spokeline.learning.binning import BLOCK_ROW, TrainingSet, as_block, from_blocks
 from spokeline.learning.ensemble import Ensemble
 from spokeline.learning.trees import Tree
 
@@ -32,19 +31,24 @@ _TREES_PER_CHECKPOINT = 24
 _FAN_IN = 16
 # Sums of multiples of a power of two are exact, so the model does not depend on the order of the rows.
 _RESIDUAL_STEP = 2.0**-32
+_HISTOGRAM_ROW = "histogram binary, bytes long"
 
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Settings of one fit. It stops early once a tree removes less than ``min_progress`` of the training error."""
+    """Settings of one fit.
+
+    It stops before ``max_trees`` once a tree removes less than ``min_progress`` of the training error. A leaf
+    holds at least ``min_leaf_rows`` rows, or a twentieth of a training set that is too small for that.
+    """
 
     learn_rate: float = 0.2
     max_tree_depth: int = 8
     l1_reg: float = 0.0
     l2_reg: float = 0.0
     max_trees: int = 300
-    min_leaf_rows: int = 20
-    min_progress: float = 0.01
+    min_leaf_rows: int = 50
+    min_progress: float = 0.005
 
     def __post_init__(self):
         if not 1 <= self.max_tree_depth <= MAX_DEPTH:
@@ -63,27 +67,31 @@ class BoostingParams:
 
 
 def _as_row(histogram: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"histogram": [histogram.tobytes()]})
+    packed = pa.compress(histogram.data, "zstd", asbytes=True)
+    return pa.record_batch({"histogram": [packed], "bytes": [histogram.nbytes]})
+
+
+def _from_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for packed, size in zip(*batch.columns):
+            yield np.frombuffer(pa.decompress(packed.as_buffer(), size.as_py(), "zstd"))
 
 
 def _add_histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch[0])
-    for first in parts:
+    parts = _from_rows(batches)
+    if (first := next(parts, None)) is not None:
         yield _as_row(sum(parts, first))
 
 
-def _histograms(
-    training: TrainingSet, rows: DataFrame, base: float, finished: Sequence[Tree], growing: Sequence[Tree]
-) -> list[np.ndarray]:
+def _histograms(training: TrainingSet, base: float, finished: list[Tree], growing: list[Tree]) -> list[np.ndarray]:
     """One pass. For each growing tree: row counts and residual sums, by leaf and by the bins of all features."""
     *first_cells, cells_per_leaf = itertools.accumulate(map(len, training.edges), initial=0)
     *first_leaves, leaf_count = itertools.accumulate((len(tree.values) for tree in growing), initial=0)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, leaf_count * cells_per_leaf))
-        for batch in batches:
-            bins = unpack_bins(batch[0], len(first_cells))
-            residuals = batch[1].to_numpy() - sum((tree.predict(bins) for tree in finished), base)
+        for bins, targets in from_blocks(batches):
+            residuals = targets - sum((tree.predict(bins) for tree in finished), base)
             bin_cells = bins + np.array(first_cells)
             for tree, first_leaf in zip(growing, first_leaves):
                 leaves = tree.leaves_of(bins)
@@ -94,11 +102,11 @@ def _histograms(
                 residuals -= tree.values.take(leaves)
         yield _as_row(totals)
 
-    partial, tasks = rows.mapInArrow(summarise, "histogram binary"), training.tasks
+    partial, tasks = training.blocks.mapInArrow(summarise, _HISTOGRAM_ROW), training.tasks
     while tasks > _FAN_IN:
         tasks = math.ceil(tasks / _FAN_IN)
-        partial = partial.repartition(tasks).mapInArrow(_add_histograms, "histogram binary")
-    total = sum(np.frombuffer(cell.as_buffer()) for cell in partial.toArrow()[0])
+        partial = partial.repartition(tasks).mapInArrow(_add_histograms, _HISTOGRAM_ROW)
+    total = sum(_from_rows(partial.toArrow().to_batches()))
     return np.split(total.reshape(2, leaf_count, cells_per_leaf), first_leaves[1:], axis=1)
 
 
@@ -125,14 +133,12 @@ def _deepen(tree: Tree, histogram: np.ndarray, bin_counts: Sequence[int], params
     )
 
 
-def _subtract(rows: DataFrame, trees: Sequence[Tree], width: int) -> DataFrame:
+def _subtract(training: TrainingSet, trees: list[Tree]) -> TrainingSet:
     def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bins = unpack_bins(batch[0], width)
-            remaining = batch[1].to_numpy() - sum(tree.predict(bins) for tree in trees)
-            yield pa.record_batch({"bins": batch[0], "target": remaining})
+        for bins, targets in from_blocks(batches):
+            yield as_block(bins, targets - sum(tree.predict(bins) for tree in trees))
 
-    return checkpoint(rows.mapInArrow(subtract, "bins binary, target double"))
+    return replace(training, blocks=checkpoint(training.blocks.mapInArrow(subtract, BLOCK_ROW)))
 
 
 def _in_feature_units(tree: Tree, edges: Sequence[np.ndarray]) -> Tree:
@@ -146,17 +152,18 @@ def _in_feature_units(tree: Tree, edges: Sequence[np.ndarray]) -> Tree:
 
 def boost(training: TrainingSet, params: BoostingParams) -> Ensemble:
     """Fit trees to all rows of ``training`` with squared error, starting from their mean."""
+    params = replace(params, min_leaf_rows=min(params.min_leaf_rows, math.ceil(training.size / 20)))
     bin_counts = [len(edges) for edges in training.edges]
     base, error = round(training.mean, 9), training.variance * training.size
-    rows, subtracted = training.rows, 0
+    subtracted = 0
     finished: list[Tree] = []
     growing: list[Tree] = []
     while len(finished) < params.max_trees:
         if len(finished) - subtracted == _TREES_PER_CHECKPOINT:
-            rows, subtracted = _subtract(rows, finished[subtracted:], len(bin_counts)), len(finished)
+            training, subtracted = _subtract(training, finished[subtracted:]), len(finished)
         if len(finished) + len(growing) < params.max_trees:
             growing.append(Tree.seedling())
-        histograms = _histograms(training, rows, base, finished[subtracted:], growing)
+        histograms = _histograms(training, base, finished[subtracted:], growing)
         growing = [_deepen(tree, histogram, bin_counts, params) for tree, histogram in zip(growing, histograms)]
         if growing[0].depth == params.max_tree_depth:
             finished.append(growing.pop(0))

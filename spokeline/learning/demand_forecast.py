@@ -31,7 +31,8 @@ _CONDITIONS = {
 
 def _city_forecast(past: DataFrame, future: DataFrame) -> DataFrame:
     def city_hours(demand: DataFrame) -> DataFrame:
-        hours = aggregate(demand, ["datetime", "slot", "temperature_2m", "precipitation_mm"], "sum(departures) AS label")
+        city_wide = ["datetime", "slot", "temperature_2m", "precipitation_mm"]
+        hours = aggregate(demand, city_wide, "sum(departures) AS label")
         return hours.withColumns({name: F.expr(condition) for name, condition in _CONDITIONS.items()})
 
     history = materialize(city_hours(past))
@@ -61,7 +62,6 @@ def forecast_departures(demand: DataFrame, train_year: int = TRAIN_YEAR, test_ye
         future.join(_city_forecast(past, future), "datetime")
         .join(zones, "zone", "left")
         .join(slots, ["zone", "slot"], "left")
-        .selectExpr(
-            "zone", "datetime", "departures", "baseline_departures", f"coalesce(prediction * {share}, 0) AS predicted_departures"
-        )
+        .withColumn("predicted_departures", F.expr(f"coalesce(prediction * {share}, 0)"))
+        .select("zone", "datetime", "departures", "baseline_departures", "predicted_departures")
     )

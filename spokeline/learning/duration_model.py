@@ -1,7 +1,6 @@
 """The model of log trip duration: category codes and boosted trees, saved and loaded together."""
 
 import json
-import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,14 @@ from spokeline.schemas import LABEL, MODEL_FEATURES, PREDICTION
 from spokeline.storage.files import Location
 
 
+def _version_numbers(folder: Location) -> list[int]:
+    return [int(name) for name in folder.children() if name.isdigit()]
+
+
 @dataclass(frozen=True)
 class DurationModel:
+    """Predicts log seconds from the 19 model features. Get one from :meth:`fit` or :meth:`load`."""
+
     params: BoostingParams
     codes: CategoryCodes
     ensemble: Ensemble
@@ -46,8 +51,8 @@ class DurationModel:
 
     def leaves(self) -> DataFrame:
         """Every leaf with its training rows, the sum of their residuals before its tree, and its value."""
-        leaves = self.ensemble.nodes(self._spark).where("leaf_value IS NOT NULL")
-        return leaves.selectExpr("tree_id", "node_id AS leaf_id", "node_rows AS leaf_rows", "residual_sum", "leaf_value")
+        columns = ("tree_id", "node_id AS leaf_id", "node_rows AS leaf_rows", "residual_sum", "leaf_value")
+        return self.ensemble.nodes(self._spark).where("leaf_value IS NOT NULL").selectExpr(*columns)
 
     def feature_importance(self) -> DataFrame:
         """One row for each of the 19 features; an unused one has zeros."""
@@ -55,33 +60,36 @@ class DurationModel:
         return self.ensemble.feature_importance(self._spark).replace(original_names, subset=["feature"])
 
     def save(self, path: str) -> None:
-        """Replace the model at ``path``.
+        """Replace the model at ``path`` by adding a numbered version, which counts once it is complete.
 
-        The parts go to a new folder, which ``model.json`` then points to. A stop leaves the earlier model
-        in force, and a running scorer keeps the parts it loaded.
+        A stop therefore leaves the earlier model in force, and a running scorer keeps the files it loaded.
         """
-        folder, version = Location(self._spark, path), uuid.uuid4().hex
+        folder = Location(self._spark, path)
+        version = folder / str(max(_version_numbers(folder), default=0) + 1)
         run_together(
             self._spark,
-            lambda: self.codes.table.write.parquet((folder / version / "codes").path),
-            lambda: self.ensemble.nodes(self._spark).write.parquet((folder / version / "nodes").path),
+            lambda: self.codes.table.write.parquet((version / "codes").path),
+            lambda: self.ensemble.nodes(self._spark).write.parquet((version / "nodes").path),
         )
         summary = {
-            "version": version,
             "params": asdict(self.params),
             "unseen_codes": self.codes.unseen,
             "features": self.ensemble.features,
             "base": self.ensemble.base,
         }
-        (folder / "model.json").write_text(json.dumps(summary, indent=2))
+        (version / "model.json").write_text(json.dumps(summary, indent=2))
+        (version / "complete").write_text()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DurationModel":
+        """The model last saved at ``path``."""
         folder = Location(spark, path)
-        if not (folder / "model.json").exists():
+        versions = (folder / str(number) for number in sorted(_version_numbers(folder), reverse=True))
+        version = next((version for version in versions if (version / "complete").exists()), None)
+        if version is None:
             raise MissingInputError(f"model {path}", "train")
-        summary = json.loads((folder / "model.json").read_text())
-        codes, nodes = (spark.read.parquet((folder / summary["version"] / part).path) for part in ("codes", "nodes"))
+        summary = json.loads((version / "model.json").read_text())
+        codes, nodes = (spark.read.parquet((version / part).path) for part in ("codes", "nodes"))
         return cls(
             BoostingParams(**summary["params"]),
             CategoryCodes(codes, summary["unseen_codes"]),

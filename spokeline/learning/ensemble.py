@@ -59,13 +59,14 @@ class Ensemble:
                 for number, tree in enumerate(trees):
                     residuals -= tree.predict(matrix)
                     sums[number] += np.abs(residuals).sum()
-            yield pa.record_batch({"tree_id": np.arange(len(trees)) + 1, "n": np.full(len(trees), count), "error": sums})
+            yield pa.record_batch({"tree_id": range(1, len(trees) + 1), "n": [count] * len(trees), "error": sums})
 
-        sums = rows.select(feature_array(self.features), label).mapInArrow(error_sums, "tree_id long, n long, error double")
+        labelled = rows.select(feature_array(self.features), label)
+        sums = labelled.mapInArrow(error_sums, "tree_id long, n long, error double")
         return aggregate(sums, ["tree_id"], "try_divide(sum(error), sum(n)) AS mae")
 
     def nodes(self, spark: SparkSession) -> DataFrame:
-        """One row per split and leaf. Splits have a ``feature_no``, ``threshold`` and ``gain``; leaves a ``leaf_value``."""
+        """One row per node. A split has a ``feature_no``, ``threshold`` and ``gain``; a leaf a ``leaf_value``."""
         records = [{"tree_id": number, **node} for number, tree in enumerate(self.trees, 1) for node in tree.to_nodes()]
         return spark.createDataFrame(pa.Table.from_pylist(records, _NODE))
 

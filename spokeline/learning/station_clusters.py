@@ -17,9 +17,8 @@ _ATTEMPTS = 20
 
 def usage_profiles(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Each station's ``departures`` and their shares in the four parts of weekdays, then of weekends."""
-    departures = trips.where("started_at IS NOT NULL").withColumns(
-        {"short_name": F.col("start_station_id"), "weekend": is_weekend("started_at"), "bucket": hour_bucket("hour(started_at)")}
-    )
+    starts = trips.selectExpr("start_station_id AS short_name", "started_at").dropna()
+    departures = starts.withColumns({"weekend": is_weekend("started_at"), "bucket": hour_bucket("hour(started_at)")})
     shares = ", ".join(f"count_if({slot}) / count(*)" for slot in _SLOTS)
     profiles = aggregate(departures, ["short_name"], "count(*) AS departures", f"array({shares}) AS profile")
     return profiles.join(stations, "short_name", "left_semi")

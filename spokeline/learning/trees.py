@@ -51,7 +51,8 @@ class Tree:
             if rows
         ]
         for features, thresholds in zip(self.features, self.thresholds):
-            rows, sums = (leaves.reshape(len(features), 2, -1).sum(axis=2) for leaves in (self.rows, self.residual_sums))
+            by_child = (len(features), 2, -1)
+            rows, sums = self.rows.reshape(by_child).sum(axis=2), self.residual_sums.reshape(by_child).sum(axis=2)
             for node in np.flatnonzero(np.isfinite(thresholds)):
                 left_mean, right_mean = sums[node] / rows[node]
                 nodes.append(

@@ -4,7 +4,6 @@ import random
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spokeline.execution import checkpoint, run_together
 from spokeline.learning.binning import training_set
@@ -13,7 +12,6 @@ from spokeline.learning.encoding import CategoryCodes
 from spokeline.schemas import LABEL, MODEL_FEATURES
 
 TRIALS = 10
-PARALLEL_TRIALS = 3
 TREES_PER_TRIAL = 100
 TUNED_SETTINGS = ("learn_rate", "max_tree_depth", "l1_reg", "l2_reg")
 
@@ -50,10 +48,10 @@ def settings_columns(params: BoostingParams) -> list[str]:
     ]
 
 
-def run_trials(sample: DataFrame, candidates: list[BoostingParams], at_once: int = PARALLEL_TRIALS) -> DataFrame:
+def run_trials(sample: DataFrame, candidates: list[BoostingParams], at_once: int = TRIALS) -> DataFrame:
     """Fit each candidate to ``sample`` and measure it on the same rows. One row per trial, numbered from 1.
 
-    All trials share one cached, binned copy of the sample, and one last pass scores them all.
+    Trials run ``at_once`` on one cached, binned copy of the sample, and one last pass scores them all.
     ``baseline_mae`` is the error of always predicting the sample's mean.
     """
     sample = checkpoint(sample.selectExpr(LABEL, *MODEL_FEATURES))
@@ -80,8 +78,8 @@ def run_trials(sample: DataFrame, candidates: list[BoostingParams], at_once: int
 
 def best_trials(trials: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` trials with the lowest error, as plain columns. Ties go to the earlier trial."""
-    flat = trials.selectExpr("trial_id", "hyperparameters.*", "hparam_tuning_evaluation_metrics.mean_absolute_error AS mae")
-    best = flat.orderBy("mae", "trial_id").limit(count)
+    mae = "hparam_tuning_evaluation_metrics.mean_absolute_error AS mae"
+    best = trials.selectExpr("trial_id", "hyperparameters.*", mae).orderBy("mae", "trial_id").limit(count)
     return best.selectExpr("bigint(row_number() OVER (ORDER BY mae, trial_id)) AS trial_rank", "*")
 
 

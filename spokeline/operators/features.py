@@ -4,7 +4,6 @@ Zones are worked out per station and weather per hour before they meet the trips
 while those lookups are small enough to broadcast.
 """
 
-import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -35,8 +34,9 @@ def placed_stations(stations: DataFrame, grid: Grid = with_city_cells, key: str
 
 def with_time_features(trips: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add the duration label, the rider flags and the calendar features of the start time."""
-    derived = {"log_duration": log_duration("started_at", "ended_at"), **rider_flags(), **calendar_features("started_at")}
-    return flag_holidays(trips, holidays, "started_at").withColumns(derived)
+    return flag_holidays(trips, holidays, "started_at").withColumns(
+        {"log_duration": log_duration("started_at", "ended_at"), **rider_flags(), **calendar_features("started_at")}
+    )
 
 
 def with_distances(routes: DataFrame) -> DataFrame:
@@ -63,27 +63,42 @@ def attach_weather(trips: DataFrame, city_weather: DataFrame) -> DataFrame:
     return trips.join(hours, hour_number("started_at") == F.col("start_hour"), "left").drop("start_hour")
 
 
-def _stages(trips: DataFrame) -> dict[str, str]:
+def _checks(trips: DataFrame) -> dict[str, str]:
     """The hurdles between a delivered row and the feature table, in order, as conditions on joined rows."""
     required = [name for name in ("ride_id", "rideable_type", "ended_at") if name in trips.columns]
     # A month's file yields only that month's features, so each month can be rebuilt on its own.
     in_own_month = "trunc(date(started_at), 'month') = try_cast(source_month AS date)"
     return {
-        "with_station_ids": all_present(STATION_IDS),
-        "with_stations": all_present(["start_lat", "end_lat"]),
-        "with_weather": f"({in_own_month} AND temperature_2m IS NOT NULL)",
-        "kept": all_present([*required, *CITY_MEASURES]),
+        "no_station": all_present(STATION_IDS),
+        "unknown_station": all_present(["start_lat", "end_lat"]),
+        "no_weather_in_source_month": f"({in_own_month} AND temperature_2m IS NOT NULL)",
+        "missing_value": all_present([*required, *CITY_MEASURES]),
     }
 
 
-def row_funnel(trips: DataFrame, stations: DataFrame, city_weather: DataFrame) -> DataFrame:
-    """Per source month, how many rows are left after each stage on the way to the feature table."""
-    stages = _stages(trips)
-    passed = itertools.accumulate(stages.values(), lambda earlier, stage: f"{earlier} AND {stage}")
-    counts = (f"count_if({condition}) AS {name}" for name, condition in zip(stages, passed))
-    joined = attach_weather(attach_stations(trips, stations, "left"), city_weather)
-    funnel = aggregate(joined, ["source_month"], "count(*) AS loaded", *counts)
-    return funnel.selectExpr("* EXCEPT (kept)", "with_stations - with_weather AS dropped_for_weather", "kept")
+def _joined(trips: DataFrame, stations: DataFrame, city_weather: DataFrame) -> DataFrame:
+    return attach_weather(attach_stations(trips, stations, "left"), city_weather)
+
+
+def rejected_trips(trips: DataFrame, stations: DataFrame, city_weather: DataFrame) -> DataFrame:
+    """The trips that give no feature row, with the ``reason``."""
+    checked = with_reason(_joined(trips, stations, city_weather), _checks(trips))
+    return checked.where("reason IS NOT NULL").selectExpr(*trips.columns, "reason")
+
+
+def row_funnel(trips: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per source month, how many ``trips`` are left after each stage, given which of them were ``rejected``."""
+    marks = trips.selectExpr("source_month", "NULL AS reason").union(rejected.select("source_month", "reason"))
+    lost = (f"count_if(reason = '{reason}') AS {reason}" for reason in _checks(trips))
+    return aggregate(marks, ["source_month"], "count_if(reason IS NULL) AS loaded", *lost).selectExpr(
+        "source_month",
+        "loaded",
+        "loaded - no_station AS with_station_ids",
+        "with_station_ids - unknown_station AS with_stations",
+        "with_stations - no_weather_in_source_month AS with_weather",
+        "no_weather_in_source_month AS dropped_for_weather",
+        "with_weather - missing_value AS kept",
+    )
 
 
 @dataclass(frozen=True)
@@ -107,19 +122,10 @@ class FeatureBuilder:
         Repeats, round trips, negative durations and outliers all stay. Any ``carried`` trip columns follow
         the features.
         """
-        kept = self._joined(trips).where(" AND ".join(_stages(trips).values()))
+        kept = _joined(trips, self.stations, self.city_weather).where(" AND ".join(_checks(trips).values()))
         derived = with_zone_pairs(with_distances(with_time_features(kept, self.holidays)))
         columns = [name for name in FEATURE.names if name != "ride_id" or name in trips.columns]
         return derived.withColumnRenamed("temperature_2m", "actual_temp").selectExpr(*columns, *carried)
 
     def rejected(self, trips: DataFrame) -> DataFrame:
-        """The trips that give no feature row, with the ``reason``."""
-        reasons = ("no_station", "unknown_station", "no_weather_in_source_month", "missing_value")
-        checked = with_reason(self._joined(trips), dict(zip(reasons, _stages(trips).values())))
-        return checked.where("reason IS NOT NULL").selectExpr(*trips.columns, "reason")
-
-    def funnel(self, trips: DataFrame) -> DataFrame:
-        return row_funnel(trips, self.stations, self.city_weather)
-
-    def _joined(self, trips: DataFrame) -> DataFrame:
-        return attach_weather(attach_stations(trips, self.stations, "left"), self.city_weather)
+        return rejected_trips(trips, self.stations, self.city_weather)

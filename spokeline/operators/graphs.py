@@ -51,8 +51,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     moves = []
     for step in itertools.count():
-        links = edges.where("source != target")
-        links = materialize(links.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct())
+        undirected = edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
+        links = materialize(undirected.where("source != target").distinct())
         if links.isEmpty():
             break
         first = f"if(xxhash64(source, {step}) <= xxhash64(target, {step}), source, target)"

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.execution import materialize
+
 # Value bands are about 0.2 % wide, and of even width below a thousandth.
 BANDS_PER_E_FOLD = 512
 BAND_FLOOR = 0.001
@@ -30,7 +32,7 @@ def value_band(value: str) -> Column:
 def with_totals_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *amounts: str) -> DataFrame:
     """Add ``<amount>_before``: the sum of each amount over the earlier rows of the same ``keys``.
 
-    ``order`` names non-null columns from coarse to fine, such as a value's band and then the value. A task
+    ``order`` names columns from coarse to fine, such as a value's band and then the value. A task
     sorts only the rows that agree in all but the last of them.
     """
     *coarse, finest = order
@@ -42,11 +44,12 @@ def with_totals_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str
         return within
 
     totals = aggregate(rows, band, *(f"sum({name}) AS {name}" for name in amounts))
-    offsets = with_totals_before(totals, keys, coarse, *amounts).selectExpr(
-        *band, *(f"{name}_before AS {name}_offset" for name in amounts)
-    )
-    return within.join(offsets, band).selectExpr(
-        *rows.columns, *(f"{name}_before + {name}_offset AS {name}_before" for name in amounts)
+    offsets = with_totals_before(totals, keys, coarse, *amounts)
+    # A plain equality would add null filters to one side only, and Spark would then compute ``rows`` twice.
+    same_band = F.expr(" AND ".join(f"own.{name} <=> whole.{name}" for name in band))
+    return within.alias("own").join(offsets.alias("whole"), same_band).selectExpr(
+        *(f"own.{name} AS {name}" for name in rows.columns),
+        *(f"own.{name}_before + whole.{name}_before AS {name}_before" for name in amounts),
     )
 
 
@@ -59,20 +62,23 @@ def with_text_rank(rows: DataFrame, keys: Sequence[str], text: str, prefix_lengt
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group of non-null ``keys``: its ``size`` and the ``median`` of a non-null value.
 
-    The median of an even number of values is the mean of the middle two. Band counts show which one or two
-    bands hold the middle, and only their distinct values are sorted.
+    The median of an even number of values is the mean of the middle two. ``rows`` is read twice: band counts
+    show which one or two bands hold the middle, and only the distinct values of those are sorted.
     """
-    counts = aggregate(rows, [*keys, value], "count(*) AS n").withColumn("band", value_band(value))
+    band = [*keys, "band"]
+    banded = rows.select(*keys, value, value_band(value).alias("band"))
     holds_middle = "n_before < size div 2 + 1 AND n_before + n >= (size + 1) div 2"
 
-    bands = with_totals_before(aggregate(counts, [*keys, "band"], "sum(n) AS n"), keys, ["band"], "n")
-    middle_bands = (
-        bands.selectExpr("*", f"sum(n) OVER (PARTITION BY {', '.join(keys)}) AS size")
+    middle_bands = materialize(
+        with_totals_before(aggregate(banded, band, "count(*) AS n"), keys, ["band"], "n")
+        .selectExpr("*", f"sum(n) OVER (PARTITION BY {', '.join(keys)}) AS size")
         .where(holds_middle)
-        .selectExpr(*keys, "band", "size", "n_before AS below_band")
+        .selectExpr(*band, "size", "n_before AS below_band")
     )
+    # Spark moves the semi-join ahead of the count if it can broadcast; if not, a hot value shrinks first.
+    counts = aggregate(banded, [*band, value], "count(*) AS n").join(middle_bands, band, "left_semi")
     middle_values = (
-        with_totals_before(counts.join(middle_bands, [*keys, "band"]), [*keys, "band"], [value], "n")
+        with_totals_before(counts.join(middle_bands, band), band, [value], "n")
         .withColumn("n_before", F.expr("n_before + below_band"))
         .where(holds_middle)
     )

@@ -51,9 +51,9 @@ def holiday_calendar(rules: DataFrame, years: Sequence[int] = DEFAULT_YEARS) ->
     observed = f"if(calendar = 'federal' AND iso_weekday IS NULL, {nearest_weekday}, NULL)"
     days = dated.selectExpr(
         "calendar", f"stack(2, date, holiday_name, {observed}, concat(holiday_name, ' (observed)')) AS (date, name)"
-    )
+    ).where("date IS NOT NULL")
     holiday_type = "if(bool_or(calendar = 'federal') OVER (PARTITION BY date), 'federal', 'state') AS holiday_type"
-    return days.where("date IS NOT NULL").selectExpr("date", "name", "bigint(year(date)) AS year", holiday_type).distinct()
+    return days.selectExpr("date", "name", "bigint(year(date)) AS year", holiday_type).distinct()
 
 
 def federal_only(holidays: DataFrame) -> DataFrame:

@@ -95,8 +95,10 @@ def _hexagon_views(home: Face, position: complex) -> list[tuple[Face, complex, l
     for face in faces():
         shared = [vertex for vertex in face.corners if vertex in home.corners]
         if len(shared) >= 2:
-            rotation = (face.corner(shared[1]) - face.corner(shared[0])) / (home.corner(shared[1]) - home.corner(shared[0]))
-            unfolded = face.corner(shared[0]) + (position - home.corner(shared[0])) * rotation
+            start, end = shared[:2]
+            rotation = (face.corner(end) - face.corner(start)) / (home.corner(end) - home.corner(start))
+            unfolded = face.corner(start) + (position - home.corner(start)) * rotation
+            # Cells as far out as the corners never reach into the face.
             if abs(unfolded) < 1.9:
                 views.append((face, unfolded, [-_direction(rotation) % 6] * 6))
     return views

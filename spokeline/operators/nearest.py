@@ -29,8 +29,8 @@ def nearest_sites(points: DataFrame, key: str, sites: DataFrame, name: str) -> D
     sure to hold it.
     """
     filed = _cubes_at_all_levels(sites).selectExpr(name, "lat AS site_lat", "lon AS site_lon", *_CUBE)
-    for axis in _AXES:
-        filed = filed.selectExpr(f"* EXCEPT (cube_{axis})", f"explode(sequence(cube_{axis} - 1, cube_{axis} + 1)) AS cube_{axis}")
+    for cube in _CUBE[1:]:
+        filed = filed.selectExpr(f"* EXCEPT ({cube})", f"explode(sequence({cube} - 1, {cube} + 1)) AS {cube}")
 
     near_a_site = _cubes_at_all_levels(points.select(key, "lat", "lon")).join(filed, _CUBE, "left_semi")
     searches = aggregate(near_a_site, [key, "lat", "lon", *_AXES], "greatest(max(level) - 1, 0) AS level")

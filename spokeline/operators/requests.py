@@ -8,10 +8,11 @@ from spokeline.operators.features import placed_stations, with_distances, with_z
 from spokeline.operators.holidays import flag_holidays
 from spokeline.operators.stations import SIDES, for_side, stations_by_name
 from spokeline.operators.validation import all_present, with_reason
-from spokeline.operators.weather import LOOKBACK_HOURS, attach_weather_as_of
+from spokeline.operators.weather import LOOKBACK_HOURS, attach_weather_as_of, attach_weather_window
 from spokeline.operators.zones import Grid, with_city_cells
 from spokeline.schemas import MODEL_FEATURES, PREDICTION, REQUEST
 
+FORECAST_KEYS = ("forecast_id", "selected_time")
 REQUEST_CHECKS = {
     "missing_station": "start_station != '' AND end_station != ''",
     "same_station": "start_station != end_station",
@@ -58,6 +59,23 @@ def route_geometry(routes: DataFrame) -> DataFrame:
     )
 
 
+def _shuffled(forecast_hours: DataFrame) -> DataFrame:
+    """Spark would size these rows by the compressed documents behind them, and could broadcast far too many."""
+    return forecast_hours.hint("merge")
+
+
+def attach_forecast(requests: DataFrame, forecast_hours: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
+    """Add the weather features that each request's own forecast gives for its planned start."""
+    return attach_weather_as_of(requests, _shuffled(forecast_hours), *FORECAST_KEYS, lookback_hours)
+
+
+def attach_forecast_summary(
+    requests: DataFrame, forecast_hours: DataFrame, lookback_hours: int = LOOKBACK_HOURS
+) -> DataFrame:
+    """Add a summary of each request's own forecast over the hours up to its planned start."""
+    return attach_weather_window(requests, _shuffled(forecast_hours), *FORECAST_KEYS, lookback_hours)
+
+
 def request_features(
     routes: DataFrame, forecast_hours: DataFrame, holidays: DataFrame, lookback_hours: int = LOOKBACK_HOURS
 ) -> DataFrame:
@@ -65,7 +83,7 @@ def request_features(
 
     Weather comes from the request's own forecast; without a usable one it is null and the row stays.
     """
-    forecast = attach_weather_as_of(routes, forecast_hours, "forecast_id", "selected_time", lookback_hours)
+    forecast = attach_forecast(routes, forecast_hours, lookback_hours)
     flags = {name: F.expr(f"{name} IS TRUE") for name in ("is_member", "is_ebike")}
     timed = flag_holidays(forecast, holidays, "selected_time").withColumns(flags | calendar_features("selected_time"))
     return with_zone_pairs(with_distances(timed)).selectExpr("request_id", *MODEL_FEATURES)

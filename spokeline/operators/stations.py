@@ -33,7 +33,10 @@ def latest_snapshot(accepted: DataFrame) -> DataFrame:
 def stations_by_name(stations: DataFrame) -> DataFrame:
     """One station per display name, with the ``station_count`` sharing it. The greatest id stands for all."""
     named = aggregate(
-        stations.where("name != ''"), ["name"], "max(struct(short_name, lat, lon)) AS station", "count(*) AS station_count"
+        stations.where("name != ''"),
+        ["name"],
+        "max(struct(short_name, lat, lon)) AS station",
+        "count(*) AS station_count",
     )
     return named.select("name", "station.*", "station_count")
 

@@ -24,8 +24,8 @@ def clean_trips(raw: DataFrame) -> DataFrame:
     """Whichever trip columns exist, in fixed order, for rows with both station ids. Empty text is null."""
     types = dict(raw.dtypes)
     columns = [name for name in (*TRIP.names, "source_month") if name in types]
-    cleaned = raw.selectExpr(*(f"nullif({name}, '') AS {name}" if types[name] == "string" else name for name in columns))
-    return cleaned.where(all_present(STATION_IDS))
+    cleaned = (f"nullif({name}, '') AS {name}" if types[name] == "string" else name for name in columns)
+    return raw.selectExpr(*cleaned).where(all_present(STATION_IDS))
 
 
 def trip_ends(trips: DataFrame, *carried: str) -> DataFrame:
@@ -81,7 +81,9 @@ def ride_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
         month = month_label("started_at").alias(f"{name}_month")
         return rides.select("ride_id", F.struct(*TRIP_VALUES).alias(name), month)
 
-    return side(batch, "new").join(side(stored, "old"), "ride_id", "left").selectExpr(
+    # Only the right side of an outer join can be broadcast, so a small batch first picks out its stored rides.
+    matches = stored.join(batch, "ride_id", "left_semi")
+    return side(batch, "new").join(side(matches, "old"), "ride_id", "left").selectExpr(
         "ride_id",
         "CASE WHEN old IS NULL THEN 'inserted' WHEN old = new THEN 'unchanged' ELSE 'updated' END AS outcome",
         "old_month",

@@ -51,7 +51,8 @@ def _climb(resolution: int) -> str:
         q = f"bigint(rint(({a + b} * cell.q + {b} * cell.r) / 7))"
         r = f"bigint(rint(({a} * cell.r + {-b} * cell.q) / 7))"
         offset = f"cell.q + {_TURN} * cell.r - ({q} + {_TURN} * {r}) * {a + _TURN * b}"
-        return f"struct({q} AS q, {r} AS r, array_prepend(cell.digits, pmod({DIRECTION_DIGITS[0]} * ({offset}), 7)) AS digits)"
+        digit = f"pmod({DIRECTION_DIGITS[0]} * ({offset}), 7)"
+        return f"struct({q} AS q, {r} AS r, array_prepend(cell.digits, {digit}) AS digits)"
 
     start = f"struct(hexagon_{resolution}.q, hexagon_{resolution}.r, cast(array() AS array<bigint>) AS digits)"
     step = f"if(level % 2 = 1, {parent(*_ODD_STEP)}, {parent(*_EVEN_STEP)})"

@@ -6,11 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.execution import run_together
 from spokeline.functions.clock import month_range
-from spokeline.functions.geo import haversine_m
-from spokeline.jobs.features import account_for_trips, backfill_features, builder_from_landed, feature_summary, replace_feature_months
+from spokeline.jobs.features import (
+    account_for_trips,
+    backfill_features,
+    builder_from_landed,
+    feature_summary,
+    replace_feature_months,
+)
 from spokeline.jobs.rebuild import rebuild
 from spokeline.jobs.stations import refresh_stations
-from spokeline.operators.features import CELL_COLUMNS, placed_stations, row_funnel, with_distances, with_time_features, with_zone_pairs
+from spokeline.operators.features import (
+    CELL_COLUMNS,
+    placed_stations,
+    rejected_trips,
+    row_funnel,
+    with_distances,
+    with_time_features,
+    with_zone_pairs,
+)
 from spokeline.operators.holidays import holiday_calendar
 from spokeline.operators.stations import attach_positions_as_of, attach_stations
 from spokeline.operators.trips import STATION_IDS
@@ -22,12 +35,14 @@ from spokeline.schemas import FEATURE_TABLE, STATION_TABLE
 from spokeline.sources.landed import Landed
 from spokeline.storage.store import Store
 
+FEATURE_INPUTS = ("trips", "stations", "weather_hours", "holiday_rules")
 FIRST_MONTH, LAST_MONTH = "2025-01", "2026-03"
 
 
 def weather_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's hourly rain with its flag, the rain of the three hours before, and the time since rain."""
-    return with_rain_history(Landed(spark, data_dir)["weather_hours"].select("location", "datetime", "precipitation_mm"))
+    readings = Landed(spark, data_dir)["weather_hours"]
+    return with_rain_history(readings.select("location", "datetime", "precipitation_mm"))
 
 
 def city_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,17 +70,17 @@ def trip_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The straight and street-grid distance of each trip between two known stations."""
     landed = Landed(spark, data_dir)
-    measured = with_distances(attach_stations(landed["trips"], landed["stations"]))
-    return measured.selectExpr("ride_id", "started_at", *STATION_IDS, "euclidean_dist_m", "manhattan_dist_m", "dist_ratio")
+    return with_distances(attach_stations(landed["trips"], landed["stations"])).selectExpr(
+        "ride_id", "started_at", *STATION_IDS, "euclidean_dist_m", "manhattan_dist_m", "dist_ratio"
+    )
 
 
 def trip_distances_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's straight distance between the places where its stations stood when it started."""
     landed = Landed(spark, data_dir)
     placed = attach_positions_as_of(landed["trips"], landed["stations"], station_change_history(spark, data_dir))
-    return placed.withColumn("euclidean_dist_m", haversine_m("start_lat", "start_lon", "end_lat", "end_lon")).selectExpr(
-        "ride_id", "started_at", "start_version_no AS start_version", "end_version_no AS end_version", "euclidean_dist_m"
-    )
+    versions = ("start_version_no AS start_version", "end_version_no AS end_version")
+    return with_distances(placed).selectExpr("ride_id", "started_at", *versions, "euclidean_dist_m")
 
 
 def station_hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,26 +101,37 @@ def global_hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_zone_pairs(spark, data_dir, with_world_cells)
 
 
+def rejected_feature_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered trips that give no feature row, each with the first reason why."""
+    landed = Landed(spark, data_dir)
+    return rejected_trips(landed["trips"], landed["stations"], city_weather(landed["weather_hours"]))
+
+
 def feature_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source month, how many trips survive each stage on the way to the feature table."""
-    landed = Landed(spark, data_dir)
-    return row_funnel(landed["trips"], landed["stations"], city_weather(landed["weather_hours"]))
+    return row_funnel(Landed(spark, data_dir)["trips"], rejected_feature_trips(spark, data_dir))
 
 
-def build_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_trip_features(spark: SparkSession, data_dir: str, grid: Grid = with_city_cells) -> DataFrame:
     """The 32 features of every usable trip. The other trips are set aside and counted."""
     landed = Landed(spark, data_dir)
-    landed.verify("trips", "stations", "weather_hours", "holiday_rules")
-    builder, trips = builder_from_landed(landed).materialized(), landed["trips"]
+    landed.verify(*FEATURE_INPUTS)
+    builder, trips = builder_from_landed(landed, grid).materialized(), landed["trips"]
     account_for_trips(Store.scratch(spark), builder, trips)
     return builder.features(trips)
 
 
+def global_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`build_trip_features`, with zones, pairs and pair codes from the worldwide H3 grid."""
+    return build_trip_features(spark, data_dir, with_world_cells)
+
+
 def backfill_feature_store(
     spark: SparkSession, data_dir: str, first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH
 ) -> DataFrame:
     """Fill the feature table for a range of months through staged CSV, and summarise each stored month."""
     store, landed, months = Store.scratch(spark), Landed(spark, data_dir), month_range(first_month, last_month)
+    landed.verify(*FEATURE_INPUTS)
     backfill_features(store, builder_from_landed(landed), landed["trips"], months)
     return feature_summary(store, months)
 

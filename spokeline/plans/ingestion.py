@@ -3,9 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.jobs import holidays, scoring, stations, trips, weather
-from spokeline.operators.stations import screen_stations, station_versions
+from spokeline.operators.stations import latest_snapshot, screen_stations, station_versions
 from spokeline.operators.trips import load_audit
-from spokeline.schemas import DELIVERED_TRIP, HOLIDAY_TABLE, STAGED_TRIPS, STATION_TABLE, TRIP, TRIP_TABLE, WEATHER_READING, WEATHER_TABLE
+from spokeline.schemas import (
+    DELIVERED_TRIP,
+    HOLIDAY_TABLE,
+    STAGED_TRIPS,
+    STATION_TABLE,
+    TRIP,
+    TRIP_TABLE,
+    WEATHER_READING,
+    WEATHER_TABLE,
+)
 from spokeline.sources.landed import Landed
 from spokeline.sources.stations import feed_stations, parse_station_feeds
 from spokeline.sources.weather import forecast_hours, history_hours
@@ -81,10 +90,18 @@ def load_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table(STATION_TABLE).read()
 
 
+def _accepted_feed_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screen_stations(feed_stations(parse_station_feeds(Landed(spark, data_dir)["station_feeds"]))).accepted()
+
+
+def open_station_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations of the newest feed that has any. Unlike the station table, it lacks retired stations."""
+    return latest_snapshot(_accepted_feed_stations(spark, data_dir))
+
+
 def station_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves and renames that merging overwrites: one row per version of each station."""
-    listed = feed_stations(parse_station_feeds(Landed(spark, data_dir)["station_feeds"]))
-    return station_versions(screen_stations(listed).accepted())
+    return station_versions(_accepted_feed_stations(spark, data_dir))
 
 
 def refresh_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,20 +9,17 @@ from spokeline.jobs.scoring import RequestDesk, score_requests
 from spokeline.operators import requests, stations
 from spokeline.operators.datasets import split_by_year
 from spokeline.operators.holidays import holiday_calendar
-from spokeline.operators.weather import attach_weather_as_of, attach_weather_window
 from spokeline.sources.landed import Landed
 from spokeline.sources.weather import forecast_hours, parse_forecasts
 from spokeline.storage.store import Store
 
-_FORECAST_KEYS = ("forecast_id", "selected_time")
-
 
 def _checked(landed: Landed) -> DataFrame:
     return requests.check_requests(landed["trip_requests"], stations.stations_by_name(landed["stations"]))
 
 
 def _requests_and_forecasts(landed: Landed) -> tuple[DataFrame, DataFrame]:
-    asked = landed["trip_requests"].select("request_id", *_FORECAST_KEYS).distinct()
+    asked = landed["trip_requests"].select("request_id", *requests.FORECAST_KEYS).distinct()
     return asked, forecast_hours(parse_forecasts(landed["weather_forecasts"]))
 
 
@@ -46,7 +43,8 @@ def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_trip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's status, and the coordinates that its station names stand for."""
-    return _checked(Landed(spark, data_dir)).select("request_id", "status", "start_lat", "start_lon", "end_lat", "end_lon")
+    checked = _checked(Landed(spark, data_dir))
+    return checked.select("request_id", "status", "start_lat", "start_lon", "end_lat", "end_lon")
 
 
 def route_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +54,14 @@ def route_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_weather_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of the forecast for the 24 hours up to each planned start."""
-    return attach_weather_window(*_requests_and_forecasts(Landed(spark, data_dir)), *_FORECAST_KEYS).drop(*_FORECAST_KEYS)
+    asked, hours = _requests_and_forecasts(Landed(spark, data_dir))
+    return requests.attach_forecast_summary(asked, hours).drop(*requests.FORECAST_KEYS)
 
 
 def request_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest forecast hour at or before each planned start, with the rain history of the day before it."""
-    return attach_weather_as_of(*_requests_and_forecasts(Landed(spark, data_dir)), *_FORECAST_KEYS).drop(*_FORECAST_KEYS)
+    asked, hours = _requests_and_forecasts(Landed(spark, data_dir))
+    return requests.attach_forecast(asked, hours).drop(*requests.FORECAST_KEYS)
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:

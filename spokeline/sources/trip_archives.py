@@ -2,6 +2,7 @@
 
 import csv
 import io
+import lzma
 import posixpath
 import zipfile
 import zlib
@@ -14,7 +15,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.execution import checkpoint, materialize
+from spokeline.execution import materialize
 from spokeline.functions.parsing import parse_columns, parse_local_time
 from spokeline.schemas import LONG, STRING, TIME, TRIP, record
 from spokeline.sources.csv_batches import csv_batches, with_constants
@@ -33,8 +34,7 @@ _UNPACKED = record(
     reason=STRING,
     **dict.fromkeys(TRIP.names, STRING),
 )
-# What broken content raises. Failures to reach a file are left to fail the task, which Spark retries.
-_CONTENT_ERRORS = (zipfile.BadZipFile, zlib.error, csv.Error, EOFError, ValueError, RuntimeError)
+_CONTENT_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, csv.Error, EOFError, ValueError, RuntimeError)
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,8 @@ def _unpack_split(split: dict[str, pa.Scalar], excluded_prefix: str) -> Iterator
         return
 
     own_bytes = range(split["first_byte"].as_py(), split["end_byte"].as_py())
+    # Failing to reach a file is not the archive's fault: it fails the task, which Spark retries.
+    signs_of_damage = (*_CONTENT_ERRORS, OSError) if "content" in split else _CONTENT_ERRORS
     try:
         with _open_archive(split) as file, zipfile.ZipFile(file) as archive:
             for member in archive.infolist():
@@ -77,7 +79,7 @@ def _unpack_split(split: dict[str, pa.Scalar], excluded_prefix: str) -> Iterator
                     with archive.open(member) as stream:
                         for batch in csv_batches(stream, TRIP.names):
                             yield labelled(batch, member.filename)
-    except _CONTENT_ERRORS as error:
+    except signs_of_damage as error:
         yield labelled(no_record, reason=f"unreadable: {error}")
 
 
@@ -102,8 +104,8 @@ def unpack_archives(
     """Read the seven trip columns, by header name, from every ``.csv`` member of every archive.
 
     ``archives`` has ``archive_id``, ``file_name`` (starting with ``yyyyMM``), ``landed_at`` and either the
-    ``content`` or a ``path`` and ``length``. Members are streamed, never held whole. An archive that is
-    damaged anywhere gives no rows at all, so that half a delivery cannot pass for a whole one.
+    ``content`` or a ``path`` and ``length``. Members are streamed, never held whole. An archive in which
+    one of them is damaged gives no rows at all, so that half a delivery cannot pass for a whole one.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,8 +113,9 @@ def unpack_archives(
             for values in zip(*batch.columns):
                 yield from _unpack_split(dict(zip(batch.schema.names, values)), excluded_prefix.lower())
 
-    unpacked = checkpoint(_splits(archives, split_bytes).mapInArrow(unpack, _UNPACKED))
-    skipped = materialize(unpacked.where("reason IS NOT NULL").select("archive_id", "source_month", "reason").distinct())
+    unpacked = materialize(_splits(archives, split_bytes).mapInArrow(unpack, _UNPACKED))
+    failures = unpacked.where("reason IS NOT NULL")
+    skipped = materialize(failures.select("archive_id", "source_month", "reason").distinct())
     text = unpacked.drop("reason").join(skipped.select("archive_id"), "archive_id", "left_anti")
 
     times = text.unpivot(["archive_id", "member_name"], ["started_at", "ended_at"], "time_column", "text")

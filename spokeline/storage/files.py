@@ -1,7 +1,11 @@
 """Small markers and listings on whichever file system Spark is configured for."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
+_LONGEST_LINE_BYTES = 1 << 16
+
 
 class Location:
     """A file or folder, local or remote."""
@@ -37,18 +41,22 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def first_line(self) -> str | None:
+        """The first line of this file, or of some data file below this folder; none if there is no such file."""
+        system, path = self.resolve()
+        if system.getFileStatus(path).isFile():
+            with closing(system.open(path)) as stream:
+                return stream.readNBytes(_LONGEST_LINE_BYTES).partition(b"\n")[0].decode("utf-8-sig")
+        inside = (status.getPath() for status in system.listStatus(path))
+        visible = (child.toString() for child in inside if not child.getName().startswith(("_", ".")))
+        return next(filter(None, (Location(self.spark, child).first_line() for child in visible)), None)
+
     def read_text(self) -> str:
         system, path = self.resolve()
-        stream = system.open(path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        with closing(system.open(path)) as stream:
+            return stream.readAllBytes().decode()
 
     def write_text(self, text: str = "") -> None:
         system, path = self.resolve()
-        stream = system.create(path)
-        try:
+        with closing(system.create(path)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()

@@ -6,26 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.errors import MissingInputError
-from spokeline.functions.parsing import parse_columns
-from spokeline.schemas import STRING, StagingSpec, record
+from spokeline.schemas import StagingSpec
+from spokeline.sources.csv_files import CSV_DIALECT, read_csv
 from spokeline.storage.files import Location
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITE_OPTIONS = {
-    **_DIALECT,
+    **CSV_DIALECT,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "partitionOverwriteMode": "dynamic",
     # A file with quoted line breaks cannot be split, so files stay small enough for one task.
-    "maxRecordsPerFile": 500_000,
-}
-_READ_OPTIONS = {
-    **_DIALECT,
-    "multiLine": True,
-    "lineSep": "\n",
-    # Check every file's header against the declared names instead of trusting positions.
-    "enforceSchema": False,
-    # With a marker that no field equals, an empty field is null and a quoted empty field is empty text.
-    "nullValue": "\0null\0",
+    "maxRecordsPerFile": 250_000,
 }
 
 
@@ -39,13 +29,11 @@ class StagedCsv:
 
     def write(self, rows: DataFrame) -> None:
         """Replace the outputs that ``rows`` fall in. The ``split_by`` columns name outputs and are not data."""
-        split_by, order_by = self.spec.split_by, self.spec.order_by
-        rows = rows.selectExpr(*self.spec.schema.names, *split_by)
-        if split_by:
-            rows = rows.hint("rebalance", *split_by).sortWithinPartitions(*split_by, *order_by)
-        else:
-            rows = rows.orderBy(*order_by)
-        rows.write.options(**_WRITE_OPTIONS).partitionBy(*split_by).csv(self.folder.path, mode="overwrite")
+        split_by = self.spec.split_by
+        rows = self._arrange(rows.selectExpr(*self.spec.schema.names, *split_by))
+        # A first write has nothing to replace, which spares it a commit that moves the outputs one by one.
+        mode = "overwrite" if self.folder.exists() else "errorifexists"
+        rows.write.options(**_WRITE_OPTIONS).partitionBy(*split_by).csv(self.folder.path, mode=mode)
 
     def clear(self, outputs: DataFrame) -> None:
         """Leave only a header in each output that a row of ``outputs`` names."""
@@ -67,13 +55,20 @@ class StagedCsv:
         if parts is None:
             if not self.folder.exists():
                 raise MissingInputError(f"staged output {self.folder.path}", self.spec.made_by)
-            paths = [self.folder.path]
+            sources = [self.folder]
         else:
             if missing := sorted(set(parts) - set(self.parts())):
                 raise MissingInputError(f"staged {self.spec.name} of {', '.join(missing)}", self.spec.made_by)
-            paths = [(self.folder / f"{self.spec.split_by[0]}={part}").path for part in parts]
+            sources = [self.folder / f"{self.spec.split_by[0]}={part}" for part in parts]
+        return read_csv(sources, self.spec.schema, self.folder, self.spec.split_by)
 
-        text = record(**dict.fromkeys([*self.spec.schema.names, *self.spec.split_by], STRING))
-        reader = self.spark.read.schema(text).options(**_READ_OPTIONS, basePath=self.folder.path)
-        rows = reader.csv(paths) if paths else self.spark.createDataFrame([], text)
-        return rows.withColumns(parse_columns(self.spec.schema))
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        split_by, order_by = self.spec.split_by, self.spec.order_by
+        if not order_by:
+            # Outputs of any size: a large one is shared among many tasks.
+            return rows.hint("rebalance", *split_by)
+        if not split_by:
+            return rows.orderBy(*order_by)
+        # Many small outputs: creating files is the work, so it must not be packed into few tasks by size.
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores, split_by[0]).sortWithinPartitions(*split_by, *order_by)

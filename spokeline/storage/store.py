@@ -33,6 +33,7 @@ class Store:
         self.spark = spark
         self.root = Location(spark, root).absolute()
         self.database = database or f"spokeline_{hashlib.sha256(self.root.path.encode()).hexdigest()[:12]}"
+        self._tables: dict[str, Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -40,7 +41,7 @@ class Store:
         return cls(spark, scratch_path(spark, "store"))
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.root, self.database, spec)
+        return self._tables.setdefault(spec.name, Table(self.root, self.database, spec))
 
     def staged(self, spec: StagingSpec) -> StagedCsv:
         return StagedCsv(self.root, spec)
@@ -51,9 +52,9 @@ class Store:
     def stream_path(self, name: str) -> str:
         return (self.root / "streams" / name).path
 
-    def set_aside(self, name: str, rows: DataFrame, load: str = LATEST_LOAD) -> None:
-        """Keep what a load could not use, with the reason. Repeating the load replaces its own rows only."""
-        rows.write.parquet((self.root / "rejected" / name / f"load={load}").path, mode="overwrite")
+    def set_aside(self, name: str, rows: DataFrame, load: str = LATEST_LOAD) -> DataFrame:
+        """Keep what a load could not use, and return it as saved. Repeating the load replaces its own rows only."""
+        return self._save(rows, self.root / "rejected" / name / f"load={load}")
 
     def rejected(self, name: str) -> DataFrame:
         """Everything set aside under ``name``, with the ``load`` it came from."""
@@ -61,9 +62,7 @@ class Store:
 
     def publish(self, name: str, report: DataFrame, *order_by: str | Column) -> DataFrame:
         """Save a report, replacing the earlier one, and let SQL query it as ``name``."""
-        path = (self.root / "reports" / name).path
-        report.write.parquet(path, mode="overwrite")
-        saved = self.spark.read.schema(report.schema).parquet(path)
+        saved = self._save(report, self.root / "reports" / name)
         if order_by:
             saved = saved.orderBy(*order_by)
         register_views({name: saved})
@@ -85,3 +84,7 @@ class Store:
         if not marker.exists():
             action()
             marker.write_text()
+
+    def _save(self, rows: DataFrame, folder: Location) -> DataFrame:
+        rows.write.parquet(folder.path, mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(folder.path)

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.errors import MissingInputError, UnfinishedMergeError
-from spokeline.execution import checkpoint
+from spokeline.errors import MissingInputError, SchemaError, UnfinishedMergeError
+from spokeline.execution import materialize
 from spokeline.functions.clock import month_label
-from spokeline.operators.deliveries import latest_per_key, require_unique
+from spokeline.operators.deliveries import latest_per_key, require_unique, union_batches
 from spokeline.operators.validation import conform
 from spokeline.schemas import TableSpec
 from spokeline.storage.files import Location
@@ -16,6 +16,7 @@ from spokeline.storage.journal import Journal
 
 MONTH = "month_label"
 BATCH = "batch_id"
+_PARTITION_TYPES = {MONTH: "string", BATCH: "bigint"}
 
 
 class Table:
@@ -25,9 +26,10 @@ class Table:
         self.spark = root.spark
         self.spec = spec
         self.name = f"{database}.{spec.name}"
-        self.folder = root / "tables" / spec.name
-        self._root = root
+        self._tables = root / "tables"
+        self.folder = self._tables / spec.name
         self._database = database
+        self._is_declared = False
         self._partitions = ([MONTH] if spec.partition_time else []) + ([BATCH] if spec.batched else [])
         self._journal = Journal(root / "pending" / spec.name, self._overwrite_months)
 
@@ -82,13 +84,13 @@ class Table:
             self._insert(rows)
             return
 
+        # With their sizes known, a small batch and its matches are broadcast and the table is not shuffled.
+        rows = materialize(rows)
         version = f"struct({', '.join(newer_by or key)})"
-        old_month = [f"{MONTH} AS old_month"] if self.spec.partition_time else []
-        stored = self._stored().selectExpr(*key, f"{version} AS stored_version", *old_month)
-        changes = checkpoint(rows.join(stored, key, "left").where(f"(stored_version > {version}) IS NOT TRUE"))
-        months = self._months_in(changes, MONTH, "old_month")
-        untouched = self._stored(months).join(changes.select(key), key, "left_anti")
-        self._journal.commit(untouched.unionByName(changes.drop("stored_version", "old_month")), months)
+        stored = self._stored().selectExpr(*key, *self._partitions, f"{version} AS stored_version")
+        matches = stored.join(rows.selectExpr(*key, f"{version} AS new_version"), key)
+        matches = materialize(matches.selectExpr(*key, *self._partitions, "stored_version > new_version AS stays"))
+        self._exchange(matches.where("NOT stays"), key, rows.join(matches.where("stays"), key, "left_anti"))
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Remove every stored row that matches a row of ``groups``, such as a location, then add ``rows``."""
@@ -97,28 +99,34 @@ class Table:
         if self._stored().isEmpty():
             self._insert(rows)
             return
+        outgoing = self._stored().join(groups, groups.columns, "left_semi").select(*groups.columns, *self._partitions)
+        self._exchange(materialize(outgoing.distinct()), groups.columns, rows)
 
-        rows = checkpoint(rows)
-        replaced = self._stored().join(groups, groups.columns, "left_semi")
-        months = self._months_in(replaced.unionByName(rows), MONTH)
-        untouched = self._stored(months).join(groups, groups.columns, "left_anti")
-        self._journal.commit(untouched.unionByName(rows), months)
+    def _exchange(self, outgoing: DataFrame, on: list[str], incoming: DataFrame) -> None:
+        """Swap the stored rows that match ``outgoing`` for ``incoming``, rewriting only the months of either."""
+        months = self._months_in(outgoing, incoming)
+        untouched = self._stored(months).join(outgoing, on, "left_anti")
+        self._journal.commit(untouched.unionByName(incoming), months)
 
     def _declare(self) -> None:
-        if self.spark.catalog.tableExists(self.name):
+        """Make the catalog know the table and its partitions, including those that another session wrote."""
+        if self._is_declared:
             return
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {(self._root / 'tables').path!r}")
         columns = [f"{field.name} {field.dataType.simpleString()}" for field in self.spec.schema]
-        columns += [f"{name} {'bigint' if name == BATCH else 'string'}" for name in self._partitions]
+        columns += [f"{name} {_PARTITION_TYPES[name]}" for name in self._partitions]
         partitioning = f"PARTITIONED BY ({', '.join(self._partitions)})" if self._partitions else ""
-        has_files = self.folder.exists()
+        location = f"COMMENT {self.folder.path!r} LOCATION {self.folder.path!r}"
         self.folder.make_folder()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {self._tables.path!r}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(columns)}) USING parquet"
-            f" OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {self.folder.path!r}"
+            f" OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} {location}"
         )
-        if has_files and self._partitions:
+        if self.spark.catalog.getTable(self.name).description != self.folder.path:
+            raise SchemaError(f"{self.name} already exists and does not belong to {self.folder.path}")
+        if self._partitions and self.folder.children():
             self.spark.catalog.recoverPartitions(self.name)
+        self._is_declared = True
 
     def _stored(self, months: Sequence[str] | None = None) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
@@ -131,12 +139,12 @@ class Table:
         prefix = f"{MONTH}="
         return [name.removeprefix(prefix) for name in self.folder.children() if name.startswith(prefix)]
 
-    def _months_in(self, rows: DataFrame, *columns: str) -> list[str]:
-        """The distinct month labels in some columns. The calendar bounds their number."""
+    def _months_in(self, *tables: DataFrame) -> list[str]:
+        """The distinct partition months of some rows. The calendar bounds their number."""
         if not self.spec.partition_time:
             return []
-        labels = rows.selectExpr(f"explode(array({', '.join(columns)})) AS label").dropna().distinct()
-        return sorted(row.label for row in labels.collect())
+        labels = union_batches(rows.select(MONTH) for rows in tables).distinct()
+        return sorted(label for (label,) in labels.collect())
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(MONTH, month_label(self.spec.partition_time)) if self.spec.partition_time else rows
@@ -153,7 +161,7 @@ class Table:
     def _overwrite_months(self, rows: DataFrame, months: Sequence[str]) -> None:
         # A dynamic overwrite skips partitions that get no rows, so those are emptied by name.
         at_stake = set(months) & set(self._stored_months())
-        emptied = at_stake - set(self._months_in(rows, MONTH)) if at_stake else set()
+        emptied = at_stake - set(self._months_in(rows)) if at_stake else set()
         self._insert(rows)
         nothing = ", ".join(["NULL"] * len(self.spec.schema))
         for month in sorted(emptied):

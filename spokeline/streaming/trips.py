@@ -75,7 +75,9 @@ def stream_trip_rows(store: Store, trips: DataFrame, every: str | None = None) -
     return start_stream(store, "trips", trips, handle, every)
 
 
-def stream_features(store: Store, trips: DataFrame, builder: FeatureBuilder, every: str | None = None) -> StreamingQuery:
+def stream_features(
+    store: Store, trips: DataFrame, builder: FeatureBuilder, every: str | None = None
+) -> StreamingQuery:
     """Append the features of arriving trips to the live feature table, exactly once per arriving row."""
     table, builder = store.table(LIVE_FEATURE_TABLE), builder.materialized()
     table.create()
@@ -111,7 +113,8 @@ def stream_departures(store: Store, trips: DataFrame, every: str | None = None)
         )
         months = [row[0] for row in touched.select(month_label("hour_start")).distinct().collect()]
         rides = distinct_rides(log.read(months).join(touched, station_hour, "left_semi"))
-        counts.upsert(aggregate(rides, station_hour, "count(*) AS departures", "count_if(is_ebike) AS ebike_departures"))
+        recounted = aggregate(rides, station_hour, "count(*) AS departures", "count_if(is_ebike) AS ebike_departures")
+        counts.upsert(recounted)
 
     departures = trips.withColumns({"hour_start": hour_start("started_at"), **rider_flags()})
     return start_stream(store, "departures", departures.select(log.spec.schema.names).dropna(), handle, every)

@@ -61,10 +61,8 @@ def archive_batches(folder: str) -> list[list[dict]]:
 
 def station_file_batches(folder: str) -> list[list[dict]]:
     files = sorted(landed_rows(folder, "station_files"), key=lambda row: (row["landed_at"], row["file_id"]))
-    return [
-        [row | {"lat": _number(row["lat"]), "lon": _number(row["lon"])} for row in csv_records(file["body"], STATION.names)]
-        for file in files
-    ]
+    batches = (csv_records(file["body"], STATION.names) for file in files)
+    return [[row | {"lat": _number(row["lat"]), "lon": _number(row["lon"])} for row in batch] for batch in batches]
 
 
 def merged(batches: Iterable[list[dict]], columns: Sequence[str], optional: Sequence[str] = ()) -> dict[str, dict]:

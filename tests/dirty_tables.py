@@ -11,7 +11,7 @@ from spokeline.sources.landed import LANDED_TABLES
 from tests.support import at
 
 FILES_PER_TABLE = 3
-AWKWARD_TEXTS = ["", " ", " padded ", 'a "quote"', "a,comma", "two\nlines", "cr\r\nlf", "back\\slash", "#hash", "null", "Été 🚲"]
+AWKWARD_TEXTS = ["", " ", " a ", 'a "b"', "a,b", "a\nb", "a\r\nb", "a\\b", "#a", "null", "Été 🚲"]
 # Inside the hour that New York skips, inside the one it repeats, and on the edges of days, months and years.
 AWKWARD_TIMES = [
     at("2025-03-09 02:30:00.25"),
@@ -38,11 +38,9 @@ def _dirty_trips(trips: list[dict], chance: random.Random) -> list[dict]:
     trips += [model | {"ride_id": "HOT", "ended_at": model["ended_at"] + timedelta(seconds=n)} for n in range(500)]
     trips += [model | {"ride_id": text, "rideable_type": text, "member_casual": text} for text in AWKWARD_TEXTS]
     trips += [model | {"ride_id": f"S{n}", "start_station_id": text} for n, text in enumerate(AWKWARD_TEXTS)]
-    trips += [
-        model
-        | {"ride_id": f"T{n}", "started_at": time, "ended_at": time + timedelta(minutes=5), "source_month": f"{time:%Y-%m}"}
-        for n, time in enumerate(AWKWARD_TIMES)
-    ]
+    for n, time in enumerate(AWKWARD_TIMES):
+        times = {"started_at": time, "ended_at": time + timedelta(minutes=5), "source_month": f"{time:%Y-%m}"}
+        trips.append(model | times | {"ride_id": f"T{n}"})
     corrections = [row | {"source_month": "2026-03", "started_at": model["started_at"]} for row in trips[:200]]
     return _with_nulls(trips + corrections, [name for name in model if name != "source_month"], chance)
 
@@ -50,7 +48,10 @@ def _dirty_trips(trips: list[dict], chance: random.Random) -> list[dict]:
 def _dirty_requests(requests: list[dict], chance: random.Random) -> list[dict]:
     distinct = list({row["request_id"]: row for row in requests}.values())
     model = next(row for row in distinct if None not in row.values())
-    hot = [model | {"request_id": -n, "selected_time": model["selected_time"] + timedelta(minutes=7 * n - 4000)} for n in range(1, 900)]
+    hot = [
+        model | {"request_id": -n, "selected_time": model["selected_time"] + timedelta(minutes=7 * n - 4000)}
+        for n in range(1, 900)
+    ]
     optional = [name for name in model if name not in ("request_id", "requested_at")]
     distinct = _with_nulls(distinct + hot, optional, chance)
     return distinct + distinct[:100] + distinct[:1] * 300

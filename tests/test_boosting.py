@@ -82,10 +82,11 @@ def test_held_out_error_matches_that_of_mllib(spark, ensemble, train):
     assert ours < 1.05 * theirs
 
 
-def test_the_model_does_not_depend_on_partitioning(training):
+def test_the_model_does_not_depend_on_row_order_or_partitioning(spark, training, train):
     params = BoostingParams(max_tree_depth=2, max_trees=2)
-    scattered = replace(training, rows=training.rows.repartition(40), tasks=40)
-    for one, other in zip(boost(training, params).trees, boost(scattered, params).trees, strict=True):
+    with training_set(spark.createDataFrame(train).repartition(20, "noise"), FEATURES, "y") as shuffled:
+        scattered = boost(replace(shuffled, blocks=shuffled.blocks.repartition(20), tasks=20), params)
+    for one, other in zip(boost(training, params).trees, scattered.trees, strict=True):
         assert one.to_nodes() == other.to_nodes()
 
 

@@ -9,7 +9,10 @@ from tests.support import trip, trip_csv, weather_document, zipped
 
 
 def test_from_raw_files_to_the_feature_table(spark, tmp_path):
-    stations = [{"short_name": "1.10", "lat": 40.689167, "lon": -74.044444}, {"short_name": "2.20", "lat": 41, "lon": -74}]
+    stations = [
+        {"short_name": "1.10", "lat": 40.689167, "lon": -74.044444},
+        {"short_name": "2.20", "lat": 40.7, "lon": -74},
+    ]
     (tmp_path / "202507-rides.zip").write_bytes(zipped({"rides.csv": trip_csv(trip("A", "2025-07-04 08:10"))}))
     (tmp_path / "stations.json").write_text(json.dumps({"data": {"stations": stations}}))
     (tmp_path / "weather.json").write_text(weather_document("harbour", ["2025-07-04T08:00"], [0.4]))

@@ -4,6 +4,7 @@ import pytest
 
 from spokeline.jobs.features import builder_from_landed, landed_features
 from spokeline.operators.datasets import split_by_year
+from spokeline.operators.features import row_funnel
 from spokeline.operators.trips import clean_trips
 from spokeline.schemas import DELIVERED_TRIP, FEATURE
 from spokeline.sources.landed import Landed
@@ -43,7 +44,8 @@ def test_every_trip_is_either_kept_or_rejected_with_its_reason(spark):
         ("no weather", "no_weather_in_source_month"),
         ("other month", "no_weather_in_source_month"),
     ]
-    assert sorted(builder.funnel(trips).collect()) == [("2025-01", 7, 6, 5, 4, 1, 3), ("2025-02", 1, 1, 1, 0, 1, 0)]
+    funnel = row_funnel(trips, builder.rejected(trips))
+    assert sorted(funnel.collect()) == [("2025-01", 7, 6, 5, 4, 1, 3), ("2025-02", 1, 1, 1, 0, 1, 0)]
 
 
 def test_ride_id_is_optional(spark):

@@ -28,7 +28,8 @@ def test_totals_before_over_several_levels(spark):
     amounts = [chance.randint(-3, 9) for _ in numbers]
     rows = [(key, *pair) for key in "ab" for pair in zip(numbers, amounts)]
     banded = frame(spark, rows, "key string, value double, n long").withColumn("band", value_band("value"))
-    result = with_totals_before(banded.selectExpr("*", "floor(value / 10) tens"), ["key"], ["tens", "band", "value"], "n")
+    banded = banded.selectExpr("*", "floor(value / 10) AS tens")
+    result = with_totals_before(banded, ["key"], ["tens", "band", "value"], "n")
     expected = [(key, *pair) for key in "ab" for pair in zip(numbers, itertools.accumulate(amounts, initial=0))]
     assert values(result, "key", "value", "n_before") == expected
 

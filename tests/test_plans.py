@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from spokeline.plans import datasets, features, ingestion, models, reports, requests, sql, streams
-from spokeline.schemas import DELIVERED_TRIP, STATION
+from spokeline.schemas import DELIVERED_TRIP, FEATURE, STATION
 from tests import brute_force
 from tests.support import as_table, assert_same_rows, duckdb_over, expected_rows
 
@@ -16,6 +16,11 @@ STATED_IN_SQL = {
     for name, plan in inspect.getmembers(module, inspect.isfunction)
     if plan.__module__ == module.__name__ and name in sql.names()
 }
+PLAIN_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.ansi.enabled": "false",
+}
 
 
 @pytest.fixture(scope="module")
@@ -35,12 +40,20 @@ def test_plan_equals_its_sql(spark, dirty_dir, name):
 
 @pytest.mark.parametrize("name", ["build_trip_features", "request_weather_asof", "stage_monthly_trips"])
 def test_result_does_not_depend_on_broadcasts_adaptive_execution_or_ansi_mode(spark, dirty_dir, configure, name):
-    configure(
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"}
-    )
+    configure(PLAIN_SETTINGS)
     assert_same_rows(STATED_IN_SQL[name](spark, dirty_dir), expected_rows(name, dirty_dir))
 
 
+def test_the_worldwide_grid_changes_only_the_zone_features(spark, dirty_dir):
+    zones = [name for name in FEATURE.names if "_h3_" in name or name.startswith("od_")]
+    worldwide = features.global_trip_features(spark, dirty_dir)
+    assert_same_rows(worldwide.drop(*zones), expected_rows("build_trip_features", dirty_dir).drop_columns(zones))
+
+    cells = features.global_hex_cells(spark, dirty_dir)
+    assert cells.where("origin_h3_r9 LIKE '892a1%'").count() == expected_rows("trip_zone_pairs", dirty_dir).num_rows
+    assert worldwide.select(cells.columns).exceptAll(cells).count() == 0
+
+
 def test_read_trip_archives(spark, dirty_dir, archive_records):
     assert_same_rows(ingestion.read_trip_archives(spark, dirty_dir), pa.Table.from_pylist(archive_records))
 
@@ -76,10 +89,6 @@ def test_load_station_files(spark, dirty_dir):
 
 def test_rebuild_uses_archives_the_newest_feed_and_refreshed_city_weather(spark, dirty_dir, archive_records):
     with duckdb_over(dirty_dir) as connection:
-        open_stations = connection.sql(
-            f"""SELECT short_name, name, lat, lon FROM ({sql.statement("accepted_feed_stations")})
-                QUALIFY rank() OVER (ORDER BY fetched_at DESC, feed_id DESC) = 1"""
-        ).to_arrow_table()
         city_series = connection.sql(
             f"""SELECT * EXCLUDE (fetch_id, fetched_at)
                 FROM (FROM ({sql.statement("read_weather_archives")}) UNION ALL BY NAME FROM weather_hours)
@@ -90,7 +99,7 @@ def test_rebuild_uses_archives_the_newest_feed_and_refreshed_city_weather(spark,
         "build_trip_features",
         dirty_dir,
         trips=as_table(archive_records, DELIVERED_TRIP),
-        stations=open_stations,
+        stations=expected_rows("open_station_snapshot", dirty_dir),
         weather_hours=city_series,
     )
     assert expected.num_rows > 2000

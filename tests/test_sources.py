@@ -12,11 +12,13 @@ from hypothesis import strategies as st
 from spokeline.errors import MissingInputError, SchemaError
 from spokeline.schemas import STATION, TRIP
 from spokeline.sources.csv_batches import csv_batches
+from spokeline.sources.csv_files import read_csv
 from spokeline.sources.documents import invalid_documents
 from spokeline.sources.landed import Landed, landed_files
 from spokeline.sources.stations import feed_stations, file_stations, parse_station_feeds
 from spokeline.sources.trip_archives import unpack_archives
 from spokeline.sources.weather import forecast_hours, history_hours, parse_forecasts, parse_weather_history
+from spokeline.storage.files import Location
 from tests import brute_force
 from tests.support import BOM, archive_table, at, document_table, trip, trip_csv, values, weather_document, zipped
 
@@ -42,11 +44,23 @@ def test_csv_batches_agree_with_the_standard_library(records, line_end, mark):
 
 
 def test_csv_batches_stream_a_file_of_many_blocks():
-    batches = batches_of("id,note\n" + "".join(f'{n:07d},"line one\nline two of {n}"\n' for n in range(400_000)), ["id"])
+    batches = batches_of("id,note\n" + "".join(f'{n:07d},"one line\nand more: {n}"\n' for n in range(400_000)), ["id"])
     assert len(batches) > 2
     assert pa.Table.from_batches(batches)["id"].to_pylist() == [f"{n:07d}" for n in range(400_000)]
 
 
+def test_csv_files_are_read_by_column_name(spark, tmp_path):
+    folder = Location(spark, str(tmp_path))
+    (tmp_path / "a.csv").write_bytes(f'{BOM}lon,extra,lat,name,short_name\r\n-74,x,40.5,"A, B",4000.10\r\n'.encode())
+    assert read_csv([folder], STATION, folder).collect() == [("4000.10", "A, B", 40.5, -74)]
+    with pytest.raises(SchemaError, match="lacks ride_id"):
+        read_csv([folder], TRIP, folder)
+
+    (tmp_path / "b.csv").write_bytes(b"lat,extra,lon,name,short_name\r\n40.5,x,-74,C,1\r\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv([folder], STATION, folder).collect()
+
+
 def test_only_csv_members_of_this_system_are_read(spark):
     names = ["a.csv", "d/B.CSV", "jc-d/c.csv", "d/JC-1.csv", "jc-2.csv", "notes.txt", "a.csv.bak"]
     content = zipped({name: trip_csv(trip(name)) for name in names} | {"empty.csv": "", "header.csv": "ride_id\n"})
@@ -64,13 +78,14 @@ def test_columns_are_taken_by_name_and_unreadable_times_are_reported(spark):
     assert values(unpacked.unreadable_times, "time_column", "text", "count") == [("started_at", "not recorded", 1)]
 
 
-def test_an_archive_that_is_damaged_anywhere_gives_no_rows(spark):
+def test_one_damaged_member_costs_the_whole_archive(spark):
     good = zipped({"a.csv": trip_csv(trip("A")), "b.csv": trip_csv(trip("BBBB"))}, zipfile.ZIP_STORED)
-    archives = archive_table(spark, good, None, b"", b"<html>", good[:-30], good.replace(b"BBBB", b"XXXX"))
+    bad_stream = zipped({"a.csv": trip_csv(trip("A"))}, zipfile.ZIP_BZIP2).replace(b"BZh", b"XXX")
+    archives = archive_table(spark, good, None, b"", b"<html>", good[:-30], good.replace(b"BBBB", b"XXXX"), bad_stream)
     unpacked = unpack_archives(archives, split_bytes=100)
     assert values(unpacked.records, "archive_id", "ride_id") == [(0, "A"), (0, "BBBB")]
     reasons = values(unpacked.skipped, "archive_id", "split(reason, ':')[0]")
-    assert reasons == list(enumerate(["unpublished"] + ["unreadable"] * 4, 1))
+    assert reasons == list(enumerate(["unpublished"] + ["unreadable"] * 5, 1))
 
 
 @pytest.mark.parametrize("split_bytes", [500, 1 << 20])

@@ -1,3 +1,4 @@
+import itertools
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ from spokeline.schemas import DELIVERED_TRIP, STAGED_TRIPS, STATION, STATION_TAB
 from spokeline.storage.store import Store
 from spokeline.storage.tables import Table
 from tests.dirty_tables import AWKWARD_TEXTS
-from tests.support import assert_same_rows, frame, stopping, trip, values
+from tests.support import BOM, assert_same_rows, frame, stopping, trip, values
 
 JANUARY, FEBRUARY, MARCH = "2025-01-10 08:00", "2025-02-10 08:00", "2025-03-10 08:00"
 
@@ -40,6 +41,12 @@ def test_files_are_clustered_and_another_catalog_finds_them(spark, store, trips,
     assert Store(spark, store.root.path, "reopened").table(TRIP_TABLE).read().count() == 10
 
 
+def test_two_stores_cannot_share_a_table_name(spark, tmp_path):
+    Store(spark, str(tmp_path / "one"), "contested").table(TRIP_TABLE).create()
+    with pytest.raises(SchemaError, match="contested.trips already exists"):
+        Store(spark, str(tmp_path / "other"), "contested").table(TRIP_TABLE).create()
+
+
 def test_upsert_takes_nulls_inserts_and_deletes_nothing(spark, store):
     table = store.table(STATION_TABLE)
     table.upsert(frame(spark, [("1.10", "Old", 1.0, 1.0), ("2", "Stays", 2.0, 2.0)], STATION))
@@ -116,7 +123,8 @@ def test_a_replayed_micro_batch_replaces_its_own_rows(store, trips):
 
 def test_staged_csv_reads_back_exactly(store, trips):
     # Made-up text that a careless CSV dialect would alter.
-    texts = [*AWKWARD_TEXTS, None, '""', '\\"', "ends with \\", "lone\rreturn", "1975.10"]
+    triples = map("".join, itertools.product(f'a ,"\\\r\n\t\0#{BOM}', repeat=3))
+    texts = [*AWKWARD_TEXTS, *triples, None, '"', '""', "1975.10"]
     rows = trips(*(trip(text, "2025-03-09 02:30:00.123456", rideable_type=text, member_casual=text) for text in texts))
     store.staged(STAGED_TRIPS).write(rows)
     assert_same_rows(store.staged(STAGED_TRIPS).read(), rows)
