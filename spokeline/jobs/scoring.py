@@ -45,7 +45,7 @@ class RequestDesk:
 
     def features(self, requests: DataFrame, load: str = LATEST_LOAD) -> DataFrame:
         """The model's features for each valid request. The others are set aside with their reason."""
-        checked = checkpoint(request_steps.check_requests(requests, self.places))
+        checked = materialize(request_steps.check_requests(requests, self.places))
         self.store.set_aside("requests", request_steps.invalid_requests(checked), load)
         valid = request_steps.valid_requests(checked)
         needed = self.forecasts.join(valid.select("forecast_id").distinct(), "forecast_id", "left_semi")

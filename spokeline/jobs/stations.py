@@ -31,7 +31,7 @@ def refresh_stations(store: Store, feeds: DataFrame, known: DataFrame | None = N
     def stage_snapshot() -> None:
         staged = store.staged(STAGED_STATIONS)
         # A run of broken feeds must not wipe out the last good snapshot.
-        if not (staged.folder.exists() and screening.accepted().isEmpty()):
+        if not (staged.exists() and screening.accepted().isEmpty()):
             staged.write(latest_snapshot(screening.accepted()))
 
     run_together(

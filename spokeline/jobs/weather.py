@@ -67,7 +67,7 @@ def _stage(store: Store, readings: DataFrame) -> DataFrame:
     """Stage the series, empty the months that they no longer reach, and return their locations."""
     staged = store.staged(STAGED_WEATHER)
     readings = readings.withColumns({"site": _site_folder(), "month_label": month_label("datetime")})
-    is_restaged = bool(staged.parts())
+    is_restaged = staged.exists()
     _, written = run_together(
         store.spark,
         lambda: staged.write(with_rain_history(readings)),

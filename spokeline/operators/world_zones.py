@@ -83,8 +83,8 @@ def with_world_cells(points: DataFrame, resolutions: Sequence[int] = tuple(CELL_
     projected = points.withColumns(unit_vector("lat", "lon")).selectExpr(*points.columns, f"{_nearest_face()} AS face")
     snapped = with_nearest_hexagons(projected, {f"hexagon_{size}": _lattice_position(size) for size in resolutions})
     keys = {size: f"concat(face.number, ':', path_{size}.q, ':', path_{size}.r)" for size in resolutions}
-    return (
-        snapped.selectExpr("*", *(f"{_climb(size)} AS path_{size}" for size in resolutions))
-        .selectExpr("*", *(f"{_base_cells()}[{key}] AS base_{size}" for size, key in keys.items()))
-        .selectExpr(*points.columns, *(f"{_cell_id(size)} AS cell_r{size}" for size in resolutions))
-    )
+    climbed = snapped.selectExpr("*", *(f"{_climb(size)} AS path_{size}" for size in resolutions))
+    based = climbed.selectExpr("*", *(f"{_base_cells()}[{key}] AS base_{size}" for size, key in keys.items()))
+    ids = ", ".join(f"{_cell_id(size)} AS cell_r{size}" for size in resolutions)
+    # A filter on an id stops at the generator. Pushed further, it would multiply out every step above.
+    return based.selectExpr(*points.columns, f"inline(array(struct({ids})))")

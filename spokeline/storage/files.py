@@ -1,9 +1,13 @@
 """Small markers and listings on whichever file system Spark is configured for."""
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Spark takes no data from files and folders whose names start with these.
+HIDDEN_PREFIXES = ("_", ".")
+
 _LONGEST_LINE_BYTES = 1 << 16
 
 
@@ -34,12 +38,16 @@ class Location:
         system, path = self.resolve()
         system.mkdirs(path)
 
-    def children(self) -> list[str]:
-        """Names directly inside this folder; none if it does not exist."""
+    def children(self) -> Iterator[str]:
+        """Names directly inside this folder, in no order; none if it does not exist."""
         system, path = self.resolve()
-        if not system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        for status in system.listStatus(path) if system.exists(path) else ():
+            yield status.getPath().getName()
+
+    def partition_values(self, column: str) -> list[str]:
+        """The sorted values of the ``column=value`` folders directly inside this one."""
+        prefix = f"{column}="
+        return sorted(name.removeprefix(prefix) for name in self.children() if name.startswith(prefix))
 
     def first_line(self) -> str | None:
         """The first line of this file, or of some data file below this folder; none if there is no such file."""
@@ -47,9 +55,8 @@ class Location:
         if system.getFileStatus(path).isFile():
             with closing(system.open(path)) as stream:
                 return stream.readNBytes(_LONGEST_LINE_BYTES).partition(b"\n")[0].decode("utf-8-sig")
-        inside = (status.getPath() for status in system.listStatus(path))
-        visible = (child.toString() for child in inside if not child.getName().startswith(("_", ".")))
-        return next(filter(None, (Location(self.spark, child).first_line() for child in visible)), None)
+        visible = (self / name for name in self.children() if not name.startswith(HIDDEN_PREFIXES))
+        return next(filter(None, (child.first_line() for child in visible)), None)
 
     def read_text(self) -> str:
         system, path = self.resolve()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokeline.errors import MissingInputError
 from spokeline.schemas import StagingSpec
 from spokeline.sources.csv_files import CSV_DIALECT, read_csv
-from spokeline.storage.files import Location
+from spokeline.storage.files import HIDDEN_PREFIXES, Location
 
 _WRITE_OPTIONS = {
     **CSV_DIALECT,
@@ -41,19 +41,22 @@ class StagedCsv:
         writer = headers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.spec.split_by).text(self.folder.path)
 
+    def exists(self) -> bool:
+        """False also for a folder in which a stopped write left only its temporary files."""
+        return any(name == "_SUCCESS" or not name.startswith(HIDDEN_PREFIXES) for name in self.folder.children())
+
     def outputs(self) -> DataFrame:
         """The ``split_by`` values of the existing outputs, from the file listing alone."""
         return self.spark.read.format("binaryFile").load(self.folder.path).select(*self.spec.split_by).distinct()
 
     def parts(self) -> list[str]:
         """The staged values of the first ``split_by`` column, such as the months."""
-        prefix = f"{self.spec.split_by[0]}="
-        return [name.removeprefix(prefix) for name in self.folder.children() if name.startswith(prefix)]
+        return self.folder.partition_values(self.spec.split_by[0])
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """All staged rows, or those of some :meth:`parts`, with declared types and ``split_by`` restored."""
         if parts is None:
-            if not self.folder.exists():
+            if not self.exists():
                 raise MissingInputError(f"staged output {self.folder.path}", self.spec.made_by)
             sources = [self.folder]
         else:

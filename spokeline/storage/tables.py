@@ -53,8 +53,7 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
         self.create()
-        rows = self._prepare(rows)
-        self._overwrite_months(rows, self._stored_months())
+        self._overwrite_months(self._prepare(rows), self.folder.partition_values(MONTH))
 
     def replace_months(self, rows: DataFrame, months: Sequence[str]) -> None:
         """Replace whole months and touch no other. A month without new rows is left empty."""
@@ -74,7 +73,7 @@ class Table:
 
         With ``newer_by``, the row that is greatest in those columns wins, whether it is new or stored, so
         batches can come in any order. Without it, the new row always wins, and two differing rows for one
-        key are an error. Only months that gain or lose a row are rewritten.
+        key are an error. Only months in which something changes are rewritten.
         """
         self.create()
         key = list(self.spec.key)
@@ -86,10 +85,7 @@ class Table:
 
         # With their sizes known, a small batch and its matches are broadcast and the table is not shuffled.
         rows = materialize(rows)
-        version = f"struct({', '.join(newer_by or key)})"
-        stored = self._stored().selectExpr(*key, *self._partitions, f"{version} AS stored_version")
-        matches = stored.join(rows.selectExpr(*key, f"{version} AS new_version"), key)
-        matches = materialize(matches.selectExpr(*key, *self._partitions, "stored_version > new_version AS stays"))
+        matches = materialize(self._matches(rows, newer_by))
         self._exchange(matches.where("NOT stays"), key, rows.join(matches.where("stays"), key, "left_anti"))
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
@@ -102,6 +98,21 @@ class Table:
         outgoing = self._stored().join(groups, groups.columns, "left_semi").select(*groups.columns, *self._partitions)
         self._exchange(materialize(outgoing.distinct()), groups.columns, rows)
 
+    def _matches(self, rows: DataFrame, newer_by: Sequence[str]) -> DataFrame:
+        """Key and partition of each stored row whose key is in ``rows``. It ``stays`` if it is equal or newer."""
+        key = list(self.spec.key)
+        stored = self._stored(self._months_in(rows) if self.spec.partition_time in key else None)
+
+        def version(side: str, columns: Sequence[str]) -> str:
+            return f"struct({', '.join(f'{side}.{name}' for name in columns)})"
+
+        values = [name for name in self.spec.schema.names if name not in key]
+        stays = f"{version('stored', values)} = {version('batch', values)}"
+        if newer_by:
+            stays += f" OR {version('stored', newer_by)} > {version('batch', newer_by)}"
+        pairs = stored.alias("stored").join(rows.drop(*self._partitions).alias("batch"), key)
+        return pairs.selectExpr(*key, *self._partitions, f"{stays} AS stays")
+
     def _exchange(self, outgoing: DataFrame, on: list[str], incoming: DataFrame) -> None:
         """Swap the stored rows that match ``outgoing`` for ``incoming``, rewriting only the months of either."""
         months = self._months_in(outgoing, incoming)
@@ -124,7 +135,7 @@ class Table:
         )
         if self.spark.catalog.getTable(self.name).description != self.folder.path:
             raise SchemaError(f"{self.name} already exists and does not belong to {self.folder.path}")
-        if self._partitions and self.folder.children():
+        if self._partitions and any(self.folder.children()):
             self.spark.catalog.recoverPartitions(self.name)
         self._is_declared = True
 
@@ -135,10 +146,6 @@ class Table:
             return rows
         return rows.where(F.col(MONTH).isin(list(months)))
 
-    def _stored_months(self) -> list[str]:
-        prefix = f"{MONTH}="
-        return [name.removeprefix(prefix) for name in self.folder.children() if name.startswith(prefix)]
-
     def _months_in(self, *tables: DataFrame) -> list[str]:
         """The distinct partition months of some rows. The calendar bounds their number."""
         if not self.spec.partition_time:
@@ -160,7 +167,7 @@ class Table:
 
     def _overwrite_months(self, rows: DataFrame, months: Sequence[str]) -> None:
         # A dynamic overwrite skips partitions that get no rows, so those are emptied by name.
-        at_stake = set(months) & set(self._stored_months())
+        at_stake = set(months) & set(self.folder.partition_values(MONTH))
         emptied = at_stake - set(self._months_in(rows)) if at_stake else set()
         self._insert(rows)
         nothing = ", ".join(["NULL"] * len(self.spec.schema))

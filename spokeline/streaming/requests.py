@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spokeline.execution import materialize
 from spokeline.jobs.scoring import RequestDesk
 from spokeline.learning.duration_model import DurationModel
 from spokeline.schemas import ANSWER, TableSpec
@@ -26,7 +27,9 @@ def stream_answers(desk: RequestDesk, requests: DataFrame, model_path: str, ever
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch must not mistake its own first attempt for an earlier answer.
-        unanswered = batch.join(table.read(before_batch=batch_id), "request_id", "left_anti")
+        earlier = table.read(before_batch=batch_id).select("request_id")
+        repeats = earlier.join(materialize(batch.select("request_id")), "request_id", "left_semi")
+        unanswered = batch.join(repeats, "request_id", "left_anti")
         table.append_batch(desk.answers(unanswered, model, batch_load("requests", batch_id)), batch_id)
 
     return start_stream(desk.store, "requests", requests, handle, every)

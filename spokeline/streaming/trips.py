@@ -15,6 +15,7 @@ from spokeline.operators.trips import ARCHIVE_DELIVERY, TRIP_CHECKS
 from spokeline.operators.validation import with_reason
 from spokeline.schemas import BOOLEAN, FEATURE_TABLE, LONG, STRING, TIME, TRIP_TABLE, TableSpec, record
 from spokeline.storage.store import Store
+from spokeline.storage.tables import Table
 from spokeline.streaming.runner import batch_load, start_stream
 
 # Single rows have no delivery to be judged in, so the greatest row by these columns is a ride's latest.
@@ -92,11 +93,19 @@ def stream_features(
     return start_stream(store, "features", trips, handle, every)
 
 
+def _logged_around(log: Table, hours: DataFrame) -> DataFrame:
+    """The log from the first to the last of ``hours`` in each month, as filters that let the scan skip files."""
+    month = month_label("hour_start")
+    spans = aggregate(hours, [month], "string(min(hour_start))", "string(max(hour_start))").collect()
+    within = [f"hour_start BETWEEN timestamp_ntz '{first}' AND timestamp_ntz '{last}'" for _, first, last in spans]
+    return log.read([label for label, _, _ in spans]).where(" OR ".join(within) or "false")
+
+
 def stream_departures(store: Store, trips: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the exact number of distinct rides that leave each station in each hour.
 
     Counts cannot be added to, because a ride may come again. Departures are logged instead, and the
-    station-hours that a batch touches are recounted from their months of the log.
+    station-hours that a batch touches are recounted from the log.
     """
     log, counts = store.table(DEPARTURE_LOG_TABLE), store.table(DEPARTURE_COUNT_TABLE)
     counts.create()
@@ -111,8 +120,7 @@ def stream_departures(store: Store, trips: DataFrame, every: str | None = None)
             lambda: log.append_batch(distinct_rides(batch), batch_id),
             lambda: materialize(batch.select(station_hour).distinct()),
         )
-        months = [row[0] for row in touched.select(month_label("hour_start")).distinct().collect()]
-        rides = distinct_rides(log.read(months).join(touched, station_hour, "left_semi"))
+        rides = distinct_rides(_logged_around(log, touched).join(touched, station_hour, "left_semi"))
         recounted = aggregate(rides, station_hour, "count(*) AS departures", "count_if(is_ebike) AS ebike_departures")
         counts.upsert(recounted)
 

@@ -65,6 +65,14 @@ def test_upsert_moves_a_ride_between_months_and_rewrites_no_other(store, trips,
     assert files(tmp_path / "store/pending") == []
 
 
+def test_merging_a_batch_again_rewrites_nothing(store, trips, tmp_path):
+    table, batch = store.table(TRIP_TABLE), trips(trip("A", JANUARY), trip("B", FEBRUARY))
+    table.upsert(batch)
+    before = files(tmp_path / "store/tables")
+    table.upsert(batch)
+    assert files(tmp_path / "store/tables") == before
+
+
 def test_an_older_delivery_never_overwrites_a_newer_one(store, trips):
     table = store.table(TRIP_TABLE)
     table.upsert(trips(trip("A", MARCH)), newer_by=["source_month"])
@@ -143,6 +151,12 @@ def test_staging_a_month_again_replaces_that_month_only(spark, store, trips, tmp
         staged.read(["2025-04"])
 
 
+def test_a_staged_output_that_a_stop_left_without_files_counts_as_missing(store, tmp_path):
+    (tmp_path / "store/staged/trips/_temporary").mkdir(parents=True)
+    with pytest.raises(MissingInputError, match="ingest-trips"):
+        store.staged(STAGED_TRIPS).read()
+
+
 def test_a_published_report_can_be_queried_by_name(spark, store):
     for size in (5, 3):
         store.publish("numbers", spark.range(size).selectExpr("-id AS number"), "number")

@@ -62,6 +62,14 @@ def test_a_point_without_coordinates_has_no_cell(spark, grid):
     assert values(grid(frame(spark, [(None, -74.0)], POINT)), "cell_r8") == [None]
 
 
+def test_filtering_on_a_world_cell_does_not_repeat_its_computation(spark, capsys):
+    cells = with_world_cells(spark.range(1).selectExpr("id + 40.689167D AS lat", "id - 74.044444D AS lon"))
+    matching = cells.where("cell_r9 = '892a1072b5bffff'")
+    matching.explain()
+    assert capsys.readouterr().out.count("array_max") == 1
+    assert matching.count() == 1
+
+
 def test_stations_keep_cells_that_they_already_have(spark):
     stations = spark.sql("SELECT 'A' short_name, 40.7D lat, -74D lon, 'x' cell_r7, 'y' cell_r8, 'z' cell_r9")
     assert values(placed_stations(stations), "cell_r8") == ["y"]
