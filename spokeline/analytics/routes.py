@@ -56,11 +56,19 @@ def top_routes(trips: DataFrame, stations: DataFrame, count: int = 10) -> DataFr
 
 def duration_outliers(rides: DataFrame, factor: float = 3, min_rides: int = 5) -> DataFrame:
     """Rides more than ``factor`` times slower or faster than the median of a route with ``min_rides`` or more."""
-    timed = checkpoint(rides.select("ride_id", *ROUTE, elapsed_seconds("started_at", "ended_at").alias("seconds")))
-    usual = materialize(exact_median(timed, ROUTE, "seconds").where(f"size >= {min_rides} AND median > 0"))
-    outliers = timed.join(usual, ROUTE).where(f"seconds > {factor} * median OR seconds < median / {factor}")
-    kind = "if(seconds > median, 'slow', 'fast') AS kind"
-    return outliers.selectExpr(*timed.columns, "median AS median_seconds", "size AS route_rides", kind)
+    # In whole microseconds, a ride of exactly three times the median cannot be rounded over the limit.
+    micros = F.rint(elapsed_seconds("started_at", "ended_at") * 1e6)
+    timed = checkpoint(rides.select("ride_id", *ROUTE, micros.alias("micros")))
+    usual = materialize(exact_median(timed, ROUTE, "micros").where(f"size >= {min_rides} AND median > 0"))
+    outliers = timed.join(usual, ROUTE).where(f"micros > {factor} * median OR {factor} * micros < median")
+    return outliers.selectExpr(
+        "ride_id",
+        *ROUTE,
+        "micros / 1e6 AS seconds",
+        "median / 1e6 AS median_seconds",
+        "size AS route_rides",
+        "if(micros > median, 'slow', 'fast') AS kind",
+    )
 
 
 def frequent_routes(trips: DataFrame, min_share: float = 0.001) -> DataFrame:

@@ -14,7 +14,7 @@ from spokeline.operators.datasets import TEST_YEAR, TRAIN_YEAR
 from spokeline.operators.features import FeatureBuilder
 from spokeline.operators.holidays import DEFAULT_YEARS, new_york_rules
 from spokeline.operators.world_zones import with_world_cells
-from spokeline.operators.zones import with_city_cells
+from spokeline.operators.zones import Grid, with_city_cells
 from spokeline.schemas import FEATURE_TABLE, HOLIDAY_TABLE, STAGED_TRIPS, STATION_TABLE
 from spokeline.session import build_session
 from spokeline.sources.landed import Landed, landed_files
@@ -26,15 +26,21 @@ from spokeline.streaming.weather import stream_rain_history
 GRIDS = {"city": with_city_cells, "world": with_world_cells}
 STREAMS = ("archives", "trips", "features", "departures", "weather", "requests")
 
+
+def month(text: str) -> str:
+    """The argument type of a ``yyyy-MM`` label."""
+    return month_range(text)[0]
+
+
 _OPTIONS = {
     "--files": {"metavar": "PATTERN", "help": "read these raw files instead of the landed table"},
-    "--first-month": {"metavar": "YYYY-MM", "help": "default: all months"},
-    "--last-month": {"metavar": "YYYY-MM", "help": "default: the first month"},
+    "--first-month": {"type": month, "metavar": "YYYY-MM", "help": "default: all months"},
+    "--last-month": {"type": month, "metavar": "YYYY-MM", "help": "default: the first month"},
     "--months-per-step": {"type": int, "default": features.MONTHS_PER_STEP, "help": "months replaced in one pass"},
     "--years": {"type": int, "nargs": "+", "default": DEFAULT_YEARS, "help": "the years of the holiday calendar"},
     "--train-year": {"type": int, "default": TRAIN_YEAR},
     "--test-year": {"type": int, "default": TEST_YEAR},
-    "--grid": {"choices": GRIDS, "default": "city", "help": "use the same grid for features and for scoring"},
+    "--grid": {"choices": GRIDS, "help": "the zones of this store, fixed at first use; default: city"},
     "--run-id": {"help": "name the run, so that starting it again skips the steps it finished"},
     "--every": {"metavar": "INTERVAL", "help": "such as '1 minute'; default: catch up and stop"},
     "name": {"choices": STREAMS},
@@ -82,14 +88,13 @@ class Commands:
     def backfill_features(self) -> None:
         """Replace months of the feature table from the staged trips, stations, weather and holidays."""
         staged, first = self.store.staged(STAGED_TRIPS), self.args.first_month
-        months = month_range(first, self.args.last_month) if first else staged.parts()
-        features.backfill_features(
-            self.store, self._builder(), staged.read(), months, self.args.months_per_step, self.args.run_id
-        )
+        months = month_range(first, self.args.last_month) if first else None
+        rows, step = staged.read(months), self.args.months_per_step
+        features.backfill_features(self.store, self._builder(), rows, months or staged.parts(), step, self.args.run_id)
 
     def rebuild(self) -> None:
         """Run all five loads in dependency order."""
-        rebuild.rebuild(self.store, self._landed, self.args.years, GRIDS[self.args.grid], self.args.run_id)
+        rebuild.rebuild(self.store, self._landed, self.args.years, self._grid(), self.args.run_id)
 
     def train(self) -> None:
         """Tune, train, save and evaluate the duration model on the feature table."""
@@ -98,7 +103,8 @@ class Commands:
 
     def score(self) -> None:
         """Answer the landed trip requests with the saved model."""
-        scoring.score_requests(self._desk(), self._landed["trip_requests"], self._model_path).show()
+        answers = scoring.score_requests(self._desk(), self._landed["trip_requests"], self._model_path)
+        answers.selectExpr("count(*) AS valid_requests", "count(predicted_minutes) AS predicted").show()
 
     def stream(self) -> None:
         """Start or resume a stream over a landed table."""
@@ -129,13 +135,23 @@ class Commands:
     def _if_landed(self, table: str) -> DataFrame | None:
         return self._landed[table] if self.args.data and table in self._landed else None
 
+    def _grid(self) -> Grid:
+        """The store's one grid. Zones of another would all look new to the model, without any error."""
+        record = self.store.root / "grid"
+        if not record.exists():
+            record.write_text(self.args.grid or "city")
+        name = record.read_text()
+        if self.args.grid not in (None, name):
+            raise SystemExit(f"{self.args.command}: this store uses the {name} grid")
+        return GRIDS[name]
+
     def _builder(self) -> FeatureBuilder:
-        return features.builder_from_staged(self.store, self._if_landed("weather_hours"), GRIDS[self.args.grid])
+        return features.builder_from_staged(self.store, self._if_landed("weather_hours"), self._grid())
 
     def _desk(self) -> scoring.RequestDesk:
         known, calendar = (self.store.table(spec).read() for spec in (STATION_TABLE, HOLIDAY_TABLE))
         forecasts = self._landed["weather_forecasts"]
-        return scoring.RequestDesk.prepare(self.store, known, forecasts, calendar, GRIDS[self.args.grid])
+        return scoring.RequestDesk.prepare(self.store, known, forecasts, calendar, self._grid())
 
 
 _COMMANDS: dict[Callable[[Commands], None], tuple[str, ...]] = {
@@ -149,7 +165,7 @@ _COMMANDS: dict[Callable[[Commands], None], tuple[str, ...]] = {
     Commands.backfill_features: ("--first-month", "--last-month", "--months-per-step", "--grid", "--run-id"),
     Commands.rebuild: ("--years", "--grid", "--run-id"),
     Commands.train: ("--train-year", "--test-year"),
-    Commands.score: ("--grid",),
+    Commands.score: (),
     Commands.stream: ("name", "--every", "--grid"),
 }
 
@@ -159,7 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(dest="command", required=True)
     for job, options in _COMMANDS.items():
         command = subcommands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, grid=None)
         command.add_argument("--store", required=True, metavar="FOLDER", help="where the jobs keep their outputs")
         command.add_argument("--database", help="the catalog database of the store's tables")
         command.add_argument("--data", metavar="FOLDER", help="the landed Parquet tables")

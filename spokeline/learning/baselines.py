@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from spokeline.execution import checkpoint, materialize, run_together
 from spokeline.functions.labels import trip_length_bucket
 from spokeline.learning import evaluation
-from spokeline.learning.binning import feature_array
 from spokeline.learning.boosting import BoostingParams
 from spokeline.learning.duration_model import DurationModel
 from spokeline.operators.deliveries import union_batches
@@ -83,7 +82,7 @@ def linear_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
         one_way = rows.where("euclidean_dist_m > 0").withColumn("log_distance", F.ln("euclidean_dist_m"))
         return one_way.selectExpr(LABEL, *(f"double({term}) AS {term}" for term in LINEAR_TERMS))
 
-    vectors = checkpoint(design(train)).select(LABEL, array_to_vector(feature_array(LINEAR_TERMS)).alias("features"))
+    vectors = checkpoint(design(train)).select(LABEL, array_to_vector(F.array(*LINEAR_TERMS)).alias("features"))
     coefficients = dict.fromkeys(["intercept", *LINEAR_TERMS], 0.0)
     if not vectors.isEmpty():
         # The tolerance matters only when terms are collinear and the solver falls back on iterating.

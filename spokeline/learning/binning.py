@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.execution import checkpoint
 from spokeline.operators.grouping import BAND_FLOOR, BANDS_PER_E_FOLD, value_band
 
 MAX_BINS = 64
@@ -33,13 +34,13 @@ class TrainingSet:
     variance: float
 
 
-def feature_array(features: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(f'double({name})' for name in features)})")
+def as_doubles(columns: Iterable[str]) -> list[Column]:
+    return [F.expr(f"double({name})") for name in columns]
 
 
-def as_matrix(arrays: pa.Array, width: int) -> np.ndarray:
-    """A column of :func:`feature_array` values as a rows-by-features matrix, with NaN for null."""
-    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+def as_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
+    """Columns of doubles as a features-by-rows matrix, with NaN for null."""
+    return np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
 def as_block(bins: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
@@ -48,11 +49,11 @@ def as_block(bins: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
 
 
 def from_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each block's rows-by-features matrix of bins, and its targets."""
+    """Each block's features-by-rows matrix of bins, and its targets."""
     for batch in batches:
         for bins, packed_targets in zip(*batch.columns):
             targets = np.frombuffer(packed_targets.as_buffer())
-            yield np.frombuffer(bins.as_buffer(), np.uint8).reshape(len(targets), -1), targets
+            yield np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, len(targets)), targets
 
 
 def bin_edges(rows: DataFrame, features: Sequence[str], max_bins: int) -> list[np.ndarray]:
@@ -61,7 +62,7 @@ def bin_edges(rows: DataFrame, features: Sequence[str], max_bins: int) -> list[n
     Rows are counted per value band, whose number the range of a double bounds. Unlike a quantile sketch,
     counts do not depend on how rows are partitioned, so the same data always gives the same model.
     """
-    values = rows.select(F.posexplode(feature_array(features)).alias("feature_no", "value"))
+    values = rows.select(F.posexplode(F.array(as_doubles(features))).alias("feature_no", "value"))
     counts = values.groupBy("feature_no", value_band("value").alias("band")).count().toArrow().to_pandas()
     edges = []
     for _, bands in counts.sort_values("band").groupby("feature_no"):
@@ -76,11 +77,11 @@ def bin_edges(rows: DataFrame, features: Sequence[str], max_bins: int) -> list[n
 def _pack(rows: DataFrame, features: Sequence[str], label: str, edges: Sequence[np.ndarray]) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *columns, targets = (column.to_numpy() for column in batch.columns)
+            *columns, targets = as_matrix(batch.columns)
             bins = [np.searchsorted(ends, column).astype(np.uint8) for ends, column in zip(edges, columns)]
-            yield as_block(np.column_stack(bins), targets)
+            yield as_block(np.stack(bins), targets)
 
-    return rows.selectExpr(*(f"double({name})" for name in (*features, label))).mapInArrow(pack, BLOCK_ROW)
+    return rows.select(as_doubles([*features, label])).mapInArrow(pack, BLOCK_ROW)
 
 
 @contextmanager
@@ -102,7 +103,8 @@ def training_set(
     edges = bin_edges(rows, features, max_bins)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(math.ceil(size / MIN_ROWS_PER_TASK), cores), math.ceil(size / MAX_ROWS_PER_TASK))
-    blocks = _pack(rows, features, label, edges).repartition(tasks).persist()
+    # A repeated task might cut its blocks differently, so they are fixed before they are dealt out.
+    blocks = checkpoint(_pack(rows, features, label, edges)).repartition(tasks).persist()
     try:
         yield TrainingSet(blocks, tasks, tuple(features), edges, size, mean, variance)
     finally:

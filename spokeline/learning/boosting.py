@@ -13,6 +13,7 @@ its leaf values are exact.
 import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, closing
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,10 +27,10 @@ from spokeline.learning.trees import Tree
 MAX_DEPTH = 12
 
 # Finished trees are subtracted from the stored target this often, so that a pass does not slow down.
-_TREES_PER_CHECKPOINT = 24
+_TREES_PER_CHECKPOINT = 10
 # Histograms are added up in stages, in each of which a task receives about this many.
 _FAN_IN = 16
-# Sums of multiples of a power of two are exact, so the model does not depend on the order of the rows.
+# Sums of multiples of this step are exact up to two million, so the order of the rows cannot tip a split.
 _RESIDUAL_STEP = 2.0**-32
 _HISTOGRAM_ROW = "histogram binary, bytes long"
 
@@ -89,16 +90,18 @@ def _histograms(training: TrainingSet, base: float, finished: list[Tree], growin
     *first_leaves, leaf_count = itertools.accumulate((len(tree.values) for tree in growing), initial=0)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, leaf_count * cells_per_leaf))
+        row_counts, residual_sums = totals = np.zeros((2, leaf_count * cells_per_leaf))
         for bins, targets in from_blocks(batches):
             residuals = targets - sum((tree.predict(bins) for tree in finished), base)
-            bin_cells = bins + np.array(first_cells)
+            cells_within_leaf = bins + np.array(first_cells)[:, None]
             for tree, first_leaf in zip(growing, first_leaves):
                 leaves = tree.leaves_of(bins)
-                cells = (bin_cells + leaves[:, None] * cells_per_leaf).ravel()
-                weights = np.repeat(np.rint(residuals / _RESIDUAL_STEP) * _RESIDUAL_STEP, len(first_cells))
-                for total, part in zip(totals, (np.bincount(cells), np.bincount(cells, weights))):
-                    total[first_leaf * cells_per_leaf :][: len(part)] += part
+                leaf_starts = (first_leaf + leaves) * cells_per_leaf
+                summands = np.rint(residuals / _RESIDUAL_STEP) * _RESIDUAL_STEP
+                for of_one_feature in cells_within_leaf:
+                    cells = leaf_starts + of_one_feature
+                    np.add.at(row_counts, cells, 1.0)
+                    np.add.at(residual_sums, cells, summands)
                 residuals -= tree.values.take(leaves)
         yield _as_row(totals)
 
@@ -150,25 +153,35 @@ def _in_feature_units(tree: Tree, edges: Sequence[np.ndarray]) -> Tree:
     return replace(tree, thresholds=tuple(thresholds))
 
 
+def _grow(training: TrainingSet, base: float, params: BoostingParams) -> Iterator[Tree]:
+    """Finished trees in order, with thresholds on bins, for as long as the caller asks for more."""
+    bin_counts = [len(edges) for edges in training.edges]
+    unsubtracted: list[Tree] = []
+    growing: list[Tree] = []
+    with ExitStack() as cache:
+        for started in range(params.max_trees + params.max_tree_depth - 1):
+            if len(unsubtracted) == _TREES_PER_CHECKPOINT:
+                training, unsubtracted = _subtract(training, unsubtracted), []
+                cache.close()
+                cache.callback(training.blocks.persist().unpersist)
+            if started < params.max_trees:
+                growing.append(Tree.seedling())
+            histograms = _histograms(training, base, unsubtracted, growing)
+            growing = [_deepen(tree, histogram, bin_counts, params) for tree, histogram in zip(growing, histograms)]
+            if growing[0].depth == params.max_tree_depth:
+                unsubtracted.append(growing.pop(0))
+                yield unsubtracted[-1]
+
+
 def boost(training: TrainingSet, params: BoostingParams) -> Ensemble:
     """Fit trees to all rows of ``training`` with squared error, starting from their mean."""
     params = replace(params, min_leaf_rows=min(params.min_leaf_rows, math.ceil(training.size / 20)))
-    bin_counts = [len(edges) for edges in training.edges]
     base, error = round(training.mean, 9), training.variance * training.size
-    subtracted = 0
-    finished: list[Tree] = []
-    growing: list[Tree] = []
-    while len(finished) < params.max_trees:
-        if len(finished) - subtracted == _TREES_PER_CHECKPOINT:
-            training, subtracted = _subtract(training, finished[subtracted:]), len(finished)
-        if len(finished) + len(growing) < params.max_trees:
-            growing.append(Tree.seedling())
-        histograms = _histograms(training, base, finished[subtracted:], growing)
-        growing = [_deepen(tree, histogram, bin_counts, params) for tree, histogram in zip(growing, histograms)]
-        if growing[0].depth == params.max_tree_depth:
-            finished.append(growing.pop(0))
-            removed = finished[-1].error_removed()
-            if removed <= params.min_progress * error:
+    trees = []
+    with closing(_grow(training, base, params)) as grown:
+        for tree in grown:
+            trees.append(_in_feature_units(tree, training.edges))
+            if tree.error_removed() <= params.min_progress * error:
                 break
-            error -= removed
-    return Ensemble(training.features, base, tuple(_in_feature_units(tree, training.edges) for tree in finished))
+            error -= tree.error_removed()
+    return Ensemble(training.features, base, tuple(trees))

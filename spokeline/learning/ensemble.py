@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.learning.binning import as_matrix, feature_array
+from spokeline.learning.binning import as_doubles, as_matrix
 from spokeline.learning.trees import Tree
 from spokeline.operators.grouping import aggregate
 
@@ -37,31 +37,30 @@ class Ensemble:
 
     def prediction(self) -> Column:
         """The prediction for each row, null where a feature is null."""
-        base, trees, width = self.base, self.trees, len(self.features)
+        base, trees = self.base, self.trees
 
         @F.arrow_udf("double")
-        def predict(arrays: pa.Array) -> pa.Array:
-            matrix = as_matrix(arrays, width)
-            total = sum((tree.predict(matrix) for tree in trees), np.full(len(matrix), base))
-            return pa.array(total, mask=np.isnan(matrix).any(axis=1))
+        def predict(*columns: pa.Array) -> pa.Array:
+            matrix = as_matrix(columns)
+            return pa.array(sum((tree.predict(matrix) for tree in trees), base), mask=np.isnan(matrix).any(axis=0))
 
-        return predict(feature_array(self.features))
+        return predict(*as_doubles(self.features))
 
     def learning_curve(self, rows: DataFrame, label: str) -> DataFrame:
         """The mean absolute error ``mae`` on ``rows`` after each tree, in one pass."""
-        base, trees, width = self.base, self.trees, len(self.features)
+        base, trees = self.base, self.trees
 
         def error_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             count, sums = 0, np.zeros(len(trees))
             for batch in batches:
-                matrix, residuals = as_matrix(batch[0], width), batch[1].to_numpy() - base
-                count += len(matrix)
+                matrix, residuals = as_matrix(batch.columns[1:]), batch[0].to_numpy() - base
+                count += batch.num_rows
                 for number, tree in enumerate(trees):
                     residuals -= tree.predict(matrix)
                     sums[number] += np.abs(residuals).sum()
             yield pa.record_batch({"tree_id": range(1, len(trees) + 1), "n": [count] * len(trees), "error": sums})
 
-        labelled = rows.select(feature_array(self.features), label)
+        labelled = rows.select(as_doubles([label, *self.features]))
         sums = labelled.mapInArrow(error_sums, "tree_id long, n long, error double")
         return aggregate(sums, ["tree_id"], "try_divide(sum(error), sum(n)) AS mae")
 

@@ -31,7 +31,7 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     vector = array_to_vector(F.col("profile"))
-    means = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", initMode="random", maxIter=500, tol=1e-3)
+    means = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", initMode="random", maxIter=500, tol=1e-6)
     for seed in range(_ATTEMPTS):
         model = means.setSeed(seed).fit(distinct.withColumn("features", vector))
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:

@@ -29,11 +29,11 @@ class Tree:
         return len(self.features)
 
     def leaves_of(self, matrix: np.ndarray) -> np.ndarray:
-        """The leaf that each row of a rows-by-features matrix ends in."""
-        cells, row_starts = matrix.ravel(), np.arange(0, matrix.size, matrix.shape[1])
-        nodes = np.zeros(len(matrix), np.intp)
+        """The leaf that each row of a features-by-rows matrix ends in."""
+        cells, count = matrix.ravel(), matrix.shape[1]
+        rows, nodes = np.arange(count), np.zeros(count, np.intp)
         for features, thresholds in zip(self.features, self.thresholds):
-            nodes += nodes + (cells.take(row_starts + features.take(nodes)) > thresholds.take(nodes))
+            nodes += nodes + (cells.take((features * count).take(nodes) + rows) > thresholds.take(nodes))
         return nodes
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:

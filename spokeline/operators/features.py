@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.execution import materialize, run_together
-from spokeline.functions.clock import calendar_features, hour_number, log_duration
+from spokeline.functions.clock import calendar_features, hour_number, hour_start, log_duration
 from spokeline.functions.geo import dist_ratio, haversine_m, manhattan_m, od_encoded, od_pair
 from spokeline.functions.labels import rider_flags
 from spokeline.operators.grouping import aggregate
@@ -58,8 +58,9 @@ def with_zone_pairs(routes: DataFrame) -> DataFrame:
 
 
 def attach_weather(trips: DataFrame, city_weather: DataFrame) -> DataFrame:
-    """Add the city's weather in the hour in which each trip starts; nulls if that hour has no record."""
-    hours = city_weather.withColumn("start_hour", hour_number("datetime")).drop("datetime")
+    """Add the city's weather at the top of the hour in which each trip starts; nulls if there is no such record."""
+    on_the_hour = city_weather.where(hour_start("datetime") == F.col("datetime"))
+    hours = on_the_hour.withColumn("start_hour", hour_number("datetime")).drop("datetime")
     return trips.join(hours, hour_number("started_at") == F.col("start_hour"), "left").drop("start_hour")
 
 

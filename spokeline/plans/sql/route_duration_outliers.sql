@@ -1,9 +1,10 @@
 WITH rides AS (
-    SELECT ride_id, start_station_id, end_station_id, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS seconds,
-           median(seconds) OVER route AS median_seconds, count(*) OVER route AS route_rides
+    SELECT *, epoch_us(ended_at) - epoch_us(started_at) AS micros,
+           median(micros) OVER route AS usual, count(*) OVER route AS route_rides
     FROM $upsert_monthly_trips
     WINDOW route AS (PARTITION BY start_station_id, end_station_id)
 )
-SELECT *, CASE WHEN seconds > 3 * median_seconds THEN 'slow' WHEN seconds < median_seconds / 3 THEN 'fast' END AS kind
+SELECT ride_id, start_station_id, end_station_id, micros / 1e6 AS seconds, usual / 1e6 AS median_seconds, route_rides,
+       CASE WHEN micros > 3 * usual THEN 'slow' WHEN 3 * micros < usual THEN 'fast' END AS kind
 FROM rides
-WHERE route_rides >= 5 AND median_seconds > 0 AND kind IS NOT NULL
+WHERE route_rides >= 5 AND usual > 0 AND kind IS NOT NULL

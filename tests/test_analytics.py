@@ -1,12 +1,12 @@
 """Reports whose edge cases or error bounds the SQL statements do not cover."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
-from spokeline.analytics import feature_checks, fleet
+from spokeline.analytics import feature_checks, fleet, routes
 from spokeline.learning.demand_forecast import forecast_departures
 from spokeline.learning.station_clusters import cluster_stations
 from spokeline.plans import reports
@@ -45,6 +45,14 @@ def test_peak_counts_long_rides_and_not_rides_that_only_touch(spark):
     ]
 
 
+def test_a_ride_exactly_on_the_limit_is_no_outlier(spark):
+    start = at("2025-01-10 08:00")
+    millis = {"fast": 99, "a third": 100, "usual": 300, "three times": 900, "slow": 901}
+    rides = [trip(name, ended_at=start + timedelta(milliseconds=length)) for name, length in millis.items()]
+    outliers = routes.duration_outliers(frame(spark, rides, DELIVERED_TRIP))
+    assert values(outliers, "ride_id", "kind") == [("fast", "fast"), ("slow", "slow")]
+
+
 def test_a_constant_column_has_no_correlation(spark):
     rows = spark.range(0, 999, numPartitions=7).selectExpr("double(id) AS x", "-2D * id AS y", "0.1D AS constant")
     pairs = {"opposite": ("x", "y"), "undefined": ("x", "constant")}

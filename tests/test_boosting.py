@@ -47,7 +47,7 @@ def ensemble(training):
 
 
 def test_leaves_hold_the_exact_residuals_of_the_trees_before_them(ensemble, train):
-    matrix, residuals = train[FEATURES].to_numpy(float), train.y.to_numpy() - ensemble.base
+    matrix, residuals = train[FEATURES].to_numpy(float).T, train.y.to_numpy() - ensemble.base
     assert len(ensemble.trees) == PARAMS.max_trees
     for tree in ensemble.trees:
         leaves = tree.leaves_of(matrix)

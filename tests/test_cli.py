@@ -24,9 +24,13 @@ def test_from_raw_files_to_the_feature_table(spark, tmp_path):
     run("refresh-stations", "--files", f"{tmp_path}/stations.json")
     run("refresh-weather", "--files", f"{tmp_path}/weather.json")
     with pytest.raises(SystemExit, match="made by refresh-holidays"):
-        run("backfill-features")
+        run("backfill-features", "--grid", "world")
     run("refresh-holidays", "--years", "2025")
-    run("backfill-features", "--grid", "world")
+    run("backfill-features")
+    with pytest.raises(SystemExit, match="2025-08 does not exist; it is made by ingest-trips"):
+        run("backfill-features", "--first-month", "2025-07", "--last-month", "2025-08")
+    with pytest.raises(SystemExit, match="this store uses the world grid"):
+        run("backfill-features", "--grid", "city")
 
     rows = spark.sql("SELECT ride_id, is_holiday, is_raining, origin_h3_r9, month_label FROM from_files.features")
     assert rows.collect() == [("A", True, True, "892a1072b5bffff", "2025-07")]

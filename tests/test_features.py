@@ -1,6 +1,8 @@
 import math
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokeline.jobs.features import builder_from_landed, landed_features
 from spokeline.operators.datasets import split_by_year
@@ -48,6 +50,13 @@ def test_every_trip_is_either_kept_or_rejected_with_its_reason(spark):
     assert sorted(funnel.collect()) == [("2025-01", 7, 6, 5, 4, 1, 3), ("2025-02", 1, 1, 1, 0, 1, 0)]
 
 
+def test_a_reading_between_two_hours_does_not_double_a_trip(spark):
+    builder = small_builder(spark)
+    half_past = builder.city_weather.withColumn("datetime", F.expr("datetime + INTERVAL 30 MINUTES"))
+    builder = replace(builder, city_weather=builder.city_weather.union(half_past))
+    assert builder.features(frame(spark, [trip("A")], DELIVERED_TRIP)).count() == 1
+
+
 def test_ride_id_is_optional(spark):
     trips = clean_trips(frame(spark, [trip("A"), trip("B", end_station_id="")], DELIVERED_TRIP).drop("ride_id"))
     features = small_builder(spark).features(trips)
