@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from spokeline.errors import MissingInputError, SchemaError, UnfinishedMergeError
+from spokeline.execution import scratch_scope
 from spokeline.functions.clock import month_range
 from spokeline.jobs import features, holidays, rebuild, scoring, stations, training, trips, weather
 from spokeline.operators.datasets import TEST_YEAR, TRAIN_YEAR
@@ -15,6 +16,7 @@ from spokeline.operators.features import FeatureBuilder
 from spokeline.operators.holidays import DEFAULT_YEARS, new_york_rules
 from spokeline.operators.world_zones import with_world_cells
 from spokeline.operators.zones import Grid, with_city_cells
+from spokeline.plans.catalogue import named_queries
 from spokeline.schemas import FEATURE_TABLE, HOLIDAY_TABLE, STAGED_TRIPS, STATION_TABLE
 from spokeline.session import build_session
 from spokeline.sources.landed import Landed, landed_files
@@ -43,7 +45,8 @@ _OPTIONS = {
     "--grid": {"choices": GRIDS, "help": "the zones of this store, fixed at first use; default: city"},
     "--run-id": {"help": "name the run, so that starting it again skips the steps it finished"},
     "--every": {"metavar": "INTERVAL", "help": "such as '1 minute'; default: catch up and stop"},
-    "name": {"choices": STREAMS},
+    "stream": {"choices": STREAMS},
+    "query": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
 
@@ -117,7 +120,12 @@ class Commands:
             "weather": lambda: stream_rain_history(store, source("weather_hours"), every),
             "requests": lambda: stream_answers(self._desk(), source("trip_requests"), self._model_path, every),
         }
-        starters[self.args.name]().awaitTermination()
+        starters[self.args.stream]().awaitTermination()
+
+    def query(self) -> None:
+        """Run a named query over the landed tables and keep its result as the report query_NAME."""
+        result = named_queries()[self.args.query](self.store.spark, self._landed.folder.path)
+        self.store.publish(f"query_{self.args.query}", result).show()
 
     @property
     def _landed(self) -> Landed:
@@ -166,11 +174,13 @@ _COMMANDS: dict[Callable[[Commands], None], tuple[str, ...]] = {
     Commands.rebuild: ("--years", "--grid", "--run-id"),
     Commands.train: ("--train-year", "--test-year"),
     Commands.score: (),
-    Commands.stream: ("name", "--every", "--grid"),
+    Commands.stream: ("stream", "--every", "--grid"),
+    Commands.query: ("query",),
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="spokeline", description="Bike-share trip analytics on Spark.")
     subcommands = parser.add_subparsers(dest="command", required=True)
     for job, options in _COMMANDS.items():
@@ -185,10 +195,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job. A missing or unfit input ends it with a one-line message instead of a traceback."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("spokeline").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        args.job(Commands(Store(build_session(), args.store, args.database), args))
+        with scratch_scope(spark):
+            args.job(Commands(Store(spark, args.store, args.database), args))
     except (MissingInputError, SchemaError, UnfinishedMergeError) as error:
         raise SystemExit(f"{args.command}: {error}") from None

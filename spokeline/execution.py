@@ -8,15 +8,21 @@ size is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeline.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -34,9 +40,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder, grouped by application so that it is easy to expire."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark).rstrip('/')}/spokeline-{application}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused path in the current :func:`scratch_scope`, or else in this application's shared folder."""
+    parent = _scope.get() or f"{shared_folder(spark).rstrip('/')}/spokeline-{spark.sparkContext.applicationId}"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new scratch folder and remove it afterwards. No DataFrame made inside may outlive it."""
+    made_here = Location(spark, scratch_path(spark, "scope"))
+    made_here.make_folder()
+    outer = _scope.set(made_here.path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        system, path = made_here.resolve()
+        system.delete(path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -67,5 +87,5 @@ def spread(rows: DataFrame) -> DataFrame:
 def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list:
     """Submit independent actions side by side, wait for all of them and return their results in order."""
     with ThreadPoolExecutor(at_once or max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

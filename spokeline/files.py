@@ -27,6 +27,7 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def absolute(self) -> "Location":
+        """The same place with its scheme, independent of the working directory."""
         system, path = self.resolve()
         return Location(self.spark, system.makeQualified(path).toString())
 

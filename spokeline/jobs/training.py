@@ -54,6 +54,7 @@ def draw_sample(train: DataFrame) -> DataFrame:
 
 
 def publish_sample_distribution(store: Store, sample: DataFrame) -> DataFrame:
+    """Publish how a drawn sample spreads over its strata, in their order."""
     return store.publish("sample_distribution", sample_distribution(sample), *STRATA)
 
 
@@ -63,6 +64,7 @@ def tune(store: Store, sample: DataFrame, candidates: list[BoostingParams] | Non
 
 
 def publish_best_trials(store: Store) -> DataFrame:
+    """Publish the five best of the saved trials, lowest error first."""
     trials = store.report("tuning_trials", made_by="train")
     return store.publish("best_trials", tuning.best_trials(trials), "trial_rank")
 
@@ -74,6 +76,7 @@ def train(store: Store, rows: DataFrame, params: BoostingParams = BoostingParams
 
 
 def saved_model(store: Store) -> DurationModel:
+    """The model last trained into the store."""
     return DurationModel.load(store.spark, store.model_path(MODEL_NAME))
 
 
@@ -84,6 +87,7 @@ def publish_evaluation(store: Store, name: str, scored: DataFrame) -> DataFrame:
 
 
 def publish_importance(store: Store, model: DurationModel) -> DataFrame:
+    """Publish each feature's importance, most used first."""
     return store.publish("feature_importance", model.feature_importance(), F.desc("importance_weight"), "feature")
 
 

@@ -35,6 +35,7 @@ class TrainingSet:
 
 
 def as_doubles(columns: Iterable[str]) -> list[Column]:
+    """Numbers and flags as doubles, the one type that the tasks work with."""
     return [F.expr(f"double({name})") for name in columns]
 
 

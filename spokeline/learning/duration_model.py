@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.errors import MissingInputError
 from spokeline.execution import checkpoint, run_together
+from spokeline.files import Location
 from spokeline.learning.binning import training_set
 from spokeline.learning.boosting import BoostingParams, boost
 from spokeline.learning.encoding import CategoryCodes
 from spokeline.learning.ensemble import Ensemble
 from spokeline.schemas import LABEL, MODEL_FEATURES, PREDICTION
-from spokeline.storage.files import Location
 
 
 def _version_numbers(folder: Location) -> list[int]:

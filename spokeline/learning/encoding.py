@@ -26,6 +26,7 @@ class CategoryCodes:
 
     @classmethod
     def learn(cls, train: DataFrame, features: Sequence[str] = CATEGORY_FEATURES) -> "CategoryCodes":
+        """Number the cells of the training rows."""
         table = materialize(_numbered(train.unpivot([], list(features), "feature", "cell").dropna().distinct()))
         return cls(table, dict.fromkeys(features, 0) | dict(table.groupBy("feature").count().collect()))
 

@@ -71,6 +71,7 @@ class Ensemble:
 
     @classmethod
     def from_nodes(cls, nodes: DataFrame, features: Sequence[str], base: float) -> "Ensemble":
+        """The inverse of :meth:`nodes`."""
         by_tree = itertools.groupby(nodes.toArrow().sort_by("tree_id").to_pylist(), lambda node: node["tree_id"])
         return cls(tuple(features), base, tuple(Tree.from_nodes(list(records)) for _, records in by_tree))
 

@@ -22,6 +22,7 @@ class Tree:
 
     @classmethod
     def seedling(cls) -> "Tree":
+        """A single leaf that predicts zero."""
         return cls((), (), np.zeros(1), np.zeros(1), np.zeros(1))
 
     @property
@@ -37,6 +38,7 @@ class Tree:
         return nodes
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
+        """The value of each row's leaf."""
         return self.values.take(self.leaves_of(matrix))
 
     def error_removed(self) -> float:
@@ -69,6 +71,7 @@ class Tree:
 
     @classmethod
     def from_nodes(cls, nodes: list[dict]) -> "Tree":
+        """The inverse of :meth:`to_nodes`."""
         depth = max(node["node_id"] for node in nodes).bit_length() - 1
 
         def by_level(field: str, default: float) -> list[np.ndarray]:

@@ -129,4 +129,5 @@ class FeatureBuilder:
         return derived.withColumnRenamed("temperature_2m", "actual_temp").selectExpr(*columns, *carried)
 
     def rejected(self, trips: DataFrame) -> DataFrame:
+        """The trips for which :meth:`features` has no row, with the ``reason``."""
         return rejected_trips(trips, self.stations, self.city_weather)

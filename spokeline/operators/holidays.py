@@ -57,6 +57,7 @@ def holiday_calendar(rules: DataFrame, years: Sequence[int] = DEFAULT_YEARS) ->
 
 
 def federal_only(holidays: DataFrame) -> DataFrame:
+    """The calendar without the dates that only the state keeps."""
     return holidays.where("holiday_type = 'federal'")
 
 

@@ -28,6 +28,8 @@ _PENTAGON_SECTORS = (3, 5, 0, 1, 2)
 
 @dataclass(frozen=True, eq=False)
 class Face:
+    """One triangle of the icosahedron."""
+
     corners: tuple[str, str, str]
     """Vertex names, anticlockwise."""
     axes: np.ndarray
@@ -41,6 +43,7 @@ class Face:
         return point[2] / np.linalg.norm(point)
 
     def corner(self, vertex: str) -> complex:
+        """The position of one of the face's vertices."""
         return _CORNERS[self.corners.index(vertex)]
 
 

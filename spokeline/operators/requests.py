@@ -39,6 +39,7 @@ def check_requests(requests: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def valid_requests(checked: DataFrame) -> DataFrame:
+    """The checked requests that can be answered."""
     return checked.where("status = 'ok'")
 
 

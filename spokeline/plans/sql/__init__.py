@@ -9,6 +9,7 @@ from string import Template
 
 
 def names() -> list[str]:
+    """All statements, those of named queries and the shared parts they build on."""
     files = resources.files(__name__).iterdir()
     return sorted(file.name.removesuffix(".sql") for file in files if file.name.endswith(".sql"))
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from spokeline.errors import SchemaError
+from spokeline.files import Location
 from spokeline.functions.parsing import parse_columns
 from spokeline.schemas import DOUBLE, LONG, STRING, record
-from spokeline.storage.files import Location
 
 # Quotes are doubled, and no other character is special or trimmed.
 CSV_DIALECT = {

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from spokeline import schemas
 from spokeline.errors import MissingInputError
 from spokeline.execution import run_together
+from spokeline.files import Location
 from spokeline.operators.validation import check_schema
 from spokeline.schemas import BINARY, LONG, STRING, TIME, record
-from spokeline.storage.files import Location
 
 # Each landed table with its schema and the upstream job that delivers it.
 LANDED_TABLES = {

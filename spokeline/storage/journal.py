@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from spokeline.storage.files import Location
+from spokeline.files import Location
 
 # Overwrites the named months of a table with the given rows; must be safe to repeat.
 Overwrite = Callable[[DataFrame, list[str]], None]
@@ -25,6 +25,7 @@ class Journal:
         self._overwrite = overwrite
 
     def unfinished(self) -> list[Location]:
+        """The copies that were saved in full but may not have been applied."""
         entries = (self._folder / name for name in self._folder.children())
         return [entry for entry in entries if (entry / "ready").exists() and not (entry / "applied").exists()]
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.errors import MissingInputError
+from spokeline.files import HIDDEN_PREFIXES, Location
 from spokeline.schemas import StagingSpec
 from spokeline.sources.csv_files import CSV_DIALECT, read_csv
-from spokeline.storage.files import HIDDEN_PREFIXES, Location
 
 _WRITE_OPTIONS = {
     **CSV_DIALECT,

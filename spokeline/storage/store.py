@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from spokeline.errors import MissingInputError
 from spokeline.execution import scratch_path
+from spokeline.files import Location
 from spokeline.schemas import StagingSpec, TableSpec
-from spokeline.storage.files import Location
 from spokeline.storage.staging import StagedCsv
 from spokeline.storage.tables import Table
 
@@ -41,15 +41,19 @@ class Store:
         return cls(spark, scratch_path(spark, "store"))
 
     def table(self, spec: TableSpec) -> Table:
+        """A stored table, which need not exist yet."""
         return self._tables.setdefault(spec.name, Table(self.root, self.database, spec))
 
     def staged(self, spec: StagingSpec) -> StagedCsv:
+        """A staged CSV dataset, which need not exist yet."""
         return StagedCsv(self.root, spec)
 
     def model_path(self, name: str) -> str:
+        """Where the model ``name`` is saved."""
         return (self.root / "models" / name).path
 
     def stream_path(self, name: str) -> str:
+        """Where the stream ``name`` keeps its progress."""
         return (self.root / "streams" / name).path
 
     def set_aside(self, name: str, rows: DataFrame, load: str = LATEST_LOAD) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from spokeline.errors import MissingInputError, SchemaError, UnfinishedMergeError
 from spokeline.execution import materialize
+from spokeline.files import Location
 from spokeline.functions.clock import month_label
 from spokeline.operators.deliveries import latest_per_key, require_unique, union_batches
 from spokeline.operators.validation import conform
 from spokeline.schemas import TableSpec
-from spokeline.storage.files import Location
 from spokeline.storage.journal import Journal
 
 MONTH = "month_label"

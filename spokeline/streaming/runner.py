@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spokeline.execution import scratch_scope
 from spokeline.storage.store import Store
 
 
@@ -17,5 +18,10 @@ def start_stream(
     store: Store, name: str, source: DataFrame, handle_batch: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
     """Resume the stream ``name``. It looks for new rows at intervals of ``every``, or else catches up and stops."""
-    writer = source.writeStream.foreachBatch(handle_batch).option("checkpointLocation", store.stream_path(name))
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(store.spark):
+            handle_batch(batch, batch_id)
+
+    writer = source.writeStream.foreachBatch(handle_and_tidy).option("checkpointLocation", store.stream_path(name))
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

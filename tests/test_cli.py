@@ -5,7 +5,7 @@ import json
 import pytest
 
 from spokeline.cli import main
-from tests.support import trip, trip_csv, weather_document, zipped
+from tests.support import assert_same_rows, data_dir, expected_rows, trip, trip_csv, weather_document, zipped
 
 
 def test_from_raw_files_to_the_feature_table(spark, tmp_path):
@@ -36,6 +36,12 @@ def test_from_raw_files_to_the_feature_table(spark, tmp_path):
     assert rows.collect() == [("A", True, True, "892a1072b5bffff", "2025-07")]
 
 
+def test_a_named_query_is_kept_as_a_report(store):
+    main(["query", "station_directory", "--store", store.root.path, "--data", data_dir("sf0.001")])
+    expected = expected_rows("station_directory", data_dir("sf0.001"))
+    assert_same_rows(store.report("query_station_directory", made_by="query"), expected)
+
+
 def test_a_job_says_which_input_option_it_lacks(spark, tmp_path):
     with pytest.raises(SystemExit, match="ingest-trips needs --data or --files"):
         main(["ingest-trips", "--store", str(tmp_path)])

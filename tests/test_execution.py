@@ -3,6 +3,7 @@ from unittest import mock
 import pytest
 
 from spokeline import execution
+from spokeline.files import Location
 
 
 def session(master: str, folder: str | None) -> mock.Mock:
@@ -32,6 +33,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert execution.shared_folder(spark).removeprefix("file:") in written
 
 
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
+    def new_table() -> Location:
+        return Location(spark, execution.materialize(spark.range(3)).inputFiles()[0])
+
+    before = new_table()
+    with execution.scratch_scope(spark):
+        inside = [new_table(), *execution.run_together(spark, new_table)]
+        assert all(table.exists() for table in inside)
+    assert before.exists() and new_table().exists()
+    assert not any(table.exists() for table in inside)
+
+
 def test_run_together_keeps_order_and_raises_failures(spark):
     assert execution.run_together(spark, spark.range(5).count, spark.range(2).count) == [5, 2]
     with pytest.raises(ZeroDivisionError):

@@ -1,21 +1,15 @@
 """Every exact query against its SQL statement or a brute-force version, on tables with extra dirt."""
 
-import inspect
-
 import pyarrow as pa
 import pytest
 
-from spokeline.plans import datasets, features, ingestion, models, reports, requests, sql, streams
+from spokeline.plans import features, ingestion, sql, streams
+from spokeline.plans.catalogue import named_queries
 from spokeline.schemas import DELIVERED_TRIP, FEATURE, STATION
 from tests import brute_force
 from tests.support import as_table, assert_same_rows, duckdb_over, expected_rows
 
-STATED_IN_SQL = {
-    name: plan
-    for module in (ingestion, features, datasets, models, requests, reports, streams)
-    for name, plan in inspect.getmembers(module, inspect.isfunction)
-    if plan.__module__ == module.__name__ and name in sql.names()
-}
+STATED_IN_SQL = {name: plan for name, plan in named_queries().items() if name in sql.names()}
 PLAIN_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.enabled": "false",

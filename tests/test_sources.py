@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spokeline.errors import MissingInputError, SchemaError
+from spokeline.files import Location
 from spokeline.schemas import STATION, TRIP
 from spokeline.sources.csv_batches import csv_batches
 from spokeline.sources.csv_files import read_csv
@@ -18,7 +19,6 @@ from spokeline.sources.landed import Landed, landed_files
 from spokeline.sources.stations import feed_stations, file_stations, parse_station_feeds
 from spokeline.sources.trip_archives import unpack_archives
 from spokeline.sources.weather import forecast_hours, history_hours, parse_forecasts, parse_weather_history
-from spokeline.storage.files import Location
 from tests import brute_force
 from tests.support import BOM, archive_table, at, document_table, trip, trip_csv, values, weather_document, zipped
 
