@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokeline.execution import checkpoint, materialize
 from spokeline.functions.geo import od_encoded
-from spokeline.operators.grouping import aggregate, value_band, with_totals_before
+from spokeline.operators.grouping import aggregate, one_row_each, value_band, with_totals_before
 from spokeline.operators.holidays import flag_holidays
 from spokeline.operators.nearest import nearest_sites
 from spokeline.operators.weather import attach_weather_as_of
@@ -50,7 +50,7 @@ def sparsity(both_splits: DataFrame, columns: Sequence[str] = ZONE_FEATURES) ->
         "nullif(max(train), 0) AS max_rows",
         "sum(if(train = 0, test, 0)) AS unseen_test_rows",
     )
-    return _one_row_each(summary, columns).fillna(0, ["train_values", "single_values", "unseen_test_rows"])
+    return one_row_each(summary, "feature", columns).fillna(0, ["train_values", "single_values", "unseen_test_rows"])
 
 
 def code_collisions(zoned_trips: DataFrame) -> DataFrame:
@@ -96,8 +96,8 @@ def drift(both_splits: DataFrame, columns: Sequence[str] = CONTINUOUS_FEATURES)
     gap = "try_divide(train_before + train, train_rows) - try_divide(test_before + test, test_rows)"
     distances = aggregate(running, ["feature_no"], f"max(abs({gap})) AS ks_distance")
 
-    name = F.lit(list(columns))[F.col("feature_no")]
-    return _one_row_each(spreads.join(distances, "feature_no").withColumn("feature", name).drop("feature_no"), columns)
+    summary = spreads.join(distances, "feature_no").withColumn("feature", F.lit(list(columns))[F.col("feature_no")])
+    return one_row_each(summary.drop("feature_no"), "feature", columns)
 
 
 def serving_skew(
@@ -130,10 +130,4 @@ def serving_skew(
         "avg(abs(difference)) AS mean_abs_difference",
         "max(abs(difference)) AS max_abs_difference",
     )
-    return _one_row_each(summary, SERVED_DIFFERENTLY).fillna(0, ["compared", "differing"])
-
-
-def _one_row_each(summary: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Keep every feature in a summary, also when there were no rows to summarise."""
-    names = summary.sparkSession.range(1).select(F.explode(F.lit(list(features))).alias("feature"))
-    return names.join(summary, "feature", "left")
+    return one_row_each(summary, "feature", SERVED_DIFFERENTLY).fillna(0, ["compared", "differing"])

@@ -74,7 +74,7 @@ def duration_outliers(rides: DataFrame, factor: float = 3, min_rides: int = 5) -
 def frequent_routes(trips: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The routes that carry at least ``min_share`` of all trips.
 
-    Counting per route shrinks the data as early as a frequent-items sketch would, so the counts are exact.
+    Each task reduces its trips to one count per route, so no sketch is needed and the counts are exact.
     """
     routed = trips.dropna(subset=ROUTE)
     counts = aggregate(routed, ROUTE, "count(*) AS estimated_trips")

@@ -11,7 +11,7 @@ from spokeline.execution import run_together
 from spokeline.functions.clock import month_label
 from spokeline.jobs.weather import staged_weather
 from spokeline.operators.features import FeatureBuilder, placed_stations, row_funnel
-from spokeline.operators.grouping import aggregate
+from spokeline.operators.grouping import aggregate, key_table, one_row_each
 from spokeline.operators.holidays import DEFAULT_YEARS, holiday_calendar
 from spokeline.operators.validation import check_schema
 from spokeline.operators.weather import average_sites, city_weather
@@ -75,7 +75,7 @@ def replace_feature_months(store: Store, builder: FeatureBuilder, trips: DataFra
         lambda: staged.write(builder.features(trips, "source_month AS month_label")),
     )
     if empty := [month for month in months if not kept.get(month)]:
-        staged.clear(_month_table(store, empty))
+        staged.clear(key_table(store.spark, "month_label", empty))
     store.table(FEATURE_TABLE).replace_months(staged.read(months), months)
 
 
@@ -114,8 +114,4 @@ def feature_summary(store: Store, months: Sequence[str]) -> DataFrame:
         "avg(log_duration) AS mean_log_duration",
         "avg(euclidean_dist_m) AS mean_euclidean_dist_m",
     )
-    return _month_table(store, months).join(summary, "month_label", "left").fillna(0, counts)
-
-
-def _month_table(store: Store, months: Sequence[str]) -> DataFrame:
-    return store.spark.range(1).select(F.explode(F.lit(list(months))).alias("month_label"))
+    return one_row_each(summary, "month_label", months).fillna(0, counts)

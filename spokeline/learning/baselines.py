@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.execution import checkpoint, materialize, run_together
-from spokeline.functions.labels import trip_length_bucket
+from spokeline.functions.labels import LONGEST_TRIP_BUCKET, TRIP_LENGTH_BUCKETS, trip_length_bucket
 from spokeline.learning import evaluation
 from spokeline.learning.boosting import BoostingParams
 from spokeline.learning.duration_model import DurationModel
 from spokeline.operators.deliveries import union_batches
-from spokeline.operators.grouping import aggregate, exact_median
+from spokeline.operators.grouping import aggregate, exact_median, one_row_each
 from spokeline.schemas import LABEL, MODEL_FEATURES, PREDICTION
 
 ROUTE_KEYS = ["origin_h3_r8", "dest_h3_r8", "is_ebike"]
@@ -54,21 +54,18 @@ def route_baseline_metrics(train: DataFrame, test: DataFrame) -> DataFrame:
         f"{evaluation.EXPLAINED_VARIANCE} AS explained_variance",
     )
     misses = grouped.selectExpr("trip_length_bucket", f"abs({evaluation.ERROR}) AS miss").dropna()
-    always_listed = test.sparkSession.range(1).selectExpr("'all' AS trip_length_bucket")
-    return (
-        metrics.join(exact_median(misses, ["trip_length_bucket"], "miss"), "trip_length_bucket", "left")
-        .join(always_listed, "trip_length_bucket", "full")
-        .selectExpr(
-            "trip_length_bucket",
-            "coalesce(num_trips, 0) AS num_trips",
-            "mae_log",
-            "median AS median_absolute_error",
-            "rmse_log",
-            "mape_pct",
-            "avg_error_minutes",
-            "r2_score",
-            "explained_variance",
-        )
+    summary = metrics.join(exact_median(misses, ["trip_length_bucket"], "miss"), "trip_length_bucket", "left")
+    listed = one_row_each(summary, "trip_length_bucket", [*TRIP_LENGTH_BUCKETS, LONGEST_TRIP_BUCKET, "all"])
+    return listed.where("num_trips > 0 OR trip_length_bucket = 'all'").selectExpr(
+        "trip_length_bucket",
+        "coalesce(num_trips, 0) AS num_trips",
+        "mae_log",
+        "median AS median_absolute_error",
+        "rmse_log",
+        "mape_pct",
+        "avg_error_minutes",
+        "r2_score",
+        "explained_variance",
     )
 
 

@@ -19,7 +19,8 @@ MAPE = f"100 * avg(abs({ERROR_SECONDS}) / exp({LABEL}))"
 # Merging partial variances of a constant can leave a tiny residue instead of zero.
 LABEL_VARIANCE = f"if(min({LABEL}) = max({LABEL}), 0D, var_pop({LABEL}))"
 R2_SCORE = f"1 - try_divide({MSE}, {LABEL_VARIANCE})"
-EXPLAINED_VARIANCE = f"1 - try_divide(var_pop({ERROR}), {LABEL_VARIANCE})"
+# Without bias the error's variance equals its mean square, and rounding must not put it above.
+EXPLAINED_VARIANCE = f"1 - try_divide(least(var_pop({ERROR}), {MSE}), {LABEL_VARIANCE})"
 
 
 def constant_mae(prediction: float) -> str:

@@ -64,7 +64,7 @@ def attach_weather(trips: DataFrame, city_weather: DataFrame) -> DataFrame:
     return trips.join(hours, hour_number("started_at") == F.col("start_hour"), "left").drop("start_hour")
 
 
-def _checks(trips: DataFrame) -> dict[str, str]:
+def _hurdles(trips: DataFrame) -> dict[str, str]:
     """The hurdles between a delivered row and the feature table, in order, as conditions on joined rows."""
     required = [name for name in ("ride_id", "rideable_type", "ended_at") if name in trips.columns]
     # A month's file yields only that month's features, so each month can be rebuilt on its own.
@@ -83,14 +83,14 @@ def _joined(trips: DataFrame, stations: DataFrame, city_weather: DataFrame) -> D
 
 def rejected_trips(trips: DataFrame, stations: DataFrame, city_weather: DataFrame) -> DataFrame:
     """The trips that give no feature row, with the ``reason``."""
-    checked = with_reason(_joined(trips, stations, city_weather), _checks(trips))
+    checked = with_reason(_joined(trips, stations, city_weather), _hurdles(trips))
     return checked.where("reason IS NOT NULL").selectExpr(*trips.columns, "reason")
 
 
 def row_funnel(trips: DataFrame, rejected: DataFrame) -> DataFrame:
     """Per source month, how many ``trips`` are left after each stage, given which of them were ``rejected``."""
     marks = trips.selectExpr("source_month", "NULL AS reason").union(rejected.select("source_month", "reason"))
-    lost = (f"count_if(reason = '{reason}') AS {reason}" for reason in _checks(trips))
+    lost = (f"count_if(reason = '{reason}') AS {reason}" for reason in _hurdles(trips))
     return aggregate(marks, ["source_month"], "count_if(reason IS NULL) AS loaded", *lost).selectExpr(
         "source_month",
         "loaded",
@@ -123,7 +123,7 @@ class FeatureBuilder:
         Repeats, round trips, negative durations and outliers all stay. Any ``carried`` trip columns follow
         the features.
         """
-        kept = _joined(trips, self.stations, self.city_weather).where(" AND ".join(_checks(trips).values()))
+        kept = _joined(trips, self.stations, self.city_weather).where(" AND ".join(_hurdles(trips).values()))
         derived = with_zone_pairs(with_distances(with_time_features(kept, self.holidays)))
         columns = [name for name in FEATURE.names if name != "ride_id" or name in trips.columns]
         return derived.withColumnRenamed("temperature_2m", "actual_temp").selectExpr(*columns, *carried)

@@ -7,7 +7,7 @@ the bands in parallel, and combine only the bands' totals.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.execution import materialize
@@ -24,6 +24,16 @@ def aggregate(rows: DataFrame, keys: Sequence[str | Column], *measures: str) ->
     return rows.groupBy(*keys).agg(*map(F.expr, measures))
 
 
+def key_table(spark: SparkSession, key: str, values: Sequence[str]) -> DataFrame:
+    """A table whose one column ``key`` holds ``values``."""
+    return spark.range(1).select(F.explode(F.lit(list(values))).alias(key))
+
+
+def one_row_each(summary: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """A summary with a row for each of ``values``, made of nulls where there was nothing to summarise."""
+    return key_table(summary.sparkSession, key, values).join(summary, key, "left")
+
+
 def value_band(value: str) -> Column:
     """A whole number that never falls as ``value`` rises, on a logarithmic scale that fits any unit."""
     return F.expr(f"floor(signum({value}) * log1p(abs({value}) / {BAND_FLOOR}D) * {BANDS_PER_E_FOLD})")

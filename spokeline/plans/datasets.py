@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeline.analytics import feature_checks
+from spokeline.analytics import feature_quality
 from spokeline.jobs import training
 from spokeline.jobs.features import landed_features
 from spokeline.learning.encoding import code_usage
@@ -55,28 +55,28 @@ def encode_zone_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of three pairs of features that may say the same thing."""
-    return feature_checks.correlations(landed_features(Landed(spark, data_dir)))
+    return feature_quality.correlations(landed_features(Landed(spark, data_dir)))
 
 
 def zone_sparsity_by_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which zone sizes and zone pairs are too sparse or too coarse to learn from."""
-    return feature_checks.sparsity(datasets.with_split(landed_features(Landed(spark, data_dir))))
+    return feature_quality.sparsity(datasets.with_split(landed_features(Landed(spark, data_dir))))
 
 
 def od_code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone pairs that share a hashed code, which the model cannot tell apart by it."""
-    return feature_checks.code_collisions(trip_zone_pairs(spark, data_dir))
+    return feature_quality.code_collisions(trip_zone_pairs(spark, data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the label and each continuous feature shift from the training year to the test year."""
-    return feature_checks.drift(datasets.with_split(landed_features(Landed(spark, data_dir))))
+    return feature_quality.drift(datasets.with_split(landed_features(Landed(spark, data_dir))))
 
 
 def serving_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the holiday and weather features of real trips differ between training and scoring rules."""
     landed = Landed(spark, data_dir)
-    return feature_checks.serving_skew(
+    return feature_quality.serving_skew(
         landed_features(landed, "start_station_id"),
         landed["stations"],
         landed["weather_hours"],

@@ -24,7 +24,7 @@ def _hourly_shape(arrays: Mapping[str, str]) -> str:
     return f"hourly STRUCT<time ARRAY<STRING>, {', '.join(f'{name} ARRAY<DOUBLE>' for name in arrays)}>"
 
 
-def _hourly_checks(arrays: Mapping[str, str]) -> dict[str, str]:
+def _hourly_conditions(arrays: Mapping[str, str]) -> dict[str, str]:
     times = "document.hourly.time"
     return {
         "no hourly times": f"size({times}) > 0",
@@ -53,7 +53,7 @@ def parse_weather_history(fetches: DataFrame) -> DataFrame:
     return parse_documents(
         fetches,
         f"location STRUCT<name STRING, lat DOUBLE, lon DOUBLE>, {_hourly_shape(HISTORY_ARRAYS)}",
-        {**_hourly_checks(HISTORY_ARRAYS), "no location": located},
+        {**_hourly_conditions(HISTORY_ARRAYS), "no location": located},
     )
 
 
@@ -77,7 +77,7 @@ def history_hours(parsed: DataFrame) -> DataFrame:
 
 def parse_forecasts(fetches: DataFrame) -> DataFrame:
     """Check each forecast document: it needs six arrays of one length."""
-    return parse_documents(fetches, _hourly_shape(FORECAST_ARRAYS), _hourly_checks(FORECAST_ARRAYS))
+    return parse_documents(fetches, _hourly_shape(FORECAST_ARRAYS), _hourly_conditions(FORECAST_ARRAYS))
 
 
 def forecast_hours(parsed: DataFrame) -> DataFrame:

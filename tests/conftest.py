@@ -1,10 +1,18 @@
 import pytest
+from hypothesis import HealthCheck
+from hypothesis import settings as hypothesis_settings
 
 from spokeline.session import build_session
 from spokeline.storage.store import Store
 from tests.dirty_tables import write_dirty_copy
 from tests.support import data_dir
 
+# Generated examples are the same in every run, and a busy JVM next door does not fail them as too slow.
+hypothesis_settings.register_profile(
+    "repeatable", derandomize=True, deadline=None, max_examples=300, suppress_health_check=[HealthCheck.too_slow]
+)
+hypothesis_settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from spokeline.analytics import feature_checks, fleet, routes
+from spokeline.analytics import feature_quality, fleet, routes
 from spokeline.learning.demand_forecast import forecast_departures
 from spokeline.learning.station_clusters import cluster_stations
 from spokeline.plans import reports
@@ -56,12 +56,12 @@ def test_a_ride_exactly_on_the_limit_is_no_outlier(spark):
 def test_a_constant_column_has_no_correlation(spark):
     rows = spark.range(0, 999, numPartitions=7).selectExpr("double(id) AS x", "-2D * id AS y", "0.1D AS constant")
     pairs = {"opposite": ("x", "y"), "undefined": ("x", "constant")}
-    assert feature_checks.correlations(rows, pairs).first() == (pytest.approx(-1), None)
-    assert feature_checks.correlations(rows.limit(1), pairs).first() == (None, None)
+    assert feature_quality.correlations(rows, pairs).first() == (pytest.approx(-1), None)
+    assert feature_quality.correlations(rows.limit(1), pairs).first() == (None, None)
 
 
 def test_drift_is_null_where_a_split_is_empty(spark):
-    drift = feature_checks.drift(frame(spark, [("train", 1.0), ("train", 3.0)], "split string, x double"), ["x"])
+    drift = feature_quality.drift(frame(spark, [("train", 1.0), ("train", 3.0)], "split string, x double"), ["x"])
     assert drift.collect() == [("x", 2, None, 1, None, None)]
 
 

@@ -1,5 +1,7 @@
 """Every exact query against its SQL statement or a brute-force version, on tables with extra dirt."""
 
+import re
+
 import pyarrow as pa
 import pytest
 
@@ -28,8 +30,11 @@ def archived_rides(dirty_dir):
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_plan_equals_its_sql(spark, dirty_dir, name):
-    assert_same_rows(STATED_IN_SQL[name](spark, dirty_dir), expected_rows(name, dirty_dir))
+def test_plan_equals_its_sql_and_compares_no_pairs_of_rows(spark, dirty_dir, capsys, name):
+    result = STATED_IN_SQL[name](spark, dirty_dir)
+    assert_same_rows(result, expected_rows(name, dirty_dir))
+    result.explain()
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", ["build_trip_features", "request_weather_asof", "stage_monthly_trips"])
