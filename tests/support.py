@@ -33,22 +33,21 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def duckdb_over(folder: str, **replacements: pa.Table) -> duckdb.DuckDBPyConnection:
-    """A connection with a view on each landed table of ``folder``, or on its replacement."""
-    connection = duckdb.connect()
-    for table in LANDED_TABLES:
-        path = Path(folder) / f"{table}.parquet"
-        if table in replacements:
-            connection.register(table, replacements[table])
-        elif path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-    return connection
+def run_sql(query: str, folder: str, **replacements: pa.Table) -> pa.Table:
+    """The result of DuckDB SQL over a view on each landed table of ``folder``, or on its replacement."""
+    with duckdb.connect() as connection:
+        for table in LANDED_TABLES:
+            path = Path(folder) / f"{table}.parquet"
+            if table in replacements:
+                connection.register(table, replacements[table])
+            else:
+                connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        return connection.sql(query).to_arrow_table()
 
 
 def expected_rows(statement: str, folder: str, **replacements: pa.Table) -> pa.Table:
     """The result of one of the library's SQL statements."""
-    with duckdb_over(folder, **replacements) as connection:
-        return connection.sql(sql.statement(statement)).to_arrow_table()
+    return run_sql(sql.statement(statement), folder, **replacements)
 
 
 def _in_order(table: pa.Table) -> pa.Table:

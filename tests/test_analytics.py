@@ -11,7 +11,7 @@ from spokeline.learning.demand_forecast import forecast_departures
 from spokeline.learning.station_clusters import cluster_stations
 from spokeline.plans import reports
 from spokeline.schemas import DELIVERED_TRIP
-from tests.support import assert_same_rows, at, data_dir, duckdb_over, frame, trip, values
+from tests.support import assert_same_rows, at, data_dir, frame, run_sql, trip, values
 
 SORTED_DURATIONS = """
     SELECT start_station_id, list_sort(list(seconds))
@@ -66,7 +66,7 @@ def test_drift_is_null_where_a_split_is_empty(spark):
 
 
 def test_duration_quantiles_are_within_half_a_percent_in_rank(spark, dirty_dir):
-    durations = dict(duckdb_over(dirty_dir).sql(SORTED_DURATIONS).fetchall())
+    durations = dict(zip(*run_sql(SORTED_DURATIONS, dirty_dir).to_pydict().values()))
     rows = reports.approx_duration_quantiles(spark, dirty_dir).collect()
     assert {row.start_station_id: row.trips for row in rows} == {name: len(found) for name, found in durations.items()}
     for station, count, *estimates in rows:
@@ -76,7 +76,7 @@ def test_duration_quantiles_are_within_half_a_percent_in_rank(spark, dirty_dir):
 
 
 def test_distinct_routes_are_within_five_percent(spark):
-    exact = duckdb_over(data_dir("sf0.1")).sql(EXACT_ROUTE_COUNTS).fetchall()
+    exact = zip(*run_sql(EXACT_ROUTE_COUNTS, data_dir("sf0.1")).to_pydict().values())
     expected = [(*row[:2], *(pytest.approx(routes, rel=0.05, abs=2) for routes in row[2:])) for row in exact]
     assert sorted(reports.approx_distinct_routes(spark, data_dir("sf0.1")).collect()) == expected
 

@@ -9,7 +9,7 @@ from spokeline.plans import features, ingestion, sql, streams
 from spokeline.plans.catalogue import named_queries
 from spokeline.schemas import DELIVERED_TRIP, FEATURE, STATION
 from tests import brute_force
-from tests.support import as_table, assert_same_rows, duckdb_over, expected_rows
+from tests.support import as_table, assert_same_rows, expected_rows, run_sql
 
 STATED_IN_SQL = {name: plan for name, plan in named_queries().items() if name in sql.names()}
 PLAIN_SETTINGS = {
@@ -87,13 +87,13 @@ def test_load_station_files(spark, dirty_dir):
 
 
 def test_rebuild_uses_archives_the_newest_feed_and_refreshed_city_weather(spark, dirty_dir, archive_records):
-    with duckdb_over(dirty_dir) as connection:
-        city_series = connection.sql(
-            f"""SELECT * EXCLUDE (fetch_id, fetched_at)
-                FROM (FROM ({sql.statement("read_weather_archives")}) UNION ALL BY NAME FROM weather_hours)
-                WHERE location IN (SELECT location FROM weather_hours)
-                QUALIFY rank() OVER (PARTITION BY location ORDER BY fetched_at DESC NULLS LAST, fetch_id DESC) = 1"""
-        ).to_arrow_table()
+    city_series = run_sql(
+        f"""SELECT * EXCLUDE (fetch_id, fetched_at)
+            FROM (FROM ({sql.statement("read_weather_archives")}) UNION ALL BY NAME FROM weather_hours)
+            WHERE location IN (SELECT location FROM weather_hours)
+            QUALIFY rank() OVER (PARTITION BY location ORDER BY fetched_at DESC NULLS LAST, fetch_id DESC) = 1""",
+        dirty_dir,
+    )
     expected = expected_rows(
         "build_trip_features",
         dirty_dir,
