@@ -1,5 +1,7 @@
 """Token ids for blocks of texts, asking the tokenizer about each distinct word only once."""
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,6 +11,7 @@ from spokeline.llm.blocks import SPACE, binary_values, borders_of, flat_values
 
 # A task forgets its words beyond this size, which costs time and changes no id.
 MAX_REMEMBERED_BYTES = 24 << 20
+_WORDS_AT_ONCE = 500
 
 # The first bytes of all white space in UTF-8: ASCII controls, the space, and the lead bytes of the rest.
 _MAY_START_SPACE = (*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3)
@@ -22,18 +25,18 @@ class BlockTokenizer:
     """
 
     def __init__(self, definition: str):
+        # Spark runs one task on each core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._starts_word = _word_starts(self._tokenizer)
+        self._starts_word, self._token_bytes = _word_starts(self._tokenizer), _token_bytes(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` laid end to end, and the borders between the texts."""
         data, text_borders = flat_values(texts)
-        cuts = np.zeros(len(data) + 1, bool)
-        blanks = np.flatnonzero((data[:-1] == SPACE) | (data[:-1] == ord("\n")))
-        cuts[blanks] = self._starts_word[data[blanks + 1]]
+        cuts = self._cuts(data)
         cuts[text_borders] = True
         word_borders = np.flatnonzero(cuts)
         words = binary_values(data, word_borders).view(pa.string()).dictionary_encode()
@@ -51,21 +54,42 @@ class BlockTokenizer:
         places[among_distinct.drop_null().to_numpy()] = pc.indices_nonzero(among_distinct.is_valid()).to_numpy()
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = [self._encode_apart(new[first : first + 1000].to_pylist()) for first in range(0, len(new), 1000)]
+        encoded = [self._encode_apart(new.slice(first, _WORDS_AT_ONCE)) for first in range(0, len(new), _WORDS_AT_ONCE)]
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
         return self._ids.take(places)
 
-    def _encode_apart(self, words: list[str]) -> pa.Array:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return pa.ListArray.from_arrays(borders_of(sizes), pa.array(encoding.ids, pa.int32()))
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each place in ``data`` and its end, whether a pre-token is sure to start there."""
+        cuts = np.zeros(len(data) + 1, bool)
+        blanks = np.flatnonzero((data[:-1] == SPACE) | (data[:-1] == ord("\n")))
+        cuts[blanks] = self._starts_word[data[blanks + 1]]
+        return cuts
+
+    def _encode_apart(self, words: pa.Array) -> pa.Array:
+        """Words that are sure to stay apart go to the tokenizer as one text; the bytes of its tokens part them."""
+        data, borders = flat_values(words)
+        joined = np.append(self._cuts(data)[borders[:-1]] & (np.diff(borders) > 1) & (borders[:-1] > 0), False)
+        texts = binary_values(data, borders[~joined]).view(pa.string()).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        if not joined.any():
+            return ids
+        token_borders = borders_of(self._token_bytes[ids.values.to_numpy()])
+        return pa.ListArray.from_arrays(np.searchsorted(token_borders, borders), ids.values)
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes each id of a byte-level vocabulary stands for."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
 
 def _word_starts(tokenizer: Tokenizer) -> np.ndarray:
     """For each byte, whether a text may be cut before a space or line break that it follows."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    plain_splitter = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-    plain_added = all(not (token.lstrip or token.rstrip) and token.content.split() == [token.content] for token in added)
-    allowed = np.full(256, plain_splitter and not splitter.add_prefix_space and plain_added and not tokenizer.normalizer)
+    by_bytes = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    spaced = any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
+    allowed = np.full(256, by_bytes and not spaced and tokenizer.normalizer is None)
     allowed[[*_MAY_START_SPACE, *(token.content.encode()[0] for token in added)]] = False
     return allowed
