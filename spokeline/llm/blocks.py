@@ -24,12 +24,17 @@ BlockFunction = Callable[[pa.Array], pa.Array]
 
 
 def block_ranges(texts: pa.Array) -> Iterator[slice]:
-    """Cut an array of texts into blocks. A text longer than a block is a block of its own."""
+    """Cut an array of texts into blocks."""
+    return ranges_of_size(texts, BLOCK_BYTES, BLOCK_TEXTS)
+
+
+def ranges_of_size(texts: pa.Array, max_bytes: int, max_texts: int) -> Iterator[slice]:
+    """Consecutive ranges that cover ``texts``. A text longer than ``max_bytes`` is a range of its own."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
-        fitting = np.searchsorted(ends, (ends[start - 1] if start else 0) + BLOCK_BYTES, "right")
-        stop = min(max(int(fitting), start + 1), start + BLOCK_TEXTS)
+        fitting = np.searchsorted(ends, (ends[start - 1] if start else 0) + max_bytes, "right")
+        stop = min(max(int(fitting), start + 1), start + max_texts)
         yield slice(start, stop)
         start = stop
 

@@ -5,8 +5,9 @@ segmentation of a prefix does not depend on what follows it, so each trie node c
 once for all pre-tokens below it. The node at which a pre-token ends stores its number of tokens.
 """
 
+import itertools
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,11 +16,14 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from spokeline.llm.blocks import map_texts
+from spokeline.llm.blocks import borders_of, enumerate_groups, flat_values, map_texts, ranges_of_size
 
 WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-# A task starts a new trie beyond this size, which costs time and changes no count.
-MAX_TRIE_NODES = 500_000
+# A trie takes the distinct pre-tokens of a block up to this size, which bounds its memory and changes no count.
+TRIE_BYTES = 3 << 19
+
+_CHARACTER_BITS = 21
+_FIRST_OF_UTF8_LENGTH = 0, 0x80, 0x800, 0x10000
 
 
 @dataclass(frozen=True)
@@ -46,67 +50,100 @@ class UnigramVocabulary:
         return cls(dict(zip(model.id_to_piece(ids), scores)), min(scores) - 10)
 
 
-class PretokenTrie:
-    """Pre-tokens by their characters. Per node: the best score and token count of the prefix that it spells."""
+@dataclass(frozen=True)
+class Trie:
+    """Strings by their characters. Nodes are numbered level by level, from the root 0, and in order within each."""
+
+    parents: np.ndarray
+    characters: np.ndarray
+    level_borders: np.ndarray
+    terminals: np.ndarray
+    """The node at which each string ends."""
+
+    @classmethod
+    def of(cls, strings: pa.Array) -> "Trie":
+        """Insert non-empty strings in sorted order. Each adds nodes from where it departs from the one before."""
+        order = pc.sort_indices(strings).to_numpy()
+        strings = strings.take(order)
+        lengths = pc.utf8_length(strings).to_numpy().astype(np.int64)
+        characters = np.frombuffer(flat_values(strings)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+        owners, depths = enumerate_groups(lengths)
+
+        lengths_before = np.append(0, lengths[:-1])[owners]
+        departs = (depths >= lengths_before) | (characters != characters[np.arange(len(owners)) - lengths_before])
+        new = np.flatnonzero(np.maximum.accumulate(np.where(departs, owners, -1)) == owners)
+        new = new[np.argsort(depths[new], kind="stable")]
+        places = depths[new] * len(strings) + owners[new]
+
+        # A string's node on some level is the last one there that it or an earlier string added.
+        terminals = np.empty(len(strings), np.int64)
+        terminals[order] = np.searchsorted(places, (lengths - 1) * len(strings) + np.arange(len(strings)), "right")
+        parents = np.searchsorted(places, places - len(strings), "right")
+        levels = 1 + borders_of(np.bincount(depths[new]))
+        return cls(np.append(0, parents), np.append(0, characters[new]), levels, terminals)
+
+
+class UnigramCounter:
+    """Finds the best segmentations. Of equally likely ones, that with the fewest tokens counts.
+
+    A score is a complex number: the log-probability, and as imaginary part minus the number of tokens. NumPy
+    adds both parts at once and compares them in that order.
+    """
 
     def __init__(self, vocabulary: UnigramVocabulary):
-        self._vocabulary = vocabulary
-        self._beginnings = {piece[:end] for piece in vocabulary.pieces for end in range(1, len(piece) + 1)}
-        self._clear()
-
-    def __len__(self) -> int:
-        return len(self._scores)
-
-    def insert(self, pretoken: str) -> tuple[int, float]:
-        """The token count and log-probability of the best segmentation. Ties go to the longest last piece."""
-        if len(self._scores) > MAX_TRIE_NODES:
-            self._clear()
-        children, scores, counts, tails, moves = self._children, self._scores, self._counts, self._tails, self._moves
-        node, path = 0, []
-        for character in pretoken:
-            path.append(node)
-            node = children.get(edge := node << 21 | ord(character))
-            if node is None:
-                ending = tails[path[-1]] + character
-                tail, last_pieces = moves.get(ending) or self._move(ending)
-                best_score, best_count = -math.inf, 0
-                for length, score, tokens in last_pieces:
-                    if (score := score + scores[path[-length]]) > best_score:
-                        best_score, best_count = score, tokens + counts[path[-length]]
-                node = children[edge] = len(scores)
-                scores.append(best_score)
-                counts.append(best_count)
-                tails.append(tail)
-        return counts[node], scores[node]
+        backwards = Trie.of(pa.array([piece[::-1] for piece in vocabulary.pieces], pa.string()))
+        self._steps = pa.array(backwards.parents[1:] << _CHARACTER_BITS | backwards.characters[1:])
+        self._piece_scores = np.full(len(backwards.parents), np.nan, complex)
+        self._piece_scores[backwards.terminals] = np.array(list(vocabulary.pieces.values())) - 1j
+        self._byte_score = vocabulary.byte_score - 1j
+
+    def forward_scores(self, trie: Trie) -> np.ndarray:
+        """The best score of each node's prefix: that of an ancestor plus that of the piece between them."""
+        ends, starts, gains = map(np.concatenate, zip(*self._pieces_in(trie)))
+        order = np.argsort(ends, kind="stable")
+        starts, gains, firsts = starts[order], gains[order], borders_of(np.bincount(ends))
+        scores = np.zeros(len(trie.parents), complex)
+        for first, end in itertools.pairwise(trie.level_borders.tolist()):
+            level = slice(firsts[first], firsts[end])
+            scores[first:end] = np.maximum.reduceat(scores[starts[level]] + gains[level], firsts[first:end] - level.start)
+        return scores
 
     def count_texts(self, texts: pa.Array) -> pa.Array:
-        pretokens = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), " ")
+        pretokens = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts.cast(pa.string())), " ")
         coded = pretokens.flatten().dictionary_encode()
-        terminals = np.array([self.insert(WORD_MARK + word) for word in coded.dictionary.to_pylist()]).reshape(-1, 2)
-        owners, words = pretokens.value_parent_indices().to_numpy(), coded.indices.to_numpy()
-        tokens, score = (np.bincount(owners, values[words], len(texts)) for values in terminals.T)
-        totals = [np.bincount(owners, minlength=len(texts)), tokens.astype(np.int64), score.astype(np.float64)]
+        distinct = pc.binary_join_element_wise(WORD_MARK, coded.dictionary, "")
+        at_terminals = np.zeros(len(distinct), complex)
+        for some in ranges_of_size(distinct, TRIE_BYTES, len(distinct)):
+            trie = Trie.of(distinct[some])
+            at_terminals[some] = self.forward_scores(trie)[trie.terminals]
+
+        owners, scores = pretokens.value_parent_indices().to_numpy(), at_terminals[coded.indices.to_numpy()]
+        words, tokens, likelihood = (np.bincount(owners, part, len(texts)) for part in (None, -scores.imag, scores.real))
+        totals = [words, tokens.astype(np.int64), likelihood.astype(np.float64)]
         return pa.StructArray.from_arrays(totals, ["n_pretokens", "n_tokens", "log_probability"])
 
-    def _clear(self) -> None:
-        self._children, self._scores, self._counts, self._tails, self._moves = {}, [0.0], [0], [""], {}
+    def _pieces_in(self, trie: Trie) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length in turn: the nodes at which such a piece ends, the nodes before it, and its score.
 
-    def _move(self, ending: str) -> tuple[str, list[tuple[int, float, int]]]:
-        """The longest tail of ``ending`` that begins a piece, and the length, score and tokens of those that end it."""
-        pieces = self._vocabulary.pieces
-        tails = [ending[start:] for start in range(len(ending)) if ending[start:] in self._beginnings]
-        last_pieces = [(len(tail), pieces[tail], 1) for tail in tails if tail in pieces]
-        if ending[-1] not in pieces:
-            size = len(ending[-1].encode())
-            last_pieces.append((1, size * self._vocabulary.byte_score, size))
-        self._moves[ending] = tails[0] if tails else "", last_pieces
-        return self._moves[ending]
+        All nodes climb towards the root together, each following the trie of the reversed pieces while it can.
+        """
+        ends = np.arange(1, len(trie.parents))
+        starts, states = ends, np.zeros(len(ends), np.int64)
+        fallback = self._byte_score * np.digitize(trie.characters[1:], _FIRST_OF_UTF8_LENGTH)
+        while len(ends):
+            steps = pc.index_in(pa.array(states << _CHARACTER_BITS | trie.characters[starts]), self._steps)
+            states, starts = steps.fill_null(-1).to_numpy().astype(np.int64) + 1, trie.parents[starts]
+            gains = self._piece_scores[states]
+            gains, fallback = np.where(np.isnan(gains), fallback, gains), np.nan
+            found, going_on = ~np.isnan(gains), (states > 0) & (starts > 0)
+            yield ends[found], starts[found], gains[found]
+            ends, starts, states = ends[going_on], starts[going_on], states[going_on]
 
 
 def with_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """Add ``token_counts``: the ``n_pretokens``, ``n_tokens`` and ``log_probability`` of each row's whole text.
 
-    All are 0 for a null or empty text. Each task keeps one trie for all its rows, and nothing is shuffled.
+    All are 0 for a null or empty text. Each row is counted alone, and nothing is shuffled.
     """
     result = "n_pretokens long, n_tokens long, log_probability double"
-    return docs.withColumn("token_counts", map_texts(lambda: PretokenTrie(vocabulary).count_texts, result))
+    return docs.withColumn("token_counts", map_texts(lambda: UnigramCounter(vocabulary).count_texts, result))

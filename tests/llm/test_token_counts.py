@@ -1,12 +1,13 @@
 import math
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given
 from hypothesis import strategies as st
 
 from spokeline.llm import blocks, queries, token_counts
-from spokeline.llm.token_counts import WORD_MARK, PretokenTrie, UnigramVocabulary, with_token_counts
+from spokeline.llm.token_counts import WORD_MARK, Trie, UnigramCounter, UnigramVocabulary, with_token_counts
 from tests.llm.support import ODD_TEXTS, by_id, documents, sample_rows
 from tests.support import data_dir, values
 
@@ -23,7 +24,7 @@ def viterbi(pretoken: str, vocabulary: UnigramVocabulary, longest: int = 16) ->
                 options.append((count + 1, score + vocabulary.pieces[piece]))
             elif len(piece) == 1:
                 options.append((count + len(piece.encode()), score + len(piece.encode()) * vocabulary.byte_score))
-        best.append(max(options, key=lambda option: option[1]))
+        best.append(max(options, key=lambda option: (option[1], -option[0])))
     return best[-1]
 
 
@@ -32,16 +33,17 @@ def counted(text: str | None, vocabulary: UnigramVocabulary, longest: int = 16)
     return len(words), sum(count for count, _ in words), pytest.approx(math.fsum(score for _, score in words))
 
 
-@given(PIECES, st.lists(st.text("abé🚲", max_size=12), max_size=8))
+@given(PIECES, st.lists(st.text("abé\0🚲", min_size=1, max_size=12), min_size=1, max_size=8))
 def test_the_trie_equals_segmenting_each_word_alone(pieces, words):
     vocabulary = UnigramVocabulary(pieces, -9.0)
-    trie = PretokenTrie(vocabulary)
-    assert [trie.insert(word) for word in words] == [viterbi(word, vocabulary) for word in words]
-    assert len(trie) == 1 + len({word[:end] for word in words for end in range(1, len(word) + 1)})
+    trie = Trie.of(pa.array(words))
+    scores = UnigramCounter(vocabulary).forward_scores(trie)[trie.terminals]
+    assert list(zip(-scores.imag, scores.real)) == [viterbi(word, vocabulary) for word in words]
+    assert len(trie.parents) == 1 + len({word[:end] for word in words for end in range(1, len(word) + 1)})
 
 
-def test_odd_and_repeated_rows_and_a_trie_that_starts_anew(spark, monkeypatch):
-    monkeypatch.setattr(token_counts, "MAX_TRIE_NODES", 5)
+def test_odd_and_repeated_rows_in_several_tries(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "TRIE_BYTES", 20)
     vocabulary = UnigramVocabulary({WORD_MARK: -1.0, f"{WORD_MARK}on": -2.0, "zz": -1.5, "e": -3.0}, -9.0)
     docs = documents(spark, ODD_TEXTS, ["token_counts"])
     found = values(with_token_counts(docs.union(docs), vocabulary), "doc_id", "token_counts.*")
