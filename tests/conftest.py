@@ -4,6 +4,7 @@ from hypothesis import settings as hypothesis_settings
 
 from spokeline.session import build_session
 from spokeline.storage.store import Store
+from tests import event_log
 from tests.dirty_tables import write_dirty_copy
 from tests.support import data_dir
 
@@ -22,6 +23,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        **event_log.SETTINGS,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

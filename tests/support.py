@@ -124,6 +124,10 @@ def zipped(members: Mapping[str, str | bytes], compression: int = zipfile.ZIP_DE
     return buffer.getvalue()
 
 
+def archive(*trips: Mapping) -> bytes:
+    return zipped({"rides.csv": trip_csv(*trips)})
+
+
 def archive_table(spark: SparkSession, *contents: bytes | None, month: str = "202501", first_id: int = 0) -> DataFrame:
     """Archives of one month that landed at the same moment, so that their ids decide which is newer."""
     rows = [(n, f"{month}-rides.zip", at("2026-01-01"), content) for n, content in enumerate(contents, first_id)]
