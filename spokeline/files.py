@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 # Spark takes no data from files and folders whose names start with these.
 HIDDEN_PREFIXES = ("_", ".")
 
-_LONGEST_LINE_BYTES = 1 << 16
+_READ_BYTES = 1 << 16
 
 
 class Location:
@@ -55,9 +55,31 @@ class Location:
         system, path = self.resolve()
         if system.getFileStatus(path).isFile():
             with closing(system.open(path)) as stream:
-                return stream.readNBytes(_LONGEST_LINE_BYTES).partition(b"\n")[0].decode("utf-8-sig")
-        visible = (self / name for name in self.children() if not name.startswith(HIDDEN_PREFIXES))
-        return next(filter(None, (child.first_line() for child in visible)), None)
+                parts = [stream.readNBytes(_READ_BYTES)]
+                while parts[-1] and b"\n" not in parts[-1]:
+                    parts.append(stream.readNBytes(_READ_BYTES))
+                return b"".join(parts).partition(b"\n")[0].decode("utf-8-sig")
+        return next(filter(None, ((self / name).first_line() for name in self._visible_children())), None)
+
+    def has_data(self) -> bool:
+        """Whether this folder holds anything but markers and temporary files."""
+        return any(self._visible_children())
+
+    def size(self) -> int:
+        """The bytes of all files at or below this location."""
+        system, path = self.resolve()
+        return system.getContentSummary(path).getLength() if system.exists(path) else 0
+
+    def move_data_into(self, target: "Location") -> None:
+        """Move the data files below this folder to the same places below ``target``, beside those it has."""
+        system, _ = self.resolve()
+        for name in list(self._visible_children()):
+            source, destination = self / name, target / name
+            if not destination.exists():
+                if not system.rename(source.resolve()[1], destination.resolve()[1]):
+                    raise OSError(f"{source.path} could not be moved to {destination.path}")
+            elif system.getFileStatus(source.resolve()[1]).isDirectory():
+                source.move_data_into(destination)
 
     def read_text(self) -> str:
         system, path = self.resolve()
@@ -68,3 +90,6 @@ class Location:
         system, path = self.resolve()
         with closing(system.create(path)) as stream:
             stream.write(text.encode())
+
+    def _visible_children(self) -> Iterator[str]:
+        return (name for name in self.children() if not name.startswith(HIDDEN_PREFIXES))

@@ -1,7 +1,10 @@
 """Header CSV inside a task, for files that Spark's reader cannot reach or whose headers all differ."""
 
 import csv
-from collections.abc import Iterator, Mapping, Sequence
+import re
+import sys
+from collections import Counter, deque
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from io import BufferedIOBase
 
 import pyarrow as pa
@@ -10,33 +13,65 @@ import pyarrow.csv as arrow_csv
 _BLOCK_BYTES = 4 << 20
 
 
-def csv_batches(stream: BufferedIOBase, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def csv_records(lines: Iterable[str]) -> Iterator[list[str]]:
+    """The records of some lines, whose fields may have any length."""
+    csv.field_size_limit(sys.maxsize)
+    return csv.reader(lines)
+
+
+def csv_batches(open_file: Callable[[], BufferedIOBase], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Stream the named columns of a UTF-8 CSV file as text, a few megabytes at a time.
 
     Absent columns and empty fields are null, blank lines are skipped, and a record with too few or too
-    many fields keeps those it has.
+    many fields keeps those it has. Text that is not UTF-8 raises :class:`UnicodeError`. At a record too long for
+    its blocks, the file is read again in larger ones, and the records already given are passed over.
     """
-    lines = (line.decode("utf-8-sig") for line in iter(stream.readline, b""))
-    header = next(filter(None, csv.reader(lines)), None)
+    given, block_bytes = Counter(), _BLOCK_BYTES
+    while True:
+        seen = Counter()
+        try:
+            with open_file() as stream:
+                for kind, batch in _parse(stream, columns, block_bytes):
+                    yield batch.slice(max(given[kind] - seen[kind], 0))
+                    seen[kind] += len(batch)
+            return
+        except pa.ArrowInvalid as error:
+            # A wrong number of fields is an error only if the record cannot be decoded for ``postpone``.
+            if re.search(r"invalid UTF8|Expected \d+ columns", str(error)):
+                raise UnicodeError("a record is not UTF-8") from error
+            if "straddl" not in str(error):
+                raise
+        given, block_bytes = given | seen, 4 * block_bytes
+
+
+def with_constants(batch: pa.RecordBatch, constants: Mapping[str, pa.Scalar]) -> pa.RecordBatch:
+    """Put columns that describe the whole file in front of its records."""
+    repeated = [pa.repeat(value, batch.num_rows) for value in constants.values()]
+    return pa.record_batch(repeated + batch.columns, names=[*constants, *batch.schema.names])
+
+
+def _parse(stream: BufferedIOBase, columns: Sequence[str], block_bytes: int) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Batches of ``regular`` and of ``ragged`` records, each kind in the order of the file."""
+    header = next(filter(None, csv_records(line.decode("utf-8-sig") for line in iter(stream.readline, b""))), None)
     if header is None or not stream.peek(1):
         return
 
     schema = pa.schema([(name, pa.string()) for name in columns])
-    ragged: list[str] = []
+    ragged: deque[str] = deque()
 
     def postpone(row: arrow_csv.InvalidRow) -> str:
         ragged.append(row.text)
         return "skip"
 
-    def postponed() -> Iterator[pa.RecordBatch]:
+    def postponed() -> Iterator[tuple[str, pa.RecordBatch]]:
         if ragged:
-            records = [next(csv.reader([ragged.pop()])) for _ in range(len(ragged))]
+            records = [next(csv_records([ragged.popleft()])) for _ in range(len(ragged))]
             rows = [{name: value or None for name, value in zip(header, fields)} for fields in records]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            yield "ragged", pa.RecordBatch.from_pylist(rows, schema)
 
     for batch in arrow_csv.open_csv(
         stream,
-        arrow_csv.ReadOptions(column_names=header, block_size=_BLOCK_BYTES, use_threads=False),
+        arrow_csv.ReadOptions(column_names=header, block_size=block_bytes, use_threads=False),
         arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=postpone),
         arrow_csv.ConvertOptions(
             column_types=schema,
@@ -46,12 +81,6 @@ def csv_batches(stream: BufferedIOBase, columns: Sequence[str]) -> Iterator[pa.R
             strings_can_be_null=True,
         ),
     ):
-        yield batch
+        yield "regular", batch
         yield from postponed()
     yield from postponed()
-
-
-def with_constants(batch: pa.RecordBatch, constants: Mapping[str, pa.Scalar]) -> pa.RecordBatch:
-    """Put columns that describe the whole file in front of its records."""
-    repeated = [pa.repeat(value, batch.num_rows) for value in constants.values()]
-    return pa.record_batch(repeated + batch.columns, names=[*constants, *batch.schema.names])

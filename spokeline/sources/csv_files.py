@@ -1,6 +1,5 @@
 """Header CSV files, read by column name and with declared types."""
 
-import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +9,7 @@ from spokeline.errors import SchemaError
 from spokeline.files import Location
 from spokeline.functions.parsing import parse_columns
 from spokeline.schemas import DOUBLE, LONG, STRING, record
+from spokeline.sources.csv_batches import csv_records
 
 # Quotes are doubled, and no other character is special or trimmed.
 CSV_DIALECT = {
@@ -42,7 +42,7 @@ def read_csv(
     first_line = next(filter(None, (source.first_line() for source in sources)), None)
     if first_line is None:
         return base.spark.createDataFrame([], record(schema, **dict.fromkeys(split_by, STRING)))
-    (header,) = csv.reader([first_line])
+    (header,) = csv_records([first_line])
     if absent := [name for name in schema.names if name not in header]:
         raise SchemaError(f"{base.path}: the header lacks {', '.join(absent)}")
 
@@ -50,6 +50,7 @@ def read_csv(
     numbers = {field.name: field.dataType for field in schema if field.dataType in (DOUBLE, LONG)}
     as_read = record(**{name: numbers.get(name, STRING) for name in (*header, *split_by)})
     line_end = "\r\n" if first_line.endswith("\r") else "\n"
-    reader = base.spark.read.schema(as_read).options(**_READ_OPTIONS, lineSep=line_end, basePath=base.path)
+    options = {"lineSep": line_end, "basePath": base.path, "maxColumns": len(header) + 1}
+    reader = base.spark.read.schema(as_read).options(**_READ_OPTIONS, **options)
     rows = reader.csv([source.path for source in sources]).selectExpr(*schema.names, *split_by)
     return rows.withColumns(parse_columns(field for field in schema if field.name not in numbers))

@@ -16,21 +16,21 @@ def parse_documents(fetches: DataFrame, shape: str, checks: Mapping[str, str]) -
 
     ``checks`` maps each reason to a SQL condition that a valid document meets; the first that fails counts.
     """
-    # Spark stops reading after the first JSON value. A field placed behind the body shows that nothing trails it.
+    # Spark stops reading after the first JSON value. So the body is followed by a key that it cannot hold, its own
+    # hash: it is exactly one value if and only if that key comes second and last.
     envelope = F.from_json(
-        F.concat(F.lit('{"document": '), F.col("body"), F.lit(', "complete": true}')),
-        f"document STRUCT<{shape}>, complete BOOLEAN, corrupt STRING",
+        F.expr("""concat('{"entries": {"document": ', body, ', "', seal, '": null}}')"""),
+        f"entries MAP<STRING, STRUCT<{shape}>>, corrupt STRING",
         {**STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"},
     )
-    conditions = {
-        "no body": "has_body",
-        "malformed JSON or a value of the wrong type": "complete AND corrupt IS NULL",
-        **checks,
-    }
+    is_one_value = "corrupt IS NULL AND map_keys(entries) = array('document', seal)"
+    conditions = {"no body": "has_body", "malformed JSON or a value of the wrong type": is_one_value, **checks}
     kept = [name for name in fetches.columns if name != "body"]
+    sealed = spread(fetches).selectExpr("*", "body != '' AS has_body", "md5(body) AS seal")
     # Unpacking through a generator keeps later filters from being rewritten into a second parse.
-    parsed = spread(fetches).select(*kept, F.expr("body != '' AS has_body"), F.inline(F.array(envelope)))
-    return with_reason(parsed, conditions).select(*kept, "document", "reason")
+    parsed = sealed.select(*kept, "has_body", "seal", F.inline(F.array(envelope)))
+    documents = parsed.withColumn("document", F.expr("entries['document']"))
+    return with_reason(documents, conditions).select(*kept, "document", "reason")
 
 
 def invalid_documents(parsed: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Station rows from JSON feeds and from CSV files delivered by hand."""
 
+import functools
 import io
 from collections.abc import Iterator
 
@@ -12,9 +13,15 @@ from spokeline.schemas import LONG, STATION, STRING, TIME, record
 from spokeline.sources.csv_batches import csv_batches, with_constants
 from spokeline.sources.documents import STRICT_JSON, parse_documents
 
+_NUMERIC_SHORT_NAME = r'("short_name"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
+
 
 def parse_station_feeds(feeds: DataFrame) -> DataFrame:
-    """Check that each feed has a list at ``data.stations``. Its elements stay text for now."""
+    """Check that each feed has a list at ``data.stations``. Its elements stay text for now.
+
+    An id written as a number is put in quotes first, because parsing would turn ``1990.10`` into ``1990.1``.
+    """
+    feeds = feeds.withColumn("body", F.regexp_replace("body", _NUMERIC_SHORT_NAME, '$1"$2"'))
     return parse_documents(
         feeds, "data STRUCT<stations ARRAY<STRING>>", {"no station list": "document.data.stations IS NOT NULL"}
     )
@@ -38,9 +45,13 @@ def file_stations(files: DataFrame) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_id, landed_at, body in zip(*batch.columns):
-                for records in csv_batches(io.BufferedReader(io.BytesIO(body.as_py())), STATION.names):
+                for records in csv_batches(functools.partial(_as_file, body.as_py()), STATION.names):
                     yield with_constants(records, {"file_id": file_id, "landed_at": landed_at})
 
     text = record(file_id=LONG, landed_at=TIME, **dict.fromkeys(STATION.names, STRING))
     bodies = files.selectExpr("file_id", "landed_at", "binary(body)")
     return bodies.mapInArrow(parse, text).withColumns(parse_columns(STATION))
+
+
+def _as_file(content: bytes) -> io.BufferedReader:
+    return io.BufferedReader(io.BytesIO(content))

@@ -1,6 +1,7 @@
 """Trip records from ZIP archives of CSV files."""
 
 import csv
+import functools
 import io
 import lzma
 import posixpath
@@ -15,14 +16,14 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.execution import materialize
-from spokeline.functions.parsing import parse_columns, parse_local_time
+from spokeline.execution import materialize, spread
+from spokeline.functions.parsing import parse_columns
 from spokeline.schemas import LONG, STRING, TIME, TRIP, record
 from spokeline.sources.csv_batches import csv_batches, with_constants
 
 # Members whose base name starts with this, in any case, belong to a neighbouring system.
 EXCLUDED_PREFIX = "jc-"
-# A larger archive is shared among several tasks; each takes the members that start in its byte range.
+# A larger archive file is shared among several tasks; each takes the members that start in its byte range.
 SPLIT_BYTES = 64 << 20
 
 _ARCHIVE_COLUMNS = ("archive_id", "landed_at", "source_month")
@@ -34,7 +35,17 @@ _UNPACKED = record(
     reason=STRING,
     **dict.fromkeys(TRIP.names, STRING),
 )
-_CONTENT_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, csv.Error, EOFError, ValueError, RuntimeError)
+_TIMES = ("started_at", "ended_at")
+# What a damaged archive raises, or one in a variant of ZIP that cannot be read. Anything else fails the task.
+_CONTENT_ERRORS = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    NotImplementedError,
+    UnicodeError,
+    csv.Error,
+)
 
 
 @dataclass(frozen=True)
@@ -76,26 +87,23 @@ def _unpack_split(split: dict[str, pa.Scalar], excluded_prefix: str) -> Iterator
                     raise zipfile.BadZipFile(f"{member.filename} lies outside the file")
                 name = posixpath.basename(member.filename).lower()
                 if member.header_offset in own_bytes and name.endswith(".csv") and not name.startswith(excluded_prefix):
-                    with archive.open(member) as stream:
-                        for batch in csv_batches(stream, TRIP.names):
-                            yield labelled(batch, member.filename)
+                    if member.flag_bits & 1:
+                        raise zipfile.BadZipFile(f"{member.filename} is encrypted")
+                    for batch in csv_batches(functools.partial(archive.open, member), TRIP.names):
+                        yield labelled(batch, member.filename)
     except signs_of_damage as error:
         yield labelled(no_record, reason=f"unreadable: {error}")
 
 
-def _splits(archives: DataFrame, split_bytes: int) -> DataFrame:
-    """One row per byte range of an archive, spread evenly over the cluster."""
-    cores = archives.sparkSession.sparkContext.defaultParallelism
+def archive_splits(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The byte ranges that tasks unpack. An archive held in a table is one range, so its bytes are never copied."""
+    month = "concat(substring(file_name, 1, 4), '-', substring(file_name, 5, 2)) AS source_month"
     if "content" in archives.columns:
-        archives = archives.withColumn("length", F.length("content"))
-    splits = archives.selectExpr(
-        "*",
-        "concat(substring(file_name, 1, 4), '-', substring(file_name, 5, 2)) AS source_month",
-        f"explode(sequence(0L, greatest(length - 1, 0L), {split_bytes}L)) AS first_byte",
-    ).selectExpr("*", f"first_byte + {split_bytes} AS end_byte")
-    # The scan's partitions already follow the size of embedded content; a listing says nothing about work.
-    tasks = archives.rdd.getNumPartitions() if "content" in archives.columns else splits.count()
-    return splits.repartition(max(tasks, cores))
+        whole = "length(content) AS length", "0 AS first_byte", "length(content) AS end_byte"
+        return spread(archives).selectExpr("*", month, *whole)
+    starts = f"explode(sequence(0L, greatest(length - 1, 0L), {split_bytes}L)) AS first_byte"
+    splits = archives.selectExpr("*", month, starts).selectExpr("*", f"first_byte + {split_bytes} AS end_byte")
+    return splits.repartition(max(splits.count(), 1))
 
 
 def unpack_archives(
@@ -113,15 +121,18 @@ def unpack_archives(
             for values in zip(*batch.columns):
                 yield from _unpack_split(dict(zip(batch.schema.names, values)), excluded_prefix.lower())
 
-    unpacked = materialize(_splits(archives, split_bytes).mapInArrow(unpack, _UNPACKED))
+    text = archive_splits(archives, split_bytes).mapInArrow(unpack, _UNPACKED)
+    typed = text.withColumns({f"unread_{name}": F.col(name) for name in _TIMES} | parse_columns(TRIP))
+    unread = {f"unread_{name}": F.expr(f"if({name} IS NULL, unread_{name}, NULL)") for name in _TIMES}
+    unpacked = materialize(typed.withColumns(unread))
     failures = unpacked.where("reason IS NOT NULL")
     skipped = materialize(failures.select("archive_id", "source_month", "reason").distinct())
-    text = unpacked.drop("reason").join(skipped.select("archive_id"), "archive_id", "left_anti")
+    readable = unpacked.drop("reason").join(skipped.select("archive_id"), "archive_id", "left_anti")
 
-    times = text.unpivot(["archive_id", "member_name"], ["started_at", "ended_at"], "time_column", "text")
-    unreadable_times = times.where(F.col("text").isNotNull() & parse_local_time("text").isNull())
+    times = readable.selectExpr("archive_id", "member_name", *(f"unread_{name} AS {name}" for name in _TIMES))
+    times = times.unpivot(["archive_id", "member_name"], list(_TIMES), "time_column", "text")
     return UnpackedArchives(
-        records=text.withColumns(parse_columns(TRIP)),
+        records=readable.drop(*unread),
         skipped=skipped,
-        unreadable_times=unreadable_times.groupBy(*times.columns).count(),
+        unreadable_times=times.where("text IS NOT NULL").groupBy(*times.columns).count(),
     )

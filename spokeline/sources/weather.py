@@ -3,8 +3,9 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokeline.sources.documents import parse_documents
+from spokeline.sources.documents import STRICT_JSON, parse_documents
 
 # The arrays of a history document, and the columns they become.
 HISTORY_ARRAYS = {
@@ -84,3 +85,9 @@ def forecast_hours(parsed: DataFrame) -> DataFrame:
     """One row per valid forecast and hour."""
     valid = parsed.where("reason IS NULL").selectExpr("forecast_id", "fetched_at", "document.hourly")
     return _hourly_rows(valid, FORECAST_ARRAYS)
+
+
+def forecast_points(fetches: DataFrame) -> DataFrame:
+    """The ``latitude`` and ``longitude`` that each valid forecast is for; null where they are not numbers."""
+    point = F.from_json("body", "latitude DOUBLE, longitude DOUBLE", STRICT_JSON)
+    return parse_forecasts(fetches.withColumn("point", point)).where("reason IS NULL").select("forecast_id", "point.*")

@@ -2,6 +2,7 @@
 
 import io
 import json
+import random
 import zipfile
 
 import pyarrow as pa
@@ -20,11 +21,14 @@ from spokeline.sources.stations import feed_stations, file_stations, parse_stati
 from spokeline.sources.trip_archives import unpack_archives
 from spokeline.sources.weather import forecast_hours, history_hours, parse_forecasts, parse_weather_history
 from tests import brute_force
+from tests.event_log import recording
 from tests.support import BOM, archive_table, at, document_table, trip, trip_csv, values, weather_document, zipped
 
+TRAILING_TEXTS = [', "x": 1', ', "x": null', ', "complete": true} junk', ', "x": null}} junk', '}, "x": {"y": 1', "}}"]
+
 
 def batches_of(text: str, columns: list[str]) -> list[pa.RecordBatch]:
-    return list(csv_batches(io.BufferedReader(io.BytesIO(text.encode())), columns))
+    return list(csv_batches(lambda: io.BufferedReader(io.BytesIO(text.encode())), columns))
 
 
 @given(
@@ -48,6 +52,26 @@ def test_csv_batches_stream_a_file_of_many_blocks():
     assert pa.Table.from_batches(batches)["id"].to_pylist() == [f"{n:07d}" for n in range(400_000)]
 
 
+def test_no_field_record_or_header_is_too_long(spark, tmp_path):
+    header, long_field = f"{'h' * 200_000},ride_id,short_name,name,lat,lon\n", "x" * (20 << 20)
+    regular = [",A,1,,,\n", f'"{long_field}",B,2,,,\n', f",C,3,{long_field[: 1 << 20]},,\n"]
+    ragged = [",D,4\n", f",E,5,,,,{long_field[: 1 << 20]}\n"]
+    body = "".join([header, ragged[0], *regular, ragged[1]])
+
+    unpacked = unpack_archives(archive_table(spark, zipped({"a.csv": body, "b.csv": trip_csv(trip("F"))})))
+    assert (values(unpacked.records, "ride_id"), unpacked.skipped.count()) == (list("ABCDEF"), 0)
+    assert values(file_stations(document_table(spark, "station_files", body)), "short_name") == list("12345")
+    (tmp_path / "a.csv").write_text("".join([header, *regular]))
+    folder = Location(spark, str(tmp_path))
+    assert values(read_csv([folder], STATION, folder), "length(name)") == [None, None, 1 << 20]
+
+
+def test_records_before_a_long_one_are_given_once():
+    short = "".join(f"{n},{'x' * 1000}\n" if n % 1000 else f"{n}\n" for n in range(20_000))
+    batches = batches_of(f"id,note\n{short}long,{'x' * (40 << 20)}\n{short}", ["id"])
+    assert sorted(pa.Table.from_batches(batches)["id"].to_pylist()) == sorted([*map(str, range(20_000))] * 2 + ["long"])
+
+
 def test_csv_files_are_read_by_column_name(spark, tmp_path):
     folder = Location(spark, str(tmp_path))
     (tmp_path / "a.csv").write_bytes(f'{BOM}lon,extra,lat,name,short_name\r\n-74,x,40.5,"A, B",4000.10\r\n'.encode())
@@ -80,11 +104,13 @@ def test_columns_are_taken_by_name_and_unreadable_times_are_reported(spark):
 def test_one_damaged_member_costs_the_whole_archive(spark):
     good = zipped({"a.csv": trip_csv(trip("A")), "b.csv": trip_csv(trip("BBBB"))}, zipfile.ZIP_STORED)
     bad_stream = zipped({"a.csv": trip_csv(trip("A"))}, zipfile.ZIP_BZIP2).replace(b"BZh", b"XXX")
-    archives = archive_table(spark, good, None, b"", b"<html>", good[:-30], good.replace(b"BBBB", b"XXXX"), bad_stream)
+    bad_text = [zipped({"a.csv": text}) for text in (b"ride_id\n\xff\n", b"\xff\nA\n", b"ride_id\n\xff,ragged\n")]
+    damaged = b"", b"<html>", good[:-30], good.replace(b"BBBB", b"XXXX"), bad_stream, *bad_text
+    archives = archive_table(spark, good, None, *damaged)
     unpacked = unpack_archives(archives, split_bytes=100)
     assert values(unpacked.records, "archive_id", "ride_id") == [(0, "A"), (0, "BBBB")]
     reasons = values(unpacked.skipped, "archive_id", "split(reason, ':')[0]")
-    assert reasons == list(enumerate(["unpublished"] + ["unreadable"] * 5, 1))
+    assert reasons == list(enumerate(["unpublished"] + ["unreadable"] * len(damaged), 1))
 
 
 @pytest.mark.parametrize("split_bytes", [500, 1 << 20])
@@ -96,6 +122,21 @@ def test_archive_files_are_shared_among_tasks_without_loss_or_repeats(spark, tmp
     assert values(records, "ride_id", "source_month") == [(ride, "2025-03") for ride in rides]
 
 
+def test_an_archive_in_a_table_is_handed_on_at_most_once(spark):
+    rides = [random.Random(n).randbytes(3000).hex() for n in range(20)]
+    content = zipped({f"{n}.csv": trip_csv(trip(ride)) for n, ride in enumerate(rides)})
+    with recording(spark) as activity:
+        unpacked = unpack_archives(archive_table(spark, content), split_bytes=len(content) // 16)
+    assert activity.bytes_shuffled() < 1.1 * len(content)
+    assert values(unpacked.records, "ride_id") == sorted(rides)
+
+
+def test_an_id_written_as_a_number_keeps_its_digits(spark):
+    listed = '{"short_name" : 1990.10 }, {"name": "\\"short_name\\": 1.0,", "short_name":1e3}'
+    parsed = parse_station_feeds(document_table(spark, "station_feeds", '{"data": {"stations": [' + listed + "]}}"))
+    assert values(feed_stations(parsed), "short_name", "name") == [("1990.10", None), ("1e3", '"short_name": 1.0,')]
+
+
 def test_station_feeds(spark):
     listed = [
         {"short_name": "0", "name": " Café ", "lat": 41, "lon": -74.5, "capacity": 3},
@@ -107,10 +148,10 @@ def test_station_feeds(spark):
         7,
     ]
     good = json.dumps({"data": {"stations": listed}})
-    bodies = [good, good[:-2], good + "x", None, "", '{"error": 1}']
+    bodies = [good, good[:-2], good + "x", None, "", '{"error": 1}', *(good + tail for tail in TRAILING_TEXTS)]
     parsed = parse_station_feeds(document_table(spark, "station_feeds", *bodies))
     assert values(feed_stations(parsed), *STATION.names) == [("0", " Café ", 41, -74.5), ("1.10", None, None, 1)]
-    assert values(invalid_documents(parsed), "feed_id") == [1, 2, 3, 4, 5]
+    assert values(invalid_documents(parsed), "feed_id") == list(range(1, len(bodies)))
 
 
 def test_station_files(spark):
@@ -133,6 +174,7 @@ def test_a_weather_document_is_taken_whole_or_not_at_all(spark, table, parse, ho
         None,
         good[:-1],
         good + good,
+        *(good + tail for tail in TRAILING_TEXTS),
         f"[{good}]",
         good.replace('"', "'"),
         '{"error": true}',
