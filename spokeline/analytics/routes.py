@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spokeline.execution import checkpoint, materialize
 from spokeline.functions.clock import elapsed_seconds, month_label
 from spokeline.functions.labels import rider_flags
-from spokeline.operators.grouping import aggregate, exact_median
+from spokeline.operators.grouping import aggregate, exact_median, join_evenly
 from spokeline.operators.stations import attach_stations, between_known_stations
 from spokeline.operators.trips import STATION_IDS
 
@@ -60,7 +60,8 @@ def duration_outliers(rides: DataFrame, factor: float = 3, min_rides: int = 5) -
     micros = F.rint(elapsed_seconds("started_at", "ended_at") * 1e6)
     timed = checkpoint(rides.select("ride_id", *ROUTE, micros.alias("micros")))
     usual = materialize(exact_median(timed, ROUTE, "micros").where(f"size >= {min_rides} AND median > 0"))
-    outliers = timed.join(usual, ROUTE).where(f"micros > {factor} * median OR {factor} * micros < median")
+    compared = join_evenly(timed, usual, ROUTE, "size")
+    outliers = compared.where(f"micros > {factor} * median OR {factor} * micros < median")
     return outliers.selectExpr(
         "ride_id",
         *ROUTE,

@@ -13,7 +13,7 @@ from spokeline.learning import evaluation
 from spokeline.learning.boosting import BoostingParams
 from spokeline.learning.duration_model import DurationModel
 from spokeline.operators.deliveries import union_batches
-from spokeline.operators.grouping import aggregate, exact_median, one_row_each
+from spokeline.operators.grouping import aggregate, exact_median, join_evenly, one_row_each
 from spokeline.schemas import LABEL, MODEL_FEATURES, PREDICTION
 
 ROUTE_KEYS = ["origin_h3_r8", "dest_h3_r8", "is_ebike"]
@@ -34,12 +34,13 @@ def predict_route_average(train: DataFrame, rows: DataFrame) -> DataFrame:
     routes = materialize(aggregate(train, ROUTE_KEYS, f"sum({LABEL}) AS route_sum", "count(*) AS route_rows"))
     overall = routes.selectExpr("sum(route_sum) / sum(route_rows)").scalar()
     predicted = F.coalesce(F.expr("route_sum / route_rows"), overall)
-    return rows.join(routes, ROUTE_KEYS, "left").withColumn(PREDICTION, predicted).drop("route_sum", "route_rows")
+    matched = join_evenly(rows, routes, ROUTE_KEYS, "route_rows", "left")
+    return matched.withColumn(PREDICTION, predicted).drop("route_sum", "route_rows")
 
 
 def route_baseline_metrics(train: DataFrame, test: DataFrame) -> DataFrame:
     """Errors of :func:`predict_route_average` per trip-length bucket and for ``all`` trips."""
-    scored = checkpoint(predict_route_average(train, test).select(LABEL, PREDICTION))
+    scored = checkpoint(predict_route_average(train, test.select(*ROUTE_KEYS, LABEL)).select(LABEL, PREDICTION))
     buckets = F.array(trip_length_bucket(LABEL), F.lit("all"))
     grouped = scored.select("*", F.explode(buckets).alias("trip_length_bucket"))
     metrics = aggregate(

@@ -26,7 +26,7 @@ def aggregate(rows: DataFrame, keys: Sequence[str | Column], *measures: str) ->
 
 def key_table(spark: SparkSession, key: str, values: Sequence[str]) -> DataFrame:
     """A table whose one column ``key`` holds ``values``."""
-    return spark.range(1).select(F.explode(F.lit(list(values))).alias(key))
+    return spark.range(1).select(F.explode(F.lit(list(values)).cast("array<string>")).alias(key))
 
 
 def one_row_each(summary: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
@@ -95,6 +95,21 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return aggregate(middle_values, keys, "max(size) AS size", f"(min({value}) + max({value})) / 2 AS median")
 
 
+def join_evenly(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner") -> DataFrame:
+    """Join to a stored table with one row and ``size`` per group, sharing a large group's rows among all tasks.
+
+    A group is large above a quarter of one task's share. So at most four per task are, and only their keys are
+    broadcast; their rows are salted by a hash of all their columns.
+    """
+    keys = list(keys)
+    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_large = f"{size} * {salts} > {groups.selectExpr(f'coalesce(sum({size}), 0)').first()[0]}"
+    large = F.broadcast(groups.where(is_large).selectExpr(*keys, f"{salts} AS salts"))
+    salt = f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(salts, 1)) AS salt"
+    copies = groups.selectExpr("*", f"explode(sequence(0L, if({is_large}, {salts - 1}, 0))) AS salt")
+    return rows.join(large, keys, "left").selectExpr(*rows.columns, salt).join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Turn each row into as many rows as its positive ``copies`` column says, sharing large counts among tasks."""
     columns = [name for name in rows.columns if name != copies]

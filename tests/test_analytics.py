@@ -11,13 +11,19 @@ from spokeline.learning.demand_forecast import forecast_departures
 from spokeline.learning.station_clusters import cluster_stations
 from spokeline.plans import reports
 from spokeline.schemas import DELIVERED_TRIP
-from tests.support import assert_same_rows, at, data_dir, frame, run_sql, trip, values
+from tests.event_log import recording
+from tests.support import assert_same_rows, at, data_dir, expected_rows, frame, run_sql, trip, values
 
 SORTED_DURATIONS = """
     SELECT start_station_id, list_sort(list(seconds))
     FROM (SELECT *, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS seconds FROM trips)
     WHERE start_station_id IS NOT NULL AND seconds IS NOT NULL
     GROUP BY ALL"""
+DEPARTURES_BY_SLOT = """
+    SELECT short_name, 4 * (isodow(started_at) // 6) + least(greatest(hour(started_at) - 1, 0) // 5, 3) AS slot, count(*)
+    FROM trips JOIN stations ON short_name = start_station_id
+    WHERE started_at IS NOT NULL
+    GROUP BY ALL"""
 EXACT_ROUTE_COUNTS = """
     WITH rides AS (
         SELECT strftime(started_at, '%Y-%m') AS month, start_station_id || '>' || end_station_id AS route
@@ -53,6 +59,21 @@ def test_a_ride_exactly_on_the_limit_is_no_outlier(spark):
     assert values(outliers, "ride_id", "kind") == [("fast", "fast"), ("slow", "slow")]
 
 
+def test_the_rides_of_a_hot_route_are_shared_among_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rides = spark.range(60_000).selectExpr(
+        "string(id) AS ride_id",
+        "if(id % 3 = 0, 'hub', string(id % 2000)) AS start_station_id",
+        "'end' AS end_station_id",
+        "timestamp_ntz '2025-01-01' AS started_at",
+        "started_at + if(id < 100, 9000, 600 + id % 499) * INTERVAL 1 SECOND AS ended_at",
+    )
+    with recording(spark) as activity:
+        assert values(routes.duration_outliers(rides), "int(ride_id)") == list(range(100))
+    large_stages = [received for received in activity.rows_received() if sum(received) > 10_000]
+    assert large_stages and all(max(received) < 2 * sum(received) / 8 for received in large_stages)
+
+
 def test_a_constant_column_has_no_correlation(spark):
     rows = spark.range(0, 999, numPartitions=7).selectExpr("double(id) AS x", "-2D * id AS y", "0.1D AS constant")
     pairs = {"opposite": ("x", "y"), "undefined": ("x", "constant")}
@@ -85,7 +106,9 @@ def test_every_station_is_in_the_group_with_the_nearest_centre(spark, dirty_dir)
     rows = reports.station_usage_clusters(spark, dirty_dir).collect()
     profiles, groups = np.array([row.profile for row in rows]), np.array([row.cluster_id for row in rows])
     assert set(groups) == {0, 1, 2, 3}
-    np.testing.assert_allclose(profiles.sum(axis=1), 1)
+    counts = run_sql(DEPARTURES_BY_SLOT, dirty_dir).to_pandas().pivot(index="short_name", columns="slot").fillna(0)
+    assert {row.short_name: row.departures for row in rows} == dict(counts.sum(axis=1))
+    np.testing.assert_allclose(profiles, [counts.loc[row.short_name] / row.departures for row in rows])
     centres = [profiles[groups == group].mean(axis=0) for group in range(4)]
     distances = np.array([np.linalg.norm(profiles - centre, axis=1) for centre in centres])
     own = distances[groups, np.arange(len(rows))]
@@ -103,6 +126,9 @@ def test_few_distinct_profiles_give_fewer_groups(spark, distinct):
 def test_demand_forecast_beats_the_zone_mean(spark, scale, share):
     forecast = reports.zone_demand_forecast(spark, data_dir(scale)).toArrow().to_pandas()
     predicted, actual = forecast.predicted_departures, forecast.departures
+    demand = expected_rows("zone_hourly_demand", data_dir(scale)).to_pandas()
+    means = demand[demand.datetime.dt.year == 2025].groupby("zone").departures.mean()
+    np.testing.assert_allclose(forecast.baseline_departures, means[forecast.zone])
     assert np.isfinite(predicted).all() and predicted.min() >= 0
     assert ((predicted - actual) ** 2).mean() < share * ((forecast.baseline_departures - actual) ** 2).mean()
 
