@@ -1,7 +1,7 @@
-"""Training rows packed to one byte per feature and cached, ready for the many passes of boosting."""
+"""Training rows packed into bins and cached, ready for the many passes of boosting."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from spokeline.execution import checkpoint
 from spokeline.operators.grouping import BAND_FLOOR, BANDS_PER_E_FOLD, value_band
 
+# For a continuous feature. A category has a bin for each of its values, however many.
 MAX_BINS = 64
 # Fewer rows are not worth a task of their own; more would make a lost task costly to repeat.
 MIN_ROWS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 16_000_000
 
-BLOCK_ROW = "bins binary, targets binary"
+BLOCK_ROW = "bins binary, bin_type string, targets binary"
 
 
 @dataclass(frozen=True)
@@ -46,15 +47,15 @@ def as_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
 
 def as_block(bins: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
     """Many training rows as one Spark row, so that a pass converts nothing row by row."""
-    return pa.record_batch({"bins": [bins.tobytes()], "targets": [targets.tobytes()]})
+    return pa.record_batch({"bins": [bins.tobytes()], "bin_type": [bins.dtype.str], "targets": [targets.tobytes()]})
 
 
 def from_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each block's features-by-rows matrix of bins, and its targets."""
     for batch in batches:
-        for bins, packed_targets in zip(*batch.columns):
+        for bins, bin_type, packed_targets in zip(*batch.columns):
             targets = np.frombuffer(packed_targets.as_buffer())
-            yield np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, len(targets)), targets
+            yield np.frombuffer(bins.as_buffer(), bin_type.as_py()).reshape(-1, len(targets)), targets
 
 
 def bin_edges(rows: DataFrame, features: Sequence[str], max_bins: int) -> list[np.ndarray]:
@@ -76,10 +77,12 @@ def bin_edges(rows: DataFrame, features: Sequence[str], max_bins: int) -> list[n
 
 
 def _pack(rows: DataFrame, features: Sequence[str], label: str, edges: Sequence[np.ndarray]) -> DataFrame:
+    bin_type = np.min_scalar_type(max(map(len, edges)) - 1)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *columns, targets = as_matrix(batch.columns)
-            bins = [np.searchsorted(ends, column).astype(np.uint8) for ends, column in zip(edges, columns)]
+            bins = [np.searchsorted(ends, column).astype(bin_type) for ends, column in zip(edges, columns)]
             yield as_block(np.stack(bins), targets)
 
     return rows.select(as_doubles([*features, label])).mapInArrow(pack, BLOCK_ROW)
@@ -87,11 +90,18 @@ def _pack(rows: DataFrame, features: Sequence[str], label: str, edges: Sequence[
 
 @contextmanager
 def training_set(
-    rows: DataFrame, features: Sequence[str], label: str, max_bins: int = MAX_BINS
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    max_bins: int = MAX_BINS,
+    categories: Mapping[str, int] | None = None,
 ) -> Iterator[TrainingSet]:
-    """Bin ``rows``, whose features and label are finite numbers or flags, and cache them while in use."""
-    if not 2 <= max_bins <= 256:
-        raise ValueError("max_bins must be between 2 and 256")
+    """Bin ``rows``, whose features and label are finite numbers or flags, and cache them while in use.
+
+    ``categories`` gives the number of values of each feature that counts from 0 and whose values must stay apart.
+    """
+    if max_bins < 2:
+        raise ValueError("max_bins must be at least 2")
     finite = " AND ".join(f"abs(double({name})) < double('Infinity')" for name in (label, *features))
     size, usable, mean, variance = rows.selectExpr(
         "count(*)", f"count_if({finite})", f"avg({label})", f"var_pop({label})"
@@ -101,7 +111,10 @@ def training_set(
     if usable < size:
         raise ValueError(f"{size - usable} training rows have a null or infinite value")
 
-    edges = bin_edges(rows, features, max_bins)
+    by_name = {name: np.append(np.arange(count - 1) + 0.5, np.inf) for name, count in (categories or {}).items()}
+    continuous = [name for name in features if name not in by_name]
+    by_name |= dict(zip(continuous, bin_edges(rows, continuous, max_bins)))
+    edges = [by_name[name] for name in features]
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(math.ceil(size / MIN_ROWS_PER_TASK), cores), math.ceil(size / MAX_ROWS_PER_TASK))
     # A repeated task might cut its blocks differently, so they are fixed before they are dealt out.

@@ -2,7 +2,7 @@
 
 Splits and leaf values follow Chen and Guestrin (KDD 2016). Each pass is one Spark job in which every task
 sums its rows' residuals per tree node, feature and bin. Only those histograms leave the tasks, and their
-size depends on the settings alone.
+size depends on the settings and the number of zones, never on the number of rows.
 
 Growing one tree at a time would take trees x depth passes. Here a new tree starts on every pass, and each
 pass deepens all unfinished trees by one level, so the data is read only trees + depth times. A young tree
@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 
 from spokeline.execution import checkpoint
-from spokeline.learning.binning import BLOCK_ROW, TrainingSet, as_block, from_blocks
+from spokeline.learning.binning import BLOCK_ROW, MAX_BINS, TrainingSet, as_block, from_blocks
 from spokeline.learning.ensemble import Ensemble
 from spokeline.learning.trees import Tree
 
@@ -39,8 +39,9 @@ _HISTOGRAM_ROW = "histogram binary, bytes long"
 class BoostingParams:
     """Settings of one fit.
 
-    It stops before ``max_trees`` once a tree removes less than ``min_progress`` of the training error. A leaf
-    holds at least ``min_leaf_rows`` rows, or a twentieth of a training set that is too small for that.
+    It stops before ``max_trees`` once a tree removes no more than ``min_progress`` of the training error; if that
+    is ``None``, it grows them all. No split leaves fewer than ``min_leaf_rows`` rows on either side. A continuous
+    feature has at most ``max_bins`` bins.
     """
 
     learn_rate: float = 0.2
@@ -48,8 +49,9 @@ class BoostingParams:
     l1_reg: float = 0.0
     l2_reg: float = 0.0
     max_trees: int = 300
-    min_leaf_rows: int = 50
-    min_progress: float = 0.005
+    min_leaf_rows: int = 20
+    min_progress: float | None = 0.005
+    max_bins: int = MAX_BINS
 
     def __post_init__(self):
         if not 1 <= self.max_tree_depth <= MAX_DEPTH:
@@ -175,13 +177,12 @@ def _grow(training: TrainingSet, base: float, params: BoostingParams) -> Iterato
 
 def boost(training: TrainingSet, params: BoostingParams) -> Ensemble:
     """Fit trees to all rows of ``training`` with squared error, starting from their mean."""
-    params = replace(params, min_leaf_rows=min(params.min_leaf_rows, math.ceil(training.size / 20)))
     base, error = round(training.mean, 9), training.variance * training.size
     trees = []
     with closing(_grow(training, base, params)) as grown:
         for tree in grown:
             trees.append(_in_feature_units(tree, training.edges))
-            if tree.error_removed() <= params.min_progress * error:
+            if params.min_progress is not None and tree.error_removed() <= params.min_progress * error:
                 break
             error -= tree.error_removed()
     return Ensemble(training.features, base, tuple(trees))

@@ -28,11 +28,14 @@ class DurationModel:
     ensemble: Ensemble
 
     @classmethod
-    def fit(cls, train: DataFrame, params: BoostingParams = BoostingParams()) -> "DurationModel":
-        """Fit to all rows of ``train``. Only the label and the 19 features have any influence."""
+    def fit(
+        cls, train: DataFrame, params: BoostingParams = BoostingParams(), codes: CategoryCodes | None = None
+    ) -> "DurationModel":
+        """Fit to the label and the 19 features of all rows of ``train``, with the given ``codes`` or its own."""
         train = checkpoint(train.selectExpr(LABEL, *MODEL_FEATURES))
-        codes = CategoryCodes.learn(train)
-        with training_set(codes.apply(train), codes.names(MODEL_FEATURES), LABEL) as training:
+        codes = codes or CategoryCodes.learn(train)
+        features = codes.names(MODEL_FEATURES)
+        with training_set(codes.apply(train), features, LABEL, params.max_bins, codes.sizes()) as training:
             return cls(params, codes, boost(training, params))
 
     @property
@@ -68,12 +71,11 @@ class DurationModel:
         version = folder / str(max(_version_numbers(folder), default=0) + 1)
         run_together(
             self._spark,
-            lambda: self.codes.table.write.parquet((version / "codes").path),
+            lambda: self.codes.save((version / "codes").path),
             lambda: self.ensemble.nodes(self._spark).write.parquet((version / "nodes").path),
         )
         summary = {
             "params": asdict(self.params),
-            "unseen_codes": self.codes.unseen,
             "features": self.ensemble.features,
             "base": self.ensemble.base,
         }
@@ -89,10 +91,10 @@ class DurationModel:
         if version is None:
             raise MissingInputError(f"model {path}", "train")
         summary = json.loads((version / "model.json").read_text())
-        codes, nodes = (spark.read.parquet((version / part).path) for part in ("codes", "nodes"))
+        nodes = spark.read.parquet((version / "nodes").path)
         return cls(
             BoostingParams(**summary["params"]),
-            CategoryCodes(codes, summary["unseen_codes"]),
+            CategoryCodes.load(spark, (version / "codes").path),
             Ensemble.from_nodes(nodes, summary["features"], summary["base"]),
         )
 

@@ -1,18 +1,26 @@
-"""Whole-number codes for the zone categories, kept as a table so that their number needs no bound."""
+"""Whole-number codes for the zone categories, and the order in which trees see them.
 
+Text order says nothing about a zone, so each code also has a *place*: its rank by how far the zone's mean label
+lies from the overall mean. One split can then part slow zones from fast ones, however their names interleave.
+"""
+
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.errors import MissingInputError
 from spokeline.execution import materialize
-from spokeline.operators.grouping import aggregate, with_text_rank
-from spokeline.schemas import CATEGORY_FEATURES
+from spokeline.files import Location
+from spokeline.operators.grouping import aggregate, key_table
+from spokeline.schemas import CATEGORY_FEATURES, LABEL
 
+# A zone's mean label leans towards the overall mean as if by this many rows.
+PRIOR_ROWS = 20
 
-def _numbered(cells: DataFrame) -> DataFrame:
-    return with_text_rank(cells, ["feature"], "cell", prefix_length=5).withColumnRenamed("rank", "code")
+_CODE = "feature string, cell string, code long, place long"
 
 
 @dataclass(frozen=True)
@@ -20,42 +28,71 @@ class CategoryCodes:
     """The k cells that a feature takes in training get the codes 0 to k - 1 in text order; any other gets k."""
 
     table: DataFrame
-    """One row per ``feature``, ``cell`` and ``code``."""
-    unseen: dict[str, int]
-    """The code k of each feature."""
+    """One row per ``feature``, ``cell``, ``code`` and ``place``. The code k has a null cell."""
+    unseen: dict[str, tuple[int, int]]
+    """The code k of each feature, and its place, which is that of an average zone."""
 
     @classmethod
     def learn(cls, train: DataFrame, features: Sequence[str] = CATEGORY_FEATURES) -> "CategoryCodes":
-        """Number the cells of the training rows."""
-        table = materialize(_numbered(train.unpivot([], list(features), "feature", "cell").dropna().distinct()))
-        return cls(table, dict.fromkeys(features, 0) | dict(table.groupBy("feature").count().collect()))
+        """Number the cells of the training rows. The windows see one row per zone, so at most one per station."""
+        labelled = train.unpivot(LABEL, list(features), "feature", "cell").where("cell IS NOT NULL")
+        others = key_table(train.sparkSession, "feature", features)
+        # Decimal sums are exact, so the order of the rows cannot change a place.
+        totals = f"count({LABEL}) AS n", f"sum(try_cast({LABEL} AS decimal(18, 9))) AS total"
+        cells = aggregate(labelled.unionByName(others, allowMissingColumns=True), ["feature", "cell"], *totals)
+        mean = "try_divide(double(sum(total) OVER (PARTITION BY feature)), sum(n) OVER (PARTITION BY feature))"
+        table = materialize(
+            cells.selectExpr("*", f"coalesce((total - n * {mean}) / (n + {PRIOR_ROWS}), 0) AS effect").selectExpr(
+                "feature",
+                "cell",
+                "row_number() OVER (PARTITION BY feature ORDER BY cell NULLS LAST) - 1L AS code",
+                "row_number() OVER (PARTITION BY feature ORDER BY effect, cell) - 1L AS place",
+            )
+        )
+        unseen = {row.feature: (row.code, row.place) for row in table.where("cell IS NULL").collect()}
+        return cls(table, {feature: unseen[feature] for feature in features})
+
+    def save(self, path: str) -> None:
+        """Replace the codes at ``path``."""
+        folder = Location(self.table.sparkSession, path)
+        self.table.write.parquet(folder.path, mode="overwrite")
+        (folder / "_unseen.json").write_text(json.dumps(self.unseen))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CategoryCodes":
+        """The codes saved at ``path``."""
+        if not (summary := Location(spark, path) / "_unseen.json").exists():
+            raise MissingInputError(f"the code table {path}", "encode-zones")
+        unseen = {feature: tuple(numbers) for feature, numbers in json.loads(summary.read_text()).items()}
+        return cls(spark.read.schema(_CODE).parquet(path), unseen)
 
     def names(self, features: Sequence[str]) -> list[str]:
-        """``features`` with each category replaced by its code column."""
-        return [f"{name}_code" if name in self.unseen else name for name in features]
+        """``features`` with each category replaced by the column of its place."""
+        return [f"{name}_place" if name in self.unseen else name for name in features]
+
+    def sizes(self) -> dict[str, int]:
+        """The number of values in each column of places."""
+        return {f"{feature}_place": code + 1 for feature, (code, _) in self.unseen.items()}
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add ``<feature>_code`` for each category; it is null only where the cell is null."""
-        for feature, unseen in self.unseen.items():
-            known = self.table.where(f"feature = '{feature}'").selectExpr("cell AS known_cell", "code AS known_code")
+        """Add ``<feature>_place`` for each category; it is null only where the cell is null."""
+        for feature, (_, unseen) in self.unseen.items():
+            known = self.table.where(f"feature = '{feature}'").selectExpr("cell AS known_cell", "place AS known_place")
             rows = rows.join(known, F.expr(f"{feature} = known_cell"), "left").selectExpr(
-                "* EXCEPT (known_cell, known_code)",
-                f"if({feature} IS NULL, NULL, coalesce(known_code, {unseen})) AS {feature}_code",
+                "* EXCEPT (known_cell, known_place)",
+                f"if({feature} IS NULL, NULL, coalesce(known_place, {unseen})) AS {feature}_place",
             )
         return rows
 
-
-def code_usage(both_splits: DataFrame, features: Sequence[str] = CATEGORY_FEATURES) -> DataFrame:
-    """Each cell of either split with the code that training gives it and its number of rows in each split."""
-    counts = materialize(
-        aggregate(
-            both_splits.unpivot("split", list(features), "feature", "cell"),
+    def usage(self, both_splits: DataFrame) -> DataFrame:
+        """Each cell of either split with its code and its number of rows in each split."""
+        counts = aggregate(
+            both_splits.unpivot("split", list(self.unseen), "feature", "cell"),
             ["feature", "cell"],
             "count_if(split = 'train') AS train_rows",
             "count_if(split = 'test') AS test_rows",
         )
-    )
-    next_codes = aggregate(counts, ["feature"], "count_if(train_rows > 0) AS code")
-    unseen = counts.where("train_rows = 0").join(next_codes, "feature")
-    coded = _numbered(counts.where("train_rows > 0")).unionByName(unseen)
-    return coded.select("feature", "cell", "code", "train_rows", "test_rows")
+        unseen = " ".join(f"WHEN '{feature}' THEN {code}" for feature, (code, _) in self.unseen.items())
+        return counts.join(self.table, ["feature", "cell"], "left").selectExpr(
+            "feature", "cell", f"coalesce(code, CASE feature {unseen} END) AS code", "train_rows", "test_rows"
+        )

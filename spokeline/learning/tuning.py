@@ -1,7 +1,7 @@
 """A repeatable search over learning rate, depth and penalties."""
 
 import random
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -51,13 +51,14 @@ def settings_columns(params: BoostingParams) -> list[str]:
 def run_trials(sample: DataFrame, candidates: list[BoostingParams], at_once: int = TRIALS) -> DataFrame:
     """Fit each candidate to ``sample`` and measure it on the same rows. One row per trial, numbered from 1.
 
-    Trials run ``at_once`` on one cached, binned copy of the sample, and one last pass scores them all.
-    ``baseline_mae`` is the error of always predicting the sample's mean.
+    Trials run ``at_once`` on one cached, binned copy of the sample, so they must agree in ``max_bins``, and one
+    last pass scores them all. ``baseline_mae`` is the error of always predicting the sample's mean.
     """
     sample = checkpoint(sample.selectExpr(LABEL, *MODEL_FEATURES))
     codes = CategoryCodes.learn(sample)
     encoded = codes.apply(sample)
-    with training_set(encoded, codes.names(MODEL_FEATURES), LABEL) as training:
+    (max_bins,) = {params.max_bins for params in candidates}
+    with training_set(encoded, codes.names(MODEL_FEATURES), LABEL, max_bins, codes.sizes()) as training:
         fits = (lambda params=params: boost(training, params) for params in candidates)
         ensembles = run_together(sample.sparkSession, *fits, at_once=at_once)
 
@@ -83,6 +84,6 @@ def best_trials(trials: DataFrame, count: int = 5) -> DataFrame:
     return best.selectExpr("bigint(row_number() OVER (ORDER BY mae, trial_id)) AS trial_rank", "*")
 
 
-def best_params(trials: DataFrame) -> BoostingParams:
-    """The winning trial's settings, with the final model's allowance of trees."""
-    return BoostingParams(**best_trials(trials, 1).select(*TUNED_SETTINGS).first().asDict())
+def best_params(trials: DataFrame, others: BoostingParams = BoostingParams()) -> BoostingParams:
+    """The winning trial's tuned settings. The rest, such as the allowance of trees, come from ``others``."""
+    return replace(others, **best_trials(trials, 1).select(*TUNED_SETTINGS).first().asDict())

@@ -101,6 +101,12 @@ def test_nodes_restore_the_model_and_add_up_to_its_importance(spark, ensemble, t
     assert importance["constant"] == ("constant", 0, 0, 0)
 
 
+def test_the_least_leaf_size_holds_for_few_rows_too(spark):
+    with training_set(spark.createDataFrame(made_up_rows(130, seed=3)), FEATURES, "y") as binned:
+        (tree,) = boost(binned, BoostingParams(max_tree_depth=3, max_trees=1, min_leaf_rows=50)).trees
+    assert len(tree.rows[tree.rows > 0]) == 2 and tree.rows[tree.rows > 0].min() >= 50
+
+
 def test_a_constant_label_stops_after_one_tree_and_null_features_give_null(spark):
     with training_set(frame(spark, [(1.0, 5.0), (2.0, 5.0)], "x double, y double"), ["x"], "y") as binned:
         fitted = boost(binned, BoostingParams(max_tree_depth=2))
