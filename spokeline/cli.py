@@ -3,24 +3,27 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 
 from spokeline.errors import MissingInputError, SchemaError, UnfinishedMergeError
 from spokeline.execution import scratch_scope
 from spokeline.functions.clock import month_range
-from spokeline.jobs import features, holidays, rebuild, scoring, stations, training, trips, weather
-from spokeline.operators.datasets import TEST_YEAR, TRAIN_YEAR
+from spokeline.jobs import features, holidays, rebuild, revisions, scoring, stations, training, trips, views, weather
+from spokeline.learning.boosting import BoostingParams
+from spokeline.learning.tuning import TUNED_SETTINGS
+from spokeline.operators.datasets import TEST_YEAR, TRAIN_YEAR, split_by_year
 from spokeline.operators.features import FeatureBuilder
 from spokeline.operators.holidays import DEFAULT_YEARS, new_york_rules
+from spokeline.operators.validation import check_schema
 from spokeline.operators.world_zones import with_world_cells
 from spokeline.operators.zones import Grid, with_city_cells
 from spokeline.plans.catalogue import named_queries
-from spokeline.schemas import FEATURE_TABLE, HOLIDAY_TABLE, STAGED_TRIPS, STATION_TABLE
+from spokeline.schemas import FEATURE_TABLE, HOLIDAY_TABLE, POINT_REQUEST, STAGED_TRIPS, TABLES
 from spokeline.session import build_session
 from spokeline.sources.landed import Landed, landed_files
-from spokeline.storage.store import Store
+from spokeline.storage.store import Store, plain_name
 from spokeline.streaming.requests import stream_answers
 from spokeline.streaming.trips import stream_archives, stream_departures, stream_features, stream_trip_rows
 from spokeline.streaming.weather import stream_rain_history
@@ -34,6 +37,17 @@ def month(text: str) -> str:
     return month_range(text)[0]
 
 
+_MODEL_SETTINGS = {
+    "--learn-rate": {"type": float},
+    "--max-tree-depth": {"type": int},
+    "--l1-reg": {"type": float},
+    "--l2-reg": {"type": float},
+    "--max-trees": {"type": int},
+    "--min-leaf-rows": {"type": int},
+    "--max-bins": {"type": int, "help": "per continuous feature"},
+    "--min-progress": {"type": float, "help": "stop once a tree removes no more than this share of the error"},
+    "--no-early-stop": {"dest": "min_progress", "action": "store_const", "const": None, "help": "grow all trees"},
+}
 _OPTIONS = {
     "--files": {"metavar": "PATTERN", "help": "read these raw files instead of the landed table"},
     "--first-month": {"type": month, "metavar": "YYYY-MM", "help": "default: all months"},
@@ -45,6 +59,12 @@ _OPTIONS = {
     "--grid": {"choices": GRIDS, "help": "the zones of this store, fixed at first use; default: city"},
     "--run-id": {"help": "name the run, so that starting it again skips the steps it finished"},
     "--every": {"metavar": "INTERVAL", "help": "such as '1 minute'; default: catch up and stop"},
+    "--model": {"type": plain_name, "default": training.MODEL_NAME, "help": "the model's name in the store"},
+    "--no-tuning": {"action": "store_true", "help": "implied by a learning rate, depth or penalty"},
+    "--saved-codes": {"action": "store_true", "help": "use the codes of encode-zones; implies --no-tuning"},
+    "--requests": {"required": True, "metavar": "PATH", "help": "a Parquet table of requests between coordinates"},
+    **{option: {**details, "default": argparse.SUPPRESS} for option, details in _MODEL_SETTINGS.items()},
+    "statement": {"help": "SQL over the store's tables, views and reports"},
     "stream": {"choices": STREAMS},
     "query": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
@@ -84,31 +104,81 @@ class Commands:
 
     def refresh_holidays(self) -> None:
         """Rebuild the holiday calendar from the landed rules, or else from those of New York."""
-        if (rules := self._if_landed("holiday_rules")) is None:
-            rules = new_york_rules(self.store.spark)
-        holidays.refresh_holidays(self.store, rules, self.args.years)
+        holidays.refresh_holidays(self.store, self._holiday_rules(), self.args.years)
 
     def backfill_features(self) -> None:
         """Replace months of the feature table from the staged trips, stations, weather and holidays."""
-        staged, first = self.store.staged(STAGED_TRIPS), self.args.first_month
-        months = month_range(first, self.args.last_month) if first else None
-        rows, step = staged.read(months), self.args.months_per_step
-        features.backfill_features(self.store, self._builder(), rows, months or staged.parts(), step, self.args.run_id)
+        (rows, months), step = self._staged_trips(), self.args.months_per_step
+        features.backfill_features(self.store, self._builder(), rows, months, step, self.args.run_id)
+
+    def update_features(self) -> None:
+        """Ingest newly landed archives and carry their late and corrected rides into the feature table."""
+        revisions.update_features(self.store, self._builder().materialized(), self._input("trip_archives"))
+
+    def revise_weather(self) -> None:
+        """Rebuild months of the feature table with the staged weather, stopping those that some site lacks."""
+        (rows, months), builder = self._staged_trips(), self._builder()
+        if (sites := self._if_landed("weather_hours")) is None:
+            sites = weather.staged_weather(self.store)
+        lookups = builder.stations, builder.holidays, sites
+        revisions.apply_weather_revision(self.store, rows, *lookups, months, self.args.run_id).show(len(months))
+
+    def compact(self) -> None:
+        """Move the waiting changes of every table into its base, which makes reading it cheapest."""
+        for table in map(self.store.table, TABLES):
+            if table.folder.exists():
+                table.compact()
 
     def rebuild(self) -> None:
         """Run all five loads in dependency order."""
         rebuild.rebuild(self.store, self._landed, self.args.years, self._grid(), self.args.run_id)
 
+    def publish_views(self) -> None:
+        """Publish the training sets as views that follow the feature table."""
+        views.publish_training_views(self.store, self.args.train_year, self.args.test_year)
+
+    def encode_zones(self) -> None:
+        """Learn and save the zone codes of the training year, for several models to share."""
+        training.save_zone_codes(self.store, split_by_year(self._features(), self.args.train_year)[0])
+
     def train(self) -> None:
-        """Tune, train, save and evaluate the duration model on the feature table."""
-        rows = self.store.table(FEATURE_TABLE).read()
-        training.train_and_evaluate(self.store, rows, self.args.train_year, self.args.test_year).show()
+        """Train and save a duration model with the given settings, or else tune, train, save and evaluate one."""
+        args, rows, years = self.args, self._features(), (self.args.train_year, self.args.test_year)
+        chosen = {field.name: getattr(args, field.name) for field in fields(BoostingParams) if field.name in args}
+        params = BoostingParams(**chosen)
+        if args.no_tuning or args.saved_codes or chosen.keys() & TUNED_SETTINGS:
+            codes = training.saved_zone_codes(self.store) if args.saved_codes else None
+            training.train(self.store, split_by_year(rows, *years)[0], params, args.model, codes)
+        else:
+            views.publish_training_views(self.store, *years)
+            training.train_and_evaluate(self.store, rows, *years, params=params, model_name=args.model).show()
+
+    def evaluate(self) -> None:
+        """Measure a saved model on the feature table and publish its reports, without training."""
+        args = self.args
+        training.evaluate(self.store, self._features(), args.model, args.train_year, args.test_year).show()
 
     def score(self) -> None:
-        """Answer the landed trip requests with the saved model."""
-        answers = scoring.score_requests(self._desk(), self._landed["trip_requests"], self._model_path)
+        """Answer the landed trip requests with a saved model."""
+        desk, requests = self._desk(), self._landed["trip_requests"]
+        holidays.report_missing_holidays(self.store, desk.holidays, requests, "selected_time")
+        answers = scoring.score_requests(desk, requests, self._model_path)
         answers.selectExpr("count(*) AS valid_requests", "count(predicted_minutes) AS predicted").show()
 
+    def score_points(self) -> None:
+        """Answer requests between any two coordinates, in any year, with a saved model."""
+        requests = self.store.spark.read.parquet(self.args.requests)
+        check_schema(requests, POINT_REQUEST, self.args.requests)
+        inputs = requests, self._input("weather_forecasts"), self._holiday_rules()
+        answers = scoring.score_points(self.store, *inputs, self._model_path, self._grid())
+        answers.selectExpr("count(*) AS valid_requests", "count(predicted_seconds) AS predicted").show()
+
+    def sql(self) -> None:
+        """Run a SQL statement over the store's tables, views and reports."""
+        opened = Store.open(self.store.spark.newSession(), self.store.root.path, self.store.database)
+        opened.spark.catalog.setCurrentDatabase(opened.database)
+        opened.spark.sql(self.args.statement).show(truncate=False)
+
     def stream(self) -> None:
         """Start or resume a stream over a landed table."""
         store, source, every = self.store, self._landed.stream, self.args.every
@@ -135,7 +205,7 @@ class Commands:
 
     @property
     def _model_path(self) -> str:
-        return self.store.model_path(training.MODEL_NAME)
+        return self.store.model_path(self.args.model)
 
     def _input(self, table: str) -> DataFrame:
         return landed_files(self.store.spark, self.args.files, table) if self.args.files else self._landed[table]
@@ -143,6 +213,18 @@ class Commands:
     def _if_landed(self, table: str) -> DataFrame | None:
         return self._landed[table] if self.args.data and table in self._landed else None
 
+    def _holiday_rules(self) -> DataFrame:
+        rules = self._if_landed("holiday_rules")
+        return new_york_rules(self.store.spark) if rules is None else rules
+
+    def _staged_trips(self) -> tuple[DataFrame, list[str]]:
+        staged, first = self.store.staged(STAGED_TRIPS), self.args.first_month
+        months = month_range(first, self.args.last_month) if first else None
+        return staged.read(months), months or staged.parts()
+
+    def _features(self) -> DataFrame:
+        return self.store.table(FEATURE_TABLE).read()
+
     def _grid(self) -> Grid:
         """The store's one grid. Zones of another would all look new to the model, without any error."""
         record = self.store.root / "grid"
@@ -157,7 +239,7 @@ class Commands:
         return features.builder_from_staged(self.store, self._if_landed("weather_hours"), self._grid())
 
     def _desk(self) -> scoring.RequestDesk:
-        known, calendar = (self.store.table(spec).read() for spec in (STATION_TABLE, HOLIDAY_TABLE))
+        known, calendar = stations.stored_stations(self.store), self.store.table(HOLIDAY_TABLE).read()
         forecasts = self._landed["weather_forecasts"]
         return scoring.RequestDesk.prepare(self.store, known, forecasts, calendar, self._grid())
 
@@ -171,10 +253,18 @@ _COMMANDS: dict[Callable[[Commands], None], tuple[str, ...]] = {
     Commands.refresh_weather: ("--files",),
     Commands.refresh_holidays: ("--years",),
     Commands.backfill_features: ("--first-month", "--last-month", "--months-per-step", "--grid", "--run-id"),
+    Commands.update_features: ("--files", "--grid"),
+    Commands.revise_weather: ("--first-month", "--last-month", "--run-id"),
+    Commands.compact: (),
     Commands.rebuild: ("--years", "--grid", "--run-id"),
-    Commands.train: ("--train-year", "--test-year"),
-    Commands.score: (),
-    Commands.stream: ("stream", "--every", "--grid"),
+    Commands.publish_views: ("--train-year", "--test-year"),
+    Commands.encode_zones: ("--train-year",),
+    Commands.train: ("--train-year", "--test-year", "--model", "--no-tuning", "--saved-codes", *_MODEL_SETTINGS),
+    Commands.evaluate: ("--train-year", "--test-year", "--model"),
+    Commands.score: ("--model",),
+    Commands.score_points: ("--requests", "--files", "--model"),
+    Commands.sql: ("statement",),
+    Commands.stream: ("stream", "--every", "--grid", "--model"),
     Commands.query: ("query",),
 }
 

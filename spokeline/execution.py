@@ -1,8 +1,8 @@
 """Where intermediate results live, and how independent actions share the cluster.
 
 Intermediate results go to the shared folder named by ``spark.checkpoint.dir``, so a lost executor costs
-only its running tasks. The library gives no broadcast hints: Spark broadcasts a join side only while its
-size is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
+only its running tasks. A broadcast hint is given only to a side whose size is bounded or was counted; Spark
+broadcasts any other only while it is under ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 import functools
@@ -10,7 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
@@ -22,6 +22,7 @@ from spokeline.files import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_scope_end: ContextVar[ExitStack | None] = ContextVar("scratch_scope_end", default=None)
 
 
 @functools.cache
@@ -50,13 +51,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give a block a new scratch folder and remove it afterwards. No DataFrame made inside may outlive it."""
     made_here = Location(spark, scratch_path(spark, "scope"))
     made_here.make_folder()
-    outer = _scope.set(made_here.path)
-    try:
+    system, path = made_here.resolve()
+    with ExitStack() as end:
+        end.callback(system.delete, path, True)
+        end.callback(_scope.reset, _scope.set(made_here.path))
+        end.callback(_scope_end.reset, _scope_end.set(end))
         yield
-    finally:
-        _scope.reset(outer)
-        system, path = made_here.resolve()
-        system.delete(path, True)
+
+
+def at_scope_end(action: Callable[[], object]) -> None:
+    """Run ``action`` when the current :func:`scratch_scope` ends; outside any scope, never."""
+    if end := _scope_end.get():
+        end.callback(action)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -63,8 +63,13 @@ def calendar_features(time: str) -> dict[str, Column]:
 
 def hour_bucket(hour: str) -> Column:
     """The part of the day that an hour from 0 to 23 belongs to."""
+    return F.expr(hour_bucket_sql(hour))
+
+
+def hour_bucket_sql(hour: str) -> str:
+    """:func:`hour_bucket` as text, for the definitions of views."""
     cases = " ".join(f"WHEN {hour} <= {last} THEN '{name}'" for name, last in HOUR_BUCKETS.items())
-    return F.expr(f"CASE {cases} END")
+    return f"CASE {cases} END"
 
 
 def month_range(first: str, last: str | None = None) -> list[str]:

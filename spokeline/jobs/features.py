@@ -7,18 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.execution import run_together
+from spokeline.errors import MissingInputError
+from spokeline.execution import materialize, run_together
 from spokeline.functions.clock import month_label
+from spokeline.jobs.holidays import report_missing_holidays
 from spokeline.jobs.weather import staged_weather
-from spokeline.operators.features import FeatureBuilder, placed_stations, row_funnel
-from spokeline.operators.grouping import aggregate, key_table, one_row_each
+from spokeline.operators.features import (
+    FeatureBuilder,
+    kept_features,
+    placed_stations,
+    rejects,
+    row_funnel,
+    with_rejection_reasons,
+)
+from spokeline.operators.grouping import aggregate, key_table, one_row_each, repeat_rows
 from spokeline.operators.holidays import DEFAULT_YEARS, holiday_calendar
 from spokeline.operators.validation import check_schema
 from spokeline.operators.weather import average_sites, city_weather
 from spokeline.operators.zones import Grid, with_city_cells
-from spokeline.schemas import DELIVERED_TRIP, FEATURE_TABLE, STAGED_FEATURES, STAGED_HOLIDAYS, STAGED_STATIONS
+from spokeline.schemas import (
+    DELIVERED_TRIP,
+    FEATURE_TABLE,
+    STAGED_FEATURES,
+    STAGED_HOLIDAYS,
+    STAGED_STATIONS,
+    STAGED_WEATHER,
+    TRIP,
+)
 from spokeline.sources.landed import Landed
-from spokeline.storage.store import LATEST_LOAD, Store
+from spokeline.storage.store import Store
 
 MONTHS_PER_STEP = 24
 
@@ -52,27 +69,59 @@ def builder_from_staged(
     )
 
 
-def account_for_trips(
-    store: Store, builder: FeatureBuilder, trips: DataFrame, load: str = LATEST_LOAD
-) -> dict[str, int]:
-    """Set aside the trips that give no feature row, publish the funnel, and return the rows kept per month."""
-    check_schema(trips, DELIVERED_TRIP, "trips")
-    rejected = store.set_aside("features", builder.rejected(trips), load)
-    funnel = store.publish("feature_funnel", row_funnel(trips, rejected))
-    months = sorted(funnel.select("source_month", "loaded", "kept").collect())
+def source_months(trips: DataFrame) -> list[str]:
+    """The months that ``trips`` were delivered for, in order. The calendar bounds their number."""
+    return sorted(month for (month,) in trips.select("source_month").distinct().collect())
+
+
+def publish_funnel(store: Store, funnel: DataFrame) -> dict[str, int]:
+    """Publish and log how many trips were loaded, dropped and kept, and return those kept per month."""
+    months = sorted(store.publish("feature_funnel", funnel).select("source_month", "loaded", "kept").collect())
     for month, loaded, kept in months:
         log.info("%s: %d trips loaded, %d dropped, %d kept", month, loaded, loaded - kept, kept)
     return {month: kept for month, _, kept in months}
 
 
+def account_for_trips(store: Store, builder: FeatureBuilder, trips: DataFrame, load: str) -> None:
+    """Set aside the trips that give no feature row and publish the funnel, in one pass that builds no features.
+
+    Usable trips lose their values in it, so that each task reduces them to one count per month.
+    """
+    check_schema(trips, DELIVERED_TRIP, "trips")
+    checked = with_rejection_reasons(trips, builder.stations, builder.city_weather)
+    values = (F.expr(f"if(reason IS NULL, NULL, {name}) AS {name}") for name in TRIP.names)
+    tally = materialize(aggregate(checked, [*values, "source_month", "reason"], "count(*) AS copies"))
+    rejected = repeat_rows(tally.where("reason IS NOT NULL"), "copies")
+    run_together(
+        store.spark,
+        lambda: store.set_aside("features", rejected, load),
+        lambda: publish_funnel(store, row_funnel(tally, "copies")),
+    )
+
+
+def verify_lookups(store: Store, builder: FeatureBuilder, months: Sequence[str]) -> None:
+    """Stop before a month without any weather would be emptied, and report months outside the holiday calendar."""
+    hours = builder.city_weather.where("temperature_2m IS NOT NULL")
+    with_weather = {month for (month,) in hours.select(month_label("datetime")).distinct().collect()}
+    if missing := [month for month in months if month not in with_weather]:
+        raise MissingInputError(f"the weather of {', '.join(missing)}", STAGED_WEATHER.made_by)
+    first_days = key_table(store.spark, "month_label", months).selectExpr("try_cast(month_label AS date) AS day")
+    report_missing_holidays(store, builder.holidays, first_days, "day")
+
+
 def replace_feature_months(store: Store, builder: FeatureBuilder, trips: DataFrame, months: Sequence[str]) -> None:
-    """Stage the features of ``months`` as CSV and load those files in place of the months' stored rows."""
-    trips = trips.where(F.col("source_month").isin(list(months)))
+    """Stage the features of ``months`` as CSV and load those files in place of the months' stored rows.
+
+    The trips are read and joined once; features, rejected rows and the funnel all come from that pass.
+    """
+    check_schema(trips, DELIVERED_TRIP, "trips")
+    classified = materialize(builder.classified(trips.where(F.col("source_month").isin(list(months)))))
     staged = store.staged(STAGED_FEATURES)
-    kept, _ = run_together(
+    kept, *_ = run_together(
         store.spark,
-        lambda: account_for_trips(store, builder, trips, f"{months[0]}_{months[-1]}"),
-        lambda: staged.write(builder.features(trips, "source_month AS month_label")),
+        lambda: publish_funnel(store, row_funnel(classified)),
+        lambda: store.set_aside("features", rejects(classified), f"{months[0]}_{months[-1]}"),
+        lambda: staged.write(kept_features(classified, "source_month AS month_label")),
     )
     if empty := [month for month in months if not kept.get(month)]:
         staged.clear(key_table(store.spark, "month_label", empty))
@@ -86,13 +135,16 @@ def backfill_features(
     months: Sequence[str],
     months_per_step: int = MONTHS_PER_STEP,
     run_id: str | None = None,
+    check_lookups: bool = True,
 ) -> None:
     """Replace ``months`` of the feature table, several at a time so that one pass fills the cluster.
 
-    Starting a stopped backfill again under the same ``run_id`` skips the steps it had finished.
+    Starting a stopped backfill again under the same ``run_id`` skips the steps it had finished. Without
+    ``check_lookups``, a month that has no weather is emptied like one that has no trips.
     """
-    store.table(FEATURE_TABLE).create()
-    builder = builder.materialized()
+    builder, _ = run_together(store.spark, builder.materialized, store.table(FEATURE_TABLE).create)
+    if check_lookups:
+        verify_lookups(store, builder, months)
     for start in range(0, len(months), months_per_step):
         step = months[start : start + months_per_step]
         replace_step = functools.partial(replace_feature_months, store, builder, trips, step)

@@ -1,16 +1,29 @@
 """Rebuild the holiday calendar."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokeline.operators.holidays import DEFAULT_YEARS, holiday_calendar
+from spokeline.functions.clock import month_label
+from spokeline.operators.holidays import DEFAULT_YEARS, calendar_years, holiday_calendar
 from spokeline.schemas import HOLIDAY_TABLE, STAGED_HOLIDAYS
 from spokeline.storage.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def refresh_holidays(store: Store, rules: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> None:
     """Stage the calendar of ``years`` as CSV in date order, and overwrite the holiday table from that file."""
     staged = store.staged(STAGED_HOLIDAYS)
     staged.write(holiday_calendar(rules, years))
     store.table(HOLIDAY_TABLE).overwrite(staged.read())
+
+
+def report_missing_holidays(store: Store, holidays: DataFrame, rows: DataFrame, time: str) -> None:
+    """Publish as ``months_without_holidays`` the months of ``time`` that the calendar lacks, and warn of them."""
+    outside = rows.where(F.col(time).isNotNull() & ~F.expr(f"year(date({time}))").isin(calendar_years(holidays)))
+    months = outside.select(month_label(time).alias("month_label")).distinct()
+    if labels := [label for (label,) in store.publish("months_without_holidays", months, "month_label").collect()]:
+        log.warning("no day of %s counts as a holiday; run refresh-holidays for those years", ", ".join(labels))

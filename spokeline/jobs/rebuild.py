@@ -38,4 +38,4 @@ def rebuild(
 
     trips = store.staged(STAGED_TRIPS)
     builder = builder_from_staged(store, landed["weather_hours"], grid)
-    backfill_features(store, builder, trips.read(), trips.parts(), run_id=run_id)
+    backfill_features(store, builder, trips.read(), trips.parts(), run_id=run_id, check_lookups=False)

@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame
 from spokeline.execution import checkpoint, materialize, run_together
 from spokeline.learning.duration_model import DurationModel
 from spokeline.operators import requests as request_steps
-from spokeline.operators.holidays import federal_only
+from spokeline.operators.holidays import calendar_for, federal_only
 from spokeline.operators.zones import Grid, with_city_cells
+from spokeline.schemas import PREDICTION
 from spokeline.sources.documents import invalid_documents
 from spokeline.sources.weather import forecast_hours, parse_forecasts
-from spokeline.storage.store import LATEST_LOAD, Store
+from spokeline.storage.store import Store, load_name
 
 
 def read_forecasts(store: Store, fetches: DataFrame) -> DataFrame:
     """Parse forecast documents once. Invalid ones are reported in the store with their reason."""
-    parsed = checkpoint(parse_forecasts(fetches))
-    store.set_aside("forecasts", invalid_documents(parsed))
+    parsed, load = run_together(
+        store.spark, lambda: checkpoint(parse_forecasts(fetches)), lambda: load_name(fetches, "forecast_id")
+    )
+    store.set_aside("forecasts", invalid_documents(parsed), load)
     return parsed
 
 
@@ -43,15 +46,19 @@ class RequestDesk:
         )
         return cls(store, *lookups)
 
-    def features(self, requests: DataFrame, load: str = LATEST_LOAD) -> DataFrame:
+    def features(self, requests: DataFrame, load: str | None = None) -> DataFrame:
         """The model's features for each valid request. The others are set aside with their reason."""
-        checked = materialize(request_steps.check_requests(requests, self.places))
+        checked, load = run_together(
+            self.store.spark,
+            lambda: materialize(request_steps.check_requests(requests, self.places)),
+            lambda: load or load_name(requests, "request_id"),
+        )
         self.store.set_aside("requests", request_steps.invalid_requests(checked), load)
         valid = request_steps.valid_requests(checked)
         needed = self.forecasts.join(valid.select("forecast_id").distinct(), "forecast_id", "left_semi")
         return request_steps.request_features(valid, forecast_hours(needed), self.holidays)
 
-    def answers(self, requests: DataFrame, model: DurationModel, load: str = LATEST_LOAD) -> DataFrame:
+    def answers(self, requests: DataFrame, model: DurationModel, load: str | None = None) -> DataFrame:
         """Predicted minutes, distance and weather for each valid request."""
         return request_steps.answers(model.predict(self.features(requests, load)))
 
@@ -60,3 +67,31 @@ def score_requests(desk: RequestDesk, requests: DataFrame, model_path: str) -> D
     """Answer a batch of requests with a saved model and publish the result as ``request_answers``."""
     model = DurationModel.load(desk.store.spark, model_path)
     return desk.store.publish("request_answers", desk.answers(requests, model))
+
+
+def score_points(
+    store: Store,
+    requests: DataFrame,
+    forecasts: DataFrame,
+    holiday_rules: DataFrame,
+    model_path: str,
+    grid: Grid = with_city_cells,
+) -> DataFrame:
+    """Predict trips between any two coordinates in any year, and publish them as ``point_answers``.
+
+    ``requests`` has the columns of ``schemas.POINT_REQUEST``; no station is needed. Each answer holds the 19
+    features and ``predicted_seconds``. Requests without two positions or a time are set aside with their reason.
+    """
+    model, checked, parsed, load = run_together(
+        store.spark,
+        lambda: DurationModel.load(store.spark, model_path),
+        lambda: materialize(request_steps.check_points(requests)),
+        lambda: read_forecasts(store, forecasts),
+        lambda: load_name(requests, "request_id"),
+    )
+    store.set_aside("point_requests", checked.where("reason IS NOT NULL"), load)
+    routes = materialize(request_steps.with_end_cells(checked.where("reason IS NULL").drop("reason"), grid))
+    holidays = federal_only(calendar_for(holiday_rules, routes, "selected_time"))
+    scored = model.predict(request_steps.request_features(routes, forecast_hours(parsed), holidays))
+    seconds = f"exp({PREDICTION}) AS predicted_seconds"
+    return store.publish("point_answers", scored.selectExpr(f"* EXCEPT ({PREDICTION})", seconds))

@@ -1,43 +1,46 @@
-"""Keep the station table current from feeds and from files delivered by hand. No station is ever deleted."""
+"""Keep the station table current from feeds and from files delivered by hand. No station is ever deleted.
 
+Each station remembers the delivery that it came from, so deliveries may come in any order or again.
+"""
+
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from spokeline.execution import checkpoint, run_together
-from spokeline.operators.deliveries import latest_per_key
-from spokeline.operators.stations import FEED_DELIVERY, FILE_DELIVERY, latest_snapshot, screen_stations
-from spokeline.schemas import STAGED_STATIONS, STATION, STATION_TABLE
+from spokeline.operators.deliveries import union_batches
+from spokeline.operators.stations import FEED_DELIVERY, FILE_DELIVERY, screen_stations
+from spokeline.schemas import STAGED_STATIONS, STATION, STATION_DELIVERY, STATION_TABLE
 from spokeline.sources.documents import invalid_documents
 from spokeline.sources.landed import landed_files
 from spokeline.sources.stations import feed_stations, file_stations, parse_station_feeds
-from spokeline.storage.store import Store
+from spokeline.storage.store import Store, load_name
 
 
-def read_feeds(store: Store, feeds: DataFrame) -> DataFrame:
+def read_feeds(store: Store, feeds: DataFrame, load: str | None = None) -> DataFrame:
     """The station rows of ``feeds``. Unreadable feeds are reported in the store."""
     parsed = checkpoint(parse_station_feeds(feeds))
-    store.set_aside("station_feeds", invalid_documents(parsed))
+    store.set_aside("station_feeds", invalid_documents(parsed), load or load_name(feeds, *FEED_DELIVERY))
     return feed_stations(parsed)
 
 
-def refresh_stations(store: Store, feeds: DataFrame, known: DataFrame | None = None) -> None:
-    """Merge ``feeds`` into the station table, and stage the newest one as the snapshot of open stations.
+def stored_stations(store: Store) -> DataFrame:
+    """Every station ever delivered, as it was last described."""
+    return store.table(STATION_TABLE).read().select(STATION.names)
 
-    ``known`` stations are added where neither the table nor a feed has them.
-    """
-    screening = screen_stations(read_feeds(store, feeds)).checkpointed()
 
-    def stage_snapshot() -> None:
-        staged = store.staged(STAGED_STATIONS)
-        # A run of broken feeds must not wipe out the last good snapshot.
-        if not (staged.exists() and screening.accepted().isEmpty()):
-            staged.write(latest_snapshot(screening.accepted()))
+def refresh_stations(store: Store, feeds: DataFrame, known: DataFrame | None = None) -> None:
+    """Merge ``feeds`` into the station table, and stage the newest so far as the snapshot of open stations.
 
+    ``known`` stations count as older than any delivery.
+    """
+    load = load_name(feeds, *FEED_DELIVERY)
+    screening = screen_stations(read_feeds(store, feeds, load)).checkpointed()
     run_together(
         store.spark,
-        stage_snapshot,
-        lambda: store.set_aside("feed_stations", screening.rejected()),
+        lambda: _stage_snapshot(store, screening.accepted()),
+        lambda: store.set_aside("feed_stations", screening.rejected(), load),
         lambda: _merge(store, screening.accepted(), FEED_DELIVERY, known),
     )
 
@@ -47,7 +50,7 @@ def load_station_files(store: Store, files: DataFrame, known: DataFrame | None =
     screening = screen_stations(checkpoint(file_stations(files)), FILE_DELIVERY)
     run_together(
         store.spark,
-        lambda: store.set_aside("file_stations", screening.rejected()),
+        lambda: store.set_aside("file_stations", screening.rejected(), load_name(files, *FILE_DELIVERY)),
         lambda: _merge(store, screening.accepted(), FILE_DELIVERY, known),
     )
 
@@ -57,11 +60,20 @@ def load_station_csv(store: Store, path: str) -> None:
     load_station_files(store, landed_files(store.spark, path, "station_files"))
 
 
+def _stage_snapshot(store: Store, accepted: DataFrame) -> None:
+    """Stage the newest feed that has stations, unless the snapshot is from a newer one."""
+    staged, source = store.staged(STAGED_STATIONS), store.root / "station_snapshot.json"
+    (newest,) = accepted.selectExpr("max(struct(string(fetched_at), feed_id))").first()
+    if newest is None:
+        if not staged.exists():
+            staged.write(accepted)
+    elif list(newest) >= json.loads(source.exists() and source.read_text() or "[]"):
+        source.write_text(json.dumps(newest))
+        staged.write(accepted.where(f"string(fetched_at) = '{newest[0]}' AND feed_id = {newest[1]}"))
+
+
 def _merge(store: Store, accepted: DataFrame, delivery: Sequence[str], known: DataFrame | None) -> None:
-    table = store.table(STATION_TABLE)
-    table.create()
-    batch = latest_per_key(accepted, ["short_name"], delivery).select(STATION.names)
+    batches = [accepted.withColumnsRenamed(dict(zip(delivery, STATION_DELIVERY.names)))]
     if known is not None:
-        covered = accepted.select("short_name").union(table.read().select("short_name"))
-        batch = checkpoint(batch.unionByName(known.select(STATION.names).join(covered, "short_name", "left_anti")))
-    table.upsert(batch)
+        batches.append(known.select(STATION.names))
+    store.table(STATION_TABLE).upsert(union_batches(batches), newer_by=STATION_DELIVERY.names)

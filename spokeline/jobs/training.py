@@ -7,6 +7,7 @@ from spokeline.execution import checkpoint, materialize, run_together
 from spokeline.learning import evaluation, tuning
 from spokeline.learning.boosting import BoostingParams
 from spokeline.learning.duration_model import DurationModel
+from spokeline.learning.encoding import CategoryCodes
 from spokeline.operators.datasets import (
     STRATA,
     TEST_YEAR,
@@ -15,7 +16,9 @@ from spokeline.operators.datasets import (
     sample_distribution,
     split_by_year,
     stratified_sample,
+    with_split,
 )
+from spokeline.operators.grouping import aggregate, one_row_each
 from spokeline.schemas import LABEL, PREDICTION
 from spokeline.storage.store import Store, register_views
 
@@ -55,7 +58,7 @@ def draw_sample(train: DataFrame) -> DataFrame:
 
 def publish_sample_distribution(store: Store, sample: DataFrame) -> DataFrame:
     """Publish how a drawn sample spreads over its strata, in their order."""
-    return store.publish("sample_distribution", sample_distribution(sample), *STRATA)
+    return store.publish("drawn_sample_distribution", sample_distribution(sample), *STRATA)
 
 
 def tune(store: Store, sample: DataFrame, candidates: list[BoostingParams] | None = None) -> DataFrame:
@@ -69,21 +72,70 @@ def publish_best_trials(store: Store) -> DataFrame:
     return store.publish("best_trials", tuning.best_trials(trials), "trial_rank")
 
 
-def train(store: Store, rows: DataFrame, params: BoostingParams = BoostingParams()) -> DurationModel:
-    """Fit and save the model, and return it as loaded back, so that what is measured is what will serve."""
-    DurationModel.fit(rows, params).save(store.model_path(MODEL_NAME))
-    return saved_model(store)
+def save_zone_codes(store: Store, train_rows: DataFrame) -> CategoryCodes:
+    """Learn and save the zone codes on their own, and return them as loaded back, for :func:`train` to use."""
+    CategoryCodes.learn(train_rows).save((store.root / "zone_codes").path)
+    return saved_zone_codes(store)
 
 
-def saved_model(store: Store) -> DurationModel:
-    """The model last trained into the store."""
-    return DurationModel.load(store.spark, store.model_path(MODEL_NAME))
+def saved_zone_codes(store: Store) -> CategoryCodes:
+    """The zone codes last saved on their own."""
+    return CategoryCodes.load(store.spark, (store.root / "zone_codes").path)
 
 
-def publish_evaluation(store: Store, name: str, scored: DataFrame) -> DataFrame:
+def train(
+    store: Store,
+    rows: DataFrame,
+    params: BoostingParams = BoostingParams(),
+    name: str = MODEL_NAME,
+    codes: CategoryCodes | None = None,
+) -> DurationModel:
+    """Fit and save the model ``name``, and return it as loaded back, so that what is measured is what will serve."""
+    path = store.model_path(name)
+    DurationModel.fit(rows, params, codes).save(path)
+    return saved_model(store, name)
+
+
+def saved_model(store: Store, name: str = MODEL_NAME) -> DurationModel:
+    """The model last trained into the store under ``name``."""
+    return DurationModel.load(store.spark, store.model_path(name))
+
+
+def publish_evaluation(store: Store, name: str, scored: DataFrame, prefix: str = "") -> DataFrame:
     """Publish one of :data:`EVALUATION_REPORTS`."""
     report, order = EVALUATION_REPORTS[name]
-    return store.publish(name, report(scored), *order)
+    return store.publish(prefix + name, report(scored), *order)
+
+
+def evaluate(
+    store: Store, features: DataFrame, name: str = MODEL_NAME, train_year: int = TRAIN_YEAR, test_year: int = TEST_YEAR
+) -> DataFrame:
+    """Measure a saved model without training: a row per split, with its saved settings and its errors there.
+
+    The rows are published as ``<name>_evaluation``, and each report on the test year as ``<name>_<report>``.
+    """
+    model = saved_model(store, name)
+    predicted = model.predict(with_split(features, train_year, test_year))
+    scored = materialize(predicted.select("split", "ride_id", LABEL, PREDICTION))
+    errors = aggregate(
+        scored,
+        ["split"],
+        "count(*) AS scored_rows",
+        f"{evaluation.constant_mae(model.train_mean)} AS baseline_mae",
+        f"sqrt(avg(pow({LABEL} - {model.train_mean}D, 2))) AS baseline_rmse",
+        f"{evaluation.MAE} AS mae",
+        f"sqrt({evaluation.MSE}) AS rmse",
+    )
+    summary = one_row_each(errors, "split", ["train", "test"]).fillna(0, ["scored_rows"])
+    settings = *tuning.settings_columns(model.params), f"{len(model.ensemble.trees)}L AS trees"
+    summary = summary.selectExpr(f"'{name}' AS model_name", "split", *settings, *errors.columns[1:])
+    tested, prefix = scored.where("split = 'test'"), f"{name}_"
+    published = run_together(
+        store.spark,
+        lambda: store.publish(f"{prefix}evaluation", summary),
+        *(lambda report=report: publish_evaluation(store, report, tested, prefix) for report in EVALUATION_REPORTS),
+    )
+    return published[0]
 
 
 def publish_importance(store: Store, model: DurationModel) -> DataFrame:
@@ -97,16 +149,19 @@ def train_and_evaluate(
     train_year: int = TRAIN_YEAR,
     test_year: int = TEST_YEAR,
     candidates: list[BoostingParams] | None = None,
+    params: BoostingParams = BoostingParams(),
+    model_name: str = MODEL_NAME,
 ) -> DataFrame:
     """Tune on the sample, train on the whole training year, publish every report and return a summary row.
 
-    The test year is scored once, after the model is fixed, and all reports share those predictions.
+    The test year is scored once, after the model is fixed, and all reports share those predictions. ``params``
+    gives the final model the settings that are not tuned.
     """
     train_rows, test_rows = publish_datasets(features, train_year, test_year)
     train_rows = materialize(model_inputs(train_rows, "ride_id"))
     sample = checkpoint(draw_sample(train_rows))
-    params = tuning.best_params(tune(store, sample, candidates))
-    model = train(store, train_rows, params)
+    params = tuning.best_params(tune(store, sample, candidates), params)
+    model = train(store, train_rows, params, model_name)
 
     scored = checkpoint(model.predict(test_rows).select("ride_id", LABEL, PREDICTION))
     summary = scored.selectExpr(

@@ -8,15 +8,22 @@ from pyspark.sql import functions as F
 from spokeline.execution import materialize, run_together
 from spokeline.functions.clock import month_range
 from spokeline.operators.deliveries import latest_per_key
+from spokeline.operators.grouping import aggregate
 from spokeline.operators.trips import ARCHIVE_DELIVERY, MONTHLY_DELIVERY, clean_trips, ride_changes, screen_trips
 from spokeline.schemas import STAGED_TRIPS, TRIP_TABLE
 from spokeline.sources.trip_archives import unpack_archives
-from spokeline.storage.store import LATEST_LOAD, Store
+from spokeline.storage.staging import DELIVERY
+from spokeline.storage.store import Store, load_name
 
 
-def read_archives(store: Store, archives: DataFrame, load: str = LATEST_LOAD) -> DataFrame:
+def archive_load(archives: DataFrame) -> str:
+    """The name under which a load of these archives sets rows aside."""
+    return load_name(archives, "landed_at", "archive_id")
+
+
+def read_archives(store: Store, archives: DataFrame, load: str | None = None) -> DataFrame:
     """The typed records of ``archives``. Skipped archives and unreadable times are reported in the store."""
-    unpacked = unpack_archives(archives)
+    unpacked, load = unpack_archives(archives), load or archive_load(archives)
     run_together(
         store.spark,
         lambda: store.set_aside("archives", unpacked.skipped, load),
@@ -26,56 +33,73 @@ def read_archives(store: Store, archives: DataFrame, load: str = LATEST_LOAD) ->
 
 
 def stage_trips(store: Store, trips: DataFrame) -> None:
-    """Replace the staged CSV output of each source month in ``trips`` with that month's cleaned rows."""
-    staged, cleaned = store.staged(STAGED_TRIPS), clean_trips(trips)
-    staged.write(cleaned)
-    delivered, usable = (rows.select("source_month").distinct() for rows in (trips, cleaned))
-    staged.clear(delivered.join(usable, "source_month", "left_anti"))
+    """Put the cleaned rows of each delivery into its source month's CSV output, replacing only that delivery.
+
+    Records with an ``archive_id`` are one delivery per archive. Other rows are one per month.
+    """
+    staged, carried = store.staged(STAGED_TRIPS), []
+    if "archive_id" in trips.columns:
+        trips, carried = trips.withColumnRenamed("archive_id", DELIVERY), [DELIVERY]
+    usable = "count_if(start_station_id != '' AND end_station_id != '') AS usable"
+    emptied = aggregate(trips, ["source_month", *carried], usable).where("usable = 0")
+    _, all_have_rows = run_together(store.spark, lambda: staged.write(clean_trips(trips, *carried)), emptied.isEmpty)
+    if not all_have_rows:
+        staged.clear(emptied)
 
 
 def merge_trips(
-    store: Store, trips: DataFrame, delivery: Sequence[str] = MONTHLY_DELIVERY, load: str = LATEST_LOAD
-) -> None:
+    store: Store, trips: DataFrame, delivery: Sequence[str] = MONTHLY_DELIVERY, load: str | None = None
+) -> DataFrame:
     """Merge any number of deliveries into the trip table in one pass, with the outcome of merging them in order.
 
-    A ride keeps the values of its newest delivery, also against what is already stored.
+    A ride keeps the values of its newest delivery, also against what is already stored. Returns the accepted rows.
     """
     screening = screen_trips(trips, delivery).checkpointed()
     run_together(
         store.spark,
-        lambda: store.set_aside("trips", screening.rejected(), load),
+        lambda: store.set_aside("trips", screening.rejected(), load or load_name(trips, *delivery)),
         lambda: store.table(TRIP_TABLE).upsert(screening.accepted(), newer_by=delivery),
     )
+    return screening.accepted()
+
+
+def ingest_archives(store: Store, archives: DataFrame, load: str) -> DataFrame:
+    """Stage and merge ``archives`` beside those of earlier calls, and return their accepted records."""
+    records = read_archives(store, archives, load)
+    _, accepted = run_together(
+        store.spark,
+        lambda: stage_trips(store, records),
+        lambda: merge_trips(store, records, ARCHIVE_DELIVERY, load),
+    )
+    return accepted
 
 
 def ingest_trips(
     store: Store, archives: DataFrame, first_month: str | None = None, last_month: str | None = None
 ) -> None:
-    """Stage and merge all archives, or those of one month or a range of months."""
-    load = LATEST_LOAD
+    """Stage and merge all archives, or those of one month or a range of months, in any order and grouping."""
     if first_month:
         months = month_range(first_month, last_month)
         archives = archives.where(F.substring("file_name", 1, 6).isin([month.replace("-", "") for month in months]))
-        load = f"{months[0]}_{months[-1]}"
-    records = read_archives(store, archives, load)
-    run_together(
-        store.spark,
-        lambda: stage_trips(store, records),
-        lambda: merge_trips(store, records, ARCHIVE_DELIVERY, load),
-    )
+    ingest_archives(store, archives, archive_load(archives))
 
 
 def apply_corrections(store: Store, archives: DataFrame) -> DataFrame:
-    """Merge ``archives`` over whatever is stored, and publish what that does to each of their rides."""
-    load = "corrections"
-    screening = screen_trips(read_archives(store, archives, load), ARCHIVE_DELIVERY).checkpointed()
+    """Stage ``archives``, merge them over whatever is stored, and publish what that does to each of their rides.
+
+    The report is fixed before the table changes, so running the same archives again reports the same outcomes.
+    """
+    load = archive_load(archives)
+    records = read_archives(store, archives, load)
+    screening = screen_trips(records, ARCHIVE_DELIVERY).checkpointed()
     batch = materialize(latest_per_key(screening.accepted(), ["ride_id"], ARCHIVE_DELIVERY))
     table = store.table(TRIP_TABLE)
     table.create()
-    report, _ = run_together(
+    outcomes, *_ = run_together(
         store.spark,
-        lambda: store.publish("trip_corrections", ride_changes(table.read(), batch)),
+        lambda: store.first_outcome("trip_corrections", load, lambda: ride_changes(table.read(), batch)),
         lambda: store.set_aside("trips", screening.rejected(), load),
+        lambda: stage_trips(store, records),
     )
     table.upsert(batch)
-    return report
+    return store.publish("trip_corrections", outcomes)

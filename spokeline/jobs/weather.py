@@ -11,7 +11,7 @@ from spokeline.operators.weather import with_rain_history
 from spokeline.schemas import STAGED_WEATHER, WEATHER, WEATHER_READING, WEATHER_SOURCE_TABLE, WEATHER_TABLE
 from spokeline.sources.documents import invalid_documents
 from spokeline.sources.weather import history_fetches, history_hours, parse_weather_history
-from spokeline.storage.store import Store
+from spokeline.storage.store import Store, load_name
 
 _NEWER_BY = ("fetched_at", "fetch_id")
 
@@ -21,10 +21,10 @@ def _site_folder() -> Column:
     return F.expr("concat(left(regexp_replace(location, '[^A-Za-z0-9]', '_'), 40), '_', left(md5(location), 16))")
 
 
-def read_history(store: Store, fetches: DataFrame) -> DataFrame:
+def read_history(store: Store, fetches: DataFrame, load: str | None = None) -> DataFrame:
     """Parse history documents once. Invalid ones are reported in the store with their reason."""
     parsed = checkpoint(parse_weather_history(fetches))
-    store.set_aside("weather_documents", invalid_documents(parsed))
+    store.set_aside("weather_documents", invalid_documents(parsed), load or load_name(fetches, *_NEWER_BY))
     return parsed
 
 
@@ -44,9 +44,9 @@ def refresh_weather(store: Store, fetches: DataFrame, known: DataFrame | None =
     each whole series, which is then staged by location and month and loaded from those files. Rows with a
     null measure stay in the staged files but are kept out of the table.
     """
-    parsed = read_history(store, fetches)
-    sources = store.table(WEATHER_SOURCE_TABLE)
-    sources.create()
+    load, sources = load_name(fetches, *_NEWER_BY), store.table(WEATHER_SOURCE_TABLE)
+    table = store.table(WEATHER_TABLE)
+    parsed, *_ = run_together(store.spark, lambda: read_history(store, fetches, load), sources.create, table.create)
     newest = materialize(latest_per_key(history_fetches(parsed).unionByName(sources.read()), ["location"], _NEWER_BY))
 
     readings = history_hours(parsed.join(newest, list(_NEWER_BY), "left_semi")).select(WEATHER_READING.names)
@@ -57,8 +57,8 @@ def refresh_weather(store: Store, fetches: DataFrame, known: DataFrame | None =
     series = checkpoint(with_reason(staged_weather(store, refreshed), {"missing_value": all_present(WEATHER.names)}))
     run_together(
         store.spark,
-        lambda: store.set_aside("weather", series.where("reason IS NOT NULL")),
-        lambda: store.table(WEATHER_TABLE).replace_groups(series.where("reason IS NULL"), refreshed),
+        lambda: store.set_aside("weather", series.where("reason IS NOT NULL"), load),
+        lambda: table.replace_groups(series.where("reason IS NULL"), refreshed),
         lambda: sources.upsert(newest),
     )
 

@@ -20,7 +20,7 @@ from spokeline.operators.trips import STATION_IDS
 from spokeline.operators.validation import all_present, with_reason
 from spokeline.operators.weather import CITY_MEASURES
 from spokeline.operators.zones import CELL_EDGES_M, Grid, with_city_cells
-from spokeline.schemas import FEATURE
+from spokeline.schemas import DELIVERED_TRIP, FEATURE
 
 CELL_COLUMNS = tuple(f"cell_r{resolution}" for resolution in CELL_EDGES_M)
 
@@ -81,17 +81,26 @@ def _joined(trips: DataFrame, stations: DataFrame, city_weather: DataFrame) -> D
     return attach_weather(attach_stations(trips, stations, "left"), city_weather)
 
 
-def rejected_trips(trips: DataFrame, stations: DataFrame, city_weather: DataFrame) -> DataFrame:
-    """The trips that give no feature row, with the ``reason``."""
-    checked = with_reason(_joined(trips, stations, city_weather), _hurdles(trips))
-    return checked.where("reason IS NOT NULL").selectExpr(*trips.columns, "reason")
+def with_rejection_reasons(trips: DataFrame, stations: DataFrame, city_weather: DataFrame) -> DataFrame:
+    """Every trip with its stations and weather, and the ``reason`` why it gives no feature row, if any."""
+    return with_reason(_joined(trips, stations, city_weather), _hurdles(trips))
 
 
-def row_funnel(trips: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Per source month, how many ``trips`` are left after each stage, given which of them were ``rejected``."""
-    marks = trips.selectExpr("source_month", "NULL AS reason").union(rejected.select("source_month", "reason"))
-    lost = (f"count_if(reason = '{reason}') AS {reason}" for reason in _hurdles(trips))
-    return aggregate(marks, ["source_month"], "count_if(reason IS NULL) AS loaded", *lost).selectExpr(
+def rejects(classified: DataFrame) -> DataFrame:
+    """The trips that have a ``reason``, as they were delivered."""
+    delivered = (name for name in DELIVERED_TRIP.names if name in classified.columns)
+    return classified.where("reason IS NOT NULL").selectExpr(*delivered, "reason")
+
+
+def kept_features(classified: DataFrame, *carried: str) -> DataFrame:
+    """The feature rows among the result of :meth:`FeatureBuilder.classified`."""
+    return classified.where("reason IS NULL").selectExpr(*FEATURE.names, *carried)
+
+
+def row_funnel(classified: DataFrame, copies: str = "1") -> DataFrame:
+    """Per source month, how many trips are left after each stage. A row stands for ``copies`` trips."""
+    lost = (f"sum(if(reason = '{reason}', {copies}, 0)) AS {reason}" for reason in _hurdles(classified))
+    return aggregate(classified, ["source_month"], f"sum({copies}) AS loaded", *lost).selectExpr(
         "source_month",
         "loaded",
         "loaded - no_station AS with_station_ids",
@@ -124,10 +133,18 @@ class FeatureBuilder:
         the features.
         """
         kept = _joined(trips, self.stations, self.city_weather).where(" AND ".join(_hurdles(trips).values()))
-        derived = with_zone_pairs(with_distances(with_time_features(kept, self.holidays)))
         columns = [name for name in FEATURE.names if name != "ride_id" or name in trips.columns]
-        return derived.withColumnRenamed("temperature_2m", "actual_temp").selectExpr(*columns, *carried)
+        return self._derive(kept).selectExpr(*columns, *carried)
+
+    def classified(self, trips: DataFrame) -> DataFrame:
+        """Every trip with its features, as far as they exist, and the ``reason`` why they are incomplete, if any."""
+        derived = self._derive(with_rejection_reasons(trips, self.stations, self.city_weather))
+        return derived.selectExpr(*dict.fromkeys([*trips.columns, *FEATURE.names]), "reason")
 
     def rejected(self, trips: DataFrame) -> DataFrame:
         """The trips for which :meth:`features` has no row, with the ``reason``."""
-        return rejected_trips(trips, self.stations, self.city_weather)
+        return rejects(with_rejection_reasons(trips, self.stations, self.city_weather))
+
+    def _derive(self, joined: DataFrame) -> DataFrame:
+        derived = with_zone_pairs(with_distances(with_time_features(joined, self.holidays)))
+        return derived.withColumnRenamed("temperature_2m", "actual_temp")

@@ -107,7 +107,8 @@ def join_evenly(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
     large = F.broadcast(groups.where(is_large).selectExpr(*keys, f"{salts} AS salts"))
     salt = f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(salts, 1)) AS salt"
     copies = groups.selectExpr("*", f"explode(sequence(0L, if({is_large}, {salts - 1}, 0))) AS salt")
-    return rows.join(large, keys, "left").selectExpr(*rows.columns, salt).join(copies, [*keys, "salt"], how).drop("salt")
+    salted = rows.join(large, keys, "left").selectExpr(*rows.columns, salt)
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

@@ -56,6 +56,18 @@ def holiday_calendar(rules: DataFrame, years: Sequence[int] = DEFAULT_YEARS) ->
     return days.selectExpr("date", "name", "bigint(year(date)) AS year", holiday_type).distinct()
 
 
+def calendar_for(rules: DataFrame, rows: DataFrame, time: str) -> DataFrame:
+    """A calendar for every year of ``time``. Its neighbours are included, as their holidays can move into it."""
+    years = [year for (year,) in rows.selectExpr(f"year(date({time}))").dropna().distinct().collect()]
+    return holiday_calendar(rules, sorted({year + step for year in years or DEFAULT_YEARS for step in (-1, 0, 1)}))
+
+
+def calendar_years(holidays: DataFrame) -> list[int]:
+    """The years that a calendar was built for. An observed day that strays into another year does not cover it."""
+    own_days = holidays.where("NOT endswith(name, ' (observed)')")
+    return sorted(year for (year,) in own_days.select("year").distinct().collect())
+
+
 def federal_only(holidays: DataFrame) -> DataFrame:
     """The calendar without the dates that only the state keeps."""
     return holidays.where("holiday_type = 'federal'")

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions.clock import calendar_features
-from spokeline.operators.features import placed_stations, with_distances, with_zone_pairs
+from spokeline.operators.features import CELL_COLUMNS, placed_stations, with_distances, with_zone_pairs
 from spokeline.operators.holidays import flag_holidays
 from spokeline.operators.stations import SIDES, for_side, stations_by_name
 from spokeline.operators.validation import all_present, with_reason
 from spokeline.operators.weather import LOOKBACK_HOURS, attach_weather_as_of, attach_weather_window
 from spokeline.operators.zones import Grid, with_city_cells
-from spokeline.schemas import MODEL_FEATURES, PREDICTION, REQUEST
+from spokeline.schemas import MODEL_FEATURES, POINT_REQUEST, PREDICTION, REQUEST
 
 FORECAST_KEYS = ("forecast_id", "selected_time")
 REQUEST_CHECKS = {
@@ -20,6 +20,25 @@ REQUEST_CHECKS = {
     "missing_time": "selected_time IS NOT NULL",
     "past_date": "date(selected_time) >= date(requested_at)",
 }
+POINT_CHECKS = {
+    "missing_start": all_present(["start_lat", "start_lon"]),
+    "missing_end": all_present(["end_lat", "end_lon"]),
+    "not_a_position": " AND ".join(f"abs({side}_lat) <= 90 AND abs({side}_lon) <= 360" for side in SIDES),
+    "missing_time": "selected_time IS NOT NULL",
+}
+
+
+def check_points(requests: DataFrame) -> DataFrame:
+    """One row per request between coordinates, with the first ``reason`` in :data:`POINT_CHECKS` to refuse it."""
+    return with_reason(requests.select(POINT_REQUEST.names).distinct(), POINT_CHECKS)
+
+
+def with_end_cells(routes: DataFrame, grid: Grid = with_city_cells) -> DataFrame:
+    """Add the cells of both ends of each route, straight from their coordinates."""
+    for side in SIDES:
+        zoned = grid(routes.selectExpr("*", f"{side}_lat AS lat", f"{side}_lon AS lon"))
+        routes = zoned.selectExpr(*routes.columns, *(f"{cell} AS {side}_{cell}" for cell in CELL_COLUMNS))
+    return routes
 
 
 def named_places(stations: DataFrame, grid: Grid = with_city_cells) -> DataFrame:

@@ -24,12 +24,6 @@ def screen_stations(rows: DataFrame, delivery: Sequence[str] = FEED_DELIVERY) ->
     return screen(rows, "short_name", STATION_VALUES, delivery, STATION_CHECKS)
 
 
-def latest_snapshot(accepted: DataFrame) -> DataFrame:
-    """The stations of the newest feed that has any: the network as it is open today."""
-    feed = F.struct(*FEED_DELIVERY)
-    return accepted.where(feed == accepted.select(F.max(feed)).scalar()).select(STATION.names)
-
-
 def stations_by_name(stations: DataFrame) -> DataFrame:
     """One station per display name, with the ``station_count`` sharing it. The greatest id stands for all."""
     named = aggregate(

@@ -20,12 +20,12 @@ MONTHLY_DELIVERY = ("source_month",)
 ARCHIVE_DELIVERY = ("landed_at", "archive_id", "source_month")
 
 
-def clean_trips(raw: DataFrame) -> DataFrame:
+def clean_trips(raw: DataFrame, *carried: str) -> DataFrame:
     """Whichever trip columns exist, in fixed order, for rows with both station ids. Empty text is null."""
     types = dict(raw.dtypes)
     columns = [name for name in (*TRIP.names, "source_month") if name in types]
     cleaned = (f"nullif({name}, '') AS {name}" if types[name] == "string" else name for name in columns)
-    return raw.selectExpr(*cleaned).where(all_present(STATION_IDS))
+    return raw.selectExpr(*cleaned, *carried).where(all_present(STATION_IDS))
 
 
 def trip_ends(trips: DataFrame, *carried: str) -> DataFrame:

@@ -38,6 +38,16 @@ def with_rain_history(readings: DataFrame, threshold_mm: float = RAIN_THRESHOLD_
     )
 
 
+def continue_rain_history(before: DataFrame, readings: DataFrame) -> DataFrame:
+    """:func:`with_rain_history` for the end of each series, given the last three finished rows ``before`` it."""
+    so_far = "OVER (PARTITION BY location ORDER BY datetime ROWS UNBOUNDED PRECEDING)"
+    known = before.selectExpr(*readings.columns, "mins_since_rain AS known_mins")
+    history = with_rain_history(known.unionByName(readings, allowMissingColumns=True))
+    still_dry = f"first(known_mins) {so_far} > 0 AND NOT any(is_rainy) {so_far}"
+    minutes = f"if({still_dry}, first(known_mins) {so_far} + 60 * (count(*) {so_far} - 1), mins_since_rain)"
+    return history.withColumn("mins_since_rain", F.expr(minutes)).where("known_mins IS NULL").drop("known_mins")
+
+
 def average_sites(weather: DataFrame) -> DataFrame:
     """One row per hour with the mean over its sites, skipping nulls. ``is_raining`` tests the unrounded mean."""
     # Readings that cancel out leave a rounding residue whose sign depends on the order of addition.

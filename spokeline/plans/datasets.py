@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.analytics import feature_quality
+from spokeline.execution import materialize
 from spokeline.jobs import training
-from spokeline.jobs.features import landed_features
-from spokeline.learning.encoding import code_usage
+from spokeline.jobs.features import builder_from_landed, landed_features, source_months
+from spokeline.jobs.views import publish_training_views
 from spokeline.operators import datasets
 from spokeline.operators.deliveries import union_batches
 from spokeline.operators.holidays import federal_only, holiday_calendar
 from spokeline.plans.features import trip_zone_pairs
+from spokeline.schemas import CATEGORY_FEATURES, FEATURE_TABLE, LABEL
 from spokeline.sources.landed import Landed
 from spokeline.storage.store import Store
 
@@ -47,10 +49,38 @@ def sample_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.publish_sample_distribution(Store.scratch(spark), stratified_tuning_sample(spark, data_dir))
 
 
+def publish_lasting_views(spark: SparkSession, data_dir: str, later_from: str = "2025-07") -> DataFrame:
+    """Size and mean label of the six training views, before later months are loaded and from a new session after."""
+    store, landed = Store.scratch(spark), Landed(spark, data_dir)
+    table, builder, trips = store.table(FEATURE_TABLE), builder_from_landed(landed).materialized(), landed["trips"]
+    table.overwrite(builder.features(trips.where(trips["source_month"] < later_from)))
+    names = publish_training_views(store)
+
+    def figures(opened: Store, stage: str) -> DataFrame:
+        views = {name: opened.spark.sql(f"SELECT * FROM {opened.database}.{name}") for name in names}
+        return materialize(
+            union_batches(
+                view.selectExpr(
+                    f"'{stage}' AS stage",
+                    f"'{name}' AS view_name",
+                    "count(*) AS row_count",
+                    f"avg({LABEL if LABEL in view.columns else 'double(NULL)'}) AS mean_log_duration",
+                )
+                for name, view in views.items()
+            )
+        )
+
+    before = figures(store, "before")
+    later = trips.where(trips["source_month"] >= later_from)
+    table.replace_months(builder.features(later), source_months(later))
+    return before.union(figures(Store.open(spark.newSession(), store.root.path), "after"))
+
+
 def encode_zone_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved code of every origin and destination zone, with its rows in each year."""
     both = datasets.with_split(landed_features(Landed(spark, data_dir)))
-    return Store.scratch(spark).publish("zone_codes", code_usage(both))
+    both = materialize(both.select("split", LABEL, *CATEGORY_FEATURES))
+    return training.save_zone_codes(Store.scratch(spark), both.where("split = 'train'")).usage(both)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

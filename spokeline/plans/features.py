@@ -4,26 +4,32 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeline.execution import run_together
+from spokeline.execution import materialize, run_together
 from spokeline.functions.clock import month_range
+from spokeline.jobs import revisions
 from spokeline.jobs.features import (
     account_for_trips,
     backfill_features,
     builder_from_landed,
     feature_summary,
     replace_feature_months,
+    source_months,
 )
 from spokeline.jobs.rebuild import rebuild
-from spokeline.jobs.stations import refresh_stations
+from spokeline.jobs.stations import refresh_stations, stored_stations
+from spokeline.jobs.weather import refresh_weather
 from spokeline.operators.features import (
     CELL_COLUMNS,
+    FeatureBuilder,
     placed_stations,
-    rejected_trips,
+    rejects,
     row_funnel,
     with_distances,
+    with_rejection_reasons,
     with_time_features,
     with_zone_pairs,
 )
+from spokeline.operators.grouping import aggregate
 from spokeline.operators.holidays import holiday_calendar
 from spokeline.operators.stations import attach_positions_as_of, attach_stations
 from spokeline.operators.trips import STATION_IDS
@@ -31,7 +37,7 @@ from spokeline.operators.weather import city_weather, with_rain_history
 from spokeline.operators.world_zones import with_world_cells
 from spokeline.operators.zones import Grid, with_city_cells
 from spokeline.plans.ingestion import station_change_history
-from spokeline.schemas import FEATURE_TABLE, STATION_TABLE
+from spokeline.schemas import FEATURE_TABLE
 from spokeline.sources.landed import Landed
 from spokeline.storage.store import Store
 
@@ -39,6 +45,17 @@ FEATURE_INPUTS = ("trips", "stations", "weather_hours", "holiday_rules")
 FIRST_MONTH, LAST_MONTH = "2025-01", "2026-03"
 
 
+def _checked_trips(landed: Landed) -> DataFrame:
+    return with_rejection_reasons(landed["trips"], landed["stations"], city_weather(landed["weather_hours"]))
+
+
+def _store_features(store: Store, landed: Landed) -> FeatureBuilder:
+    """Fill the feature table from the landed tables, and return the lookups that it was built with."""
+    builder = builder_from_landed(landed).materialized()
+    store.table(FEATURE_TABLE).overwrite(builder.features(landed["trips"]))
+    return builder
+
+
 def weather_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's hourly rain with its flag, the rain of the three hours before, and the time since rain."""
     readings = Landed(spark, data_dir)["weather_hours"]
@@ -103,13 +120,12 @@ def global_hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_feature_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered trips that give no feature row, each with the first reason why."""
-    landed = Landed(spark, data_dir)
-    return rejected_trips(landed["trips"], landed["stations"], city_weather(landed["weather_hours"]))
+    return rejects(_checked_trips(Landed(spark, data_dir)))
 
 
 def feature_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source month, how many trips survive each stage on the way to the feature table."""
-    return row_funnel(Landed(spark, data_dir)["trips"], rejected_feature_trips(spark, data_dir))
+    return row_funnel(_checked_trips(Landed(spark, data_dir)))
 
 
 def build_trip_features(spark: SparkSession, data_dir: str, grid: Grid = with_city_cells) -> DataFrame:
@@ -117,7 +133,7 @@ def build_trip_features(spark: SparkSession, data_dir: str, grid: Grid = with_ci
     landed = Landed(spark, data_dir)
     landed.verify(*FEATURE_INPUTS)
     builder, trips = builder_from_landed(landed, grid).materialized(), landed["trips"]
-    account_for_trips(Store.scratch(spark), builder, trips)
+    account_for_trips(Store.scratch(spark), builder, trips, load="landed")
     return builder.features(trips)
 
 
@@ -132,22 +148,47 @@ def backfill_feature_store(
     """Fill the feature table for a range of months through staged CSV, and summarise each stored month."""
     store, landed, months = Store.scratch(spark), Landed(spark, data_dir), month_range(first_month, last_month)
     landed.verify(*FEATURE_INPUTS)
-    backfill_features(store, builder_from_landed(landed), landed["trips"], months)
+    backfill_features(store, builder_from_landed(landed), landed["trips"], months, check_lookups=False)
     return feature_summary(store, months)
 
 
 def replace_feature_month(spark: SparkSession, data_dir: str, month: str = "2026-02") -> DataFrame:
     """The feature table after recomputing one month with refreshed stations; other months stay as they were."""
     store, landed = Store.scratch(spark), Landed(spark, data_dir)
-    table, builder = store.table(FEATURE_TABLE), builder_from_landed(landed).materialized()
-    run_together(
+    builder, _ = run_together(
         spark,
-        lambda: table.overwrite(builder.features(landed["trips"])),
+        lambda: _store_features(store, landed),
         lambda: refresh_stations(store, landed["station_feeds"], landed["stations"]),
     )
-    refreshed = replace(builder, stations=placed_stations(store.table(STATION_TABLE).read()))
+    refreshed = replace(builder, stations=placed_stations(stored_stations(store)))
     replace_feature_months(store, refreshed, landed["trips"], [month])
-    return table.read().select("ride_id", "started_at", "log_duration", "od_pair_r9", "euclidean_dist_m")
+    stored = store.table(FEATURE_TABLE).read()
+    return stored.select("ride_id", "started_at", "log_duration", "od_pair_r9", "euclidean_dist_m")
+
+
+def update_features_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table after two runs carried archives into it: each month's earliest, then all the others."""
+    store, landed = Store.scratch(spark), Landed(spark, data_dir)
+    builder, archives = _store_features(store, landed), landed["trip_archives"]
+    by_month = archives.selectExpr("*", "substring(file_name, 1, 6) AS month")
+    first = "min(struct(landed_at, archive_id)).archive_id AS archive_id"
+    earliest = materialize(aggregate(by_month, ["month"], first))
+    for selection in ("left_semi", "left_anti"):
+        revisions.update_features(store, builder, archives.join(earliest, "archive_id", selection))
+    return store.table(FEATURE_TABLE).read()
+
+
+def apply_weather_revision(
+    spark: SparkSession, data_dir: str, first_month: str | None = None, last_month: str | None = None
+) -> DataFrame:
+    """Per month, what revised weather did to the feature table. A month that a site lacks is left as it was."""
+    store, landed = Store.scratch(spark), Landed(spark, data_dir)
+    trips, sites = landed["trips"], landed["weather_hours"]
+    builder, _ = run_together(
+        spark, lambda: _store_features(store, landed), lambda: refresh_weather(store, landed["weather_archives"], sites)
+    )
+    months = month_range(first_month, last_month) if first_month else source_months(trips)
+    return revisions.apply_weather_revision(store, trips, builder.stations, builder.holidays, sites, months)
 
 
 def rebuild_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from spokeline.schemas import (
     DELIVERED_TRIP,
     HOLIDAY_TABLE,
     STAGED_TRIPS,
-    STATION_TABLE,
     TRIP,
     TRIP_TABLE,
     WEATHER_READING,
@@ -80,14 +79,14 @@ def refresh_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station table after applying all feeds to the known stations."""
     store, landed = Store.scratch(spark), Landed(spark, data_dir)
     stations.refresh_stations(store, landed["station_feeds"], landed["stations"])
-    return store.table(STATION_TABLE).read()
+    return stations.stored_stations(store)
 
 
 def load_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station table after applying the CSV files delivered by hand to the known stations."""
     store, landed = Store.scratch(spark), Landed(spark, data_dir)
     stations.load_station_files(store, landed["station_files"], landed["stations"])
-    return store.table(STATION_TABLE).read()
+    return stations.stored_stations(store)
 
 
 def station_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

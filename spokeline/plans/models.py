@@ -1,29 +1,37 @@
 """Tuning, training and evaluation. Training is repeatable, so every query here sees the same final model."""
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeline.execution import checkpoint
+from spokeline.execution import checkpoint, materialize, run_together
 from spokeline.functions.clock import month_range
 from spokeline.jobs import training
 from spokeline.jobs.features import landed_features
 from spokeline.learning import baselines, evaluation
 from spokeline.learning.boosting import BoostingParams
 from spokeline.operators.datasets import model_inputs, split_by_year
+from spokeline.operators.deliveries import union_batches
 from spokeline.plans.datasets import stratified_tuning_sample
 from spokeline.schemas import LABEL, PREDICTION
 from spokeline.sources.landed import Landed
 from spokeline.storage.store import Store
 
 PENALISED = BoostingParams(l1_reg=2.0, l2_reg=5.0)
+COMPARED_MODELS = {
+    "deep": BoostingParams(learn_rate=0.2, max_tree_depth=8, max_trees=30, min_progress=None),
+    "shallow": replace(PENALISED, learn_rate=0.01, max_tree_depth=3, max_trees=20, min_progress=None),
+}
 
 
 def _years(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return split_by_year(landed_features(Landed(spark, data_dir)))
 
 
-def _scored_test_year(store: Store, data_dir: str) -> DataFrame:
+def _scored_test_year(store: Store, data_dir: str, params: BoostingParams = BoostingParams()) -> DataFrame:
     train, test = _years(store.spark, data_dir)
-    return training.train(store, train).predict(test)
+    return training.train(store, train, params).predict(test)
 
 
 def _evaluation(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
@@ -43,9 +51,9 @@ def best_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.publish_best_trials(store)
 
 
-def train_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_duration_model(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams()) -> DataFrame:
     """Train and save the final model, load it back, and predict every trip of the test year."""
-    return _scored_test_year(Store.scratch(spark), data_dir).select("ride_id", LABEL, PREDICTION)
+    return _scored_test_year(Store.scratch(spark), data_dir, params).select("ride_id", LABEL, PREDICTION)
 
 
 def train_regularized_model(spark: SparkSession, data_dir: str, params: BoostingParams = PENALISED) -> DataFrame:
@@ -63,6 +71,22 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_and_evaluate(Store.scratch(spark), landed_features(Landed(spark, data_dir)))
 
 
+def compare_saved_models(
+    spark: SparkSession, data_dir: str, models: Mapping[str, BoostingParams] = COMPARED_MODELS
+) -> DataFrame:
+    """Models trained with chosen settings and saved by name, then loaded and measured side by side on both years."""
+    store = Store.scratch(spark)
+    rows = materialize(model_inputs(landed_features(Landed(spark, data_dir)), "ride_id", "started_at"))
+    train, _ = split_by_year(rows)
+    codes = training.save_zone_codes(store, train)
+
+    def train_then_evaluate(name: str) -> DataFrame:
+        training.train(store, train, models[name], name, codes)
+        return training.evaluate(store, rows, name)
+
+    return union_batches(run_together(spark, *(lambda name=name: train_then_evaluate(name) for name in models)))
+
+
 def evaluate_log_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's standard regression metrics on the test year, in log seconds."""
     return _evaluation(spark, data_dir, "log_metrics")

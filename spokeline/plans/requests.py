@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeline.execution import run_together
+from spokeline.execution import materialize, run_together
 from spokeline.jobs import training
 from spokeline.jobs.features import landed_features
-from spokeline.jobs.scoring import RequestDesk, score_requests
+from spokeline.jobs.scoring import RequestDesk, score_points, score_requests
 from spokeline.operators import requests, stations
 from spokeline.operators.datasets import split_by_year
 from spokeline.operators.holidays import holiday_calendar
 from spokeline.sources.landed import Landed
-from spokeline.sources.weather import forecast_hours, parse_forecasts
+from spokeline.sources.weather import forecast_hours, forecast_points, parse_forecasts
 from spokeline.storage.store import Store
 
 
@@ -75,3 +75,18 @@ def score_trip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed(spark, data_dir)
     desk, model_path = desk_with_model(landed)
     return score_requests(desk, landed["trip_requests"], model_path)
+
+
+def score_between_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted seconds from the point of each request's forecast to its end station, on a date in any year."""
+    store, landed = Store.scratch(spark), Landed(spark, data_dir)
+    forecasts, (train, _) = landed["weather_forecasts"], split_by_year(landed_features(landed))
+    starts = forecast_points(forecasts).toDF("forecast_id", "start_lat", "start_lon")
+    planned, _ = run_together(
+        spark,
+        lambda: materialize(_checked(landed).drop("start_lat", "start_lon").join(starts, "forecast_id", "left")),
+        lambda: training.train(store, train),
+    )
+    answers = score_points(store, planned, forecasts, landed["holiday_rules"], store.model_path(training.MODEL_NAME))
+    shown = "is_holiday", "origin_h3_r8", "dest_h3_r8", "od_encoded", "euclidean_dist_m", "dist_ratio", "actual_temp"
+    return answers.select("request_id", *shown, "predicted_seconds")

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.jobs.features import builder_from_landed
 from spokeline.plans.requests import desk_with_model
-from spokeline.schemas import DELIVERED_TRIP, TRIP_TABLE
+from spokeline.schemas import (
+    ANSWER_TABLE,
+    DELIVERED_TRIP,
+    DEPARTURE_COUNT_TABLE,
+    LIVE_FEATURE_TABLE,
+    RAIN_HISTORY_TABLE,
+    TRIP_TABLE,
+)
 from spokeline.sources.landed import Landed
 from spokeline.storage.store import Store
 from spokeline.streaming import requests, trips, weather
@@ -28,21 +35,21 @@ def stream_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32 features of every usable trip, appended as trips arrive."""
     store, landed = Store.scratch(spark), Landed(spark, data_dir)
     trips.stream_features(store, landed.stream("trips"), builder_from_landed(landed)).awaitTermination()
-    return store.table(trips.LIVE_FEATURE_TABLE).read()
+    return store.table(LIVE_FEATURE_TABLE).read()
 
 
 def stream_station_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures per station and hour, kept from a stream of trips; a repeated ride counts once."""
     store = Store.scratch(spark)
     trips.stream_departures(store, Landed(spark, data_dir).stream("trips")).awaitTermination()
-    return store.table(trips.DEPARTURE_COUNT_TABLE).read()
+    return store.table(DEPARTURE_COUNT_TABLE).read()
 
 
 def stream_weather_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's rain history, kept current as hourly readings arrive in any order."""
     store = Store.scratch(spark)
     weather.stream_rain_history(store, Landed(spark, data_dir).stream("weather_hours")).awaitTermination()
-    return store.table(weather.RAIN_HISTORY_TABLE).read()
+    return store.table(RAIN_HISTORY_TABLE).read().drop("hour_no")
 
 
 def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +57,4 @@ def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed(spark, data_dir)
     desk, model_path = desk_with_model(landed)
     requests.stream_answers(desk, landed.stream("trip_requests"), model_path).awaitTermination()
-    return desk.store.table(requests.ANSWER_TABLE).read()
+    return desk.store.table(ANSWER_TABLE).read()

@@ -1,6 +1,6 @@
 """Declared schemas of every landed, staged and stored table. Nothing is inferred from data."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -85,6 +85,14 @@ REQUEST = record(
     is_member=BOOLEAN,
     forecast_id=LONG,
 )
+POINT_REQUEST = record(
+    request_id=LONG,
+    **dict.fromkeys(("start_lat", "start_lon", "end_lat", "end_lon"), DOUBLE),
+    selected_time=TIME,
+    is_ebike=BOOLEAN,
+    is_member=BOOLEAN,
+    forecast_id=LONG,
+)
 ANSWER = record(
     request_id=LONG,
     predicted_minutes=DOUBLE,
@@ -129,8 +137,7 @@ class TableSpec:
     """Shape and layout of a stored table.
 
     All columns are required except ``optional``. The table is partitioned by the month of
-    ``partition_time`` and sorted by ``cluster_by`` inside each file. A table that a stream appends to is
-    ``batched``: it is also partitioned by micro-batch, so a replayed batch replaces its own rows.
+    ``partition_time`` and sorted by ``cluster_by`` inside each file. Merges match rows on ``key``.
     """
 
     name: str
@@ -140,18 +147,21 @@ class TableSpec:
     optional: tuple[str, ...] = ()
     partition_time: str | None = None
     cluster_by: tuple[str, ...] = ()
-    batched: bool = False
 
 
 @dataclass(frozen=True)
 class StagingSpec:
-    """Shape of a staged CSV dataset, which has one output per value of ``split_by``."""
+    """Shape of a staged CSV dataset, which has one output per value of ``split_by``.
+
+    An output that is ``by_delivery`` keeps the files of each delivery apart, so that each is replaced alone.
+    """
 
     name: str
     schema: T.StructType
     made_by: str
     split_by: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
+    by_delivery: bool = False
 
 
 # A ride from an archive remembers which one, so that an older archive never overwrites a newer one.
@@ -164,8 +174,13 @@ TRIP_TABLE = TableSpec(
     partition_time="started_at",
     cluster_by=("rideable_type", "member_casual"),
 )
+STATION_DELIVERY = record(delivered_at=TIME, delivery_id=LONG)
 STATION_TABLE = TableSpec(
-    "stations", STATION, made_by="refresh-stations", key=("short_name",), optional=("name",)
+    "stations",
+    record(STATION, STATION_DELIVERY),
+    made_by="refresh-stations",
+    key=("short_name",),
+    optional=("name", *STATION_DELIVERY.names),
 )
 WEATHER_TABLE = TableSpec(
     "weather",
@@ -183,15 +198,66 @@ WEATHER_SOURCE_TABLE = TableSpec(
     key=("location",),
 )
 HOLIDAY_TABLE = TableSpec("holidays", HOLIDAY, made_by="refresh-holidays", key=("date", "name"))
+# A ride that was delivered twice has two rows here, and a merge replaces both.
 FEATURE_TABLE = TableSpec(
     "features",
     FEATURE,
     made_by="backfill-features",
+    key=("ride_id",),
     partition_time="started_at",
     cluster_by=("rideable_type", "is_member", "is_ebike"),
 )
 
-STAGED_TRIPS = StagingSpec("trips", TRIP, made_by="ingest-trips", split_by=("source_month",))
+LIVE_FEATURE_TABLE = replace(FEATURE_TABLE, name="live_features", made_by="stream features")
+STATION_HOUR = record(start_station_id=STRING, hour_start=TIME)
+DEPARTURE_COUNT_TABLE = TableSpec(
+    "departure_counts",
+    record(STATION_HOUR, departures=LONG, ebike_departures=LONG),
+    made_by="stream departures",
+    key=tuple(STATION_HOUR.names),
+    partition_time="hour_start",
+)
+# Spark cannot skip Parquet row groups by a zoneless time, so tables that streams look back into number their hours.
+DEPARTURE_LOG_TABLE = TableSpec(
+    "departure_log",
+    record(STATION_HOUR, ride_id=STRING, is_ebike=BOOLEAN, hour_no=LONG),
+    made_by="stream departures",
+    partition_time="hour_start",
+    cluster_by=("hour_start", "start_station_id"),
+)
+RAIN_READING = record(location=STRING, datetime=TIME, precipitation_mm=DOUBLE)
+RAIN_HISTORY_TABLE = TableSpec(
+    "rain_history",
+    record(RAIN_READING, is_rainy=BOOLEAN, precip_last_3h=DOUBLE, mins_since_rain=DOUBLE, hour_no=LONG),
+    made_by="stream weather",
+    key=("location", "datetime", "hour_no"),
+    optional=("precipitation_mm",),
+    partition_time="datetime",
+    cluster_by=("datetime", "location"),
+)
+ANSWER_TABLE = TableSpec(
+    "answers",
+    ANSWER,
+    made_by="stream requests",
+    key=("request_id",),
+    optional=("predicted_minutes", "actual_temp", "precipitation_mm", "windspeed", "snowfall"),
+)
+
+TABLES = (
+    TRIP_TABLE,
+    STATION_TABLE,
+    WEATHER_TABLE,
+    WEATHER_SOURCE_TABLE,
+    HOLIDAY_TABLE,
+    FEATURE_TABLE,
+    LIVE_FEATURE_TABLE,
+    DEPARTURE_COUNT_TABLE,
+    DEPARTURE_LOG_TABLE,
+    RAIN_HISTORY_TABLE,
+    ANSWER_TABLE,
+)
+
+STAGED_TRIPS = StagingSpec("trips", TRIP, made_by="ingest-trips", split_by=("source_month",), by_delivery=True)
 STAGED_STATIONS = StagingSpec("stations", STATION, made_by="refresh-stations", order_by=("short_name",))
 STAGED_WEATHER = StagingSpec(
     "weather", WEATHER, made_by="refresh-weather", split_by=("site", "month_label"), order_by=("datetime",)

@@ -1,52 +1,52 @@
-"""A write-ahead copy of merged rows, so that a stop in the middle of a merge loses nothing.
+"""New files for a table, written aside first, so that a stop in the middle of a merge loses nothing.
 
-Overwriting Parquet partitions is not atomic, and a merge overwrites the very rows it was computed from.
-The merged rows are therefore saved first. If the overwrite is interrupted, the next writer repeats it
-from that copy.
+Replacing Parquet partitions is not atomic, and a merge replaces the very rows it was computed from. The new
+files are therefore written once, next to the table. Then the table lets go of the rows that they replace, and
+the files move in. If that is interrupted, the next writer finishes it.
 """
 
 import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrameWriter
 
 from spokeline.files import Location
 
-# Overwrites the named months of a table with the given rows; must be safe to repeat.
-Overwrite = Callable[[DataFrame, list[str]], None]
-
 
 class Journal:
-    """The unfinished merges of one table."""
+    """The unfinished merges of the table in ``target``. ``make_room`` empties months of it, safely to repeat."""
 
-    def __init__(self, folder: Location, overwrite: Overwrite):
+    def __init__(self, folder: Location, target: Location, make_room: Callable[[list[str]], None]):
         self._folder = folder
-        self._overwrite = overwrite
+        self._target = target
+        self._make_room = make_room
 
     def unfinished(self) -> list[Location]:
-        """The copies that were saved in full but may not have been applied."""
+        """The entries that were written in full but may not have been applied."""
         entries = (self._folder / name for name in self._folder.children())
         return [entry for entry in entries if (entry / "ready").exists() and not (entry / "applied").exists()]
 
-    def commit(self, rows: DataFrame, months: list[str]) -> None:
-        """Save ``rows`` as the new content of ``months``, apply them, and drop the copy just made."""
+    def commit(self, files: DataFrameWriter, replaced_months: list[str]) -> None:
+        """Write ``files``, put them in place of ``replaced_months``, and drop the entry just made."""
         entry = self._folder / uuid.uuid4().hex
-        rows.write.parquet((entry / "rows").path)
-        (entry / "months.json").write_text(json.dumps(months))
+        files.parquet((entry / "rows").path)
+        (entry / "months.json").write_text(json.dumps(replaced_months))
         (entry / "ready").write_text()
         self._apply(entry)
-        # The marker goes first: a half-removed copy must never look ready.
+        # The marker goes first: a half-removed entry must never look ready.
         for made_here in (entry / "ready", entry):
             system, path = made_here.resolve()
             system.delete(path, True)
 
     def recover(self) -> None:
-        """Finish what an earlier run left undone. Its copy is marked as applied and left in place."""
+        """Finish what an earlier run left undone. Its entry is marked as applied and left in place."""
         for entry in self.unfinished():
             self._apply(entry)
             (entry / "applied").write_text()
 
     def _apply(self, entry: Location) -> None:
-        rows = entry.spark.read.parquet((entry / "rows").path)
-        self._overwrite(rows, json.loads((entry / "months.json").read_text()))
+        if not (entry / "room_made").exists():
+            self._make_room(json.loads((entry / "months.json").read_text()))
+            (entry / "room_made").write_text()
+        (entry / "rows").move_data_into(self._target)

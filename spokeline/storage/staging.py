@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.errors import MissingInputError
-from spokeline.files import HIDDEN_PREFIXES, Location
+from spokeline.files import Location
 from spokeline.schemas import StagingSpec
 from spokeline.sources.csv_files import CSV_DIALECT, read_csv
 
+# The column that names a row's delivery in an output that is kept by delivery, and its value where there is none.
+DELIVERY, _WHOLE_OUTPUT = "delivery", "whole"
+
 _WRITE_OPTIONS = {
     **CSV_DIALECT,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -26,24 +29,26 @@ class StagedCsv:
         self.spark = root.spark
         self.spec = spec
         self.folder = root / "staged" / spec.name
+        self._folders = [*spec.split_by, DELIVERY] if spec.by_delivery else list(spec.split_by)
 
     def write(self, rows: DataFrame) -> None:
-        """Replace the outputs that ``rows`` fall in. The ``split_by`` columns name outputs and are not data."""
-        split_by = self.spec.split_by
-        rows = self._arrange(rows.selectExpr(*self.spec.schema.names, *split_by))
+        """Replace the outputs, or deliveries, that ``rows`` fall in. The columns that name them are not data."""
+        # The rows of a named delivery come from one file and lie together already.
+        arranged = rows if DELIVERY in rows.columns else self._arrange(rows)
+        rows = self._delivered(arranged).selectExpr(*self.spec.schema.names, *self._folders)
         # A first write has nothing to replace, which spares it a commit that moves the outputs one by one.
         mode = "overwrite" if self.folder.exists() else "errorifexists"
-        rows.write.options(**_WRITE_OPTIONS).partitionBy(*split_by).csv(self.folder.path, mode=mode)
+        rows.write.options(**_WRITE_OPTIONS).partitionBy(self._folders).csv(self.folder.path, mode=mode)
 
     def clear(self, outputs: DataFrame) -> None:
-        """Leave only a header in each output that a row of ``outputs`` names."""
-        headers = outputs.select(*self.spec.split_by, F.lit(",".join(self.spec.schema.names)))
+        """Leave only a header in each output, or delivery, that a row of ``outputs`` names."""
+        headers = self._delivered(outputs).select(*self._folders, F.lit(",".join(self.spec.schema.names)))
         writer = headers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.spec.split_by).text(self.folder.path)
+        writer.partitionBy(self._folders).text(self.folder.path)
 
     def exists(self) -> bool:
         """False also for a folder in which a stopped write left only its temporary files."""
-        return any(name == "_SUCCESS" or not name.startswith(HIDDEN_PREFIXES) for name in self.folder.children())
+        return self.folder.has_data() or (self.folder / "_SUCCESS").exists()
 
     def outputs(self) -> DataFrame:
         """The ``split_by`` values of the existing outputs, from the file listing alone."""
@@ -65,6 +70,9 @@ class StagedCsv:
             sources = [self.folder / f"{self.spec.split_by[0]}={part}" for part in parts]
         return read_csv(sources, self.spec.schema, self.folder, self.spec.split_by)
 
+    def _delivered(self, rows: DataFrame) -> DataFrame:
+        return rows if DELIVERY in rows.columns else rows.withColumn(DELIVERY, F.lit(_WHOLE_OUTPUT))
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         split_by, order_by = self.spec.split_by, self.spec.order_by
         if not order_by:

@@ -1,32 +1,44 @@
 """The folder that holds everything the jobs produce."""
 
 import hashlib
+import json
+import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from spokeline.errors import MissingInputError
-from spokeline.execution import scratch_path
+from spokeline.errors import MissingInputError, SchemaError
+from spokeline.execution import at_scope_end, scratch_path
 from spokeline.files import Location
-from spokeline.schemas import StagingSpec, TableSpec
+from spokeline.schemas import TABLES, StagingSpec, TableSpec
 from spokeline.storage.staging import StagedCsv
-from spokeline.storage.tables import Table
-
-# The name under which a load sets rows aside unless it covers a particular range or micro-batch.
-LATEST_LOAD = "latest"
+from spokeline.storage.tables import Table, declare_database
 
 
 def register_views(views: Mapping[str, DataFrame]) -> None:
-    """Let SQL query each DataFrame by name, replacing earlier views. Nothing is computed or copied."""
+    """Let this session's SQL query each DataFrame by name, replacing earlier views. Nothing is computed."""
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
 
 
+def load_name(rows: DataFrame, *delivery: str) -> str:
+    """A name for the set of deliveries in ``rows``: the same when they are loaded again, and else another."""
+    hashes = rows.select(*delivery).distinct().selectExpr(f"xxhash64({', '.join(delivery)}) AS hash")
+    return hashes.selectExpr("format_string('%d_%016x', count(*), coalesce(bit_xor(hash), 0))").first()[0]
+
+
+def plain_name(name: str) -> str:
+    """``name``, if it can serve both as a folder and in SQL."""
+    if not re.fullmatch("[a-z][a-z0-9_]*", name):
+        raise ValueError(f"{name!r} must start with a lower-case letter and hold only such letters, digits and _")
+    return name
+
+
 class Store:
-    """Staged files, tables, rejected rows, reports, models and stream checkpoints under one root.
+    """Staged files, tables, views, rejected rows, reports, models and stream checkpoints under one root.
 
-    Tables are declared in the catalog under ``database``. Two roots must not share a database, so by
-    default it is named after the root.
+    Tables, views and reports are declared in the catalog under ``database``. Two roots must not share a
+    database, so by default it is named after the root.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
@@ -37,8 +49,25 @@ class Store:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
-        """A new, empty store in the cluster's shared folder."""
-        return cls(spark, scratch_path(spark, "store"))
+        """A new, empty store in the cluster's shared folder. Its database goes with its scratch scope, if any."""
+        store = cls(spark, scratch_path(spark, "store"))
+        at_scope_end(lambda: spark.sql(f"DROP DATABASE IF EXISTS {store.database} CASCADE"))
+        return store
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, database: str | None = None) -> "Store":
+        """The store at ``root`` with all its tables, reports and views declared, even in a catalog that is new."""
+        store = cls(spark, root, database)
+        declare_database(store.root, store.database)
+        for table in map(store.table, TABLES):
+            if table.folder.exists():
+                table.read()
+        for name in (store.root / "reports").children():
+            if (folder := store.root / "reports" / name).has_data():
+                store._declare_report(name, spark.read.parquet(folder.path))
+        for group in sorted((store.root / "views").children()):
+            store._declare_views(json.loads((store.root / "views" / group).read_text()))
+        return store
 
     def table(self, spec: TableSpec) -> Table:
         """A stored table, which need not exist yet."""
@@ -50,13 +79,13 @@ class Store:
 
     def model_path(self, name: str) -> str:
         """Where the model ``name`` is saved."""
-        return (self.root / "models" / name).path
+        return (self.root / "models" / plain_name(name)).path
 
     def stream_path(self, name: str) -> str:
         """Where the stream ``name`` keeps its progress."""
         return (self.root / "streams" / name).path
 
-    def set_aside(self, name: str, rows: DataFrame, load: str = LATEST_LOAD) -> DataFrame:
+    def set_aside(self, name: str, rows: DataFrame, load: str) -> DataFrame:
         """Keep what a load could not use, and return it as saved. Repeating the load replaces its own rows only."""
         return self._save(rows, self.root / "rejected" / name / f"load={load}")
 
@@ -64,14 +93,27 @@ class Store:
         """Everything set aside under ``name``, with the ``load`` it came from."""
         return self.spark.read.parquet((self.root / "rejected" / name).path)
 
+    def first_outcome(self, name: str, load: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """What ``compute`` gave when ``load`` first got this far. A resumed or repeated load gets the same rows."""
+        folder = self.root / "runs" / load / f"{name}.parquet"
+        self.once(load, name, lambda: self._save(compute(), folder))
+        return self.spark.read.parquet(folder.path)
+
     def publish(self, name: str, report: DataFrame, *order_by: str | Column) -> DataFrame:
-        """Save a report, replacing the earlier one, and let SQL query it as ``name``."""
-        saved = self._save(report, self.root / "reports" / name)
+        """Save a report as a catalog table, replacing the earlier one. This session sees it in order as ``name``."""
+        saved = self._save(report, self.root / "reports" / plain_name(name))
+        declare_database(self.root, self.database)
+        self._declare_report(name, saved)
         if order_by:
             saved = saved.orderBy(*order_by)
         register_views({name: saved})
         return saved
 
+    def publish_views(self, group: str, views: Mapping[str, str]) -> None:
+        """Declare and keep a group of views, replacing it. Their SQL writes ``{database}`` before each name."""
+        self._declare_views(views)
+        (self.root / "views" / f"{plain_name(group)}.json").write_text(json.dumps(views, indent=2))
+
     def report(self, name: str, made_by: str) -> DataFrame:
         """A report that the job ``made_by`` published earlier."""
         folder = self.root / "reports" / name
@@ -92,3 +134,16 @@ class Store:
     def _save(self, rows: DataFrame, folder: Location) -> DataFrame:
         rows.write.parquet(folder.path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(folder.path)
+
+    def _declare_report(self, name: str, saved: DataFrame) -> None:
+        table, folder = f"{self.database}.{name}", (self.root / "reports" / name).path
+        if self.spark.catalog.tableExists(table):
+            if self.spark.catalog.getTable(table).description != folder:
+                raise SchemaError(f"{table} already exists and does not belong to {folder}")
+            self.spark.sql(f"DROP TABLE {table}")
+        columns = saved.schema.toDDL()
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet COMMENT {folder!r} LOCATION {folder!r}")
+
+    def _declare_views(self, views: Mapping[str, str]) -> None:
+        for name, query in views.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {query.format(database=self.database)}")

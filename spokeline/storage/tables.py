@@ -1,5 +1,11 @@
-"""Catalog tables in Parquet, with loads that are safe to repeat. A table has one writer at a time."""
+"""Catalog tables in Parquet, with loads that are safe to repeat. A table has one writer at a time.
 
+Tables follow the usual pattern for incremental loads: a base table partitioned by month, a table of recent
+changes, and a view over both under the table's own name. A merge or append writes only its own rows. Now and
+then the changes are compacted into the base, which rewrites the months that they alter.
+"""
+
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,11 +18,17 @@ from spokeline.functions.clock import month_label
 from spokeline.operators.deliveries import latest_per_key, require_unique, union_batches
 from spokeline.operators.validation import conform
 from spokeline.schemas import TableSpec
+from spokeline.storage.changes import APPEND, Changes, merge_rule
 from spokeline.storage.journal import Journal
 
 MONTH = "month_label"
-BATCH = "batch_id"
-_PARTITION_TYPES = {MONTH: "string", BATCH: "bigint"}
+
+# Changes are compacted when so many batches wait, or when they have this size and this share of the base's.
+MAX_WAITING_BATCHES = 50
+MAX_WAITING_BYTES, MAX_WAITING_SHARE = 8 << 20, 0.02
+
+# The one "month" of a table without partitions.
+_WHOLE = "all"
 
 
 class Table:
@@ -26,150 +38,209 @@ class Table:
         self.spark = root.spark
         self.spec = spec
         self.name = f"{database}.{spec.name}"
-        self._tables = root / "tables"
-        self.folder = self._tables / spec.name
-        self._database = database
+        self.base_name = f"{self.name}_base"
+        self.folder = root / "tables" / spec.name
+        self._declare_database = functools.partial(declare_database, root, database)
         self._is_declared = False
-        self._partitions = ([MONTH] if spec.partition_time else []) + ([BATCH] if spec.batched else [])
-        self._journal = Journal(root / "pending" / spec.name, self._overwrite_months)
+        self._partitions = [MONTH] if spec.partition_time else []
+        self._column_types = {field.name: field.dataType.simpleString() for field in spec.schema}
+        self._column_types |= dict.fromkeys(self._partitions, "string")
+        changes_folder = root / "tables" / f"{spec.name}_changes"
+        # Where the key fixes the month, saying so lets a filter on months reach every scan of the view.
+        key = [*spec.key, MONTH] if spec.partition_time in spec.key else spec.key
+        self._changes = Changes(changes_folder, f"{self.name}_changes", self._column_types, key)
+        self._journal = Journal(root / "pending" / spec.name, self.folder, self._make_room)
 
     def create(self) -> None:
         """Create the database and the table if absent, and finish any merge that was interrupted."""
         self._declare()
-        self._journal.recover()
+        if self._journal.unfinished():
+            self._journal.recover()
+            self._show_files()
 
-    def read(self, months: Sequence[str] | None = None, before_batch: int | None = None) -> DataFrame:
-        """The stored rows, optionally only the partitions of some months or of earlier micro-batches."""
+    def read(
+        self, months: Sequence[str] | None = None, before_batch: int | None = None, first_month: str | None = None
+    ) -> DataFrame:
+        """The current rows, optionally only those of some months or those appended by earlier micro-batches."""
         if self._journal.unfinished():
             raise UnfinishedMergeError(f"a merge into {self.name} is unfinished; rerun {self.spec.made_by}")
         if not self.folder.exists():
             raise MissingInputError(f"table {self.folder.path}", self.spec.made_by)
         self._declare()
-        rows = self._stored(months)
-        if before_batch is not None:
-            rows = rows.where(f"{BATCH} < {before_batch}")
-        return rows.drop(*self._partitions)
+        rows = self.spark.sql(self._changes.applied_sql(self.base_name, self._waiting_rule(), before_batch))
+        if first_month:
+            rows = rows.where(F.col(MONTH) >= first_month)
+        return rows.where(self._in(months)).drop(MONTH)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
         self.create()
+        self._changes.clear()
         self._overwrite_months(self._prepare(rows), self.folder.partition_values(MONTH))
 
     def replace_months(self, rows: DataFrame, months: Sequence[str]) -> None:
-        """Replace whole months and touch no other. A month without new rows is left empty."""
-        self.create()
-        month = F.col(MONTH)
-        stray = F.raise_error(F.concat(F.lit("a row lies outside the months being replaced, in "), month))
-        rows = self._prepare(rows).withColumn(MONTH, F.when(month.isin(*months), month).otherwise(stray))
+        """Replace whole months and change no other. A month without new rows is left empty."""
+        self.compact()
+        stray = F.raise_error(F.concat(F.lit("a row lies outside the months being replaced, in "), MONTH))
+        rows = self._prepare(rows).withColumn(MONTH, F.when(F.expr(self._in(months)), F.col(MONTH)).otherwise(stray))
         self._overwrite_months(rows, months)
 
+    def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
+        """Remove every stored row that matches a row of ``groups``, such as a location, then add ``rows``."""
+        self.compact()
+        rows = self._prepare(rows)
+        if not self.folder.has_data():
+            self._insert(rows)
+            return
+        stored = self.spark.table(self.base_name)
+        months = self._months_in(stored.join(groups, groups.columns, "left_semi"), rows)
+        self._commit(stored.where(self._in(months)).join(groups, groups.columns, "left_anti").unionByName(rows), months)
+
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch to a batched table. Replaying the batch replaces its own rows."""
+        """Add a stream's micro-batch. Replaying it replaces its own rows, so only earlier ones are compacted."""
         self.create()
-        self._insert(self._prepare(rows).withColumn(BATCH, F.lit(batch_id).cast("long")))
+        if batch_id not in self._changes.batches() and self._needs_compaction():
+            rows = materialize(rows)
+            self.compact()
+        self._add_changes(self._prepare(rows).withColumn("removed", F.lit(False)), APPEND, batch_id)
 
-    def upsert(self, rows: DataFrame, newer_by: Sequence[str] = ()) -> None:
+    def upsert(self, rows: DataFrame, newer_by: Sequence[str] = (), removed: DataFrame | None = None) -> None:
         """Merge on the table's key: a known key takes all new values, a new key is inserted.
 
         With ``newer_by``, the row that is greatest in those columns wins, whether it is new or stored, so
-        batches can come in any order. Without it, the new row always wins, and two differing rows for one
-        key are an error. Only months in which something changes are rewritten.
+        batches can come in any order. Without it, the new row always wins, two differing rows for one key are
+        an error, and the other keys in ``removed`` lose their rows. Nothing stored is read or rewritten.
         """
         self.create()
         key = list(self.spec.key)
         rows = conform(rows, self.spec)
         rows = self._with_month(latest_per_key(rows, key, newer_by) if newer_by else require_unique(rows, key))
-        if self._stored().isEmpty():
+        if not (self.folder.has_data() or self._changes.rule()):
             self._insert(rows)
             return
 
-        # With their sizes known, a small batch and its matches are broadcast and the table is not shuffled.
-        rows = materialize(rows)
-        matches = materialize(self._matches(rows, newer_by))
-        self._exchange(matches.where("NOT stays"), key, rows.join(matches.where("stays"), key, "left_anti"))
+        changes = rows.withColumn("removed", F.lit(False))
+        if removed is not None:
+            changes = union_batches([changes, removed.selectExpr(*key, "true AS removed")])
+        self._add_changes(changes, merge_rule(newer_by), max(self._changes.batches(), default=-1) + 1)
+        if self._needs_compaction():
+            self.compact()
 
-    def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
-        """Remove every stored row that matches a row of ``groups``, such as a location, then add ``rows``."""
+    def compact(self) -> None:
+        """Move the waiting changes into the base. Only months in which a row differs are rewritten, once."""
         self.create()
-        rows = self._prepare(rows)
-        if self._stored().isEmpty():
-            self._insert(rows)
-            return
-        outgoing = self._stored().join(groups, groups.columns, "left_semi").select(*groups.columns, *self._partitions)
-        self._exchange(materialize(outgoing.distinct()), groups.columns, rows)
-
-    def _matches(self, rows: DataFrame, newer_by: Sequence[str]) -> DataFrame:
-        """Key and partition of each stored row whose key is in ``rows``. It ``stays`` if it is equal or newer."""
-        key = list(self.spec.key)
-        stored = self._stored(self._months_in(rows) if self.spec.partition_time in key else None)
-
-        def version(side: str, columns: Sequence[str]) -> str:
-            return f"struct({', '.join(f'{side}.{name}' for name in columns)})"
-
-        values = [name for name in self.spec.schema.names if name not in key]
-        stays = f"{version('stored', values)} = {version('batch', values)}"
-        if newer_by:
-            stays += f" OR {version('stored', newer_by)} > {version('batch', newer_by)}"
-        pairs = stored.alias("stored").join(rows.drop(*self._partitions).alias("batch"), key)
-        return pairs.selectExpr(*key, *self._partitions, f"{stays} AS stays")
-
-    def _exchange(self, outgoing: DataFrame, on: list[str], incoming: DataFrame) -> None:
-        """Swap the stored rows that match ``outgoing`` for ``incoming``, rewriting only the months of either."""
-        months = self._months_in(outgoing, incoming)
-        untouched = self._stored(months).join(outgoing, on, "left_anti")
-        self._journal.commit(untouched.unionByName(incoming), months)
+        changes, rule, query = self._changes, self._waiting_rule(), self.spark.sql
+        if rule == APPEND:
+            self._commit(query(changes.rows_sql(rule)), replaced_months=[])
+        elif rule:
+            # The months at stake are found from the key columns alone; only in them are whole rows compared.
+            matches = query(changes.stored_sql(self.base_name, rule, "SEMI"))
+            touched = self._months_in(matches, query(changes.rows_sql(rule)))
+            base = f"(SELECT * FROM {self.base_name} WHERE {self._in(touched)})"
+            before = materialize(query(changes.stored_sql(base, rule, "SEMI")))
+            after = materialize(query(changes.winners_sql("{before}", rule), before=before))
+            months = self._months_in(before.exceptAll(after), after.exceptAll(before))
+            self._commit(query(changes.stored_sql(base, rule, "ANTI")).union(after).where(self._in(months)), months)
+
+    def _needs_compaction(self) -> bool:
+        if len(self._changes.batches()) >= MAX_WAITING_BATCHES:
+            return True
+        waiting = self._changes.folder.size()
+        return waiting > MAX_WAITING_BYTES and waiting > MAX_WAITING_SHARE * self.folder.size()
+
+    def _waiting_rule(self) -> str | None:
+        if rule := self._changes.rule():
+            self._changes.declare()
+        return rule
+
+    def _add_changes(self, rows: DataFrame, rule: str, batch_id: int) -> None:
+        if self._changes.rule() not in (None, rule):
+            rows = materialize(rows)
+            self.compact()
+        self._changes.declare()
+        if self._changes.rule() is None:
+            self._declare_view(rule)
+        self._changes.write(self._arranged(rows, "removed"), rule, batch_id)
 
     def _declare(self) -> None:
         """Make the catalog know the table and its partitions, including those that another session wrote."""
         if self._is_declared:
             return
-        columns = [f"{field.name} {field.dataType.simpleString()}" for field in self.spec.schema]
-        columns += [f"{name} {_PARTITION_TYPES[name]}" for name in self._partitions]
-        partitioning = f"PARTITIONED BY ({', '.join(self._partitions)})" if self._partitions else ""
+        columns = ", ".join(map(" ".join, self._column_types.items()))
+        partitioning = f"PARTITIONED BY ({MONTH})" if self._partitions else ""
         location = f"COMMENT {self.folder.path!r} LOCATION {self.folder.path!r}"
         self.folder.make_folder()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {self._tables.path!r}")
+        self._declare_database()
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(columns)}) USING parquet"
+            f"CREATE TABLE IF NOT EXISTS {self.base_name} ({columns}) USING parquet"
             f" OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} {location}"
         )
-        if self.spark.catalog.getTable(self.name).description != self.folder.path:
+        if self.spark.catalog.getTable(self.base_name).description != self.folder.path:
             raise SchemaError(f"{self.name} already exists and does not belong to {self.folder.path}")
-        if self._partitions and any(self.folder.children()):
-            self.spark.catalog.recoverPartitions(self.name)
+        self._show_files()
         self._is_declared = True
 
-    def _stored(self, months: Sequence[str] | None = None) -> DataFrame:
-        self.spark.catalog.refreshTable(self.name)
-        rows = self.spark.table(self.name)
-        if months is None or not self.spec.partition_time:
-            return rows
-        return rows.where(F.col(MONTH).isin(list(months)))
+    def _show_files(self) -> None:
+        """Bring the catalog up to date with files that did not come through it."""
+        if self.folder.has_data():
+            if self._partitions:
+                self.spark.catalog.recoverPartitions(self.base_name)
+            self.spark.catalog.refreshTable(self.base_name)
+        self._declare_view(self._waiting_rule())
+
+    def _declare_view(self, rule: str | None) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._changes.applied_sql(self.base_name, rule)}")
+
+    def _in(self, months: Sequence[str] | None) -> str:
+        """The SQL condition that a row lies in one of ``months``; any month will do if there is no list."""
+        if months is None or (months and not self._partitions):
+            return "true"
+        return f"{MONTH} IN ({', '.join(map(repr, months))})" if months else "false"
 
     def _months_in(self, *tables: DataFrame) -> list[str]:
         """The distinct partition months of some rows. The calendar bounds their number."""
-        if not self.spec.partition_time:
-            return []
-        labels = union_batches(rows.select(MONTH) for rows in tables).distinct()
-        return sorted(label for (label,) in labels.collect())
+        label = F.col(MONTH) if self._partitions else F.lit(_WHOLE)
+        labels = union_batches(rows.select(label) for rows in tables).dropna().distinct()
+        return sorted(month for (month,) in labels.collect())
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(MONTH, month_label(self.spec.partition_time)) if self.spec.partition_time else rows
+        return rows.withColumn(MONTH, month_label(self.spec.partition_time)) if self._partitions else rows
 
     def _prepare(self, rows: DataFrame) -> DataFrame:
         return self._with_month(conform(rows, self.spec))
 
+    def _arranged(self, rows: DataFrame, *further: str) -> DataFrame:
+        """The rows as the files hold them. Rebalancing splits a large month over many tasks."""
+        rows = rows.selectExpr(*self._column_types, *further).hint("rebalance", *self._partitions)
+        return rows.sortWithinPartitions(*self._partitions, *(self.spec.cluster_by or self.spec.key))
+
     def _insert(self, rows: DataFrame) -> None:
-        """Overwrite the partitions that ``rows`` fall in. Rebalancing splits a large month over many tasks."""
-        rows = rows.selectExpr(*self.spec.schema.names, *self._partitions).hint("rebalance", *self._partitions)
-        order = [*self._partitions, *(self.spec.cluster_by or self.spec.key)]
-        rows.sortWithinPartitions(*order).write.insertInto(self.name, overwrite=True)
+        """Overwrite the partitions that ``rows`` fall in."""
+        self._arranged(rows).write.insertInto(self.base_name, overwrite=True)
+        if rows.sparkSession is not self.spark:
+            self.spark.catalog.refreshTable(self.base_name)
 
     def _overwrite_months(self, rows: DataFrame, months: Sequence[str]) -> None:
         # A dynamic overwrite skips partitions that get no rows, so those are emptied by name.
         at_stake = set(months) & set(self.folder.partition_values(MONTH))
         emptied = at_stake - set(self._months_in(rows)) if at_stake else set()
         self._insert(rows)
+        self._empty(emptied)
+
+    def _commit(self, rows: DataFrame, replaced_months: list[str]) -> None:
+        self._journal.commit(self._arranged(rows).write.partitionBy(self._partitions), replaced_months)
+        self._show_files()
+
+    def _make_room(self, months: list[str]) -> None:
+        self._empty(set(months) & {_WHOLE, *self.folder.partition_values(MONTH)})
+        self._changes.clear()
+
+    def _empty(self, months: set[str]) -> None:
         nothing = ", ".join(["NULL"] * len(self.spec.schema))
-        for month in sorted(emptied):
-            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({MONTH} = {month!r}) SELECT {nothing} LIMIT 0")
+        for month in sorted(months):
+            partition = f"PARTITION ({MONTH} = {month!r})" if self._partitions else ""
+            self.spark.sql(f"INSERT OVERWRITE {self.base_name} {partition} SELECT {nothing} LIMIT 0")
+
+
+def declare_database(root: Location, database: str) -> None:
+    root.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {(root / 'tables').path!r}")

@@ -1,22 +1,27 @@
 """A stream of planned trips."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeline.execution import materialize
 from spokeline.jobs.scoring import RequestDesk
 from spokeline.learning.duration_model import DurationModel
-from spokeline.schemas import ANSWER, TableSpec
+from spokeline.operators.grouping import aggregate
+from spokeline.schemas import ANSWER_TABLE
 from spokeline.streaming.runner import batch_load, start_stream
 
-ANSWER_TABLE = TableSpec(
-    "answers",
-    ANSWER,
-    made_by="stream requests",
-    key=("request_id",),
-    optional=("predicted_minutes", "actual_temp", "precipitation_mm", "windspeed", "snowfall"),
-    batched=True,
-)
+_ID_RANGES = 16
+
+
+def _near_ids(batch: DataFrame) -> str:
+    """A few ranges that cover the batch's ids, as a filter that lets the scan skip the files of all other answers."""
+    first, last = batch.selectExpr("min(request_id)", "max(request_id)").first()
+    if first is None:
+        return "false"
+    part = F.expr(f"request_id div {(last - first) // _ID_RANGES + 1}")
+    ranges = aggregate(batch, [part], "min(request_id)", "max(request_id)").collect()
+    return " OR ".join(f"request_id BETWEEN {low} AND {high}" for _, low, high in ranges)
 
 
 def stream_answers(desk: RequestDesk, requests: DataFrame, model_path: str, every: str | None = None) -> StreamingQuery:
@@ -26,9 +31,10 @@ def stream_answers(desk: RequestDesk, requests: DataFrame, model_path: str, ever
     table.create()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        ids = materialize(batch.select("request_id"))
         # A replayed batch must not mistake its own first attempt for an earlier answer.
-        earlier = table.read(before_batch=batch_id).select("request_id")
-        repeats = earlier.join(materialize(batch.select("request_id")), "request_id", "left_semi")
+        earlier = table.read(before_batch=batch_id).select("request_id").where(_near_ids(ids))
+        repeats = earlier.join(ids, "request_id", "left_semi")
         unanswered = batch.join(repeats, "request_id", "left_anti")
         table.append_batch(desk.answers(unanswered, model, batch_load("requests", batch_id)), batch_id)
 

@@ -1,19 +1,17 @@
 """Streams of trip archives and trip rows."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeline.execution import materialize, run_together
-from spokeline.functions.clock import hour_start, month_label
+from spokeline.functions.clock import hour_number, hour_start, month_label
 from spokeline.functions.labels import rider_flags
-from spokeline.jobs.trips import merge_trips, read_archives
+from spokeline.jobs.trips import ingest_archives
 from spokeline.operators.features import FeatureBuilder
 from spokeline.operators.grouping import aggregate
-from spokeline.operators.trips import ARCHIVE_DELIVERY, TRIP_CHECKS
+from spokeline.operators.trips import TRIP_CHECKS
 from spokeline.operators.validation import with_reason
-from spokeline.schemas import BOOLEAN, FEATURE_TABLE, LONG, STRING, TIME, TRIP_TABLE, TableSpec, record
+from spokeline.schemas import DEPARTURE_COUNT_TABLE, DEPARTURE_LOG_TABLE, LIVE_FEATURE_TABLE, STATION_HOUR, TRIP_TABLE
 from spokeline.storage.store import Store
 from spokeline.storage.tables import Table
 from spokeline.streaming.runner import batch_load, start_stream
@@ -29,33 +27,13 @@ ROW_PRECEDENCE = (
     "member_casual",
 )
 
-LIVE_FEATURE_TABLE = replace(FEATURE_TABLE, name="live_features", made_by="stream features", batched=True)
-
-_STATION_HOUR = record(start_station_id=STRING, hour_start=TIME)
-DEPARTURE_COUNT_TABLE = TableSpec(
-    "departure_counts",
-    record(_STATION_HOUR, departures=LONG, ebike_departures=LONG),
-    made_by="stream departures",
-    key=tuple(_STATION_HOUR.names),
-    partition_time="hour_start",
-)
-DEPARTURE_LOG_TABLE = TableSpec(
-    "departure_log",
-    record(_STATION_HOUR, ride_id=STRING, is_ebike=BOOLEAN),
-    made_by="stream departures",
-    partition_time="hour_start",
-    cluster_by=("hour_start", "start_station_id"),
-    batched=True,
-)
-
 
 def stream_archives(store: Store, archives: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Merge archives into the trip table as they land. One that arrives late never overwrites a newer one."""
+    """Stage and merge archives as they land. One that arrives late never overwrites a newer one."""
     store.table(TRIP_TABLE).create()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load = batch_load("archives", batch_id)
-        merge_trips(store, read_archives(store, batch, load), ARCHIVE_DELIVERY, load)
+        ingest_archives(store, batch, batch_load("archives", batch_id))
 
     return start_stream(store, "archives", archives, handle, every)
 
@@ -96,8 +74,8 @@ def stream_features(
 def _logged_around(log: Table, hours: DataFrame) -> DataFrame:
     """The log from the first to the last of ``hours`` in each month, as filters that let the scan skip files."""
     month = month_label("hour_start")
-    spans = aggregate(hours, [month], "string(min(hour_start))", "string(max(hour_start))").collect()
-    within = [f"hour_start BETWEEN timestamp_ntz '{first}' AND timestamp_ntz '{last}'" for _, first, last in spans]
+    spans = aggregate(hours, [month], "min(hour_no)", "max(hour_no)").collect()
+    within = [f"hour_no BETWEEN {first} AND {last}" for _, first, last in spans]
     return log.read([label for label, _, _ in spans]).where(" OR ".join(within) or "false")
 
 
@@ -109,20 +87,21 @@ def stream_departures(store: Store, trips: DataFrame, every: str | None = None)
     """
     log, counts = store.table(DEPARTURE_LOG_TABLE), store.table(DEPARTURE_COUNT_TABLE)
     counts.create()
-    station_hour = _STATION_HOUR.names
+    station_hour = STATION_HOUR.names
 
     def distinct_rides(departures: DataFrame) -> DataFrame:
-        return aggregate(departures, [*station_hour, "ride_id"], "bool_or(is_ebike) AS is_ebike")
+        return aggregate(departures, [*station_hour, "hour_no", "ride_id"], "bool_or(is_ebike) AS is_ebike")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _, touched = run_together(
             store.spark,
             lambda: log.append_batch(distinct_rides(batch), batch_id),
-            lambda: materialize(batch.select(station_hour).distinct()),
+            lambda: materialize(batch.select(*station_hour, "hour_no").distinct()),
         )
         rides = distinct_rides(_logged_around(log, touched).join(touched, station_hour, "left_semi"))
         recounted = aggregate(rides, station_hour, "count(*) AS departures", "count_if(is_ebike) AS ebike_departures")
         counts.upsert(recounted)
 
-    departures = trips.withColumns({"hour_start": hour_start("started_at"), **rider_flags()})
+    hours = {"hour_start": hour_start("started_at"), "hour_no": hour_number("started_at")}
+    departures = trips.withColumns(hours | rider_flags())
     return start_stream(store, "departures", departures.select(log.spec.schema.names).dropna(), handle, every)

@@ -3,33 +3,46 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spokeline.execution import checkpoint, materialize
+from spokeline.execution import materialize
+from spokeline.functions.clock import hour_number, month_label
 from spokeline.operators.grouping import aggregate
-from spokeline.operators.weather import with_rain_history
-from spokeline.schemas import BOOLEAN, DOUBLE, STRING, TIME, TableSpec, record
+from spokeline.operators.weather import RECENT_RAIN_ROWS, continue_rain_history
+from spokeline.schemas import RAIN_HISTORY_TABLE, RAIN_READING
 from spokeline.storage.store import Store
 from spokeline.streaming.runner import start_stream
 
-_READING = record(location=STRING, datetime=TIME, precipitation_mm=DOUBLE)
-RAIN_HISTORY_TABLE = TableSpec(
-    "rain_history",
-    record(_READING, is_rainy=BOOLEAN, precip_last_3h=DOUBLE, mins_since_rain=DOUBLE),
-    made_by="stream weather",
-    key=("location", "datetime"),
-    optional=("precipitation_mm",),
-    partition_time="datetime",
-)
+# How far before a batch its sites' last stored rows are looked for at first.
+LOOK_BACK = "INTERVAL 6 HOURS"
 
 
 def stream_rain_history(store: Store, readings: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep each site's rain history current. A late reading also corrects the rows after it."""
+    """Keep each site's rain history current. A late reading also corrects the rows after it.
+
+    A site's state is its last three stored rows before the batch. Older history is read only for a site that is
+    new or was silent for longer than ``LOOK_BACK``.
+    """
     table = store.table(RAIN_HISTORY_TABLE)
     table.create()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = materialize(aggregate(batch, ["location"], "min(datetime) AS changed_from"))
-        earlier = table.read().select(_READING.names).join(batch, list(table.spec.key), "left_anti")
-        series = earlier.unionByName(batch.distinct()).join(changed, "location")
-        table.upsert(checkpoint(with_rain_history(series).where("datetime >= changed_from")))
+        earliest = changed.selectExpr(f"min(changed_from) - {LOOK_BACK} AS time")
+        month, since = earliest.select(month_label("time"), hour_number("time")).first()
+        if since is None:
+            return
+        recent = materialize(table.read(first_month=month).where(f"hour_no >= {since}").join(changed, "location"))
+        state = _last_before_change(recent)
+        silent = materialize(changed.join(state.where(f"rows_back = {RECENT_RAIN_ROWS}"), "location", "left_anti"))
+        if not silent.isEmpty():
+            older = table.read().where(f"hour_no < {since}").join(silent, "location")
+            state = _last_before_change(recent.unionByName(older))
+        later = recent.where("datetime >= changed_from").join(batch, ["location", "datetime"], "left_anti")
+        series = later.select(RAIN_READING.names).unionByName(batch.distinct())
+        table.upsert(materialize(continue_rain_history(state, series)).withColumn("hour_no", hour_number("datetime")))
+
+    return start_stream(store, "weather", readings.select(RAIN_READING.names), handle, every)
+
 
-    return start_stream(store, "weather", readings.select(_READING.names), handle, every)
+def _last_before_change(stored: DataFrame) -> DataFrame:
+    rows_back = "row_number() OVER (PARTITION BY location ORDER BY datetime DESC) AS rows_back"
+    return stored.where("datetime < changed_from").selectExpr("*", rows_back).where(f"rows_back <= {RECENT_RAIN_ROWS}")

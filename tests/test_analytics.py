@@ -20,7 +20,8 @@ SORTED_DURATIONS = """
     WHERE start_station_id IS NOT NULL AND seconds IS NOT NULL
     GROUP BY ALL"""
 DEPARTURES_BY_SLOT = """
-    SELECT short_name, 4 * (isodow(started_at) // 6) + least(greatest(hour(started_at) - 1, 0) // 5, 3) AS slot, count(*)
+    SELECT short_name, 4 * (isodow(started_at) // 6) + least(greatest(hour(started_at) - 1, 0) // 5, 3) AS slot,
+           count(*)
     FROM trips JOIN stations ON short_name = start_station_id
     WHERE started_at IS NOT NULL
     GROUP BY ALL"""

@@ -1,19 +1,56 @@
 """The command line, on made-up raw files."""
 
 import json
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from spokeline.cli import main
-from tests.support import assert_same_rows, data_dir, expected_rows, trip, trip_csv, weather_document, zipped
+from spokeline.jobs import training
+from spokeline.learning.boosting import BoostingParams
+from spokeline.learning.duration_model import DurationModel
+from spokeline.learning.encoding import CategoryCodes
+from spokeline.schemas import FEATURE, FEATURE_TABLE, POINT_REQUEST
+from spokeline.sources.landed import LANDED_TABLES
+from spokeline.storage.store import Store
+from tests.support import (
+    archive,
+    as_table,
+    assert_same_rows,
+    at,
+    data_dir,
+    expected_rows,
+    trip,
+    values,
+    weather_document,
+)
 
+SETTINGS = "--learn-rate", "0.5", "--max-tree-depth", "2", "--max-trees", "4", "--no-early-stop"
 
-def test_from_raw_files_to_the_feature_table(spark, tmp_path):
+
+def run_on(store: Store, *arguments: str) -> None:
+    main([*arguments, "--store", store.root.path])
+
+
+@pytest.fixture(scope="module")
+def trained(spark, tmp_path_factory):
+    """A store with the model ``quick``, which is trained without tuning and on saved zone codes."""
+    store = Store(spark, str(tmp_path_factory.mktemp("by_hand")))
+    rows = expected_rows("build_trip_features", data_dir("sf0.001"))
+    store.table(FEATURE_TABLE).overwrite(spark.createDataFrame(rows, FEATURE))
+    run_on(store, "encode-zones")
+    with mock.patch.object(training, "tune", None), mock.patch.object(CategoryCodes, "learn", None):
+        run_on(store, "train", "--model", "quick", "--saved-codes", *SETTINGS)
+    return store
+
+
+def test_from_raw_files_to_the_feature_table(spark, tmp_path, caplog):
     stations = [
         {"short_name": "1.10", "lat": 40.689167, "lon": -74.044444},
         {"short_name": "2.20", "lat": 40.7, "lon": -74},
     ]
-    (tmp_path / "202507-rides.zip").write_bytes(zipped({"rides.csv": trip_csv(trip("A", "2025-07-04 08:10"))}))
+    (tmp_path / "202507-rides.zip").write_bytes(archive(trip("A", "2025-07-04 08:10")))
     (tmp_path / "stations.json").write_text(json.dumps({"data": {"stations": stations}}))
     (tmp_path / "weather.json").write_text(weather_document("harbour", ["2025-07-04T08:00"], [0.4]))
 
@@ -25,6 +62,9 @@ def test_from_raw_files_to_the_feature_table(spark, tmp_path):
     run("refresh-weather", "--files", f"{tmp_path}/weather.json")
     with pytest.raises(SystemExit, match="made by refresh-holidays"):
         run("backfill-features", "--grid", "world")
+    run("refresh-holidays", "--years", "2024")
+    run("backfill-features")
+    assert "no day of 2025-07 counts as a holiday; run refresh-holidays" in caplog.text
     run("refresh-holidays", "--years", "2025")
     run("backfill-features")
     with pytest.raises(SystemExit, match="2025-08 does not exist; it is made by ingest-trips"):
@@ -35,6 +75,68 @@ def test_from_raw_files_to_the_feature_table(spark, tmp_path):
     rows = spark.sql("SELECT ride_id, is_holiday, is_raining, origin_h3_r9, month_label FROM from_files.features")
     assert rows.collect() == [("A", True, True, "892a1072b5bffff", "2025-07")]
 
+    (tmp_path / "202507-late.zip").write_bytes(archive(trip("B", "2025-07-04 08:20")))
+    (tmp_path / "202508-late.zip").write_bytes(archive(trip("C", "2025-08-04 08:20")))
+    run("update-features", "--files", f"{tmp_path}/*-late.zip")
+    with pytest.raises(SystemExit, match="the weather of 2025-08 does not exist; it is made by refresh-weather"):
+        run("backfill-features")
+    run("compact")
+    assert values(spark.table("from_files.features_base"), "ride_id") == ["A", "B"]
+    run("revise-weather")
+    revision = spark.table("from_files.weather_revision")
+    assert values(revision, "status", "rows_after") == [("rebuilt", 2), ("stopped", 0)]
+
+
+def test_a_model_keeps_its_chosen_settings_and_is_evaluated_without_training(spark, trained):
+    model = training.saved_model(trained, "quick")
+    assert model.params == BoostingParams(learn_rate=0.5, max_tree_depth=2, max_trees=4, min_progress=None)
+    assert_same_rows(model.codes.table, training.saved_zone_codes(trained).table)
+    with mock.patch.object(DurationModel, "fit", None):
+        run_on(trained, "evaluate", "--model", "quick")
+        with pytest.raises(SystemExit, match="other does not exist; it is made by train"):
+            run_on(trained, "evaluate", "--model", "other")
+
+    later = Store.open(spark.newSession(), trained.root.path, "next_day").spark
+    (tested,) = later.table("next_day.quick_evaluation").where("split = 'test'").collect()
+    assert later.table("next_day.quick_log_metrics").first().mean_absolute_error == pytest.approx(tested.mae)
+    assert later.table("next_day.quick_original_scale_metrics").first().rmse_log == pytest.approx(tested.rmse)
+    assert sum(values(later.table("next_day.quick_errors_by_trip_length"), "num_trips")) == tested.scored_rows
+
+
+def test_published_views_can_be_queried_by_a_later_command(trained, capsys):
+    run_on(trained, "publish-views")
+    run_on(trained, "sql", "SELECT max(year(started_at)) FROM train", "--database", "by_command")
+    assert "|2025 " in capsys.readouterr().out
+
+
+def test_scoring_reports_dates_outside_the_holiday_calendar(trained):
+    for job in (["refresh-stations"], ["refresh-holidays", "--years", "2025"], ["score", "--model", "quick"]):
+        run_on(trained, *job, "--data", data_dir("sf0.001"))
+    assert set(values(trained.report("months_without_holidays", "score"), "left(month_label, 4)")) == {"2026"}
+
+
+def test_points_are_scored_in_any_year_without_stations(trained, tmp_path):
+    here, there, christmas = (40.7, -74.0), (40.8, -73.9), at("2031-12-25 08:30")
+    requests = [
+        *[(1, *here, *there, christmas, True, None, 7)] * 2,
+        # The first of January 2028 is a Saturday, so it is observed in the year before.
+        (2, *here, *here, at("2027-12-31 08:00"), True, True, None),
+        (3, *here, -33.9, 151.2, at("2031-12-26 07:00"), True, True, 7),
+        (4, None, -74.0, *there, christmas, True, True, 7),
+        (5, *here, 1e300, 0.0, christmas, True, True, 7),
+        (6, *here, *there, None, True, True, 7),
+    ]
+    forecasts = [(7, christmas, weather_document(None, ["2031-12-25T08:00"], [0])), (8, christmas, "cut off")]
+    pq.write_table(as_table(requests, POINT_REQUEST), tmp_path / "requests")
+    pq.write_table(as_table(forecasts, LANDED_TABLES["weather_forecasts"][0]), tmp_path / "weather_forecasts.parquet")
+    run_on(trained, "score-points", "--model", "quick", "--requests", f"{tmp_path}/requests", "--data", str(tmp_path))
+
+    scored = trained.report("point_answers", "score-points")
+    answers = values(scored, "request_id", "is_holiday", "predicted_seconds > 0")
+    assert answers == [(1, True, True), (2, True, None), (3, False, True)]
+    reasons = values(trained.rejected("point_requests"), "request_id", "reason")
+    assert reasons == [(4, "missing_start"), (5, "not_a_position"), (6, "missing_time")]
+
 
 def test_a_named_query_is_kept_as_a_report(store):
     main(["query", "station_directory", "--store", store.root.path, "--data", data_dir("sf0.001")])

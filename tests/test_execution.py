@@ -4,6 +4,8 @@ import pytest
 
 from spokeline import execution
 from spokeline.files import Location
+from spokeline.schemas import TRIP_TABLE
+from spokeline.storage.store import Store
 
 
 def session(master: str, folder: str | None) -> mock.Mock:
@@ -45,6 +47,14 @@ def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
     assert not any(table.exists() for table in inside)
 
 
+def test_a_scratch_store_leaves_no_database_behind_its_scope(spark):
+    with execution.scratch_scope(spark):
+        store = Store.scratch(spark)
+        store.table(TRIP_TABLE).create()
+        assert spark.catalog.databaseExists(store.database)
+    assert not spark.catalog.databaseExists(store.database)
+
+
 def test_run_together_keeps_order_and_raises_failures(spark):
     assert execution.run_together(spark, spark.range(5).count, spark.range(2).count) == [5, 2]
     with pytest.raises(ZeroDivisionError):

@@ -4,13 +4,13 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from spokeline.jobs.features import builder_from_landed, landed_features
+from spokeline.jobs.features import account_for_trips, builder_from_landed, landed_features
 from spokeline.operators.datasets import split_by_year
-from spokeline.operators.features import row_funnel
+from spokeline.operators.features import kept_features, row_funnel
 from spokeline.operators.trips import clean_trips
 from spokeline.schemas import DELIVERED_TRIP, FEATURE
 from spokeline.sources.landed import Landed
-from tests.support import data_dir, frame, small_builder, trip, values
+from tests.support import assert_same_rows, data_dir, frame, small_builder, trip, values
 
 
 def physical_plan(rows, capsys) -> str:
@@ -18,7 +18,7 @@ def physical_plan(rows, capsys) -> str:
     return capsys.readouterr().out
 
 
-def test_every_trip_is_either_kept_or_rejected_with_its_reason(spark):
+def test_every_trip_is_either_kept_or_rejected_with_its_reason(spark, store):
     trips = frame(
         spark,
         [
@@ -46,8 +46,14 @@ def test_every_trip_is_either_kept_or_rejected_with_its_reason(spark):
         ("no weather", "no_weather_in_source_month"),
         ("other month", "no_weather_in_source_month"),
     ]
-    funnel = row_funnel(trips, builder.rejected(trips))
+    funnel = row_funnel(builder.classified(trips))
     assert sorted(funnel.collect()) == [("2025-01", 7, 6, 5, 4, 1, 3), ("2025-02", 1, 1, 1, 0, 1, 0)]
+    assert_same_rows(kept_features(builder.classified(trips)), builder.features(trips))
+
+    twice = trips.union(trips)
+    account_for_trips(store, builder, twice, load="twice")
+    assert_same_rows(store.rejected("features").drop("load"), builder.rejected(twice))
+    assert_same_rows(store.report("feature_funnel", "backfill-features"), row_funnel(builder.classified(twice)))
 
 
 def test_a_reading_between_two_hours_does_not_double_a_trip(spark):

@@ -9,12 +9,13 @@ from spokeline import schemas
 from spokeline.errors import MissingInputError
 from spokeline.jobs import features as feature_jobs
 from spokeline.jobs.holidays import refresh_holidays
-from spokeline.jobs.stations import load_station_csv, refresh_stations
-from spokeline.jobs.trips import apply_corrections, ingest_trips, merge_trips, stage_trips
+from spokeline.jobs.stations import load_station_csv, refresh_stations, stored_stations
+from spokeline.jobs.trips import apply_corrections, archive_load, ingest_trips, merge_trips, stage_trips
 from spokeline.jobs.weather import refresh_weather, staged_weather
 from spokeline.operators.holidays import new_york_rules
 from spokeline.storage.tables import Table
 from tests.support import (
+    archive,
     archive_table,
     at,
     document_table,
@@ -22,19 +23,13 @@ from tests.support import (
     small_builder,
     stopping,
     trip,
-    trip_csv,
     values,
     weather_document,
-    zipped,
 )
 
 MONTHS = ["2025-01", "2025-02", "2025-03"]
 
 
-def archive(*trips: dict) -> bytes:
-    return zipped({"rides.csv": trip_csv(*trips)})
-
-
 def feed(*stations: tuple) -> str:
     return json.dumps({"data": {"stations": [dict(zip(schemas.STATION.names, station)) for station in stations]}})
 
@@ -51,20 +46,31 @@ def test_months_can_be_ingested_in_any_order_and_again(spark, store):
         assert values(stored, "ride_id", "source_month") == [("A", "2025-02"), ("B", "2025-01")]
 
     assert values(store.staged(schemas.STAGED_TRIPS).read(), "ride_id") == ["A", "A", "B", "B", "C", "C"]
-    rejected = store.rejected("trips").where("load = '2025-01_2025-01'")
+    rejected = store.rejected("trips").where(f"load = '{archive_load(january)}'")
     assert values(rejected, "ride_id", "reason") == [("C", "conflicting"), ("C", "conflicting"), ("D", "no_station")]
     assert set(values(store.rejected("archives"), "archive_id", "reason")) == {(1, "unpublished")}
 
 
+def test_every_delivery_of_a_month_reaches_its_features_and_keeps_its_rejects(spark, store):
+    for first_id, rides in ((2, "C"), (1, "AX"), (1, "AB")):
+        ingest_trips(store, archive_table(spark, archive(*map(trip, rides), trip(None)), first_id=first_id))
+    apply_corrections(store, archive_table(spark, archive(trip("D")), first_id=3))
+    feature_jobs.backfill_features(store, small_builder(spark), store.staged(schemas.STAGED_TRIPS).read(), MONTHS[:1])
+    assert values(store.table(schemas.FEATURE_TABLE).read(), "ride_id") == ["A", "B", "C", "D"]
+    assert values(store.rejected("trips"), "archive_id") == [1, 2]
+
+
 def test_restaging_a_month_without_usable_rows_empties_it(spark, store):
     stage_trips(store, frame(spark, [trip("A")], schemas.DELIVERED_TRIP))
     stage_trips(store, frame(spark, [trip("A", start_station_id=None)], schemas.DELIVERED_TRIP))
     assert store.staged(schemas.STAGED_TRIPS).read(["2025-01"]).count() == 0
 
 
-def test_corrections_always_win_and_leave_other_rides_alone(spark, store):
+def test_corrections_always_win_leave_other_rides_alone_and_keep_their_report_across_a_stop(spark, store):
     merge_trips(store, frame(spark, [trip("A", source_month="2026-03"), trip("B"), trip("C")], schemas.DELIVERED_TRIP))
     corrections = archive_table(spark, archive(trip("A", "2025-02-10 08:00"), trip("B"), trip("D")))
+    with stopping(Table, "upsert", after=Table.upsert):
+        apply_corrections(store, corrections)
     assert sorted(apply_corrections(store, corrections).collect()) == [
         ("A", "updated", "2025-01", "2025-02"),
         ("B", "unchanged", "2025-01", "2025-01"),
@@ -81,11 +87,15 @@ def test_the_snapshot_is_the_newest_feed_with_stations_and_the_table_keeps_all(s
     refresh_stations(store, document_table(spark, "station_feeds", older, newer, feed()), known)
     assert values(store.rejected("feed_stations"), "reason") == ["conflicting", "conflicting", "no_position"]
     refresh_stations(store, document_table(spark, "station_feeds", "cut off", first_id=9), known)
+    refresh_stations(store, document_table(spark, "station_feeds", older), known)
 
     assert values(store.staged(schemas.STAGED_STATIONS).read(), "short_name", "lat") == [("1", 1.5)]
-    stored = store.table(schemas.STATION_TABLE).read()
+    stored = stored_stations(store)
     assert values(stored, "short_name", "name") == [("1", None), ("2", "Closed"), ("9", "Retired")]
     assert values(store.rejected("station_feeds"), "feed_id") == [9]
+    assert store.rejected("feed_stations").count() == 3
+    store.table(schemas.STATION_TABLE).compact()
+    assert values(stored_stations(store), "short_name", "lat") == [("1", 1.5), ("2", 2), ("9", 9)]
 
 
 def test_load_station_csv(store, tmp_path):
@@ -94,7 +104,7 @@ def test_load_station_csv(store, tmp_path):
         load_station_csv(store, str(path))
     path.write_text("lat,lon,short_name\n40.7,-74,1990.10\n40.8,-74,\n")
     load_station_csv(store, str(path))
-    assert store.table(schemas.STATION_TABLE).read().collect() == [("1990.10", None, 40.7, -74)]
+    assert stored_stations(store).collect() == [("1990.10", None, 40.7, -74)]
     assert values(store.rejected("file_stations"), "reason") == ["no_short_name"]
 
 

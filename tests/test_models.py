@@ -10,16 +10,17 @@ from spokeline.jobs import training
 from spokeline.jobs.features import landed_features
 from spokeline.jobs.scoring import RequestDesk, score_requests
 from spokeline.learning import baselines, evaluation
+from spokeline.learning.binning import training_set
 from spokeline.learning.boosting import BoostingParams
 from spokeline.learning.duration_model import DurationModel
 from spokeline.operators.datasets import STRATA, split_by_year
 from spokeline.operators.holidays import holiday_calendar
 from spokeline.plans import models
-from spokeline.schemas import LABEL, MODEL_FEATURES, PREDICTION
+from spokeline.schemas import ANSWER_TABLE, CATEGORY_FEATURES, LABEL, MODEL_FEATURES, PREDICTION
 from spokeline.sources.landed import Landed
 from spokeline.storage.store import Store
 from spokeline.storage.tables import Table
-from spokeline.streaming.requests import ANSWER_TABLE, stream_answers
+from spokeline.streaming.requests import stream_answers
 from tests.support import assert_same_rows, data_dir, expected_rows, stopping, values
 
 
@@ -137,6 +138,21 @@ def test_a_saved_model_replaces_the_earlier_one_and_scores_unseen_zones(spark, m
     assert np.isfinite(reloaded[PREDICTION].to_numpy()).all()
 
 
+def test_each_of_many_zones_stands_alone_and_so_does_the_unseen_one(spark):
+    constants = (f"0D AS {name}" for name in MODEL_FEATURES if name not in CATEGORY_FEATURES)
+    zones = "format_string('8:%03d', id % 500) AS origin_h3_r8", "'8:0' AS dest_h3_r8"
+    rows = spark.range(5000).selectExpr(f"5D + id % 2 AS {LABEL}", *zones, *constants)
+    model = DurationModel.fit(rows, BoostingParams(learn_rate=1, max_tree_depth=1, max_trees=3, min_progress=None))
+    assert len(model.ensemble.trees) == 3
+    assert model.predict(rows).selectExpr(evaluation.MAE).first()[0] < 1e-6
+
+    origins = model.codes.table.where("feature = 'origin_h3_r8'")
+    assert values(origins, "code") == values(origins, "place") == list(range(501))
+    assert model.codes.unseen["origin_h3_r8"] == (500, 250)
+    with training_set(model.codes.apply(rows), ["origin_h3_r8_place", "hour"], LABEL, 4, model.codes.sizes()) as binned:
+        assert list(np.searchsorted(binned.edges[0], range(501))) == list(range(501))
+
+
 def test_penalised_leaves(spark, features):
     leaves = models.train_regularized_model(spark, data_dir("sf0.01")).toPandas().sort_values("tree_id")
     shrunk = np.sign(leaves.residual_sum) * np.maximum(abs(leaves.residual_sum) - 2, 0)

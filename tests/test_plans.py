@@ -9,9 +9,11 @@ from spokeline.plans import features, ingestion, sql, streams
 from spokeline.plans.catalogue import named_queries
 from spokeline.schemas import DELIVERED_TRIP, FEATURE, STATION
 from tests import brute_force
+from tests.event_log import recording
 from tests.support import as_table, assert_same_rows, expected_rows, run_sql
 
 STATED_IN_SQL = {name: plan for name, plan in named_queries().items() if name in sql.names()}
+TRIP_SCANS = {"build_trip_features": 2, "backfill_feature_store": 1, "feature_row_funnel": 1}
 PLAIN_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.enabled": "false",
@@ -30,11 +32,13 @@ def archived_rides(dirty_dir):
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_plan_equals_its_sql_and_compares_no_pairs_of_rows(spark, dirty_dir, capsys, name):
-    result = STATED_IN_SQL[name](spark, dirty_dir)
-    assert_same_rows(result, expected_rows(name, dirty_dir))
-    result.explain()
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", capsys.readouterr().out)
+def test_plan_equals_its_sql_and_compares_no_pairs_of_rows(spark, dirty_dir, name):
+    with recording(spark) as activity:
+        assert_same_rows(STATED_IN_SQL[name](spark, dirty_dir), expected_rows(name, dirty_dir))
+    assert activity.scans(dirty_dir) or name.startswith("stream_")
+    assert not any(re.search("Cartesian|NestedLoop|BatchEvalPython", node["nodeName"]) for node in activity.nodes())
+    if name in TRIP_SCANS:
+        assert activity.scans("/trips.parquet") == TRIP_SCANS[name]
 
 
 @pytest.mark.parametrize("name", ["build_trip_features", "request_weather_asof", "stage_monthly_trips"])

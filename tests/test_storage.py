@@ -1,14 +1,18 @@
 import itertools
-from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 
 from spokeline.errors import MissingInputError, SchemaError, UnfinishedMergeError
+from spokeline.files import Location
+from spokeline.functions.clock import month_range
 from spokeline.schemas import DELIVERED_TRIP, STAGED_TRIPS, STATION, STATION_TABLE, TRIP, TRIP_TABLE
+from spokeline.storage import tables
+from spokeline.storage.changes import Changes
 from spokeline.storage.store import Store
-from spokeline.storage.tables import Table
+from spokeline.storage.tables import MONTH, Table
 from tests.dirty_tables import AWKWARD_TEXTS
+from tests.event_log import recording
 from tests.support import BOM, assert_same_rows, frame, stopping, trip, values
 
 JANUARY, FEBRUARY, MARCH = "2025-01-10 08:00", "2025-02-10 08:00", "2025-03-10 08:00"
@@ -29,7 +33,7 @@ def test_create_declares_a_partitioned_catalog_table(spark, store):
         table.read()
     table.create()
     table.create()
-    assert [column.name for column in spark.catalog.listColumns(table.name) if column.isPartition] == ["month_label"]
+    assert [column.name for column in spark.catalog.listColumns(table.base_name) if column.isPartition] == [MONTH]
     assert table.read().collect() == []
 
 
@@ -52,17 +56,45 @@ def test_upsert_takes_nulls_inserts_and_deletes_nothing(spark, store):
     table.upsert(frame(spark, [("1.10", "Old", 1.0, 1.0), ("2", "Stays", 2.0, 2.0)], STATION))
     for _ in range(2):
         table.upsert(frame(spark, [("1.10", None, 3.0, 3.0), *[("1.1", "New", 4.0, 4.0)] * 2], STATION))
-        assert sorted(table.read().collect()) == [("1.1", "New", 4, 4), ("1.10", None, 3, 3), ("2", "Stays", 2, 2)]
+        stored = values(table.read(), *STATION.names)
+        assert stored == [("1.1", "New", 4, 4), ("1.10", None, 3, 3), ("2", "Stays", 2, 2)]
 
 
-def test_upsert_moves_a_ride_between_months_and_rewrites_no_other(store, trips, tmp_path):
+def test_upsert_moves_a_ride_between_months_and_rewrites_no_other(spark, store, trips, tmp_path):
     table, march = store.table(TRIP_TABLE), tmp_path / "store/tables/trips/month_label=2025-03"
     table.upsert(trips(trip("A", JANUARY), trip("B", FEBRUARY), trip("C", MARCH)))
     before = files(march)
     table.upsert(trips(trip("A", FEBRUARY)))
-    assert values(table.read(), "ride_id", "month(started_at)") == [("A", 2), ("B", 2), ("C", 3)]
+    for _ in range(2):
+        assert values(spark.table(table.name), "ride_id", "month(started_at)") == [("A", 2), ("B", 2), ("C", 3)]
+        assert values(table.read(["2025-01", "2025-03"]), "ride_id") == ["C"]
+        table.compact()
     assert files(march) == before
-    assert files(tmp_path / "store/pending") == []
+    assert files(tmp_path / "store/pending") == files(tmp_path / "store/tables/trips_changes") == []
+
+
+def test_scattered_corrections_cost_only_their_own_rows_and_compaction_writes_a_month_once(spark, store, trips):
+    table, starts = store.table(TRIP_TABLE), [f"{month}-10 08:00" for month in month_range("2025-01", "2026-04")]
+    table.upsert(trips(*(trip(f"{start} {n}", start) for start in starts for n in range(100))))
+    with recording(spark) as merge:
+        table.upsert(trips(*(trip(f"{start} 0", start, member_casual="casual") for start in starts)))
+    assert (merge.rows_read(), merge.rows_written()) == (0, 16)
+    assert table.read().where("member_casual = 'casual'").count() == 16
+
+    table.upsert(trips(*(trip(f"{start} 0", start) for start in starts[2:])))
+    with recording(spark) as compaction:
+        table.compact()
+    assert compaction.rows_written() == 2 * 100 + 2 * 16
+    assert values(table.read().groupBy("member_casual").count(), "count") == [2, 1598]
+
+
+def test_each_merge_keeps_its_own_rule_of_precedence(spark, store, trips):
+    table = store.table(TRIP_TABLE)
+    table.upsert(trips(trip("A", FEBRUARY), trip("B", FEBRUARY)))
+    table.upsert(trips(trip("A", MARCH), trip("B", JANUARY)), newer_by=["source_month"])
+    table.upsert(trips(trip("A", JANUARY)))
+    reopened = Store.open(spark.newSession(), store.root.path, "with_changes").spark.table("with_changes.trips")
+    assert values(reopened, "ride_id", "source_month") == [("A", "2025-01"), ("B", "2025-02")]
 
 
 def test_merging_a_batch_again_rewrites_nothing(store, trips, tmp_path):
@@ -70,6 +102,7 @@ def test_merging_a_batch_again_rewrites_nothing(store, trips, tmp_path):
     table.upsert(batch)
     before = files(tmp_path / "store/tables")
     table.upsert(batch)
+    table.compact()
     assert files(tmp_path / "store/tables") == before
 
 
@@ -94,16 +127,13 @@ def test_bad_batches_fail_and_leave_the_table_as_it_was(store, trips):
     assert values(table.read(), "ride_id") == ["A"]
 
 
-def test_a_stop_in_the_middle_of_a_merge_loses_no_row(store, trips, tmp_path):
+@pytest.mark.parametrize("owner, step", [(Table, "_empty"), (Changes, "clear"), (Location, "move_data_into")])
+def test_a_stop_in_the_middle_of_a_merge_loses_no_row(store, trips, owner, step):
     table = store.table(TRIP_TABLE)
     table.upsert(trips(trip("A", JANUARY), trip("B", JANUARY)))
-
-    def lose_january(*_):
-        for file in files(tmp_path / "store/tables/trips/month_label=2025-01"):
-            file.unlink()
-
-    with stopping(Table, "_insert", after=lose_january):
-        table.upsert(trips(trip("A", FEBRUARY)))
+    table.upsert(trips(trip("A", FEBRUARY)))
+    with stopping(owner, step, after=getattr(owner, step)):
+        table.compact()
     with pytest.raises(UnfinishedMergeError):
         table.read()
 
@@ -121,12 +151,14 @@ def test_replace_months_clears_a_month_without_rows_and_touches_no_other(store,
     assert values(table.read(), "ride_id") == ["E"]
 
 
-def test_a_replayed_micro_batch_replaces_its_own_rows(store, trips):
-    table = store.table(replace(TRIP_TABLE, batched=True))
-    for batch_id in (0, 1, 1):
+def test_a_replayed_batch_replaces_its_own_rows_and_earlier_ones_are_compacted(store, trips, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_WAITING_BATCHES", 2)
+    table = store.table(TRIP_TABLE)
+    for batch_id in (0, 1, 1, 2, 2, 3, 4):
         table.append_batch(trips(trip("A")), batch_id)
-    assert table.read().count() == 2
-    assert table.read(before_batch=1).count() == 1
+        assert (table.read(before_batch=batch_id).count(), table.read().count()) == (batch_id, batch_id + 1)
+    assert [folder.name for folder in files(tmp_path / "store/tables", "batch_id=*")] == ["batch_id=4"]
+    assert len(files(tmp_path / "store/tables/trips/month_label=2025-01")) == 2
 
 
 def test_staged_csv_reads_back_exactly(store, trips):
@@ -161,6 +193,8 @@ def test_a_published_report_can_be_queried_by_name(spark, store):
     for size in (5, 3):
         store.publish("numbers", spark.range(size).selectExpr("-id AS number"), "number")
     assert [row.number for row in spark.sql("SELECT * FROM numbers").collect()] == [-2, -1, 0]
+    assert spark.newSession().table(f"{store.database}.numbers").count() == 3
+    assert Store.open(spark.newSession(), store.root.path, "later").spark.table("later.numbers").count() == 3
 
 
 def test_a_named_run_does_each_step_once(store):

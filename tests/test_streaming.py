@@ -1,15 +1,28 @@
 """Each stream gets shuffled rows one file at a time, and is stopped between a write and its acknowledgement."""
 
+from datetime import timedelta
+
+import pyarrow.parquet as pq
 import pytest
 
 from spokeline.jobs.features import builder_from_landed
-from spokeline.schemas import DELIVERED_TRIP, TRIP_TABLE
+from spokeline.operators.weather import with_rain_history
+from spokeline.schemas import (
+    DELIVERED_TRIP,
+    DEPARTURE_COUNT_TABLE,
+    LIVE_FEATURE_TABLE,
+    RAIN_HISTORY_TABLE,
+    RAIN_READING,
+    STAGED_TRIPS,
+    TRIP_TABLE,
+)
 from spokeline.sources.landed import Landed
 from spokeline.storage.tables import Table
 from spokeline.streaming import trips, weather
 from tests import brute_force
 from tests.dirty_tables import FILES_PER_TABLE
-from tests.support import as_table, assert_same_rows, expected_rows, frame, stopping, trip, values
+from tests.event_log import recording
+from tests.support import as_table, assert_same_rows, at, expected_rows, frame, stopping, trip, values
 
 
 @pytest.fixture
@@ -35,6 +48,8 @@ def test_archives(store, landed, dirty_dir):
     expected = brute_force.merged(readable, DELIVERED_TRIP.names)
     assert_same_rows(stored_rides(store), as_table(expected.values(), DELIVERED_TRIP))
     assert store.rejected("archives").count() == landed["trip_archives"].count() - len(readable)
+    with_stations = [row for batch in readable for row in batch if row["start_station_id"] and row["end_station_id"]]
+    assert store.staged(STAGED_TRIPS).read().count() == len(with_stations)
 
 
 def test_trip_rows(store, landed, dirty_dir):
@@ -47,19 +62,19 @@ def test_features(store, landed, dirty_dir):
     builder = builder_from_landed(landed)
     run_with_a_stop(lambda: trips.stream_features(store, landed.stream("trips", 1), builder), "append_batch")
     expected = expected_rows("build_trip_features", dirty_dir)
-    assert_same_rows(store.table(trips.LIVE_FEATURE_TABLE).read(), expected)
+    assert_same_rows(store.table(LIVE_FEATURE_TABLE).read(), expected)
     assert store.rejected("features").count() == landed["trips"].count() - expected.num_rows
 
 
 def test_departures(store, landed, dirty_dir):
     run_with_a_stop(lambda: trips.stream_departures(store, landed.stream("trips", 1)), "append_batch")
-    counts = store.table(trips.DEPARTURE_COUNT_TABLE).read()
+    counts = store.table(DEPARTURE_COUNT_TABLE).read()
     assert_same_rows(counts, expected_rows("stream_station_departures", dirty_dir))
 
 
 def test_rain_history(store, landed, dirty_dir):
     run_with_a_stop(lambda: weather.stream_rain_history(store, landed.stream("weather_hours", 1)), "upsert")
-    history = store.table(weather.RAIN_HISTORY_TABLE).read()
+    history = store.table(RAIN_HISTORY_TABLE).read().drop("hour_no")
     assert_same_rows(history, expected_rows("weather_rolling_features", dirty_dir))
 
 
@@ -77,4 +92,46 @@ def test_a_running_stream_picks_up_files_that_land_later(spark, store, tmp_path)
         stream.processAllAvailable()
     finally:
         stream.stop()
-    assert values(store.table(trips.DEPARTURE_COUNT_TABLE).read(), "departures", "ebike_departures") == [(2, 1)]
+    assert values(store.table(DEPARTURE_COUNT_TABLE).read(), "departures", "ebike_departures") == [(2, 1)]
+
+
+def rows_read_per_batch(spark, folder, schema, batches, start) -> list[int]:
+    folder.mkdir()
+    counts = []
+    for number, batch in enumerate(batches):
+        pq.write_table(as_table(batch, schema), folder / f"{number}.parquet")
+        with recording(spark) as activity:
+            start(spark.readStream.schema(schema).parquet(str(folder))).awaitTermination()
+        counts.append(activity.rows_read())
+    return counts
+
+
+def test_a_batch_of_trip_rows_reads_no_stored_rides(spark, store, tmp_path):
+    batches = [[trip(str(number * 90 + n)) for n in range(100)] for number in range(30)]
+    counts = rows_read_per_batch(
+        spark, tmp_path / "in", DELIVERED_TRIP, batches, lambda rows: trips.stream_trip_rows(store, rows)
+    )
+    assert max(counts) == counts[0] <= 200
+    assert stored_rides(store).count() == 30 * 90 + 10
+
+
+def test_departures_are_recounted_from_their_own_hours_alone(spark, store, tmp_path):
+    batches = [[trip(str(n), f"2025-01-10 0{hour}:00") for n in range(100)] for hour in range(4)]
+    counts = rows_read_per_batch(
+        spark, tmp_path / "in", DELIVERED_TRIP, batches, lambda rows: trips.stream_departures(store, rows)
+    )
+    assert len(set(counts)) == 1
+
+
+def test_a_new_hour_reads_only_the_last_rain_state_of_a_long_series(spark, store, tmp_path):
+    def readings(hours):
+        start, rain = at("2025-01-01"), {("wet", 5): 1.0}
+        return [(site, start + timedelta(hours=n), rain.get((site, n), 0.05)) for site in ("wet", "dry") for n in hours]
+
+    batches = [readings(range(8761)), readings([8761]), readings([8762]), readings([9000]), readings([8990])]
+    counts = rows_read_per_batch(
+        spark, tmp_path / "in", RAIN_READING, batches, lambda rows: weather.stream_rain_history(store, rows)
+    )
+    assert max(counts[1:3]) < len(batches[0]) / 4
+    whole = frame(spark, [row for batch in batches for row in batch], RAIN_READING)
+    assert_same_rows(store.table(RAIN_HISTORY_TABLE).read().drop("hour_no"), with_rain_history(whole))
