@@ -1,7 +1,7 @@
 """Language identification with a bidirectional recurrent network over bytes.
 
 A text is cut into windows, which the network reads side by side, giving every byte a probability for each
-language. A document's probabilities are the mean over all its bytes.
+language. A document's probabilities are the mean over the bytes of all its words.
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.llm import gru
-from spokeline.llm.blocks import BY_WHITE_SPACE, SPACE, enumerate_groups, flat_values, map_texts
+from spokeline.llm.blocks import SPACE, enumerate_groups, flat_values, map_texts
 from spokeline.llm.sampling import bounded_sample
 
 UNDETERMINED = "und"
@@ -24,6 +24,8 @@ WINDOWS_AT_ONCE = 1000
 EXCERPT_BYTES = 1024
 
 _LETTER = r"\p{L}"
+# A translation table that lower-cases A-Z and turns the rest of ASCII, which belongs to no language, into spaces.
+_FOLDED = bytes(code if code > 127 or chr(code).isalpha() else SPACE for code in range(256)).lower()
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class LanguageIdentifier:
             return cls((), None)
         languages = tuple(sorted({row.lang for row in sample}))
         labels = np.array([languages.index(row.lang) for row in sample])
-        folded = [bytes(row.excerpt).translate(BY_WHITE_SPACE) for row in sample]
+        folded = [bytes(row.excerpt).translate(_FOLDED) for row in sample]
         return cls(languages, gru.train(folded, labels, units, steps))
 
     def with_language(self, docs: DataFrame) -> DataFrame:
@@ -89,21 +91,21 @@ class LanguageIdentifier:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores, shares], ["lang", "score", "share"])
 
     def _pooled(self, texts: pa.Array) -> np.ndarray:
-        """Per non-empty text, each language's mean probability and the share of bytes labelled with it."""
+        """Per text with a letter, each language's mean probability and the share of bytes labelled with it."""
         data, borders = flat_values(texts)
-        data = np.frombuffer(data.tobytes().translate(BY_WHITE_SPACE) + bytes(WINDOW_BYTES), np.uint8)
+        data = np.frombuffer(data.tobytes().translate(_FOLDED) + bytes(WINDOW_BYTES), np.uint8)
         window_at = np.lib.stride_tricks.sliding_window_view(data, WINDOW_BYTES)
-        lengths = np.diff(borders)
-        all_owners, places = enumerate_groups(-(-lengths // WINDOW_BYTES))
+        all_owners, places = enumerate_groups(-(-np.diff(borders) // WINDOW_BYTES))
         all_starts = borders[all_owners] + places * WINDOW_BYTES
 
         totals = np.zeros((len(texts), 2, len(self.languages)))
         for first in range(0, len(all_owners), WINDOWS_AT_ONCE):
             owners, starts = (values[first : first + WINDOWS_AT_ONCE] for values in (all_owners, all_starts))
-            inside = np.arange(WINDOW_BYTES)[:, None] < borders[owners + 1] - starts
-            probabilities = self.network.probabilities(np.where(inside.T, window_at[starts], SPACE))
-            chosen = (probabilities == probabilities.max(axis=1, keepdims=True)) & inside[:, None]
-            probabilities *= inside[:, None]
+            inside = np.arange(WINDOW_BYTES) < (borders[owners + 1] - starts)[:, None]
+            windows = np.where(inside, window_at[starts], SPACE)
+            probabilities, in_word = self.network.probabilities(windows), (windows != SPACE).T.copy()[:, None]
+            chosen = (probabilities == probabilities.max(axis=1, keepdims=True)) & in_word
+            probabilities *= in_word
             sums = probabilities.sum(axis=0).T, chosen.view(np.uint8).sum(axis=0, dtype=np.uint16).T
             np.add.at(totals, owners, np.stack(sums, axis=1, dtype=np.float64))
-        return totals / lengths[:, None, None]
+        return totals / totals.sum(axis=2, keepdims=True)
