@@ -71,7 +71,7 @@ class BitCodeIndex:
 
 @dataclass(frozen=True)
 class BitCodes:
-    """Unit vectors as packed ``codes``, with ``corrections``: a scale, an error factor and the part along the centre."""
+    """Packed ``codes`` of unit vectors, and as ``corrections`` their scale, error factor and part along the centre."""
 
     rotation: np.ndarray
     centre: np.ndarray

@@ -105,7 +105,8 @@ class UnigramCounter:
         scores = np.zeros(len(trie.parents), complex)
         for first, end in itertools.pairwise(trie.level_borders.tolist()):
             level = slice(firsts[first], firsts[end])
-            scores[first:end] = np.maximum.reduceat(scores[starts[level]] + gains[level], firsts[first:end] - level.start)
+            options = scores[starts[level]] + gains[level]
+            scores[first:end] = np.maximum.reduceat(options, firsts[first:end] - level.start)
         return scores
 
     def count_texts(self, texts: pa.Array) -> pa.Array:
@@ -118,8 +119,8 @@ class UnigramCounter:
             at_terminals[some] = self.forward_scores(trie)[trie.terminals]
 
         owners, scores = pretokens.value_parent_indices().to_numpy(), at_terminals[coded.indices.to_numpy()]
-        words, tokens, likelihood = (np.bincount(owners, part, len(texts)) for part in (None, -scores.imag, scores.real))
-        totals = [words, tokens.astype(np.int64), likelihood.astype(np.float64)]
+        words, tokens, score = (np.bincount(owners, part, len(texts)) for part in (None, -scores.imag, scores.real))
+        totals = [words, tokens.astype(np.int64), score.astype(np.float64)]
         return pa.StructArray.from_arrays(totals, ["n_pretokens", "n_tokens", "log_probability"])
 
     def _pieces_in(self, trie: Trie) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

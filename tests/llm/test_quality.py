@@ -64,4 +64,5 @@ def test_held_out_labels_are_predicted(spark):
     assert all(row["predicted"] == (row["score"] >= 0.5) for row in found.values())
     held_out = [row for row in sample_rows("labels", "sf0.1") if found[row["doc_id"]]["held_out"]]
     for label in (0, 1):
-        assert np.mean([found[row["doc_id"]]["predicted"] == label for row in held_out if row["quality"] == label]) > 0.9
+        right = [found[row["doc_id"]]["predicted"] == label for row in held_out if row["quality"] == label]
+        assert np.mean(right) > 0.9
