@@ -3,6 +3,8 @@
 import random
 from collections.abc import Iterable, Sequence
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,13 @@ def sample_rows(table: str, scale: str = "sf0.01") -> list[dict]:
     return pq.read_table(f"{data_dir(scale)}/{table}.parquet").to_pylist()
 
 
+def stated_rows(statement: str, table: str, scale: str) -> pa.Table:
+    """The result of DuckDB SQL over one of the sample tables."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir(scale)}/{table}.parquet'")
+        return connection.sql(statement).to_arrow_table()
+
+
 def by_id(rows: DataFrame, key: str = "doc_id") -> dict[int, dict]:
     """The rows by a key that they must not repeat."""
     found = rows.toArrow().to_pylist()

@@ -5,10 +5,10 @@ from datetime import UTC, datetime
 import pytest
 import zstandard
 
-from spokeline.llm import queries
+from spokeline.llm import queries, sql
 from spokeline.llm.warc import read_archives, write_archives
-from tests.llm.support import ODD_TEXTS, by_id, sample_rows
-from tests.support import data_dir, frame, values
+from tests.llm.support import ODD_TEXTS, by_id, sample_rows, stated_rows
+from tests.support import assert_same_rows, data_dir, frame, values
 
 PAGE = "page_id long, url string, html string"
 COLUMNS = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
@@ -65,6 +65,6 @@ def test_too_few_pages_for_a_dictionary_and_null_ids(spark, tmp_path, pages):
     assert values(records, "page_id", "record_type") == [(page[0], "response") for page in pages]
 
 
-def test_the_query_describes_every_page(spark):
-    expected = expected_records([tuple(row.values()) for row in sample_rows("pages", "sf0.1")])
-    assert values(queries.archived_pages(spark, data_dir("sf0.1")), *COLUMNS) == expected
+def test_the_query_equals_its_sql(spark):
+    expected = stated_rows(sql.ARCHIVED_PAGES, "pages", "sf0.1")
+    assert_same_rows(queries.archived_pages(spark, data_dir("sf0.1")), expected)
