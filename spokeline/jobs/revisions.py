@@ -31,10 +31,11 @@ def update_features(store: Store, builder: FeatureBuilder, archives: DataFrame)
     delivered = materialize(ingest_archives(store, archives, load).select("ride_id"))
     winners = store.table(TRIP_TABLE).read().join(delivered, "ride_id", "left_semi").select(DELIVERED_TRIP.names)
     classified = materialize(builder.classified(winners))
+    lost = rejects(classified)
     run_together(
         store.spark,
-        lambda: store.set_aside("features", rejects(classified), load),
-        lambda: store.table(FEATURE_TABLE).upsert(kept_features(classified), removed=rejects(classified)),
+        lambda: store.set_aside("features", lost, load),
+        lambda: store.table(FEATURE_TABLE).upsert(kept_features(classified), removed=lost, is_unique=True),
     )
 
 

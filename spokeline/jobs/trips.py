@@ -54,11 +54,14 @@ def merge_trips(
 
     A ride keeps the values of its newest delivery, also against what is already stored. Returns the accepted rows.
     """
-    screening = screen_trips(trips, delivery).checkpointed()
+    table = store.table(TRIP_TABLE)
+    screening, deliveries, _ = run_together(
+        store.spark, screen_trips(trips, delivery).checkpointed, trips.select(*delivery).distinct().count, table.create
+    )
     run_together(
         store.spark,
         lambda: store.set_aside("trips", screening.rejected(), load or load_name(trips, *delivery)),
-        lambda: store.table(TRIP_TABLE).upsert(screening.accepted(), newer_by=delivery),
+        lambda: table.upsert(screening.accepted(), newer_by=delivery, is_unique=deliveries == 1),
     )
     return screening.accepted()
 
@@ -101,5 +104,5 @@ def apply_corrections(store: Store, archives: DataFrame) -> DataFrame:
         lambda: store.set_aside("trips", screening.rejected(), load),
         lambda: stage_trips(store, records),
     )
-    table.upsert(batch)
+    table.upsert(batch, is_unique=True)
     return store.publish("trip_corrections", outcomes)

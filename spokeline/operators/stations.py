@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from spokeline.operators.deliveries import Screening, screen
 from spokeline.operators.grouping import aggregate, with_text_rank
 from spokeline.operators.validation import all_present
-from spokeline.schemas import STATION
 
 SIDES = ("start", "end")
 STATION_VALUES = ("name", "lat", "lon")

@@ -32,8 +32,9 @@ class Changes:
     def batches(self) -> list[int]:
         return [int(batch) for batch in (self.folder / f"rule={self.rule()}").partition_values("batch_id")]
 
-    def declare(self) -> None:
-        if self._is_declared:
+    def declare(self, again: bool = False) -> None:
+        """Make the catalog know the table and exactly the batches that its folder holds."""
+        if self._is_declared and not again:
             return
         columns = ", ".join(map(" ".join, self._column_types.items()))
         self.folder.make_folder()
@@ -66,21 +67,18 @@ class Changes:
         columns, key = ", ".join(self._column_types), ", ".join(self._key)
         return f"(SELECT {columns} FROM {base} {join} JOIN {self.rows_sql(rule)} USING ({key}))"
 
+    def folded_sql(self, rule: str) -> str:
+        """One batch with the effect of all that wait."""
+        return f"SELECT *, '{rule}' AS rule, 0L AS batch_id FROM {self._latest_sql(self.rows_sql(rule), rule)}"
+
     def winners_sql(self, base: str, rule: str) -> str:
         """For each key that has a change, the row that holds now."""
-        columns, key = ", ".join(self._column_types), ", ".join(self._key)
-        values = ", ".join(name for name in (*self._column_types, "removed") if name not in self._key)
-        return f"""(
-            WITH versions AS (
-                SELECT *, false AS removed, -1L AS batch_id FROM {self.stored_sql(base, rule, "SEMI")}
-                UNION ALL
-                SELECT {columns}, removed, batch_id FROM {self.rows_sql(rule)}
-            ), latest AS (
-                SELECT {key}, max_by(struct({values}), struct({rule.replace("-", ", ")})) AS version
-                FROM versions
-                GROUP BY {key}
-            )
-            SELECT {columns} FROM (SELECT {key}, version.* FROM latest) WHERE NOT removed)"""
+        columns = ", ".join(self._column_types)
+        versions = f"""(
+            SELECT *, false AS removed, -1L AS batch_id FROM {self.stored_sql(base, rule, "SEMI")}
+            UNION ALL
+            SELECT {columns}, removed, batch_id FROM {self.rows_sql(rule)})"""
+        return f"(SELECT {columns} FROM {self._latest_sql(versions, rule)} WHERE NOT removed)"
 
     def applied_sql(self, base: str, rule: str | None, before_batch: int | None = None) -> str:
         """All rows of ``base`` as they are with the changes."""
@@ -91,3 +89,10 @@ class Changes:
             added = f"SELECT {', '.join(self._column_types)} FROM {self.rows_sql(rule)} {earlier}"
             return f"SELECT * FROM {base} UNION ALL {added}"
         return f"{self.stored_sql(base, rule, 'ANTI')} UNION ALL SELECT * FROM {self.winners_sql(base, rule)}"
+
+    def _latest_sql(self, versions: str, rule: str) -> str:
+        columns, key = [*self._column_types, "removed"], ", ".join(self._key)
+        values = ", ".join(name for name in columns if name not in self._key)
+        version = f"max_by(struct({values}), struct({rule.replace('-', ', ')})) AS version"
+        latest = f"SELECT {key}, version.* FROM (SELECT {key}, {version} FROM {versions} GROUP BY {key})"
+        return f"(SELECT {', '.join(columns)} FROM ({latest}))"

@@ -15,7 +15,7 @@ from spokeline.files import Location
 
 
 class Journal:
-    """The unfinished merges of the table in ``target``. ``make_room`` empties months of it, safely to repeat."""
+    """The unfinished merges of a table below ``target``. ``make_room`` empties its changes and some months."""
 
     def __init__(self, folder: Location, target: Location, make_room: Callable[[list[str]], None]):
         self._folder = folder
@@ -27,10 +27,10 @@ class Journal:
         entries = (self._folder / name for name in self._folder.children())
         return [entry for entry in entries if (entry / "ready").exists() and not (entry / "applied").exists()]
 
-    def commit(self, files: DataFrameWriter, replaced_months: list[str]) -> None:
-        """Write ``files``, put them in place of ``replaced_months``, and drop the entry just made."""
+    def commit(self, files: DataFrameWriter, name: str, replaced_months: list[str]) -> None:
+        """Write ``files``, move them into the folder ``name`` once there is room, and drop the entry just made."""
         entry = self._folder / uuid.uuid4().hex
-        files.parquet((entry / "rows").path)
+        files.parquet((entry / "rows" / name).path)
         (entry / "months.json").write_text(json.dumps(replaced_months))
         (entry / "ready").write_text()
         self._apply(entry)

@@ -1,8 +1,8 @@
 """Catalog tables in Parquet, with loads that are safe to repeat. A table has one writer at a time.
 
 Tables follow the usual pattern for incremental loads: a base table partitioned by month, a table of recent
-changes, and a view over both under the table's own name. A merge or append writes only its own rows. Now and
-then the changes are compacted into the base, which rewrites the months that they alter.
+changes, and a view over both under the table's own name. A merge or append writes only its own rows. Once the
+changes have grown to a share of the base they are compacted into it, which rewrites the months that they alter.
 """
 
 import functools
@@ -23,9 +23,10 @@ from spokeline.storage.journal import Journal
 
 MONTH = "month_label"
 
-# Changes are compacted when so many batches wait, or when they have this size and this share of the base's.
-MAX_WAITING_BATCHES = 50
-MAX_WAITING_BYTES, MAX_WAITING_SHARE = 8 << 20, 0.02
+# Changes are compacted when they have this size and this share of the base's.
+MAX_WAITING_BYTES, MAX_WAITING_SHARE = 8 << 20, 0.05
+# Before that, so many merged batches are folded into one, and so many appended ones are added to the base.
+MAX_WAITING_BATCHES = 25
 
 # The one "month" of a table without partitions.
 _WHOLE = "all"
@@ -49,7 +50,7 @@ class Table:
         # Where the key fixes the month, saying so lets a filter on months reach every scan of the view.
         key = [*spec.key, MONTH] if spec.partition_time in spec.key else spec.key
         self._changes = Changes(changes_folder, f"{self.name}_changes", self._column_types, key)
-        self._journal = Journal(root / "pending" / spec.name, self.folder, self._make_room)
+        self._journal = Journal(root / "pending" / spec.name, root / "tables", self._make_room)
 
     def create(self) -> None:
         """Create the database and the table if absent, and finish any merge that was interrupted."""
@@ -99,22 +100,28 @@ class Table:
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's micro-batch. Replaying it replaces its own rows, so only earlier ones are compacted."""
         self.create()
-        if batch_id not in self._changes.batches() and self._needs_compaction():
+        waiting = self._changes.batches()
+        if batch_id not in waiting and (len(waiting) >= MAX_WAITING_BATCHES or self._needs_compaction()):
             rows = materialize(rows)
             self.compact()
         self._add_changes(self._prepare(rows).withColumn("removed", F.lit(False)), APPEND, batch_id)
 
-    def upsert(self, rows: DataFrame, newer_by: Sequence[str] = (), removed: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, newer_by: Sequence[str] = (), removed: DataFrame | None = None, is_unique: bool = False
+    ) -> None:
         """Merge on the table's key: a known key takes all new values, a new key is inserted.
 
         With ``newer_by``, the row that is greatest in those columns wins, whether it is new or stored, so
         batches can come in any order. Without it, the new row always wins, two differing rows for one key are
-        an error, and the other keys in ``removed`` lose their rows. Nothing stored is read or rewritten.
+        an error, and the other keys in ``removed`` lose their rows. A caller that knows the batch ``is_unique`` by key
+        spares it a shuffle. Unless compaction is due, nothing in the base is read or rewritten.
         """
         self.create()
         key = list(self.spec.key)
         rows = conform(rows, self.spec)
-        rows = self._with_month(latest_per_key(rows, key, newer_by) if newer_by else require_unique(rows, key))
+        if not is_unique:
+            rows = latest_per_key(rows, key, newer_by) if newer_by else require_unique(rows, key)
+        rows = self._with_month(rows)
         if not (self.folder.has_data() or self._changes.rule()):
             self._insert(rows)
             return
@@ -125,6 +132,8 @@ class Table:
         self._add_changes(changes, merge_rule(newer_by), max(self._changes.batches(), default=-1) + 1)
         if self._needs_compaction():
             self.compact()
+        elif len(self._changes.batches()) >= MAX_WAITING_BATCHES:
+            self._fold_changes()
 
     def compact(self) -> None:
         """Move the waiting changes into the base. Only months in which a row differs are rewritten, once."""
@@ -142,9 +151,13 @@ class Table:
             months = self._months_in(before.exceptAll(after), after.exceptAll(before))
             self._commit(query(changes.stored_sql(base, rule, "ANTI")).union(after).where(self._in(months)), months)
 
+    def _fold_changes(self) -> None:
+        folded = self.spark.sql(self._changes.folded_sql(self._changes.rule()))
+        files = self._arranged(folded, "removed", "rule", "batch_id").write.partitionBy("rule", "batch_id")
+        self._journal.commit(files, f"{self.spec.name}_changes", replaced_months=[])
+        self._show_files()
+
     def _needs_compaction(self) -> bool:
-        if len(self._changes.batches()) >= MAX_WAITING_BATCHES:
-            return True
         waiting = self._changes.folder.size()
         return waiting > MAX_WAITING_BYTES and waiting > MAX_WAITING_SHARE * self.folder.size()
 
@@ -186,7 +199,9 @@ class Table:
             if self._partitions:
                 self.spark.catalog.recoverPartitions(self.base_name)
             self.spark.catalog.refreshTable(self.base_name)
-        self._declare_view(self._waiting_rule())
+        if rule := self._changes.rule():
+            self._changes.declare(again=True)
+        self._declare_view(rule)
 
     def _declare_view(self, rule: str | None) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._changes.applied_sql(self.base_name, rule)}")
@@ -228,7 +243,7 @@ class Table:
         self._empty(emptied)
 
     def _commit(self, rows: DataFrame, replaced_months: list[str]) -> None:
-        self._journal.commit(self._arranged(rows).write.partitionBy(self._partitions), replaced_months)
+        self._journal.commit(self._arranged(rows).write.partitionBy(self._partitions), self.spec.name, replaced_months)
         self._show_files()
 
     def _make_room(self, months: list[str]) -> None:

@@ -100,7 +100,7 @@ def stream_departures(store: Store, trips: DataFrame, every: str | None = None)
         )
         rides = distinct_rides(_logged_around(log, touched).join(touched, station_hour, "left_semi"))
         recounted = aggregate(rides, station_hour, "count(*) AS departures", "count_if(is_ebike) AS ebike_departures")
-        counts.upsert(recounted)
+        counts.upsert(recounted, is_unique=True)
 
     hours = {"hour_start": hour_start("started_at"), "hour_no": hour_number("started_at")}
     departures = trips.withColumns(hours | rider_flags())

@@ -1,7 +1,6 @@
 """Late archives, revised weather and lasting views over a stored feature table."""
 
 import pyarrow as pa
-import pytest
 
 from spokeline.jobs import revisions
 from spokeline.jobs.views import publish_training_views

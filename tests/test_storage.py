@@ -142,6 +142,22 @@ def test_a_stop_in_the_middle_of_a_merge_loses_no_row(store, trips, owner, step)
     assert values(table.read(), "ride_id", "month(started_at)") == [("A", 2), ("B", 1), ("C", 1)]
 
 
+def test_folded_batches_keep_their_effect_across_a_stop(spark, store, trips, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_WAITING_BATCHES", 2)
+    table = store.table(TRIP_TABLE)
+    table.upsert(trips(trip("A"), trip("B")))
+    table.upsert(trips(trip("A", MARCH), trip("C")), removed=trips(trip("B")))
+    with stopping(Changes, "clear", after=Changes.clear):
+        table.upsert(trips(trip("A", FEBRUARY)))
+    table.upsert(trips(trip("C", MARCH)))
+    assert values(spark.table(table.name), "ride_id", "month(started_at)") == [("A", 2), ("C", 3)]
+    assert values(spark.table(table.base_name), "ride_id") == ["A", "B"]
+
+    monkeypatch.setattr(tables, "MAX_WAITING_BYTES", 0)
+    table.upsert(trips(trip("D")))
+    assert values(spark.table(table.base_name), "ride_id") == ["A", "C", "D"]
+
+
 def test_replace_months_clears_a_month_without_rows_and_touches_no_other(store, trips):
     table = store.table(TRIP_TABLE)
     table.overwrite(trips(trip("A", JANUARY), trip("B", FEBRUARY), trip("C", MARCH)))

@@ -17,7 +17,7 @@ from spokeline.schemas import (
     TRIP_TABLE,
 )
 from spokeline.sources.landed import Landed
-from spokeline.storage.tables import Table
+from spokeline.storage.tables import MAX_WAITING_BATCHES, Table
 from spokeline.streaming import trips, weather
 from tests import brute_force
 from tests.dirty_tables import FILES_PER_TABLE
@@ -111,7 +111,9 @@ def test_a_batch_of_trip_rows_reads_no_stored_rides(spark, store, tmp_path):
     counts = rows_read_per_batch(
         spark, tmp_path / "in", DELIVERED_TRIP, batches, lambda rows: trips.stream_trip_rows(store, rows)
     )
-    assert max(counts) == counts[0] <= 200
+    folding = counts.pop(MAX_WAITING_BATCHES)
+    assert max(counts) == counts[0] <= 200 and folding == counts[0] + 100 * MAX_WAITING_BATCHES
+    assert len(list(tmp_path.glob("store/tables/*/*/batch_id=*"))) == 30 - MAX_WAITING_BATCHES
     assert stored_rides(store).count() == 30 * 90 + 10
 
 
