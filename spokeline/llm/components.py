@@ -1,6 +1,6 @@
 """Connected components of link graphs made mostly of stars, some of them very large."""
 
-import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,23 +11,22 @@ from spokeline.execution import materialize
 from spokeline.llm.joins import salted_join
 from spokeline.operators.grouping import aggregate
 
-_BATCHES_AT_ONCE = 100
+LINKS_PER_TASK = 1_000_000
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """For links given as two id columns: each ``node`` that reaches a smaller id, with the smallest as ``root``.
+    """For stored links of two id columns: each ``node`` that reaches a smaller id, with the smallest as ``root``.
 
     Large-star and small-star steps alternate (Kiveris et al., SoCC 2014). Before each, every task contracts
-    the links it holds, as a partial aggregate would.
+    its bounded share of the links, as a partial aggregate would. No step adds links.
     """
-    links = links.toDF("node", "root")
+    links, tasks = links.toDF("node", "root"), max(math.ceil(links.count() / LINKS_PER_TASK), 1)
     while True:
-        links = materialize(links.hint("rebalance").mapInArrow(_contract, "node long, root long"))
+        links = materialize(links.repartition(tasks).mapInArrow(_contract, "node long, root long"))
         if _are_stars(links):
             return links
-        both_ways = links.union(links.select("root", "node"))
-        larger = _with_least_neighbour(both_ways).where("root > node")
-        smaller = _with_least_neighbour(larger.selectExpr("root AS node", "least(node, least) AS root"))
+        larger = _with_least_neighbour(links.union(links.select("root", "node"))).where("root > node")
+        smaller = _with_least_neighbour(materialize(larger.selectExpr("root AS node", "least(node, least) AS root")))
         links = smaller.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 
@@ -38,18 +37,17 @@ def _with_least_neighbour(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether each node that points to a root occurs in no other link."""
     ends = links.selectExpr("inline(array((node AS id, true AS points), (root AS id, false AS points)))")
-    return aggregate(ends, ["id"], "any(points) AND count(*) > 1 AS unsettled").where("unsettled").isEmpty()
+    return aggregate(ends, ["id"], "any(points) AND count(*) > 1 AS unsettled").where("unsettled").count() == 0
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for some in itertools.batched(batches, _BATCHES_AT_ONCE):
-        ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(some).columns])
-        ids, ends = np.unique(ends, return_inverse=True)
-        roots = np.arange(len(ids))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
-            ends = roots[ends]
-        moved = ids[roots] != ids
-        yield pa.record_batch({"node": ids[moved], "root": ids[roots[moved]]})
+    parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    ids, ends = np.unique(np.hstack([np.empty((2, 0), np.int64), *parts]), return_inverse=True)
+    roots, ends = np.arange(len(ids)), ends.reshape(2, -1)
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    moved = ids[roots] != ids
+    yield pa.record_batch({"node": ids[moved], "root": ids[roots[moved]]})

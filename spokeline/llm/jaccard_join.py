@@ -31,7 +31,7 @@ PERCENT = 80
 # These shape the work and never the result.
 DOCUMENTS_PER_SLICE = 200
 SET_BYTES_PER_CELL = 16 << 20
-CHEAP_PAIRS_PER_POSTING = 8
+CHEAP_PAIRS_PER_POSTING = 200
 SUFFIX_DEPTH = 2
 
 _VERDICT = "probe_id long, doc_id long, similarity double"
@@ -72,9 +72,9 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Per document: ``n_shingles``, and as ``component_id`` the smallest ``doc_id`` that links lead to.
 
-        A pair that is known to be connected needs no comparison. So while many pairs remain, documents are
-        compared only with one pivot per prefix shingle, which gathers a large group of near copies in linear
-        work. The last pass compares all candidates that still lie in different components, so none is missed.
+        A pair that is known to be connected needs no comparison. So at first, and while many pairs remain,
+        documents are compared only with one pivot per prefix shingle, which gathers a group of near copies in
+        linear work. The last pass compares all candidates that still lie in different components, so none is missed.
         """
         roots = self._copies
         verdicts = self._sets.sparkSession.createDataFrame([], _VERDICT).limit(0)
@@ -85,7 +85,7 @@ class JaccardJoin:
             pairs, entries = contested.selectExpr("sum(double(guests) * members)", "sum(members)").first()
             if pairs is None:
                 break
-            last_pass = pairs <= CHEAP_PAIRS_PER_POSTING * entries or pairs > 0.75 * pairs_before
+            last_pass = attempt and (pairs <= CHEAP_PAIRS_PER_POSTING * entries or pairs > 0.75 * pairs_before)
             if last_pass:
                 guests = postings.join(_in_all_slices(contested.select("token", "host")), ["token", "slice"])
                 once = "other.component = probe.host OR probe.component < other.component"

@@ -47,9 +47,9 @@ def test_samples_are_bounded_balanced_and_independent_of_partitioning(spark):
     assert values(bounded_sample(rows.repartition(3), "id", 90, "kind"), "kind", "id") == sample
 
 
-@pytest.mark.parametrize("merge_partitions", ["true", "false"])
-def test_components_of_chains_and_stars(spark, configure, merge_partitions):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": merge_partitions, "spark.sql.shuffle.partitions": "3"})
+@pytest.mark.parametrize("links_per_task", [components.LINKS_PER_TASK, 40])
+def test_components_of_chains_and_stars(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     chain = [(place * 7 % 23, (place + 1) * 7 % 23) for place in range(22)]
     star = [(150, leaf) for leaf in range(100, 200)]
     roots = components.smallest_reachable(frame(spark, [*chain, *star, *star[:5], (300, 300)], "a long, b long"))
