@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from spokeline.execution import materialize
 from spokeline.llm.components import smallest_reachable
-from spokeline.llm.joins import broadcast_if_small, hash_bucket, salted_join, shuffle_partitions
+from spokeline.llm.joins import broadcast_if_small, fits_broadcast, hash_bucket, salted_join, shuffle_partitions
 from spokeline.llm.shingle_sets import TOKEN_FREQUENCY, rare_first_sets
+from spokeline.operators.deliveries import latest_per_key
 from spokeline.operators.grouping import aggregate
 
 SHINGLE_WORDS = 5
@@ -45,11 +46,18 @@ class JaccardJoin:
         if shingle_words < 1 or not 0 < percent <= 100:
             raise ValueError("shingle_words must be positive and percent between 1 and 100")
         self.percent = percent
+        # SQL for the number of slices among which the documents of a token are shared, so that no task gets them all.
+        self._slices = f"least(ceil({TOKEN_FREQUENCY} / {DOCUMENTS_PER_SLICE}), {4 * shuffle_partitions(docs)})"
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
         sets = rare_first_sets(texts.where("doc_id IS NOT NULL"), shingle_words, percent)
-        numbered = sets.selectExpr("*", "row_number() OVER (PARTITION BY doc_id ORDER BY size DESC, shared) AS n")
         fingerprint = "if(size > 0 AND length(shared) = 8 * size, unhex(md5(shared)), NULL) AS fingerprint"
-        self._sets = _stored(numbered.where("n = 1").selectExpr(*sets.columns, fingerprint))
+        self._sets = _stored(sets.selectExpr("*", fingerprint))
+        repeated, set_bytes = self._sets.selectExpr(
+            "count(*) > count(DISTINCT doc_id)", "coalesce(sum(8 * size) FILTER (WHERE cardinality(prefix) > 0), 0)"
+        ).first()
+        self._cells = max(math.ceil(set_bytes / SET_BYTES_PER_CELL), docs.sparkSession.sparkContext.defaultParallelism)
+        if repeated:
+            self._sets = _stored(latest_per_key(self._sets, ["doc_id"], newer_by=["size"]))
 
         alike = self._sets.where("fingerprint IS NOT NULL").select("doc_id", "fingerprint")
         firsts = aggregate(alike, ["fingerprint"], "min(doc_id) AS representative")
@@ -65,8 +73,8 @@ class JaccardJoin:
 
         Near copies of one text all link with each other. :meth:`components` groups them without listing the pairs.
         """
-        postings = self._postings(self._copies.limit(0))
-        candidates = self._candidates(postings, postings, "probe.doc_id < other.doc_id")
+        postings = self._postings()
+        candidates = materialize(self._candidates(postings, postings, "probe.doc_id < other.doc_id"))
         return self._verified(candidates).where("similarity IS NOT NULL").toDF("left_id", "right_id", "similarity")
 
     def components(self) -> DataFrame:
@@ -76,74 +84,84 @@ class JaccardJoin:
         documents are compared only with one pivot per prefix shingle, which gathers a group of near copies in
         linear work. The last pass compares all candidates that still lie in different components, so none is missed.
         """
-        roots = self._copies
-        verdicts = self._sets.sparkSession.createDataFrame([], _VERDICT).limit(0)
-        pairs_before = math.inf
-        for attempt in itertools.count():
-            postings = self._postings(roots)
+        stored = self._postings()
+        postings = stored.withColumn("component", F.col("doc_id"))
+        candidates = self._with_pivots(_contested_tokens(postings, attempt=0), postings)
+        verdicts, pairs_before, is_last = _stored(self._verified(materialize(candidates))), math.inf, False
+        for attempt in itertools.count(1):
+            links = verdicts.where("similarity IS NOT NULL").select("probe_id", "doc_id")
+            roots = smallest_reachable(links.union(self._copies))
+            if is_last:
+                break
+            labelled = stored.join(broadcast_if_small(roots.toDF("doc_id", "root")), "doc_id", "left")
+            postings = labelled.selectExpr(*stored.columns, "coalesce(root, doc_id) AS component")
             contested = materialize(_contested_tokens(postings, attempt))
-            pairs, entries = contested.selectExpr("sum(double(guests) * members)", "sum(members)").first()
+            pairs, entries = contested.selectExpr("sum(pairs)", "sum(members)").first()
             if pairs is None:
                 break
-            last_pass = attempt and (pairs <= CHEAP_PAIRS_PER_POSTING * entries or pairs > 0.75 * pairs_before)
-            if last_pass:
-                guests = postings.join(_in_all_slices(contested.select("token", "host")), ["token", "slice"])
-                once = "other.component = probe.host OR probe.component < other.component"
-                candidates = self._candidates(guests.where("component != host"), postings, once)
-            else:
-                pivots = contested.select("token", "pivot.*")
-                candidates = self._candidates(pivots, postings, "probe.component != other.component")
-            verdicts = verdicts.union(_stored(self._verified(_untried(candidates, verdicts))))
-            links = verdicts.where("similarity IS NOT NULL").select("probe_id", "doc_id")
-            roots, pairs_before = smallest_reachable(links.union(self._copies)), pairs
-            if last_pass:
-                break
+            is_last, pairs_before = pairs <= CHEAP_PAIRS_PER_POSTING * entries or pairs > 0.75 * pairs_before, pairs
+            candidates = (self._across_components if is_last else self._with_pivots)(contested, postings)
+            verdicts = verdicts.union(_stored(self._verified(materialize(_untried(candidates, verdicts)))))
         return self._per_document(roots, "component_id")
 
     def _per_document(self, moves: DataFrame, name: str) -> DataFrame:
         moved = self._sets.join(moves.toDF("doc_id", name), "doc_id", "left")
         return moved.selectExpr("doc_id", "size AS n_shingles", f"coalesce({name}, doc_id) AS {name}")
 
-    def _postings(self, roots: DataFrame) -> DataFrame:
-        """A row per representative and prefix token. ``remaining`` counts the set's shingles from that token on."""
-        sets = self._sets.where("cardinality(prefix) > 0").select("doc_id", "size", "prefix")
-        sets = sets.join(self._copies, "doc_id", "left_anti").join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    def _postings(self) -> DataFrame:
+        """A row per representative and prefix token that can lead to a link, with the shingles ``remaining`` from it.
+
+        A token is ``early`` if enough remain for a link to a set of the same size or more. The first token that two
+        linked sets share is early in the smaller one, so texts that share only boilerplate never meet.
+        """
+        sets = self._sets.where("cardinality(prefix) > 0").join(broadcast_if_small(self._copies), "doc_id", "left_anti")
         shared = f"cardinality(prefix) + ({self.percent} * size + 99) div 100 - 1 AS shared"
-        return sets.selectExpr("doc_id", "root", "size", shared, "posexplode(prefix) AS (place, token)").selectExpr(
-            "token",
-            f"pmod(xxhash64(doc_id), {_slices()}) AS slice",
-            "doc_id",
-            "coalesce(root, doc_id) AS component",
-            "size",
-            "shared - place AS remaining",
+        postings = sets.selectExpr("doc_id", "size", shared, "posexplode(prefix) AS (place, token)").selectExpr(
+            "token", f"pmod(xxhash64(doc_id), {self._slices}) AS slice", "doc_id", "size", "shared - place AS remaining"
         )
+        postings = postings.selectExpr("*", f"{100 + self.percent} * remaining >= {2 * self.percent} * size AS early")
+        common = aggregate(postings, ["token"], "count(*) > 1 AND any(early) AS useful").where("useful")
+        return _stored(postings.join(self._in_all_slices(common), ["token", "slice"], "left_semi"))
+
+    def _in_all_slices(self, per_token: DataFrame) -> DataFrame:
+        return per_token.withColumn("slice", F.expr(f"explode(sequence(0, {self._slices} - 1))"))
+
+    def _with_pivots(self, contested: DataFrame, postings: DataFrame) -> DataFrame:
+        return self._candidates(contested.select("token", "pivot.*"), postings, "probe.component != other.component")
+
+    def _across_components(self, contested: DataFrame, postings: DataFrame) -> DataFrame:
+        """All candidates between components. Only guests probe, so the documents of a host never meet each other."""
+        hosted = postings.join(self._in_all_slices(contested.select("token", "host")), ["token", "slice"])
+        once = "other.component = probe.host OR probe.component < other.component"
+        return self._candidates(hosted.where("component != host"), postings, once)
 
     def _candidates(self, probes: DataFrame, postings: DataFrame, wanted: str) -> DataFrame:
         """The distinct ``wanted`` pairs that share a prefix token and pass the length and positional filters."""
         percent = self.percent
         conditions = (
-            "probe.token = other.token AND probe.slice = other.slice",
+            "probe.token = other.token AND probe.slice = other.slice AND probe.meets_early = other.early",
             wanted,
             f"100 * least(probe.size, other.size) >= {percent} * greatest(probe.size, other.size)",
             f"{100 + percent} * least(probe.remaining, other.remaining) >= {percent} * (probe.size + other.size)",
         )
-        met = _in_all_slices(probes).alias("probe").join(postings.alias("other"), list(map(F.expr, conditions)))
+        probes = probes.withColumn("meets_early", F.expr("explode(if(early, array(true, false), array(true)))"))
+        met = self._in_all_slices(probes).alias("probe").join(postings.alias("other"), list(map(F.expr, conditions)))
         met = _with_ends(met.selectExpr("probe.doc_id AS probe_id", "other.doc_id AS doc_id"))
         return aggregate(met, ["low", "high"], "min(probe_id) AS probe_id", "max(doc_id) AS doc_id")
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidates with their ``similarity``, which is null if they do not link.
+        """Stored candidates with their ``similarity``, which is null if they do not link.
 
         Sets are dealt into cells of bounded size. A probe's set travels once to each cell that holds
         some of its partners, however many they are.
         """
-        sets = self._sets.where("length(shared) > 0").select("doc_id", "size", "shared")
-        set_bytes = self._sets.where("cardinality(prefix) > 0").selectExpr("coalesce(8 * sum(size), 0)").first()[0]
-        cells = max(math.ceil(set_bytes / SET_BYTES_PER_CELL), shuffle_partitions(sets))
-        cell = hash_bucket(cells, "doc_id").alias("cell")
+        sets, cell = self._sets.select("doc_id", "size", "shared"), hash_bucket(self._cells, "doc_id").alias("cell")
         visits = aggregate(candidates, ["probe_id", cell], "collect_list(doc_id) AS partners")
-        visitors = visits.withColumnRenamed("probe_id", "doc_id").join(sets, "doc_id")
-        meetings = sets.select("*", cell).unionByName(visitors, allowMissingColumns=True)
+        visits, partners = visits.withColumnRenamed("probe_id", "doc_id"), candidates.select("doc_id")
+        if fits_broadcast(candidates):
+            visits, partners = F.broadcast(visits), F.broadcast(partners)
+        residents = sets.join(partners, "doc_id", "left_semi").select("*", cell)
+        meetings = residents.unionByName(sets.join(visits, "doc_id"), allowMissingColumns=True)
         in_turn = meetings.repartition("cell").sortWithinPartitions("cell", F.expr("partners IS NOT NULL"))
         percent = self.percent
         return in_turn.mapInArrow(lambda batches: _verify_cells(batches, percent), _VERDICT)
@@ -167,26 +185,23 @@ def _stored(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def _slices() -> str:
-    """SQL for the number of slices among which the documents of a ``token`` are shared, so that none is large."""
-    return f"ceil({TOKEN_FREQUENCY} / {DOCUMENTS_PER_SLICE})"
-
-
-def _in_all_slices(per_token: DataFrame) -> DataFrame:
-    return per_token.withColumn("slice", F.expr(f"explode(sequence(0, {_slices()} - 1))"))
-
-
 def _contested_tokens(postings: DataFrame, attempt: int) -> DataFrame:
-    """The tokens found in several components. The largest is the ``host``; documents of the others are ``guests``.
+    """The tokens found in several components. The largest is the ``host``; documents of the others are guests.
 
     The first ``pivot`` is the document with the least share of rarer shingles, which is the likely original of
     a group. Later ones are drawn by hash.
     """
     priority = f"xxhash64(doc_id, {attempt})" if attempt else "-remaining / size"
-    pivot = f"min(struct({priority} AS priority, doc_id, component, size, remaining)) AS pivot"
-    parts = aggregate(postings, ["token", "component"], "count(*) AS n", pivot)
-    measures = ("max(struct(n, component)).component AS host", "sum(n) AS members", "sum(n) - max(n) AS guests")
-    return aggregate(parts, ["token"], *measures, "min(pivot) AS pivot").where("guests > 0")
+    pivot = f"min(struct({priority} AS priority, doc_id, component, size, remaining, early)) AS pivot"
+    parts = aggregate(postings, ["token", "component"], "count(*) AS n", "count_if(early) AS n_early", pivot)
+    return aggregate(
+        parts,
+        ["token"],
+        "max(struct(n, component)).component AS host",
+        "min(pivot) AS pivot",
+        "sum(n) AS members",
+        "double(sum(n)) * least(sum(n) - max(n), sum(n_early)) AS pairs",
+    ).where("pairs > 0")
 
 
 def _with_ends(pairs: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def test_a_salted_join_shares_a_hot_key_among_tasks(spark, configure):
 
 
 def test_samples_are_bounded_balanced_and_independent_of_partitioning(spark):
-    rows = spark.range(5000).selectExpr("id", "CASE WHEN id < 7 THEN 'rare' WHEN id < 900 THEN 'b' ELSE 'c' END AS kind")
+    rows = spark.range(5000).selectExpr("id", "if(id < 7, 'rare', if(id < 900, 'b', 'c')) AS kind")
     sample = values(bounded_sample(rows, "id", 90, "kind"), "kind", "id")
     assert [kind for kind, _ in sample] == ["b"] * 30 + ["c"] * 30 + ["rare"] * 7
     assert values(bounded_sample(rows.repartition(3), "id", 90, "kind"), "kind", "id") == sample

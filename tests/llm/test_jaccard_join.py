@@ -5,10 +5,10 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from spokeline.llm import blocks, jaccard_join, queries
+from spokeline.llm import blocks, jaccard_join, queries, sql
 from spokeline.llm.jaccard_join import JaccardJoin, drop_near_duplicates, suffix_distance_bound
-from tests.llm.support import DOCUMENT, ODD_TEXTS, documents, random_words, sample_rows
-from tests.support import data_dir, frame, values
+from tests.llm.support import DOCUMENT, ODD_TEXTS, documents, random_words, stated_rows
+from tests.support import assert_same_rows, data_dir, frame, values
 
 COLUMNS = "doc_id", "n_shingles", "component_id"
 
@@ -94,6 +94,13 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert len(set(verified)) == len(verified) < 5 * 1500
 
 
+def test_texts_that_share_only_a_long_passage_never_meet(spark):
+    generator = random.Random(4)
+    passage = random_words(generator, 89)
+    join = JaccardJoin(documents(spark, [" ".join(passage + random_words(generator, 15)) for _ in range(50)]))
+    assert join._postings().count() == 0
+
+
 def test_dropping_keeps_columns_null_ids_and_repeats_of_a_kept_id(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A B"), (None, "a b"), (3, None), (4, None), (5, "c"), (5, "c d e f g h")]
     docs = frame(spark, rows, DOCUMENT).selectExpr("*", "7 AS component_id")
@@ -106,6 +113,6 @@ def test_no_documents_give_no_rows(spark):
     assert JaccardJoin(documents(spark, [])).components().collect() == []
 
 
-def test_the_query_equals_all_pairs(spark):
-    expected = brute_components({row["doc_id"]: row["text"] for row in sample_rows("documents", "sf0.001")})
-    assert values(queries.jaccard_components(spark, data_dir("sf0.001")), *COLUMNS) == expected
+def test_the_query_equals_its_sql(spark):
+    expected = stated_rows(sql.JACCARD_COMPONENTS, "documents", "sf0.01")
+    assert_same_rows(queries.jaccard_components(spark, data_dir("sf0.01")), expected)
