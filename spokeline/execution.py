@@ -84,6 +84,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Among how many tasks the session of ``rows`` deals a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan whose rows are few but costly to process, such as documents."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.execution import materialize
+from spokeline.execution import materialize, shuffle_partitions
 
 # Value bands are about 0.2 % wide, and of even width below a thousandth.
 BANDS_PER_E_FOLD = 512
@@ -102,7 +102,7 @@ def join_evenly(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
     broadcast; their rows are salted by a hash of all their columns.
     """
     keys = list(keys)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * shuffle_partitions(rows)
     is_large = f"{size} * {salts} > {groups.selectExpr(f'coalesce(sum({size}), 0)').first()[0]}"
     large = F.broadcast(groups.where(is_large).selectExpr(*keys, f"{salts} AS salts"))
     salt = f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(salts, 1)) AS salt"

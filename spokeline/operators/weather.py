@@ -7,6 +7,7 @@ many trips or sites there are. Rain history counts rows, not hours: a missing ho
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.execution import shuffle_partitions
 from spokeline.functions.clock import hour_number
 from spokeline.functions.labels import RAIN_THRESHOLD_MM, rain_flag
 from spokeline.operators.grouping import aggregate
@@ -69,7 +70,8 @@ def attach_weather_as_of(
     An event without such a reading keeps its row, with nulls.
 
     History is worked out once per reading, not per event. Each reading is then filed under the clock hours
-    in which it is the latest, so an event finds its one match by an equi-join and is never multiplied.
+    in which it is the latest, so an event finds its one match by an equi-join and is never multiplied. Events are
+    salted, and a reading goes only to the salts that ask for it, so a busy hour is shared among all tasks.
     """
     lookback = f"INTERVAL {lookback_hours} HOURS"
     in_order = f"OVER (PARTITION BY {series} ORDER BY datetime)"
@@ -89,10 +91,13 @@ def attach_weather_as_of(
         f"position - max(if(is_rainy, position, NULL)) {in_order} AS rows_since_rain",
     )
     filed = history.withColumn("slot", F.explode(F.sequence(hour_number("read_at"), hour_number("latest_until"))))
-    is_latest = F.expr(f"{series} = reading_series AND {time} >= read_at AND {time} <= latest_until")
+    salted = events.withColumn("salt", F.pmod(F.xxhash64(*events.columns), F.lit(shuffle_partitions(events))))
+    asked = salted.select(series, hour_number(time), "salt").toDF("reading_series", "slot", "asked_salt").distinct()
+    filed = filed.join(asked, ["reading_series", "slot"])
+    is_latest = F.expr(f"{series} = reading_series AND salt = asked_salt AND {time} BETWEEN read_at AND latest_until")
 
     recent = " + ".join(f"if(read_at_{step} > {time} - {lookback}, coalesce(rain_{step}, 0), 0)" for step in steps_back)
-    return events.join(filed, is_latest & (hour_number(time) == F.col("slot")), "left").selectExpr(
+    return salted.join(filed, is_latest & (hour_number(time) == F.col("slot")), "left").selectExpr(
         *events.columns,
         "actual_temp",
         *_LATEST_MEASURES,
