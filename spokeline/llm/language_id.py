@@ -1,7 +1,8 @@
 """Language identification with a bidirectional recurrent network over bytes.
 
 A text is cut into windows, which the network reads side by side, giving every byte a probability for each
-language. A document's probabilities are the mean over the bytes of all its words.
+language. A document's probabilities are the mean over the bytes of all its words. A byte that training never saw
+counts for no language, so a text in another script scores low.
 """
 
 from dataclasses import dataclass
@@ -33,7 +34,8 @@ class LanguageIdentifier:
     """The languages that were learnt, in the order of the network's labels. Without any there is no network."""
 
     languages: tuple[str, ...]
-    network: gru.Network | None
+    network: gru.Network | None = None
+    familiar_bytes: np.ndarray | None = None
 
     @classmethod
     def fit(
@@ -52,11 +54,12 @@ class LanguageIdentifier:
         )
         sample = sorted(bounded_sample(excerpts, "doc_id", max_documents, "lang").select("lang", "excerpt").collect())
         if not sample:
-            return cls((), None)
+            return cls(())
         languages = tuple(sorted({row.lang for row in sample}))
         labels = np.array([languages.index(row.lang) for row in sample])
         folded = [bytes(row.excerpt).translate(_FOLDED) for row in sample]
-        return cls(languages, gru.train(folded, labels, units, steps))
+        familiar = np.isin(range(256), list(set(b"".join(folded)) - {SPACE}))
+        return cls(languages, gru.train(folded, labels, units, steps), familiar)
 
     def with_language(self, docs: DataFrame) -> DataFrame:
         """Add ``language``: the likeliest ``lang``, its probability as ``score``, and its ``share`` of the bytes.
@@ -103,9 +106,10 @@ class LanguageIdentifier:
             owners, starts = (values[first : first + WINDOWS_AT_ONCE] for values in (all_owners, all_starts))
             inside = np.arange(WINDOW_BYTES) < (borders[owners + 1] - starts)[:, None]
             windows = np.where(inside, window_at[starts], SPACE)
-            probabilities, in_word = self.network.probabilities(windows), (windows != SPACE).T.copy()[:, None]
-            chosen = (probabilities == probabilities.max(axis=1, keepdims=True)) & in_word
-            probabilities *= in_word
+            probabilities, counts = self.network.probabilities(windows), self.familiar_bytes.take(windows.T)[:, None]
+            chosen = (probabilities == probabilities.max(axis=1, keepdims=True)) & counts
+            probabilities *= counts
             sums = probabilities.sum(axis=0).T, chosen.view(np.uint8).sum(axis=0, dtype=np.uint16).T
             np.add.at(totals, owners, np.stack(sums, axis=1, dtype=np.float64))
-        return totals / totals.sum(axis=2, keepdims=True)
+        word_bytes = np.add.reduceat(data[: borders[-1]] != SPACE, borders[:-1], dtype=np.int32)
+        return totals / word_bytes[:, None, None]

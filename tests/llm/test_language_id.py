@@ -54,13 +54,13 @@ def test_odd_and_repeated_rows(spark, identifier):
     found = [row[1:] for row in values(identifier.with_language(docs), "doc_id", "language.lang", "language.score")]
     for text, (language, score), again in zip(ODD_TEXTS, found, found[len(ODD_TEXTS) :]):
         assert (language, pytest.approx(score, abs=1e-5)) == again
-        assert language in ALPHABETS and 0 < score <= 1 if any(map(str.isalpha, text or "")) else again == ("und", 0)
+        assert language in ALPHABETS and 0 <= score <= 1 if any(map(str.isalpha, text or "")) else again == ("und", 0)
     assert identifier.with_language(documents(spark, [])).collect() == []
 
 
 def test_texts_in_no_single_language_are_rejected(spark, identifier):
     mixed = " ".join([prose("early", 200), prose("greek", 100), prose("late", 200)])
-    kept = identifier.keep_identified(documents(spark, [prose("late", 20), mixed, None, "1 2 3"]))
+    kept = identifier.keep_identified(documents(spark, [prose("late", 20), mixed, None, "1 2 3", "слово за словом"]))
     assert values(kept, "doc_id") == [0]
 
 
