@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from spokeline.execution import materialize
-from spokeline.llm.blocks import Words, block_ranges, enumerate_groups, map_texts, runs_of
+from spokeline.llm.blocks import Words, block_ranges, borders_of, enumerate_groups, map_texts, runs_of
 from spokeline.llm.joins import broadcast_if_small, hash_bucket
 from spokeline.schemas import DOUBLE, LONG, record
 
@@ -37,6 +37,7 @@ MIN_SIMILARITY = 0.5
 LONG_MATCH_WORDS = 13
 
 PART_BYTES = 8 << 20
+JOINED_AT_ONCE = 1_000_000
 
 # A translation table that keeps letters, digits and all bytes outside ASCII, and turns the rest into spaces.
 _BY_PUNCTUATION = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
@@ -127,8 +128,18 @@ class SeedIndex:
         return texts[likely[real]], positions[likely[real]], numbers[real]
 
     def passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """The text, item and word range of each passage worth aligning. Its seeds lie at most an item apart."""
+        """The text, item and word range of each passage worth aligning. Its seeds lie at most an item apart.
+
+        Where seeds that many items share occur often, the items are joined a share at a time.
+        """
         texts, positions, seeds = self.hits(words)
+        shares = math.ceil(np.diff(self.holder_borders)[seeds].sum() / JOINED_AT_ONCE)
+        for share in range(shares):
+            kept = self.holders % shares == share
+            some = replace(self, holders=self.holders[kept], holder_borders=borders_of(kept)[self.holder_borders])
+            yield from some._joined_passages(texts, positions, seeds)
+
+    def _joined_passages(self, texts: np.ndarray, positions: np.ndarray, seeds: np.ndarray) -> Iterator[tuple]:
         hits, places = enumerate_groups(self.holder_borders[seeds + 1] - self.holder_borders[seeds])
         items = self.holders[self.holder_borders[seeds[hits]] + places]
         order = np.lexsort((positions[hits], items, texts[hits]))

@@ -29,9 +29,9 @@ def test_alignment_equals_the_full_table(item, passage):
     assert score == best_local_score(item, passage) == best_local_score(item, passage[start:end])
 
 
-@pytest.mark.parametrize("part_bytes", [decontamination.PART_BYTES, 900])
-def test_edited_copies_are_found_and_clean_texts_are_not(spark, monkeypatch, part_bytes):
-    monkeypatch.setattr(decontamination, "PART_BYTES", part_bytes)
+@pytest.mark.parametrize(("limit", "size"), [("JOINED_AT_ONCE", 3), ("PART_BYTES", 900)])
+def test_edited_copies_are_found_and_clean_texts_are_not(spark, monkeypatch, limit, size):
+    monkeypatch.setattr(decontamination, limit, size)
     generator = random.Random(0)
     item, long_item, filler = (random_words(generator, size) for size in (40, 150, 300))
     passages = [
