@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.execution import materialize
+from spokeline.execution import materialize, shuffle_partitions
 from spokeline.llm.components import smallest_reachable
-from spokeline.llm.joins import broadcast_if_small, fits_broadcast, hash_bucket, salted_join, shuffle_partitions
+from spokeline.llm.joins import broadcast_if_small, fits_broadcast, hash_bucket, salted_join
 from spokeline.llm.shingle_sets import TOKEN_FREQUENCY, rare_first_sets
 from spokeline.operators.deliveries import latest_per_key
 from spokeline.operators.grouping import aggregate
