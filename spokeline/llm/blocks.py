@@ -1,6 +1,6 @@
 """Array work on blocks of texts inside a task. A block holds whole texts and a bounded number of bytes."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 3 << 20
 BLOCK_TEXTS = (1 << 15) - 1
 
 SPACE = ord(" ")
@@ -23,6 +23,29 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 BlockFunction = Callable[[pa.Array], pa.Array]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps idle Python workers, which would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def then_release(batches: Iterable) -> Iterator:
+    """The results of a task, whose memory is released after the last."""
+    yield from batches
+    release_memory()
+
+
+def releasing(group_function: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """A function for ``applyInArrow`` that releases its working memory after each group."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        result = group_function(group)
+        release_memory()
+        return result
+
+    return apply
+
+
 def block_ranges(texts: pa.Array) -> Iterator[slice]:
     """Cut an array of texts into blocks."""
     return ranges_of_size(texts, BLOCK_BYTES, BLOCK_TEXTS)
@@ -53,8 +76,11 @@ def map_texts(start_task: Callable[[], BlockFunction], result_type: DataType | s
                 # A copy, because some Arrow functions misread strings that start in the middle of their buffer.
                 yield function(pa.concat_arrays([texts[block]]).fill_null(""))
 
+    def task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return then_release(over_blocks(batches))
+
     # The mark keeps the optimizer from copying the call into filters, which would read each text twice.
-    return F.arrow_udf(over_blocks, result_type).asNondeterministic()(F.col("text").cast("string"))
+    return F.arrow_udf(task, result_type).asNondeterministic()(F.col("text").cast("string"))
 
 
 def flat_values(values: pa.Array | pa.ChunkedArray, dtype: type = np.uint8) -> tuple[np.ndarray, np.ndarray]:

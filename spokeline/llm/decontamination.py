@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from spokeline.execution import materialize
-from spokeline.llm.blocks import Words, block_ranges, borders_of, enumerate_groups, map_texts, runs_of
+from spokeline.llm.blocks import Words, block_ranges, borders_of, enumerate_groups, map_texts, runs_of, then_release
 from spokeline.llm.joins import broadcast_if_small, hash_bucket
 from spokeline.schemas import DOUBLE, LONG, record
 
@@ -188,7 +188,8 @@ def _rarity(docs: DataFrame, index: SeedIndex) -> np.ndarray:
                 np.add.at(holders, np.unique(texts * seed_count + seeds) % seed_count, 1)
         yield pa.record_batch({"seed": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
-    partial = docs.selectExpr("coalesce(string(text), '') AS text").mapInArrow(count, "seed long, holders long")
+    corpus = docs.selectExpr("coalesce(string(text), '') AS text")
+    partial = corpus.mapInArrow(lambda batches: then_release(count(batches)), "seed long, holders long")
     counted = partial.groupBy("seed").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.ones(seed_count)
     holders[counted["seed"].to_numpy()] = counted["holders"].to_numpy()

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.execution import materialize, shuffle_partitions
+from spokeline.llm.blocks import then_release
 from spokeline.llm.components import smallest_reachable
 from spokeline.llm.joins import broadcast_if_small, fits_broadcast, hash_bucket, salted_join
 from spokeline.llm.shingle_sets import TOKEN_FREQUENCY, rare_first_sets
@@ -164,7 +165,7 @@ class JaccardJoin:
         meetings = residents.unionByName(sets.join(visits, "doc_id"), allowMissingColumns=True)
         in_turn = meetings.repartition("cell").sortWithinPartitions("cell", F.expr("partners IS NOT NULL"))
         percent = self.percent
-        return in_turn.mapInArrow(lambda batches: _verify_cells(batches, percent), _VERDICT)
+        return in_turn.mapInArrow(lambda batches: then_release(_verify_cells(batches, percent)), _VERDICT)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.execution import scratch_path, spread
+from spokeline.llm.blocks import BLOCK_BYTES
 from spokeline.llm.decontamination import find_benchmark_copies
 from spokeline.llm.jaccard_join import JaccardJoin
 from spokeline.llm.language_id import LanguageIdentifier
@@ -26,6 +27,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs`` spread over all cores, in a session that from now on hands Python about one block at a time.
+
+    Spark's default batches of long texts are so large that their copies outside the heap dominate an executor's
+    overhead. No result depends on the setting.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BLOCK_BYTES * 7 // 8)
+    return spread(docs)
+
+
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     """The path of a vocabulary in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
@@ -97,7 +108,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    return in_small_batches(read_table(spark, data_dir, "documents"))
 
 
 def _fold(folds: int) -> Column:

@@ -25,10 +25,12 @@ from spokeline.llm.blocks import (
     borders_of,
     enumerate_groups,
     flat_values,
+    releasing,
     runs_of,
+    then_release,
 )
 
-TEXT_BYTES_PER_SHARD = 8 << 20
+TEXT_BYTES_PER_SHARD = 4 << 20
 
 _HASH_BITS, _TAG_BITS = 48, 16
 _TAG_MASK = (1 << _TAG_BITS) - 1
@@ -59,10 +61,12 @@ def rare_first_sets(docs: DataFrame, shingle_words: int, percent: int) -> DataFr
             yield from _reports(block, block_id, shingle_words, shards)
 
     # The sort makes a repeated task form the same blocks, whatever order its input then has.
-    reports = docs.sortWithinPartitions("doc_id", "text").mapInArrow(report, _MESSAGE)
-    answers = reports.groupBy("shard").applyInArrow(_answers, _MESSAGE)
+    in_order = docs.sortWithinPartitions("doc_id", "text")
+    reports = in_order.mapInArrow(lambda batches: then_release(report(batches)), _MESSAGE)
+    answers = reports.groupBy("shard").applyInArrow(releasing(_answers), _MESSAGE)
     return answers.groupBy("block").applyInArrow(
-        lambda messages: _ordered_sets(messages, percent), "doc_id long, size long, shared binary, prefix array<long>"
+        releasing(lambda messages: _ordered_sets(messages, percent)),
+        "doc_id long, size long, shared binary, prefix array<long>",
     )
 
 
