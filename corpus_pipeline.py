@@ -8,12 +8,12 @@ an empty table passes through all of them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.execution import materialize, spread
+from spokeline.execution import materialize
 from spokeline.llm.decontamination import drop_contaminated
 from spokeline.llm.jaccard_join import drop_near_duplicates
 from spokeline.llm.language_id import LanguageIdentifier
 from spokeline.llm.packing import pack_documents
-from spokeline.llm.queries import PACKING_TOKENIZER, read_table, tokenizer_file
+from spokeline.llm.queries import PACKING_TOKENIZER, in_small_batches, read_table, tokenizer_file
 from spokeline.llm.secret_scan import MARKER, redact_secrets
 
 
@@ -22,28 +22,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null texts and texts without a letter go. A document without a ``lang`` is judged by its text like any other.
     """
-    return LanguageIdentifier.fit(docs).keep_identified(spread(docs))
+    return LanguageIdentifier.fit(docs).keep_identified(in_small_batches(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the smallest ``doc_id``. Rows without an id stay."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a verbatim or edited copy of an item of the table ``benchmark``."""
-    return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(in_small_batches(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials with a marker and correct ``n_chars`` there. Every row stays, and clean ones unchanged."""
     n_chars = F.when(F.col("text").contains(MARKER), F.length("text")).otherwise(F.col("n_chars"))
-    return redact_secrets(spread(docs)).withColumn("n_chars", n_chars)
+    return redact_secrets(in_small_batches(docs)).withColumn("n_chars", n_chars)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row and return its pieces, each with its ids and its place in a sequence of 2,048 tokens."""
-    return pack_documents(spread(docs), tokenizer_file(PACKING_TOKENIZER))
+    return pack_documents(in_small_batches(docs), tokenizer_file(PACKING_TOKENIZER))
 
 
 STAGES = [
