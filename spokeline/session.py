@@ -13,6 +13,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark drops a checkpoint once no DataFrame uses it, which long-running streams rely on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs run many small queries of few shapes. Keep their compiled code, and compile it without the
+    # per-session class loader, which asks over the network for every class name that the compiler tries.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Staged outputs have many folders, and listing each in a task of its own costs more than it saves.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
