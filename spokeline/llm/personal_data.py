@@ -30,6 +30,9 @@ IDENTIFIER_PATTERN = (
 )
 
 CONTEXT_CHARACTERS = 64
+ITERATIONS = 3
+MIN_CONFIDENCE = 0.6
+MIN_SUPPORT = 3
 
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
 _LUHN_SUM = f"""aggregate(
@@ -47,7 +50,10 @@ END"""
 
 
 def find_personal_data(
-    docs: DataFrame, iterations: int = 3, min_confidence: float = 0.6, min_support: int = 3
+    docs: DataFrame,
+    iterations: int = ITERATIONS,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_support: int = MIN_SUPPORT,
 ) -> DataFrame:
     """One row per span: ``doc_id``, ``kind``, ``start``, ``end``, ``value``, ``is_seed`` and ``confidence``.
 
@@ -57,7 +63,7 @@ def find_personal_data(
     ``min_support`` different trusted values.
 
     Null and empty texts have no spans, and a repeated row gives its spans once. Rows with a null or shared
-    ``doc_id`` report their spans under it.
+    ``doc_id`` report their spans under it, and ``version``, a hash of the text, tells them apart.
     """
     texts = docs.selectExpr("doc_id", "string(text) AS text")
     mentions = materialize(_mentions(texts))
@@ -66,7 +72,21 @@ def find_personal_data(
     if values is not None:
         revealed = salted_join(mentions.where("NOT is_seed").drop("kind"), values, "value", spread_by="doc_id")
         spans = spans.unionByName(revealed)
-    return spans.select("doc_id", "kind", "start", "end", "value", "is_seed", "confidence")
+    return spans.select("doc_id", "version", "kind", "start", "end", "value", "is_seed", "confidence")
+
+
+def with_personal_data(docs: DataFrame, **settings: float) -> DataFrame:
+    """Add ``personal_data``: the spans that :func:`find_personal_data` finds in each row's own text, by start.
+
+    Null and empty texts get an empty list. A repeated row, or one with a null or shared ``doc_id``, is like any other.
+    """
+    spans = "sort_array(collect_list(struct(start, `end`, kind, value, is_seed, confidence))) AS spans"
+    per_text = aggregate(find_personal_data(docs, **settings), [F.struct("doc_id", "version").alias("key")], spans)
+    # The key borrows the name of the result, so it clashes with no column and no text is shuffled for its sake.
+    keyed = docs.withColumn("personal_data", F.expr("struct(doc_id, xxhash64(string(text)) AS version)"))
+    joined = keyed.join(per_text, keyed["personal_data"] == per_text["key"], "left")
+    found = joined.withColumn("personal_data", F.coalesce(per_text["spans"], F.array()))
+    return found.drop(per_text["key"], per_text["spans"])
 
 
 def _matches(kind: str, pattern: str) -> Column:
@@ -115,7 +135,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
     return (
         placed.withColumn("touches_seed", F.expr(touches_seed))
         .where("is_seed OR touches_seed IS NOT TRUE")
-        .selectExpr("doc_id", "kind", "start", "end", "value", "is_seed", "copies", f"{contexts} AS contexts")
+        .withColumn("contexts", F.expr(contexts))
+        .select("doc_id", "version", "kind", "start", "end", "value", "is_seed", "copies", "contexts")
     )
 
 

@@ -13,7 +13,7 @@ from spokeline.llm.jaccard_join import JaccardJoin
 from spokeline.llm.language_id import LanguageIdentifier
 from spokeline.llm.neighbours import BitCodeIndex
 from spokeline.llm.packing import pack_documents
-from spokeline.llm.personal_data import SEED_KINDS, find_personal_data
+from spokeline.llm.personal_data import SEED_KINDS, with_personal_data
 from spokeline.llm.quality import QualityClassifier
 from spokeline.llm.secret_scan import PLAIN_KINDS, with_secrets
 from spokeline.llm.token_counts import UnigramVocabulary, with_token_counts
@@ -44,10 +44,8 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the validated spans, and all spans found."""
-    docs = read_table(spark, data_dir, "documents")
-    spans = find_personal_data(docs).groupBy("doc_id")
-    spans = spans.agg(F.expr("collect_list(struct(kind, start, `end`, is_seed)) AS found"))
-    return _span_summary(docs.select("doc_id").join(spans, "doc_id", "left"), SEED_KINDS, "span.is_seed")
+    scanned = with_personal_data(read_table(spark, data_dir, "documents"))
+    return _span_summary(scanned.selectExpr("doc_id", "personal_data AS found"), SEED_KINDS, "span.is_seed")
 
 
 def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +118,7 @@ def _span_summary(docs: DataFrame, kinds: Sequence[str], is_base: str) -> DataFr
     order = f"array_position(array{tuple(kinds)}, span.kind)"
     label = "concat_ws(':', span.kind, span.start, span.`end`)"
     entry = f"struct(span.start, {order} AS kind, {label} AS label, {is_base} AS base)"
-    ordered = docs.selectExpr("doc_id", f"sort_array(transform(coalesce(found, array()), span -> {entry})) AS found")
+    ordered = docs.selectExpr("doc_id", f"sort_array(transform(found, span -> {entry})) AS found")
     counts = (
         f"bigint(cardinality(filter(found, span -> span.base AND span.kind = {number}))) AS n_{kind}"
         for number, kind in enumerate(kinds, 1)

@@ -7,9 +7,9 @@ import re
 import pytest
 
 from spokeline.llm import joins, personal_data, queries
-from spokeline.llm.personal_data import find_personal_data
-from tests.llm.support import ODD_TEXTS, by_id, documents, sample_rows
-from tests.support import values
+from spokeline.llm.personal_data import find_personal_data, with_personal_data
+from tests.llm.support import DOCUMENT, ODD_TEXTS, by_id, documents, sample_rows
+from tests.support import frame, values
 
 
 def passes_luhn(digits: str) -> bool:
@@ -78,3 +78,13 @@ def test_patterns_reveal_identifiers_that_reveal_further_patterns(spark, monkeyp
 def test_null_ids_and_no_documents(spark):
     assert values(find_personal_data(spark.sql("SELECT bigint(NULL) AS doc_id, 'a@b.c' AS text")), "doc_id") == [None]
     assert find_personal_data(documents(spark, [])).collect() == []
+
+
+def test_each_row_gets_the_spans_of_its_own_text_whatever_its_id(spark):
+    rows = [(None, "a@b.c"), (None, "at 1.2.3.4"), (None, None), (1, "a@b.c"), (1, "a@b.c"), (1, "clean"), (2, "")]
+    docs = frame(spark, rows, DOCUMENT).selectExpr("*", "1 AS key", "2 AS spans", "3 AS personal_data", "4 AS version")
+    scanned = with_personal_data(docs)
+    assert scanned.columns == docs.columns
+    held = {"a@b.c": ["a@b.c"], "at 1.2.3.4": ["1.2.3.4"]}
+    found = map(tuple, scanned.select("doc_id", "text", "personal_data.value", "key", "spans").collect())
+    assert sorted(found, key=str) == sorted(((*row, held.get(row[1], []), 1, 2) for row in rows), key=str)
