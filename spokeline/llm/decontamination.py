@@ -4,8 +4,8 @@ Words are runs of letters and digits, without regard to case. One pass over the
 hold each word trigram of the benchmark. A second joins passages to items on these seeds: a passage whose seeds are
 rare enough together, or cover a good part of the item, is aligned with it by the Smith-Waterman algorithm.
 
-The corpus is never shuffled. The benchmark goes to the tasks in parts of about ``PART_BYTES`` of text, one at a time,
-so a larger benchmark costs further passes and no further memory.
+The search never shuffles the corpus. The benchmark goes to the tasks in parts of about ``PART_BYTES`` of text, one at a
+time, so a larger benchmark costs further passes and no further memory.
 """
 
 import functools
@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
@@ -54,19 +54,25 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, min_similarity:
     Null texts are empty. Items of fewer than ``SEED_WORDS`` words cannot be told from ordinary text and match
     nothing. Repeated items count once, a repeated document is reported each time, and null ids are reported as such.
     """
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text").where("text IS NOT NULL")
-    parts = max(math.ceil(items.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0] / PART_BYTES), 1)
-    found = []
-    for part in range(parts):
-        index = SeedIndex.of(items.where(hash_bucket(parts, "item_id", "text") == part).distinct().toArrow())
-        found.append(materialize(_copies(docs, replace(index, rarity=_rarity(docs, index)), min_similarity)))
+    found = (
+        materialize(docs.select("doc_id", matches.alias("matches")).select("doc_id", F.inline("matches")))
+        for matches in _matches_by_part(docs, benchmark, min_similarity)
+    )
     return functools.reduce(DataFrame.union, found)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """The rows whose ``doc_id`` is not among those with a copy, with all their columns. Null counts as one id."""
-    ids = materialize(find_benchmark_copies(docs, benchmark, min_similarity).select("doc_id").distinct())
-    return docs.join(broadcast_if_small(ids), docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+    """The rows whose own text holds no copy, with all their columns, whatever other rows of their ``doc_id`` hold.
+
+    The first part of the benchmark is a plain filter, however many rows it drops. Only further parts need a join.
+    """
+    parts = _matches_by_part(docs, benchmark, min_similarity)
+    clean = docs.where(F.size(next(parts)) == 0)
+    key = F.struct("doc_id", F.xxhash64("text").alias("version"))
+    for matches in parts:
+        copies = materialize(docs.where(F.size(matches) > 0).select(key.alias("key")).distinct())
+        clean = clean.join(broadcast_if_small(copies), key == copies["key"], "left_anti")
+    return clean
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -171,9 +177,17 @@ class SeedIndex:
         return pa.array([list(matches.values()) for matches in best], to_arrow_type(_MATCHES))
 
 
-def _copies(docs: DataFrame, index: SeedIndex, min_similarity: float) -> DataFrame:
-    matches = map_texts(lambda: functools.partial(index.copies, min_similarity=min_similarity), _MATCHES)
-    return docs.select("doc_id", matches.alias("matches")).select("doc_id", F.inline("matches"))
+def _matches_by_part(docs: DataFrame, benchmark: DataFrame, min_similarity: float) -> Iterator[Column]:
+    """For each part of the benchmark, of which there is at least one, a column that lists a text's copies from it."""
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text").where("text IS NOT NULL")
+    parts = max(math.ceil(items.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0] / PART_BYTES), 1)
+    for part in range(parts):
+        index = SeedIndex.of(items.where(hash_bucket(parts, "item_id", "text") == part).distinct().toArrow())
+        yield _matches(replace(index, rarity=_rarity(docs, index)), min_similarity)
+
+
+def _matches(index: SeedIndex, min_similarity: float) -> Column:
+    return map_texts(lambda: functools.partial(index.copies, min_similarity=min_similarity), _MATCHES)
 
 
 def _rarity(docs: DataFrame, index: SeedIndex) -> np.ndarray:

@@ -64,6 +64,19 @@ def test_an_item_that_most_documents_copy_is_still_found(spark, monkeypatch):
     assert values(kept, *kept.columns) == [(2, "clean"), (3, None)]
 
 
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_clean_rows_stay_although_they_share_an_id_with_a_copy(spark, monkeypatch, in_parts):
+    items = [" ".join(random_words(random.Random(seed), 20)) for seed in range(6)]
+    monkeypatch.setattr(decontamination, "PART_BYTES", sum(map(len, items)) - in_parts)
+    clean = [(None, "clean"), (1, "clean"), (1, "clean"), (2, None)]
+    rows = clean + [(doc_id, item) for item in items for doc_id in (None, 1)]
+    docs = frame(spark, rows, DOCUMENT).selectExpr("*", "1 AS key", "2 AS version")
+    kept = drop_contaminated(docs, frame(spark, list(enumerate(items)), ITEM))
+    assert kept.columns == docs.columns
+    assert values(kept, "doc_id", "text") == clean
+    assert ("Join" in kept._jdf.queryExecution().executedPlan().toString()) == in_parts
+
+
 def test_empty_tables_give_no_copies(spark):
     assert find_benchmark_copies(documents(spark, ["a b c"]), frame(spark, [], ITEM)).collect() == []
     assert find_benchmark_copies(documents(spark, []), frame(spark, [(1, "a b c")], ITEM)).collect() == []
