@@ -26,12 +26,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the smallest ``doc_id``. Rows without an id stay."""
+    """Of each group of repeated rows, exact and near copies, keep one row: that with the smallest ``doc_id``.
+
+    A null id comes last. Null and empty texts are copies of nothing.
+    """
     return drop_near_duplicates(in_small_batches(docs))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a verbatim or edited copy of an item of the table ``benchmark``."""
+    """Drop the documents that hold a verbatim or edited copy of an item of the table ``benchmark``.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
     return drop_contaminated(in_small_batches(docs), read_table(spark, sf_dir, "benchmark"))
 
 

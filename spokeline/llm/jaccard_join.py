@@ -7,7 +7,8 @@ nothing. Two documents link when their intersection is at least ``percent`` per
 Equal sets are reduced to one representative first. The others meet in a join on the rarest shingles of their sets,
 under the length and positional filters; each distinct pair then passes the suffix filter and is verified once.
 
-Rows without a ``doc_id`` take no part. Rows that share one count once, as the row with the largest set.
+The join reports by ``doc_id``: rows without one take no part, and rows that share one count once, as the row with the
+largest set. :func:`drop_near_duplicates` judges every row.
 """
 
 import itertools
@@ -169,12 +170,28 @@ class JaccardJoin:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """Keep the rows of the smallest ``doc_id`` of each component, and those without an id, with all their columns."""
+    """Keep one row of each component, with all its columns: that with the smallest ``doc_id``, where null comes last.
+
+    A repeated row stays once, and different texts under one id are judged apart; a hash of the text breaks ties.
+    Rows without words link with nothing, so they all stay.
+    """
+    if docs.selectExpr("count(*) > count(DISTINCT doc_id)").first()[0]:
+        return _drop_by_row_number(docs, shingle_words, percent)
     components = JaccardJoin(docs, shingle_words, percent).components()
     later = materialize(components.where("doc_id != component_id").select("doc_id"))
     return docs.join(broadcast_if_small(later), docs["doc_id"] == later["doc_id"], "left_anti")
 
 
+def _drop_by_row_number(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Where ids do not tell the rows apart, numbers do. They are stored, so that a repeated task cannot change them."""
+    numbered = materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("doc_id")))
+    components = JaccardJoin(numbered.select("doc_id", "row.text"), shingle_words, percent).components()
+    rank = "struct(row.doc_id IS NULL, row.doc_id AS own_id, xxhash64(row.text), doc_id) AS rank"
+    ranked = components.join(numbered.selectExpr("doc_id", rank), "doc_id")
+    firsts = materialize(aggregate(ranked, ["component_id"], "min(rank).doc_id AS doc_id").select("doc_id"))
+    return numbered.join(broadcast_if_small(firsts), "doc_id", "left_semi").select("row.*")
+
+
 def _stored(rows: DataFrame) -> DataFrame:
     """Store the result of large shuffles, and have Spark free their disk space at once and not at some later time."""
     settings = rows.sparkSession.conf

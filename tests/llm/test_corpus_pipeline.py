@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from spokeline.llm.secret_scan import MARKER
 from tests.llm.support import by_id, sample_rows
-from tests.support import frame
+from tests.support import frame, values
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -62,7 +62,7 @@ def test_each_stage_acts_on_its_own_cases(spark, tmp_path, stage_results):
     assert {row.doc_id for row in pieces.select("doc_id").collect()} == kept[3].keys()
 
 
-@pytest.mark.parametrize("ids", [[], [1, 1, None]])
-def test_no_rows_repeated_rows_and_null_ids(spark, tmp_path, ids):
+@pytest.mark.parametrize(("ids", "packed"), [([], []), ([None, 1, 1], [1])])
+def test_no_rows_repeated_rows_and_null_ids(spark, tmp_path, ids, packed):
     folder = write_tables(spark, tmp_path, [{"doc_id": doc_id, "text": "some words"} for doc_id in ids])
-    assert corpus_pipeline.run(spark, folder).count() == len(ids)
+    assert values(corpus_pipeline.run(spark, folder), "doc_id") == packed

@@ -101,12 +101,13 @@ def test_texts_that_share_only_a_long_passage_never_meet(spark):
     assert join._postings().count() == 0
 
 
-def test_dropping_keeps_columns_null_ids_and_repeats_of_a_kept_id(spark):
-    rows = [(1, "a b"), (1, "a b"), (2, "A B"), (None, "a b"), (3, None), (4, None), (5, "c"), (5, "c d e f g h")]
-    docs = frame(spark, rows, DOCUMENT).selectExpr("*", "7 AS component_id")
+def test_dropping_keeps_columns_and_one_row_of_each_group_whatever_the_ids(spark):
+    firsts = [(None, "only"), (1, "a b"), (2, "x"), (3, None), (4, None), (5, "c"), (5, "c d e f g h")]
+    copies = [(1, "a b"), (2, "A B"), (None, "a b"), (None, "only"), (6, "C")]
+    docs = frame(spark, copies + firsts, DOCUMENT).selectExpr("*", "7 AS component_id", "8 AS row", "9 AS rank")
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
-    assert values(kept, "doc_id") == [None, 1, 1, 3, 4, 5, 5]
+    assert kept.dtypes == docs.dtypes
+    assert values(kept, "doc_id", "text") == firsts
 
 
 def test_no_documents_give_no_rows(spark):
