@@ -1,18 +1,23 @@
 """Reading the assignments out of source code and configuration, wherever they stand in a text.
 
 One lexer covers what the common syntaxes share: ``name = value``, ``name: value``, ``name := value``,
-``"name" => value``, ``name: type = value``, ``table["name"] = value`` and ``<name>value</name>``. A value is a quoted
-string, a bare word, the name of an earlier constant, or a sum of these.
+``"name" => value``, ``name: type = value``, ``table["name"] = value``, ``<name>value</name>``, ``#define name value``,
+``setName(value)``, ``put("name", value)`` and the password in ``scheme://user:value@host``. A value is a quoted string,
+a triple-quoted or indented block of lines, a bare word, the name of an earlier constant, or a sum of these.
 """
 
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+# Every assignment has one of these in its first line.
+SIGNS = "[:=>(]|#define"
+
 _TOKEN = re.compile(
     r"""
       <(?P<tag>[A-Za-z_][\w.-]*+)>(?P<element>[^<\n]++)</(?P=tag)>
     | (?<!\w)[bfru]?(?P<quote>["'`])(?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
+    | \#define[ \t]++(?P<macro>\w++)
     | \$\{?(?P<variable>\w++)\}?
     | (?P<comparison>[=!<>]=++|::|://)
     | (?P<assign>:=|=>|=|:)
@@ -23,6 +28,12 @@ _TOKEN = re.compile(
     re.VERBOSE,
 )
 _PLACEHOLDER = re.compile(r"\$\{?(\w+)\}?|\{\{? ?(\w+) ?\}?\}")
+_TRIPLE_QUOTED = re.compile(r"""[ \t]*+[bfru]?("{3}|'{3})(?P<body>.*?)\1""", re.DOTALL)
+_BLOCK_HEADER = re.compile(r" ++[|>][+-]?[ \r]*+\n(?P<indent> ++)")
+_INDENTED = re.compile(r"( ++)(?P<body>[^\r\n]*+(?:\r?\n\1[^\r\n]*+)*+)")
+_URL_PASSWORD = re.compile(r"://[^\s:/@\"']*+:([^\s/@\"']++)@")
+_SETTER = re.compile(r"(?:^|\.)[Ss]et[A-Z_]\w*+$")
+_PAIR_SETTER = re.compile(r"(?i)(?:^|\.)(?:set\w*+|put\w*+|define|config|option)$")
 _OPERANDS = ("string", "word", "variable")
 
 
@@ -48,9 +59,9 @@ def parse_assignments(text: str) -> list[Assignment]:
     """All assignments in order. A name in a value refers to its latest earlier assignment."""
     assignments, latest = [], {}
     for tokens in _statements(text):
-        for place, token in enumerate(tokens[1:-1], 1):
+        for place in range(1, len(tokens) - 1):
             target = tokens[place - 1]
-            if token.kind != "assign" or target.kind not in _OPERANDS or _opens_annotation(tokens, place):
+            if target.kind not in _OPERANDS or not _assigns(tokens, place):
                 continue
             if place > 2 and _opens_annotation(tokens, place - 2):
                 target = tokens[place - 3]
@@ -69,24 +80,57 @@ def parse_assignments(text: str) -> list[Assignment]:
 
 
 def _statements(text: str) -> Iterator[list[Token]]:
-    """The tokens of each line that can hold an assignment. A line that ends in a plus sign goes on."""
+    """The tokens of each line that can hold an assignment. A line that ends in a plus sign goes on.
+
+    The lines of a block are one string of the line that opens it, and are then read for assignments of their own.
+    """
     done = 0
-    for sign in re.finditer("[:=>]", text):
+    for sign in re.finditer(SIGNS, text):
         if sign.start() < done:
             continue
-        tokens, done = [], max(text.rfind("\n", done, sign.start()) + 1, done)
+        line_start = max(text.rfind("\n", done, sign.start()) + 1, done)
+        tokens, done = [], line_start
         while (match := _TOKEN.search(text, done)) and match[0] != "\n":
             kind, done = match.lastgroup, match.end()
             token = Token(kind, match[kind], match.start(kind))
             if kind == "element":
                 tokens += [Token("word", match["tag"], match.start("tag")), Token("assign", ">", match.end("tag"))]
                 token = token._replace(kind="string")
+            elif kind == "macro":
+                tokens.append(token._replace(kind="word"))
+                token = Token("assign", "", done)
+            elif kind == "assign" and (block := _block(text, line_start, done)):
+                tokens.append(token)
+                token = Token("string", block["body"], block.start("body"))
+                line_end = text.find("\n", done, block.end())
+                done = block.end() if line_end < 0 else line_end
             elif kind == "word" and not (tokens and tokens[-1].kind == "assign"):
                 # Only in a value are closing equals signs the padding of Base64.
                 token = token._replace(text=token.text.rstrip("="))
                 done = token.end
             tokens.append(token)
         yield tokens
+        for url in _URL_PASSWORD.finditer(text, line_start, done):
+            start = url.start(1)
+            yield [Token("word", "url password", start), Token("assign", "", start), Token("string", url[1], start)]
+
+
+def _block(text: str, line_start: int, place: int) -> re.Match | None:
+    """The triple-quoted string at ``place``, or the block scalar of YAML, which is indented deeper than its line."""
+    header = _BLOCK_HEADER.match(text, place)
+    if header and not text.startswith(header["indent"], line_start):
+        return _INDENTED.match(text, header.start("indent"))
+    return _TRIPLE_QUOTED.match(text, place)
+
+
+def _assigns(tokens: list[Token], place: int) -> bool:
+    """Whether the token at ``place`` stands between a name and its value."""
+    name, sign = tokens[place - 1 : place + 1]
+    if (name.kind, sign.kind, sign.text) == ("word", "other", "("):
+        return bool(_SETTER.search(name.text))
+    if (name.kind, sign.kind, sign.text) == ("string", "other", ","):
+        return place > 2 and tokens[place - 2].text == "(" and bool(_PAIR_SETTER.search(tokens[place - 3].text))
+    return sign.kind == "assign" and not _opens_annotation(tokens, place)
 
 
 def _opens_annotation(tokens: list[Token], place: int) -> bool:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.llm.assignments import Token, parse_assignments
+from spokeline.llm.assignments import SIGNS, Token, parse_assignments
 from spokeline.llm.blocks import map_texts
 
 # The group of each pattern is the credential itself.
@@ -28,6 +28,8 @@ PLAIN_PATTERNS = {
 PLAIN_KINDS = tuple(PLAIN_PATTERNS)
 MIN_LENGTH = 6
 MIN_SCORE = 0.5
+# A literal with a longer run between its spaces, such as a key under its header, is no sentence.
+LONGEST_WORD = 30
 MARKER = "[REDACTED]"
 
 # Words of a name, alone or two run together, and how surely a value under that name is a credential.
@@ -47,7 +49,7 @@ _STAND_IN = re.compile(r"(?i)<.*>|\[.*\]|(your|my|example|dummy)[_ -].*|change_?
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _CODE_NAME = re.compile(r"[^\W\d]+(?:[.-][^\W\d]+)*[.!]?")
 # No finding is possible in a text without one of these.
-_SIGNS = r"[:=>]|AKIA|[0-9a-f]{24}"
+_SIGNS = SIGNS + "|AKIA|[0-9a-f]{24}"
 
 
 class Finding(NamedTuple):
@@ -129,7 +131,8 @@ def _likeness(literal: Token) -> float:
     if len(text) < MIN_LENGTH or _STAND_IN.fullmatch(text) or (literal.kind == "word" and _CODE_NAME.fullmatch(text)):
         return 0.0
     bits = sum(count * math.log2(len(text) / count) for count in Counter(text).values())
-    return math.cbrt(min(bits / 64, 1.0)) * (0.4 if text.count(" ") > 1 else 1.0)
+    is_sentence = text.count(" ") > 1 and all(len(word) <= LONGEST_WORD for word in text.split())
+    return math.cbrt(min(bits / 64, 1.0)) * (0.4 if is_sentence else 1.0)
 
 
 def _redacted(text: str, min_score: float) -> str:

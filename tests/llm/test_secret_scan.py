@@ -17,6 +17,9 @@ RULES = {
     "hex": (r"[0-9a-f]+", 0, 24),
 }
 
+KEY_LINES = "-----BEGIN MADE UP KEY-----", "Zm9yVGVzdHNPbmx5Tm90QVJlYWxLZXlBdEFsbA+/Qz", "-----END MADE UP KEY-----"
+KEY, ESCAPED_KEY, INDENTED_KEY = (line_break.join(KEY_LINES) for line_break in ("\n", "\\n", "\n    "))
+
 
 def plain_spans(text: str) -> list[tuple]:
     matches = ((kind, match) for kind, (pattern, _, _) in RULES.items() for match in re.finditer(pattern, text))
@@ -39,6 +42,21 @@ def plain_spans(text: str) -> list[tuple]:
         ('a = "k9#Qz!"; pwd = a +\n "7rT2&w"', [("k9#Qz!", "pwd"), ("7rT2&w", "pwd")]),
         ('A=k9Qz7rT2\nPWD="${A}"', [("k9Qz7rT2", "PWD")]),
         ('a = "first#Value1"\na = "k9#Qz!7rT2"\npwd = a', [("k9#Qz!7rT2", "pwd")]),
+        (f"private_key = '''{KEY}'''\nhost = 'db01.test'", [(KEY, "private_key")]),
+        (f'{{"private_key": "{ESCAPED_KEY}"}}', [(ESCAPED_KEY, "private_key")]),
+        (f"tls:\n  private_key: |-\n    {INDENTED_KEY}\n  host: db01.test", [(INDENTED_KEY, "private_key")]),
+        ("settings = '''\npwd: k9Qz7rT2\n'''", [("k9Qz7rT2", "pwd")]),
+        ("a = '''k9#Qz!7rT2'''; pwd = a", [("k9#Qz!7rT2", "pwd")]),
+        ('#define WIFI_PASSWORD "k9#Qz!7rT2"', [("k9#Qz!7rT2", "WIFI_PASSWORD")]),
+        ('a = "k9#Qz!7rT2"\nsource.setPassword(a);', [("k9#Qz!7rT2", "source.setPassword")]),
+        ("define('DB_PASSWORD', 'k9#Qz!7rT2');", [("k9#Qz!7rT2", "DB_PASSWORD")]),
+        ('read.option("user", "someone-1").option("password", "k9#Qz!7rT2")', [("k9#Qz!7rT2", "password")]),
+        ('url = "postgres://app:k9Qz!7rT2@db01.test/main"', [("k9Qz!7rT2", "url password")]),
+        ("A=k9Qz7rT2\nURL=amqp://app:${A}@db01.test", [("k9Qz7rT2", "url password")]),
+        ("see https://db01.test:8443/people/a@b.test", []),
+        ('print("password", "k9#Qz!7rT2"); get_secret("k9#Qz!7rT2")', []),
+        ("  pwd: |\n  host: db01-of-2.test", []),
+        ("secret: >\n  Nobody knows it, and nobody will.", []),
         ('greeting = "k9#Qz!7rT2"', []),
         ('pwd == "k9#Qz!7rT2"', []),
         ('pwd_file = "/run/keys/db01"', []),
@@ -58,6 +76,11 @@ def test_a_long_chain_of_constants_is_followed():
     assert [found[:3] for found in find_secrets(source)] == [("literal", 6, 16)]
 
 
+@pytest.mark.parametrize("opening", [" a: |\n", "a = '''", "x://y:", "setA(", "#define a "])
+def test_endless_openings_are_read_in_linear_time(opening):
+    assert find_secrets(opening * 30_000) == []
+
+
 def test_plain_findings_equal_plain_regular_expressions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 8000)
     generator = random.Random(0)
