@@ -5,16 +5,19 @@ language. A document's probabilities are the mean over the bytes of all its word
 counts for no language, so a text in another script scores low.
 """
 
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.files import Location
 from spokeline.llm import gru
-from spokeline.llm.blocks import SPACE, enumerate_groups, flat_values, map_texts
+from spokeline.llm.blocks import SPACE, enumerate_groups, flat_values, map_texts, runs_of
 from spokeline.llm.sampling import bounded_sample
 
 UNDETERMINED = "und"
@@ -23,6 +26,8 @@ MIN_SCORE = 0.5
 WINDOW_BYTES = 128
 WINDOWS_AT_ONCE = 1000
 EXCERPT_BYTES = 1024
+# A window changes the language of a text only with the evidence of so many bytes.
+SWITCH_BYTES = 32
 
 _LETTER = r"\p{L}"
 # A translation table that lower-cases A-Z and turns the rest of ASCII, which belongs to no language, into spaces.
@@ -61,6 +66,20 @@ class LanguageIdentifier:
         familiar = np.isin(range(256), list(set(b"".join(folded)) - {SPACE}))
         return cls(languages, gru.train(folded, labels, units, steps), familiar)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file, so that later corpora need no labels of their own."""
+        stored = {"languages": self.languages, "network": self.network, "familiar_bytes": self.familiar_bytes}
+        Location(spark, path).write_text(json.dumps(stored, default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageIdentifier":
+        """The model that :meth:`save` wrote, with exactly its weights."""
+        stored = json.loads(Location(spark, path).read_text())
+        if stored["network"] is None:
+            return cls(())
+        network = gru.Network(*(np.array(weights, np.float32) for weights in stored["network"]))
+        return cls(tuple(stored["languages"]), network, np.array(stored["familiar_bytes"]))
+
     def with_language(self, docs: DataFrame) -> DataFrame:
         """Add ``language``: the likeliest ``lang``, its probability as ``score``, and its ``share`` of the bytes.
 
@@ -70,6 +89,15 @@ class LanguageIdentifier:
         """
         return docs.withColumn("language", self._language())
 
+    def with_language_spans(self, docs: DataFrame) -> DataFrame:
+        """Add ``language_spans``: the ``lang``, ``start`` and ``end`` of each stretch of a text in one language.
+
+        The spans cover the text in code points, the end excluded, and a change is placed to within a window.
+        A text without a familiar letter has none, and neither has any text if no language was learnt.
+        """
+        spans = map_texts(lambda: self._spans, "array<struct<lang: string, start: long, end: long>>")
+        return docs.withColumn("language_spans", spans)
+
     def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """The rows that are in one learnt language with at least ``min_score``, which must be positive.
 
@@ -93,15 +121,44 @@ class LanguageIdentifier:
             scores[known], shares[known] = pooled[np.arange(len(known)), :, best].T.clip(0, 1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores, shares], ["lang", "score", "share"])
 
+    def _spans(self, texts: pa.Array) -> pa.Array:
+        data, borders = _folded(texts)
+        telling = [np.empty((3, 0), np.int64)]
+        for owners, starts, sums in self._windows(data, borders) if self.network else ():
+            evidence, labels = sums[:, 0].max(axis=1), sums[:, 0].argmax(axis=1)
+            opens = np.zeros(len(owners), bool)
+            opens[np.flatnonzero(evidence)[runs_of(owners[evidence > 0])[0]]] = True
+            opens &= ~np.isin(owners, telling[-1][0])
+            if (kept := opens | (evidence >= SWITCH_BYTES)).any():
+                telling.append(np.stack([owners, starts, labels])[:, kept])
+        owners, starts, labels = np.hstack(telling)
+        changes = runs_of(owners * len(self.languages) + labels)[0]
+        owners, starts, labels = owners[changes], starts[changes], labels[changes]
+
+        firsts, counts = runs_of(owners)
+        ends = np.roll(starts, -1)
+        starts[firsts], ends[firsts + counts - 1] = borders[owners[firsts]], borders[owners[firsts] + 1]
+        characters = np.flatnonzero(data & 0xC0 != 0x80)
+        starts, ends = characters.searchsorted([starts, ends]) - characters.searchsorted(borders[owners])
+        names = pa.array(self.languages, pa.string()).take(labels)
+        spans = pa.StructArray.from_arrays([names, starts, ends], ["lang", "start", "end"])
+        return pa.ListArray.from_arrays(owners.searchsorted(np.arange(len(texts) + 1)), spans)
+
     def _pooled(self, texts: pa.Array) -> np.ndarray:
         """Per text with a letter, each language's mean probability and the share of bytes labelled with it."""
-        data, borders = flat_values(texts)
-        data = np.frombuffer(data.tobytes().translate(_FOLDED) + bytes(WINDOW_BYTES), np.uint8)
+        data, borders = _folded(texts)
+        totals = np.zeros((len(texts), 2, len(self.languages)))
+        for owners, _, sums in self._windows(data, borders):
+            np.add.at(totals, owners, sums)
+        word_bytes = np.add.reduceat(data[: borders[-1]] != SPACE, borders[:-1], dtype=np.int32)
+        return totals / word_bytes[:, None, None]
+
+    def _windows(self, data: np.ndarray, borders: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """In batches, each window's text, its start, and per language its summed probability and labelled bytes."""
         window_at = np.lib.stride_tricks.sliding_window_view(data, WINDOW_BYTES)
         all_owners, places = enumerate_groups(-(-np.diff(borders) // WINDOW_BYTES))
         all_starts = borders[all_owners] + places * WINDOW_BYTES
 
-        totals = np.zeros((len(texts), 2, len(self.languages)))
         for first in range(0, len(all_owners), WINDOWS_AT_ONCE):
             owners, starts = (values[first : first + WINDOWS_AT_ONCE] for values in (all_owners, all_starts))
             inside = np.arange(WINDOW_BYTES) < (borders[owners + 1] - starts)[:, None]
@@ -110,6 +167,10 @@ class LanguageIdentifier:
             chosen = (probabilities == probabilities.max(axis=1, keepdims=True)) & counts
             probabilities *= counts
             sums = probabilities.sum(axis=0).T, chosen.view(np.uint8).sum(axis=0, dtype=np.uint16).T
-            np.add.at(totals, owners, np.stack(sums, axis=1, dtype=np.float64))
-        word_bytes = np.add.reduceat(data[: borders[-1]] != SPACE, borders[:-1], dtype=np.int32)
-        return totals / word_bytes[:, None, None]
+            yield owners, starts, np.stack(sums, axis=1, dtype=np.float64)
+
+
+def _folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that the network reads, padded by a window, and the borders of the texts in them."""
+    data, borders = flat_values(texts)
+    return np.frombuffer(data.tobytes().translate(_FOLDED) + bytes(WINDOW_BYTES), np.uint8), borders

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from spokeline.llm import gru, queries
-from spokeline.llm.language_id import LanguageIdentifier
+from spokeline.llm.language_id import WINDOW_BYTES, LanguageIdentifier
 from tests.llm.support import ODD_TEXTS, by_id, documents, random_words, sample_rows
 from tests.support import data_dir, frame, values
 
@@ -49,6 +49,28 @@ def test_every_byte_of_a_text_counts(spark, identifier):
     assert found[0][2:] == pytest.approx((0.75, 0.75), abs=0.03)
 
 
+def test_spans_follow_the_changes_of_language_and_cover_each_text(spark, identifier):
+    parts = [prose(language, 200) + " " for language in ("greek", "early", "late", "greek")]
+    texts = ["".join(parts), "1" * 300 + prose("late", 100) + " " * 200_000 + "abc", *ODD_TEXTS]
+    found = by_id(identifier.with_language_spans(documents(spark, texts, ["language_spans", "start"])))
+    mixed, single, *odd = spans = [found[doc_id]["language_spans"] for doc_id in range(len(texts))]
+
+    assert [span["lang"] for span in mixed] == ["greek", "early", "late", "greek"]
+    assert [span["end"] for span in mixed] == pytest.approx(np.cumsum([*map(len, parts)]), abs=WINDOW_BYTES)
+    assert [span["lang"] for span in single] == ["late"]
+    assert [bool(held) for held in odd] == [any(map(str.isalpha, text or "")) for text in ODD_TEXTS]
+    for text, held in zip(texts, spans):
+        assert not held or [0, *(span["end"] for span in held)] == [*(span["start"] for span in held), len(text)]
+    assert values(LanguageIdentifier(()).with_language_spans(documents(spark, ["abc"])), "language_spans") == [[]]
+
+
+def test_a_saved_model_gives_the_same_results(spark, identifier, tmp_path):
+    docs, path = documents(spark, [prose(language, 20) for language in ALPHABETS]), str(tmp_path / "model.json")
+    for model in (identifier, LanguageIdentifier(())):
+        model.save(spark, path)
+        assert by_id(LanguageIdentifier.load(spark, path).with_language(docs)) == by_id(model.with_language(docs))
+
+
 def test_odd_and_repeated_rows(spark, identifier):
     docs = documents(spark, ODD_TEXTS * 2, ["language", "lang"])
     found = [row[1:] for row in values(identifier.with_language(docs), "doc_id", "language.lang", "language.score")]
