@@ -9,15 +9,17 @@ Vectors that are null or zero, or have a null or non-finite component or no ``ve
 those of their own length. Repeated rows count once, and of different vectors with one id the greatest.
 """
 
+import json
 import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.execution import materialize, shuffle_partitions
+from spokeline.files import Location
 from spokeline.llm.joins import hash_bucket
 from spokeline.operators.grouping import aggregate
 
@@ -48,6 +50,19 @@ class BitCodeIndex:
         table = vectors.groupBy("dimension", "shard").applyInArrow(lambda rows: _encode_shard(rows, seed), _SHARD)
         return cls(materialize(table), shards, seed)
 
+    def save(self, folder: str) -> None:
+        """Keep the index beyond this application, in a new ``folder``. Its settings are written last."""
+        place = Location(self.table.sparkSession, folder)
+        self.table.write.parquet((place / "shards.parquet").path)
+        (place / "index.json").write_text(json.dumps({"shards": self.shards, "seed": self.seed}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "BitCodeIndex":
+        """The index that :meth:`save` wrote."""
+        place = Location(spark, folder)
+        settings = json.loads((place / "index.json").read_text())
+        return cls(spark.read.schema(_SHARD).parquet((place / "shards.parquet").path), **settings)
+
     def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
         """For each query its ``k`` nearest vectors found, other than that of its own ``vec_id``; all, if fewer.
 

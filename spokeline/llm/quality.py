@@ -1,12 +1,14 @@
 """A document quality classifier whose every decision can be read off its lookup tables."""
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.execution import materialize
+from spokeline.files import Location
 from spokeline.llm.additive_model import AdditiveModel
 from spokeline.llm.blocks import map_texts
 from spokeline.llm.joins import broadcast_if_small
@@ -37,6 +39,20 @@ class QualityClassifier:
         features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
         return cls(AdditiveModel.fit(features, rows["quality"].to_numpy()))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file, so that later corpora need no labels of their own."""
+        stored = vars(self.model) | {"features": FEATURES, "tables": list(self.model.tables.items())}
+        Location(spark, path).write_text(json.dumps(stored, default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
+        """The model that :meth:`save` wrote. One that was fitted on other measures is an error."""
+        stored = json.loads(Location(spark, path).read_text())
+        if tuple(stored["features"]) != FEATURES:
+            raise ValueError(f"the model in {path} was fitted on other measures: {stored['features']}")
+        tables = {tuple(term): np.array(table) for term, table in stored["tables"]}
+        return cls(AdditiveModel(np.array(stored["edges"]), stored["intercept"], tables))
+
     def with_quality(self, docs: DataFrame) -> DataFrame:
         """Add ``quality_score``, the probability of label 1 for each row's whole text. A null text is empty."""
         model = self.model

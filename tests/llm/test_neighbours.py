@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from spokeline.execution import scratch_scope
 from spokeline.llm import neighbours, queries
 from spokeline.llm.neighbours import BitCodeIndex, BitCodes, random_rotation
 from tests.llm.support import sample_rows
@@ -42,6 +43,16 @@ def test_recall_over_many_shards_and_blocks(spark, monkeypatch):
     assert recall(values(found, *found.columns), vectors, range(0, 2000, 4)) > 0.97
 
 
+def test_a_saved_index_outlives_its_scratch_files(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(neighbours, "VALUES_PER_SHARD", 3000)
+    vectors = np.random.default_rng(3).normal(size=(500, 16))
+    rows = frame(spark, list(enumerate(vectors.tolist())), EMBEDDING)
+    with scratch_scope(spark):
+        BitCodeIndex.build(rows, seed=7).save(str(tmp_path))
+    found = BitCodeIndex.load(spark, str(tmp_path)).search(rows.where("vec_id % 10 = 0"))
+    assert recall(values(found, *found.columns), vectors, range(0, 500, 10)) > 0.97
+
+
 def test_unusable_vectors_ties_repeats_and_lengths(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, -math.inf]]
     rows = [*enumerate(unusable), (None, [1.0, 2.0]), *((n, [1.0, 2.0]) for n in range(10, 70)), (11, [1.0, 2.0])]

@@ -52,6 +52,19 @@ def test_odd_texts_and_labels(spark):
     assert {(name,) for name in FEATURES} < set(classifier.effects())
 
 
+def test_a_saved_model_gives_the_same_scores_and_names_its_measures(spark, tmp_path):
+    texts, path = [text or "" for text in ODD_TEXTS], tmp_path / "model.json"
+    classifier = QualityClassifier(AdditiveModel.fit(measure_texts(pa.array(texts)), np.arange(len(texts)) % 2))
+    classifier.save(spark, str(path))
+    docs = documents(spark, texts)
+    assert by_id(QualityClassifier.load(spark, str(path)).with_quality(docs)) == by_id(classifier.with_quality(docs))
+
+    other = tmp_path / "other.json"
+    other.write_text(path.read_text().replace("digit_share", "vowel_share"))
+    with pytest.raises(ValueError, match="other measures"):
+        QualityClassifier.load(spark, str(other))
+
+
 def test_without_labels_all_scores_are_even(spark):
     classifier = QualityClassifier.fit(documents(spark, []), frame(spark, [], LABEL))
     assert values(classifier.with_quality(documents(spark, ["a", None])), "quality_score") == [0.5, 0.5]
