@@ -2,6 +2,7 @@
 
 Arrays are laid out as (position, direction, unit, window), so one step of both directions for thousands of windows
 is a few matrix products. The cell is that of Cho et al. (EMNLP 2014), with the reset gate applied after the product.
+Gates and proposals are squashed by the softsign, x / (1 + |x|), which costs a fraction of an exponential.
 """
 
 from typing import NamedTuple
@@ -43,9 +44,11 @@ class Network(NamedTuple):
             driven, recalled = self.from_input @ inputs.mT, self.from_state @ state
             gates, proposal = driven[:, : 2 * units], driven[:, 2 * units :]
             gates += recalled[:, : 2 * units]
-            _sigmoid_in_place(gates)
+            _softsign_in_place(gates)
+            gates += 1
+            gates *= 0.5
             proposal += gates[:, :units] * recalled[:, 2 * units :]
-            np.tanh(proposal, out=proposal)
+            _softsign_in_place(proposal)
             before, state = state, state - proposal
             state *= gates[:, units:]
             state += proposal
@@ -70,8 +73,9 @@ class Network(NamedTuple):
         reset, keep = np.split(gates, 2, axis=2)
 
         # How each new state responds to the sums that enter its reset gate, its update gate and its proposal.
-        by_proposal = (1 - keep) * (1 - proposal**2)
-        by_gates = [by_proposal * recalled * reset * (1 - reset), (before - proposal) * keep * (1 - keep)]
+        reset_slope, keep_slope = np.split(2 * np.minimum(gates, 1 - gates) ** 2, 2, axis=2)
+        by_proposal = (1 - keep) * (1 - np.abs(proposal)) ** 2
+        by_gates = [by_proposal * recalled * reset_slope, (before - proposal) * keep_slope]
         to_driven = np.stack([*by_gates, by_proposal], axis=2)
         to_recalled = np.stack([*by_gates, by_proposal * reset], axis=2)
         merged = (len(tape), 2, -1, len(windows))
@@ -116,8 +120,7 @@ def _both_ways(by_position: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.stack([by_position, by_position[::-1]], axis=1))
 
 
-def _sigmoid_in_place(values: np.ndarray) -> None:
-    with np.errstate(over="ignore"):
-        np.exp(np.negative(values, out=values), out=values)
-    values += 1
-    np.divide(1, values, out=values)
+def _softsign_in_place(values: np.ndarray) -> None:
+    divisors = np.abs(values)
+    divisors += 1
+    values /= divisors
