@@ -11,7 +11,7 @@ from spokeline.functions.clock import month_label
 from spokeline.jobs.features import backfill_features
 from spokeline.jobs.trips import archive_load, ingest_archives
 from spokeline.jobs.weather import staged_weather
-from spokeline.operators.features import FeatureBuilder, kept_features, rejects
+from spokeline.operators.features import FeatureBuilder, balanced_scan, rejects
 from spokeline.operators.grouping import aggregate, one_row_each
 from spokeline.operators.weather import average_sites
 from spokeline.schemas import DELIVERED_TRIP, FEATURE_TABLE, STAGED_WEATHER, TRIP_TABLE
@@ -30,12 +30,12 @@ def update_features(store: Store, builder: FeatureBuilder, archives: DataFrame)
     load = archive_load(archives)
     delivered = materialize(ingest_archives(store, archives, load).select("ride_id"))
     winners = store.table(TRIP_TABLE).read().join(delivered, "ride_id", "left_semi").select(DELIVERED_TRIP.names)
-    classified = materialize(builder.classified(winners))
-    lost = rejects(classified)
+    checked = materialize(builder.checked(winners))
+    kept, lost = builder.features(balanced_scan(checked.where("reason IS NULL"))), rejects(checked)
     run_together(
         store.spark,
         lambda: store.set_aside("features", lost, load),
-        lambda: store.table(FEATURE_TABLE).upsert(kept_features(classified), removed=lost, is_unique=True),
+        lambda: store.table(FEATURE_TABLE).upsert(kept, removed=lost, is_unique=True, is_balanced=True),
     )
 
 

@@ -4,6 +4,7 @@ Zones are worked out per station and weather per hour before they meet the trips
 while those lookups are small enough to broadcast.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from spokeline.execution import materialize, run_together
 from spokeline.functions.clock import calendar_features, hour_number, hour_start, log_duration
 from spokeline.functions.geo import dist_ratio, haversine_m, manhattan_m, od_encoded, od_pair
 from spokeline.functions.labels import rider_flags
+from spokeline.operators.deliveries import union_batches
 from spokeline.operators.grouping import aggregate
 from spokeline.operators.holidays import flag_holidays
 from spokeline.operators.stations import attach_stations
@@ -23,6 +25,8 @@ from spokeline.operators.zones import CELL_EDGES_M, Grid, with_city_cells
 from spokeline.schemas import DELIVERED_TRIP, FEATURE
 
 CELL_COLUMNS = tuple(f"cell_r{resolution}" for resolution in CELL_EDGES_M)
+# Fewer trips are not worth files of their own; the features of more take over 450 MB to sort.
+MIN_TRIPS_PER_TASK, MAX_TRIPS_PER_TASK = 50_000, 1_000_000
 
 
 def placed_stations(stations: DataFrame, grid: Grid = with_city_cells, key: str = "short_name") -> DataFrame:
@@ -32,6 +36,18 @@ def placed_stations(stations: DataFrame, grid: Grid = with_city_cells, key: str
     return zoned.selectExpr(key, "lat", "lon", *CELL_COLUMNS)
 
 
+def balanced_scan(trips: DataFrame) -> DataFrame:
+    """A scan of stored trips in tasks that can sort their features in memory, without a shuffle.
+
+    Features take three times the room of trips, so several tasks read each split and each keeps some of its hours.
+    """
+    count, cores = trips.count(), trips.sparkSession.sparkContext.defaultParallelism
+    per_task = min(max(count / cores, MIN_TRIPS_PER_TASK), MAX_TRIPS_PER_TASK)
+    shares = math.ceil(count / per_task / trips.rdd.getNumPartitions()) if count else 1
+    share = F.pmod(F.xxhash64(hour_number("started_at")), F.lit(shares))
+    return union_batches(trips.where(share == number) for number in range(shares))
+
+
 def with_time_features(trips: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add the duration label, the rider flags and the calendar features of the start time."""
     return flag_holidays(trips, holidays, "started_at").withColumns(
@@ -136,6 +152,10 @@ class FeatureBuilder:
         columns = [name for name in FEATURE.names if name != "ride_id" or name in trips.columns]
         return self._derive(kept).selectExpr(*columns, *carried)
 
+    def checked(self, trips: DataFrame) -> DataFrame:
+        """Every trip as it was delivered, and the ``reason`` why it gives no feature row, if any."""
+        return self.classified(trips).select(*trips.columns, "reason")
+
     def classified(self, trips: DataFrame) -> DataFrame:
         """Every trip with its features, as far as they exist, and the ``reason`` why they are incomplete, if any."""
         derived = self._derive(with_rejection_reasons(trips, self.stations, self.city_weather))

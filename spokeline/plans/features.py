@@ -21,6 +21,7 @@ from spokeline.jobs.weather import refresh_weather
 from spokeline.operators.features import (
     CELL_COLUMNS,
     FeatureBuilder,
+    balanced_scan,
     placed_stations,
     rejects,
     row_funnel,
@@ -52,7 +53,7 @@ def _checked_trips(landed: Landed) -> DataFrame:
 def _store_features(store: Store, landed: Landed) -> FeatureBuilder:
     """Fill the feature table from the landed tables, and return the lookups that it was built with."""
     builder = builder_from_landed(landed).materialized()
-    store.table(FEATURE_TABLE).overwrite(builder.features(landed["trips"]))
+    store.table(FEATURE_TABLE).overwrite(builder.features(balanced_scan(landed["trips"])), is_balanced=True)
     return builder
 
 

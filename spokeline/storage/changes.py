@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from spokeline.execution import PARQUET_CODEC
 from spokeline.files import Location
+from spokeline.operators.key_filter import KeyFilter
 
 APPEND = "append"
 
@@ -40,7 +42,7 @@ class Changes:
         self.folder.make_folder()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, removed boolean, rule string, batch_id bigint)"
-            " USING parquet OPTIONS (partitionOverwriteMode 'static')"
+            f" USING parquet OPTIONS (partitionOverwriteMode 'static', compression '{PARQUET_CODEC}')"
             f" PARTITIONED BY (rule, batch_id) LOCATION {self.folder.path!r}"
         )
         self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
@@ -62,6 +64,17 @@ class Changes:
         # Naming the partition lets Spark see the true size, and broadcast the changes while they are small.
         return f"(SELECT * FROM {self.name} WHERE rule = '{rule}')"
 
+    def key_filter(self, rule: str) -> KeyFilter:
+        return KeyFilter.of(self.spark.sql(self.rows_sql(rule)), self._key)
+
+    def winners(self, replaced: DataFrame, rule: str) -> DataFrame:
+        """:meth:`winners_sql` for the stored rows that have a change. Only keys with several versions are shuffled."""
+        waiting = self.spark.sql(self.rows_sql(rule)).drop("rule")
+        versions = replaced.selectExpr("*", "false AS removed", "-1L AS batch_id").unionByName(waiting)
+        contested, single = KeyFilter.of_repeats(versions, self._key).split(versions)
+        latest = self.spark.sql(self._latest_sql("{contested}", rule), contested=contested)
+        return latest.unionByName(single.drop("batch_id")).where("NOT removed").drop("removed")
+
     def stored_sql(self, base: str, rule: str, join: str) -> str:
         """The rows of ``base`` whose key has a change, for a ``SEMI`` join, or has none, for an ``ANTI`` join."""
         columns, key = ", ".join(self._column_types), ", ".join(self._key)

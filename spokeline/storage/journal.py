@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrameWriter
 
+from spokeline.execution import PARQUET_CODEC
 from spokeline.files import Location
 
 
@@ -30,7 +31,7 @@ class Journal:
     def commit(self, files: DataFrameWriter, name: str, replaced_months: list[str]) -> None:
         """Write ``files``, move them into the folder ``name`` once there is room, and drop the entry just made."""
         entry = self._folder / uuid.uuid4().hex
-        files.parquet((entry / "rows" / name).path)
+        files.parquet((entry / "rows" / name).path, compression=PARQUET_CODEC)
         (entry / "months.json").write_text(json.dumps(replaced_months))
         (entry / "ready").write_text()
         self._apply(entry)

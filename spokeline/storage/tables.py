@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.errors import MissingInputError, SchemaError, UnfinishedMergeError
-from spokeline.execution import materialize
+from spokeline.execution import PARQUET_CODEC, materialize
 from spokeline.files import Location
 from spokeline.functions.clock import month_label
 from spokeline.operators.deliveries import latest_per_key, require_unique, union_batches
+from spokeline.operators.grouping import aggregate
 from spokeline.operators.validation import conform
 from spokeline.schemas import TableSpec
 from spokeline.storage.changes import APPEND, Changes, merge_rule
@@ -33,7 +34,10 @@ _WHOLE = "all"
 
 
 class Table:
-    """One table of a :class:`~spokeline.storage.store.Store`. Every write creates it if it is absent."""
+    """One table of a :class:`~spokeline.storage.store.Store`. Every write creates it if it is absent.
+
+    A caller whose batch ``is_balanced``, that is, already dealt out in tasks of a fair size, spares it a shuffle.
+    """
 
     def __init__(self, root: Location, database: str, spec: TableSpec):
         self.spark = root.spark
@@ -73,18 +77,18 @@ class Table:
             rows = rows.where(F.col(MONTH) >= first_month)
         return rows.where(self._in(months)).drop(MONTH)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, is_balanced: bool = False) -> None:
         """Replace all rows."""
         self.create()
-        self._overwrite_months(self._prepare(rows), self.folder.partition_values(MONTH))
+        self._overwrite_months(self._prepare(rows), self.folder.partition_values(MONTH), is_balanced)
         self._changes.clear()
 
-    def replace_months(self, rows: DataFrame, months: Sequence[str]) -> None:
+    def replace_months(self, rows: DataFrame, months: Sequence[str], is_balanced: bool = False) -> None:
         """Replace whole months and change no other. A month without new rows is left empty."""
         self.compact()
         stray = F.raise_error(F.concat(F.lit("a row lies outside the months being replaced, in "), MONTH))
         rows = self._prepare(rows).withColumn(MONTH, F.when(F.expr(self._in(months)), F.col(MONTH)).otherwise(stray))
-        self._overwrite_months(rows, months)
+        self._overwrite_months(rows, months, is_balanced)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Remove every stored row that matches a row of ``groups``, such as a location, then add ``rows``."""
@@ -107,7 +111,12 @@ class Table:
         self._add_changes(self._prepare(rows).withColumn("removed", F.lit(False)), APPEND, batch_id)
 
     def upsert(
-        self, rows: DataFrame, newer_by: Sequence[str] = (), removed: DataFrame | None = None, is_unique: bool = False
+        self,
+        rows: DataFrame,
+        newer_by: Sequence[str] = (),
+        removed: DataFrame | None = None,
+        is_unique: bool = False,
+        is_balanced: bool = False,
     ) -> None:
         """Merge on the table's key: a known key takes all new values, a new key is inserted.
 
@@ -123,13 +132,13 @@ class Table:
             rows = latest_per_key(rows, key, newer_by) if newer_by else require_unique(rows, key)
         rows = self._with_month(rows)
         if not (self.folder.has_data() or self._changes.rule()):
-            self._insert(rows)
+            self._insert(rows, is_balanced)
             return
 
         changes = rows.withColumn("removed", F.lit(False))
         if removed is not None:
             changes = union_batches([changes, removed.selectExpr(*key, "true AS removed")])
-        self._add_changes(changes, merge_rule(newer_by), max(self._changes.batches(), default=-1) + 1)
+        self._add_changes(changes, merge_rule(newer_by), max(self._changes.batches(), default=-1) + 1, is_balanced)
         if self._needs_compaction():
             self.compact()
         elif len(self._changes.batches()) >= MAX_WAITING_BATCHES:
@@ -141,6 +150,8 @@ class Table:
         changes, rule, query = self._changes, self._waiting_rule(), self.spark.sql
         if rule == APPEND:
             self._commit(query(changes.rows_sql(rule)), replaced_months=[])
+        elif rule and self.folder.has_data() and changes.folder.size() > MAX_WAITING_BYTES:
+            self._merge_many(rule)
         elif rule:
             # The months at stake are found from the key columns alone; only in them are whole rows compared.
             matches = query(changes.stored_sql(self.base_name, rule, "SEMI"))
@@ -151,6 +162,27 @@ class Table:
             months = self._months_in(before.exceptAll(after), after.exceptAll(before))
             self._commit(query(changes.stored_sql(base, rule, "ANTI")).union(after).where(self._in(months)), months)
 
+    def _merge_many(self, rule: str) -> None:
+        """Compact changes too large to broadcast. Only stored rows that may have a change are shuffled."""
+        changes, query, stored = self._changes, self.spark.sql, self.spark.table(self.base_name)
+        changed = changes.key_filter(rule)
+        candidates = materialize(changed.split(stored)[0])
+        before = materialize(query(changes.stored_sql("{rows}", rule, "SEMI"), rows=candidates))
+        after = materialize(changes.winners(before, rule))
+        months = self._months_that_differ(before, after)
+        # With a scan for each month, no task has to sort the files of several.
+        _, others = changed.split(union_batches([stored.limit(0), *(stored.where(self._in([one])) for one in months)]))
+        checked = query(changes.stored_sql("{rows}", rule, "ANTI"), rows=candidates).unionByName(after)
+        self._commit(others.unionByName(checked.where(self._in(months))), months, is_balanced=True)
+
+    def _months_that_differ(self, before: DataFrame, after: DataFrame) -> list[str]:
+        """Unequal checksums settle a month; whole rows are compared only in the others."""
+        checksum = f"bit_xor(xxhash64({', '.join(self._column_types)})) AS checksum"
+        old, new = (aggregate(rows, self._partitions, checksum) for rows in (before, after))
+        settled = self._months_in(old.exceptAll(new), new.exceptAll(old))
+        old, new = (rows.where(f"NOT ({self._in(settled)})") for rows in (before, after))
+        return sorted([*settled, *self._months_in(old.exceptAll(new), new.exceptAll(old))])
+
     def _fold_changes(self) -> None:
         folded = self.spark.sql(self._changes.folded_sql(self._changes.rule()))
         files = self._arranged(folded, "removed", "rule", "batch_id").write.partitionBy("rule", "batch_id")
@@ -166,14 +198,14 @@ class Table:
             self._changes.declare()
         return rule
 
-    def _add_changes(self, rows: DataFrame, rule: str, batch_id: int) -> None:
+    def _add_changes(self, rows: DataFrame, rule: str, batch_id: int, is_balanced: bool = False) -> None:
         if self._changes.rule() not in (None, rule):
             rows = materialize(rows)
             self.compact()
         self._changes.declare()
         if self._changes.rule() is None:
             self._declare_view(rule)
-        self._changes.write(self._arranged(rows, "removed"), rule, batch_id)
+        self._changes.write(self._arranged(rows, "removed", is_balanced=is_balanced), rule, batch_id)
 
     def _declare(self) -> None:
         """Make the catalog know the table and its partitions, including those that another session wrote."""
@@ -186,7 +218,7 @@ class Table:
         self._declare_database()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.base_name} ({columns}) USING parquet"
-            f" OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} {location}"
+            f" OPTIONS (partitionOverwriteMode 'dynamic', compression '{PARQUET_CODEC}') {partitioning} {location}"
         )
         if self.spark.catalog.getTable(self.base_name).description != self.folder.path:
             raise SchemaError(f"{self.name} already exists and does not belong to {self.folder.path}")
@@ -224,26 +256,31 @@ class Table:
     def _prepare(self, rows: DataFrame) -> DataFrame:
         return self._with_month(conform(rows, self.spec))
 
-    def _arranged(self, rows: DataFrame, *further: str) -> DataFrame:
+    def _arranged(self, rows: DataFrame, *further: str, is_balanced: bool = False) -> DataFrame:
         """The rows as the files hold them. Rebalancing splits a large month over many tasks."""
-        rows = rows.selectExpr(*self._column_types, *further).hint("rebalance", *self._partitions)
-        return rows.sortWithinPartitions(*self._partitions, *(self.spec.cluster_by or self.spec.key))
-
-    def _insert(self, rows: DataFrame) -> None:
+        rows = rows.selectExpr(*self._column_types, *further)
+        if not is_balanced:
+            rows = rows.hint("rebalance", *self._partitions)
+        # Neighbours in time share many values, which then take hardly any room.
+        order = [*self._partitions, *(self.spec.cluster_by or self.spec.key), self.spec.partition_time]
+        return rows.sortWithinPartitions(*dict.fromkeys(filter(None, order)))
+
+    def _insert(self, rows: DataFrame, is_balanced: bool = False) -> None:
         """Overwrite the partitions that ``rows`` fall in."""
-        self._arranged(rows).write.insertInto(self.base_name, overwrite=True)
+        self._arranged(rows, is_balanced=is_balanced).write.insertInto(self.base_name, overwrite=True)
         if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.base_name)
 
-    def _overwrite_months(self, rows: DataFrame, months: Sequence[str]) -> None:
+    def _overwrite_months(self, rows: DataFrame, months: Sequence[str], is_balanced: bool = False) -> None:
         # A dynamic overwrite skips partitions that get no rows, so those are emptied by name.
         at_stake = set(months) & set(self.folder.partition_values(MONTH))
         emptied = at_stake - set(self._months_in(rows)) if at_stake else set()
-        self._insert(rows)
+        self._insert(rows, is_balanced)
         self._empty(emptied)
 
-    def _commit(self, rows: DataFrame, replaced_months: list[str]) -> None:
-        self._journal.commit(self._arranged(rows).write.partitionBy(self._partitions), self.spec.name, replaced_months)
+    def _commit(self, rows: DataFrame, replaced_months: list[str], is_balanced: bool = False) -> None:
+        files = self._arranged(rows, is_balanced=is_balanced).write.partitionBy(self._partitions)
+        self._journal.commit(files, self.spec.name, replaced_months)
         self._show_files()
 
     def _make_room(self, months: list[str]) -> None:
