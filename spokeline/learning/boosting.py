@@ -2,7 +2,8 @@
 
 Splits and leaf values follow Chen and Guestrin (KDD 2016). Each pass is one Spark job in which every task
 sums its rows' residuals per tree node, feature and bin. Only those histograms leave the tasks, and their
-size depends on the settings and the number of zones, never on the number of rows.
+size depends on the settings and the number of zones, never on the number of rows. They are added up and
+searched for splits on the executors, which return only each tree's new level.
 
 Growing one tree at a time would take trees x depth passes. Here a new tree starts on every pass, and each
 pass deepens all unfinished trees by one level, so the data is read only trees + depth times. A young tree
@@ -18,6 +19,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from spokeline.execution import checkpoint
 from spokeline.learning.binning import BLOCK_ROW, MAX_BINS, TrainingSet, as_block, from_blocks
@@ -32,7 +34,10 @@ _TREES_PER_CHECKPOINT = 10
 _FAN_IN = 16
 # Sums of multiples of this step are exact up to two million, so the order of the rows cannot tip a split.
 _RESIDUAL_STEP = 2.0**-32
-_HISTOGRAM_ROW = "histogram binary, bytes long"
+_HISTOGRAM_ROW = "tree_no long, histogram binary, bytes long"
+_LEVEL_ROW = (
+    "tree_no long, features array<long>, thresholds array<double>, rows array<double>, residual_sums array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -69,53 +74,64 @@ class BoostingParams:
         return np.maximum(np.abs(residual_sums) - self.l1_reg, 0) ** 2 / (np.maximum(rows, 1) + self.l2_reg)
 
 
-def _as_row(histogram: np.ndarray) -> pa.RecordBatch:
-    packed = pa.compress(histogram.data, "zstd", asbytes=True)
-    return pa.record_batch({"histogram": [packed], "bytes": [histogram.nbytes]})
+def _as_rows(histograms: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for number, histogram in histograms:
+        packed = pa.compress(histogram.tobytes(), "zstd", asbytes=True)
+        yield pa.record_batch({"tree_no": [number], "histogram": [packed], "bytes": [histogram.nbytes]})
 
 
-def _from_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _totals(batches: Iterable[pa.RecordBatch]) -> Iterable[tuple[int, np.ndarray]]:
+    """Each tree's number with the sum of its histograms."""
+    totals = {}
     for batch in batches:
-        for packed, size in zip(*batch.columns):
-            yield np.frombuffer(pa.decompress(packed.as_buffer(), size.as_py(), "zstd"))
+        for number, packed, size in zip(batch["tree_no"].to_pylist(), batch["histogram"], batch["bytes"].to_pylist()):
+            totals[number] = totals.get(number, 0) + np.frombuffer(pa.decompress(packed.as_buffer(), size, "zstd"))
+    return totals.items()
 
 
-def _add_histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = _from_rows(batches)
-    if (first := next(parts, None)) is not None:
-        yield _as_row(sum(parts, first))
-
-
-def _histograms(training: TrainingSet, base: float, finished: list[Tree], growing: list[Tree]) -> list[np.ndarray]:
-    """One pass. For each growing tree: row counts and residual sums, by leaf and by the bins of all features."""
-    *first_cells, cells_per_leaf = itertools.accumulate(map(len, training.edges), initial=0)
-    *first_leaves, leaf_count = itertools.accumulate((len(tree.values) for tree in growing), initial=0)
+def _next_levels(
+    training: TrainingSet, base: float, finished: list[Tree], growing: list[Tree], params: BoostingParams
+) -> list[dict]:
+    """One pass. For each growing tree, in order: the best split of every leaf, and the leaves that result."""
+    bin_counts = [len(edges) for edges in training.edges]
+    *first_cells, cells_per_leaf = itertools.accumulate(bin_counts, initial=0)
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row_counts, residual_sums = totals = np.zeros((2, leaf_count * cells_per_leaf))
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple[int, np.ndarray]]:
+        histograms = [np.zeros((2, len(tree.values) * cells_per_leaf)) for tree in growing]
         for bins, targets in from_blocks(batches):
             residuals = targets - sum((tree.predict(bins) for tree in finished), base)
             cells_within_leaf = bins + np.array(first_cells)[:, None]
-            for tree, first_leaf in zip(growing, first_leaves):
+            for tree, (row_counts, residual_sums) in zip(growing, histograms):
                 leaves = tree.leaves_of(bins)
-                leaf_starts = (first_leaf + leaves) * cells_per_leaf
+                leaf_starts = leaves * cells_per_leaf
                 summands = np.rint(residuals / _RESIDUAL_STEP) * _RESIDUAL_STEP
                 for of_one_feature in cells_within_leaf:
                     cells = leaf_starts + of_one_feature
                     np.add.at(row_counts, cells, 1.0)
                     np.add.at(residual_sums, cells, summands)
                 residuals -= tree.values.take(leaves)
-        yield _as_row(totals)
-
-    partial, tasks = training.blocks.mapInArrow(summarise, _HISTOGRAM_ROW), training.tasks
-    while tasks > _FAN_IN:
-        tasks = math.ceil(tasks / _FAN_IN)
-        partial = partial.repartition(tasks).mapInArrow(_add_histograms, _HISTOGRAM_ROW)
-    total = sum(_from_rows(partial.toArrow().to_batches()))
-    return np.split(total.reshape(2, leaf_count, cells_per_leaf), first_leaves[1:], axis=1)
-
-
-def _deepen(tree: Tree, histogram: np.ndarray, bin_counts: Sequence[int], params: BoostingParams) -> Tree:
+        return enumerate(histograms)
+
+    def split(histograms: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for number, histogram in histograms:
+            level = {"tree_no": number, **_best_splits(histogram.reshape(2, -1, sum(bin_counts)), bin_counts, params)}
+            yield pa.record_batch({name: [values] for name, values in level.items()})
+
+    blocks, tasks = training.blocks, training.tasks
+    if tasks == 1:
+        levels = blocks.mapInArrow(lambda batches: split(summarise(batches)), _LEVEL_ROW)
+    else:
+        partial = blocks.mapInArrow(lambda batches: _as_rows(summarise(batches)), _HISTOGRAM_ROW)
+        while tasks > _FAN_IN:
+            tasks = math.ceil(tasks / _FAN_IN)
+            partial = partial.repartition(tasks).mapInArrow(lambda batches: _as_rows(_totals(batches)), _HISTOGRAM_ROW)
+        # The oldest tree has as many leaves as all the others together.
+        halves = partial.repartitionById(min(len(growing), 2), F.expr("int(tree_no > 0)"))
+        levels = halves.mapInArrow(lambda batches: split(_totals(batches)), _LEVEL_ROW)
+    return [level.asDict() for level in sorted(levels.collect())]
+
+
+def _best_splits(histogram: np.ndarray, bin_counts: Sequence[int], params: BoostingParams) -> dict[str, np.ndarray]:
     """Split every leaf at its best feature and bin, or leave it whole if no split helps."""
     feature_of = np.repeat(np.arange(len(bin_counts)), bin_counts)
     bin_of = np.concatenate([np.arange(count) for count in bin_counts])
@@ -129,9 +145,15 @@ def _deepen(tree: Tree, histogram: np.ndarray, bin_counts: Sequence[int], params
     best, is_split = gains.argmax(axis=1), gains.max(axis=1) > 1e-9
     left_child = np.where(is_split, left[:, np.arange(len(best)), best], whole[:, :, 0])
     rows, residual_sums = np.stack([left_child, whole[:, :, 0] - left_child], axis=2).reshape(2, -1)
+    thresholds = np.where(is_split, bin_of[best], np.inf)
+    return {"features": feature_of[best], "thresholds": thresholds, "rows": rows, "residual_sums": residual_sums}
+
+
+def _deepen(tree: Tree, level: dict, params: BoostingParams) -> Tree:
+    rows, residual_sums = np.array(level["rows"]), np.array(level["residual_sums"])
     return Tree(
-        (*tree.features, feature_of[best]),
-        (*tree.thresholds, np.where(is_split, bin_of[best], np.inf)),
+        (*tree.features, np.array(level["features"])),
+        (*tree.thresholds, np.array(level["thresholds"])),
         rows,
         residual_sums,
         params.learn_rate * params.best_step(rows, residual_sums),
@@ -157,7 +179,6 @@ def _in_feature_units(tree: Tree, edges: Sequence[np.ndarray]) -> Tree:
 
 def _grow(training: TrainingSet, base: float, params: BoostingParams) -> Iterator[Tree]:
     """Finished trees in order, with thresholds on bins, for as long as the caller asks for more."""
-    bin_counts = [len(edges) for edges in training.edges]
     unsubtracted: list[Tree] = []
     growing: list[Tree] = []
     with ExitStack() as cache:
@@ -168,8 +189,8 @@ def _grow(training: TrainingSet, base: float, params: BoostingParams) -> Iterato
                 cache.callback(training.blocks.persist().unpersist)
             if started < params.max_trees:
                 growing.append(Tree.seedling())
-            histograms = _histograms(training, base, unsubtracted, growing)
-            growing = [_deepen(tree, histogram, bin_counts, params) for tree, histogram in zip(growing, histograms)]
+            levels = _next_levels(training, base, unsubtracted, growing, params)
+            growing = [_deepen(tree, level, params) for tree, level in zip(growing, levels, strict=True)]
             if growing[0].depth == params.max_tree_depth:
                 unsubtracted.append(growing.pop(0))
                 yield unsubtracted[-1]

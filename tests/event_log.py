@@ -45,6 +45,10 @@ class Activity:
         tasks = (task for stage in self.tasks.values() for task in stage)
         return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
 
+    def largest_result(self) -> int:
+        """The most bytes that one task returned."""
+        return max(task["Result Size"] for stage in self.tasks.values() for task in stage)
+
     def rows_received(self) -> list[list[int]]:
         """For each stage, how many shuffled rows each of its tasks got."""
         return [[task["Shuffle Read Metrics"]["Total Records Read"] for task in stage] for stage in self.tasks.values()]

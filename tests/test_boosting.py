@@ -10,6 +10,7 @@ from spokeline.learning.binning import training_set
 from spokeline.learning.boosting import BoostingParams, boost
 from spokeline.learning.ensemble import Ensemble
 from spokeline.learning.tuning import TUNED_SETTINGS, SearchSpace, best_params, best_trials
+from tests.event_log import recording
 from tests.support import frame, values
 
 FEATURES = ["smooth", "step", "flag", "noise", "constant"]
@@ -137,3 +138,11 @@ def test_tied_trials_go_to_the_earlier_one(spark):
     )
     assert values(best_trials(trials), "trial_rank", "trial_id") == [(1, 4), (2, 5), (3, 3), (4, 6), (5, 2)]
     assert best_params(trials) == BoostingParams(0.04, 4, 0.0, 1.0)
+
+
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_tasks_return_splits_and_no_histograms(spark, training, tasks):
+    dealt = replace(training, blocks=training.blocks.repartition(tasks), tasks=tasks)
+    with recording(spark) as activity:
+        boost(dealt, BoostingParams(max_tree_depth=8, max_trees=2))
+    assert activity.largest_result() < 25_000
