@@ -2,6 +2,7 @@
 
 import pytest
 
+from spokeline.jobs import training
 from spokeline.learning import binning, tuning
 from spokeline.learning.boosting import BoostingParams
 from spokeline.schemas import CATEGORY_FEATURES, LABEL, MODEL_FEATURES
@@ -26,3 +27,11 @@ def test_trials_in_several_tasks_return_no_histograms(spark, sample, monkeypatch
         trials = tuning.run_trials(sample, CANDIDATES).collect()
     assert [(trial.trial_id, trial.sample_rows) for trial in trials] == [(1, 6000), (2, 6000)]
     assert activity.largest_result() < 50_000
+
+
+def test_the_best_trials_are_published_without_collecting_histograms(spark, store, sample):
+    with recording(spark) as activity:
+        training.tune(store, sample, CANDIDATES)
+        best = training.publish_best_trials(store).collect()
+    assert [(trial.trial_rank, trial.trial_id) for trial in best] == [(1, 2), (2, 1)]
+    assert activity.largest_result() < 50_000
