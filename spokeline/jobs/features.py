@@ -14,7 +14,7 @@ from spokeline.jobs.holidays import report_missing_holidays
 from spokeline.jobs.weather import staged_weather
 from spokeline.operators.features import (
     FeatureBuilder,
-    kept_features,
+    balanced_scan,
     placed_stations,
     rejects,
     row_funnel,
@@ -112,20 +112,23 @@ def verify_lookups(store: Store, builder: FeatureBuilder, months: Sequence[str])
 def replace_feature_months(store: Store, builder: FeatureBuilder, trips: DataFrame, months: Sequence[str]) -> None:
     """Stage the features of ``months`` as CSV and load those files in place of the months' stored rows.
 
-    The trips are read and joined once; features, rejected rows and the funnel all come from that pass.
+    The trips are read and checked once; features, rejected rows and the funnel all come from that pass. Rows get
+    their features only in the tasks that stage them, and are never shuffled.
     """
     check_schema(trips, DELIVERED_TRIP, "trips")
-    classified = materialize(builder.classified(trips.where(F.col("source_month").isin(list(months)))))
+    checked = materialize(builder.checked(trips.where(F.col("source_month").isin(list(months)))))
+    features = builder.features(balanced_scan(checked.where("reason IS NULL")), "source_month AS month_label")
     staged = store.staged(STAGED_FEATURES)
     kept, *_ = run_together(
         store.spark,
-        lambda: publish_funnel(store, row_funnel(classified)),
-        lambda: store.set_aside("features", rejects(classified), f"{months[0]}_{months[-1]}"),
-        lambda: staged.write(kept_features(classified, "source_month AS month_label")),
+        lambda: publish_funnel(store, row_funnel(checked)),
+        lambda: store.set_aside("features", rejects(checked), f"{months[0]}_{months[-1]}"),
+        lambda: staged.write(features, is_balanced=True),
     )
     if empty := [month for month in months if not kept.get(month)]:
         staged.clear(key_table(store.spark, "month_label", empty))
-    store.table(FEATURE_TABLE).replace_months(staged.read(months), months)
+    # Staged files are small, so their scan is balanced as it is.
+    store.table(FEATURE_TABLE).replace_months(staged.read(months), months, True)
 
 
 def backfill_features(

@@ -20,6 +20,7 @@ _WRITE_OPTIONS = {
     # A file with quoted line breaks cannot be split, so files stay small enough for one task.
     "maxRecordsPerFile": 250_000,
 }
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
 
 class StagedCsv:
@@ -31,14 +32,20 @@ class StagedCsv:
         self.folder = root / "staged" / spec.name
         self._folders = [*spec.split_by, DELIVERY] if spec.by_delivery else list(spec.split_by)
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the outputs, or deliveries, that ``rows`` fall in. The columns that name them are not data."""
+    def write(self, rows: DataFrame, is_balanced: bool = False) -> None:
+        """Replace the outputs, or deliveries, that ``rows`` fall in. The columns that name them are not data.
+
+        A batch that ``is_balanced`` is written by the tasks that hold it.
+        """
         # The rows of a named delivery come from one file and lie together already.
-        arranged = rows if DELIVERY in rows.columns else self._arrange(rows)
+        arranged = rows if is_balanced or DELIVERY in rows.columns else self._arrange(rows)
         rows = self._delivered(arranged).selectExpr(*self.spec.schema.names, *self._folders)
+        options = _WRITE_OPTIONS
+        if self.spec.compress_by:
+            rows, options = rows.sortWithinPartitions(*self._folders, *self.spec.compress_by), options | _GZIP_OPTIONS
         # A first write has nothing to replace, which spares it a commit that moves the outputs one by one.
         mode = "overwrite" if self.folder.exists() else "errorifexists"
-        rows.write.options(**_WRITE_OPTIONS).partitionBy(self._folders).csv(self.folder.path, mode=mode)
+        rows.write.options(**options).partitionBy(self._folders).csv(self.folder.path, mode=mode)
 
     def clear(self, outputs: DataFrame) -> None:
         """Leave only a header in each output, or delivery, that a row of ``outputs`` names."""

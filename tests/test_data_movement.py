@@ -1,8 +1,11 @@
 """How much the loads shuffle and write, on made-up trips."""
 
+import gzip
+
 import pytest
 
 from spokeline import schemas
+from spokeline.jobs import features as feature_jobs
 from spokeline.operators import features, key_filter
 from spokeline.storage import tables
 from tests.event_log import recording
@@ -67,3 +70,14 @@ def test_many_changes_that_alter_nothing_rewrite_nothing(store, trips, tmp_path,
     before = sorted((tmp_path / "store/tables").rglob("*.parquet"))
     table.upsert(trips, newer_by=["source_month"])
     assert sorted((tmp_path / "store/tables").rglob("*.parquet")) == before
+
+
+def test_months_are_replaced_through_gzipped_csv_without_shuffling_features(spark, store, trips, tmp_path):
+    builder, months = small_builder(spark).materialized(), ["2025-01", "2025-02", "2025-03", "2025-04"]
+    with recording(spark) as activity:
+        feature_jobs.replace_feature_months(store, builder, trips, months)
+    assert activity.bytes_shuffled() < 0.1 * one_shuffle(trips)
+    assert_same_rows(store.table(schemas.FEATURE_TABLE).read(), builder.features(trips))
+    texts = [gzip.decompress(file.read_bytes()).decode() for file in (tmp_path / "store/staged").rglob("*.csv.gz")]
+    assert {text.partition("\n")[0] for text in texts} == {",".join(schemas.FEATURE.names)}
+    assert sum(text.count("\n") - 1 for text in texts) == RIDES
