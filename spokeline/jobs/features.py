@@ -157,11 +157,13 @@ def backfill_features(
 def feature_summary(store: Store, months: Sequence[str]) -> DataFrame:
     """One row for each of ``months`` of the stored feature table; an empty month has zero counts."""
     counts = ("feature_rows", "rides", "member_rows", "raining_rows")
-    summary = aggregate(
-        store.table(FEATURE_TABLE).read(months),
-        [month_label("started_at").alias("month_label")],
+    rows = store.table(FEATURE_TABLE).read(months).withColumn("month_label", month_label("started_at"))
+    # Beside a distinct count, every other measure would be shuffled once per ride.
+    rides = aggregate(rows, ["month_label"], "count(DISTINCT ride_id) AS rides")
+    totals = aggregate(
+        rows,
+        ["month_label"],
         "count(*) AS feature_rows",
-        "count(DISTINCT ride_id) AS rides",
         "count_if(is_member) AS member_rows",
         "count_if(is_raining) AS raining_rows",
         "min(started_at) AS first_start",
@@ -169,4 +171,5 @@ def feature_summary(store: Store, months: Sequence[str]) -> DataFrame:
         "avg(log_duration) AS mean_log_duration",
         "avg(euclidean_dist_m) AS mean_euclidean_dist_m",
     )
+    summary = totals.join(rides, "month_label").select(*dict.fromkeys(["month_label", *counts, *totals.columns]))
     return one_row_each(summary, "month_label", months).fillna(0, counts)

@@ -81,3 +81,11 @@ def test_months_are_replaced_through_gzipped_csv_without_shuffling_features(spar
     texts = [gzip.decompress(file.read_bytes()).decode() for file in (tmp_path / "store/staged").rglob("*.csv.gz")]
     assert {text.partition("\n")[0] for text in texts} == {",".join(schemas.FEATURE.names)}
     assert sum(text.count("\n") - 1 for text in texts) == RIDES
+
+
+def test_the_monthly_summary_shuffles_little_but_ride_ids(spark, store, trips):
+    store.table(schemas.FEATURE_TABLE).overwrite(small_builder(spark).features(trips))
+    with recording(spark) as activity:
+        summary = feature_jobs.feature_summary(store, ["2025-01", "2025-02", "2025-03"]).collect()
+    assert [(month.feature_rows, month.rides) for month in summary] == [(RIDES // 3, RIDES // 3)] * 3
+    assert activity.bytes_shuffled() < 1.2 * one_shuffle(trips.select("source_month", "ride_id"))
