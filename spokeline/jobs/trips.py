@@ -9,7 +9,16 @@ from spokeline.execution import materialize, run_together
 from spokeline.functions.clock import month_range
 from spokeline.operators.deliveries import latest_per_key
 from spokeline.operators.grouping import aggregate
-from spokeline.operators.trips import ARCHIVE_DELIVERY, MONTHLY_DELIVERY, clean_trips, ride_changes, screen_trips
+from spokeline.operators.key_filter import KeyFilter
+from spokeline.operators.trips import (
+    ARCHIVE_DELIVERY,
+    MONTHLY_DELIVERY,
+    TRIP_CHECKS,
+    clean_trips,
+    ride_changes,
+    screen_trips,
+)
+from spokeline.operators.validation import with_reason
 from spokeline.schemas import STAGED_TRIPS, TRIP_TABLE
 from spokeline.sources.trip_archives import unpack_archives
 from spokeline.storage.staging import DELIVERY
@@ -55,6 +64,8 @@ def merge_trips(
     A ride keeps the values of its newest delivery, also against what is already stored. Returns the accepted rows.
     """
     table = store.table(TRIP_TABLE)
+    if not table.folder.has_data():
+        return _load_history(store, trips, delivery, load)
     screening, deliveries, _ = run_together(
         store.spark, screen_trips(trips, delivery).checkpointed, trips.select(*delivery).distinct().count, table.create
     )
@@ -66,6 +77,23 @@ def merge_trips(
     return screening.accepted()
 
 
+def _load_history(store: Store, trips: DataFrame, delivery: Sequence[str], load: str | None) -> DataFrame:
+    """The first merge, which is the largest. A ride that comes only once needs no grouping, and so no shuffle."""
+    table, key = store.table(TRIP_TABLE), ["ride_id"]
+    repeats, _ = run_together(store.spark, lambda: KeyFilter.of_repeats(trips, key), table.create)
+    repeated, single = repeats.split(trips)
+    screening, single = screen_trips(repeated, delivery).checkpointed(), with_reason(single, TRIP_CHECKS)
+    usable = single.where("reason IS NULL").select(screening.accepted().columns)
+    rides = latest_per_key(screening.accepted(), key, delivery).unionByName(usable)
+
+    def set_aside() -> None:
+        rejected = screening.rejected().unionByName(single.where("reason IS NOT NULL"))
+        store.set_aside("trips", rejected, load or load_name(trips, *delivery))
+
+    run_together(store.spark, set_aside, lambda: table.upsert(rides, delivery, is_unique=True, is_balanced=True))
+    return screening.accepted().unionByName(usable)
+
+
 def ingest_archives(store: Store, archives: DataFrame, load: str) -> DataFrame:
     """Stage and merge ``archives`` beside those of earlier calls, and return their accepted records."""
     records = read_archives(store, archives, load)

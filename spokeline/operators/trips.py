@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokeline.functions.clock import month_label
 from spokeline.operators.deliveries import Screening, latest_per_key, screen
 from spokeline.operators.grouping import aggregate
+from spokeline.operators.key_filter import KeyFilter
 from spokeline.operators.validation import all_present, with_reason
 from spokeline.schemas import TRIP
 
@@ -82,7 +83,8 @@ def ride_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return rides.select("ride_id", F.struct(*TRIP_VALUES).alias(name), month)
 
     # Only the right side of an outer join can be broadcast, so a small batch first picks out its stored rides.
-    matches = stored.join(batch, "ride_id", "left_semi")
+    candidates, _ = KeyFilter.of(batch, ["ride_id"]).split(stored)
+    matches = candidates.join(batch, "ride_id", "left_semi")
     return side(batch, "new").join(side(matches, "old"), "ride_id", "left").selectExpr(
         "ride_id",
         "CASE WHEN old IS NULL THEN 'inserted' WHEN old = new THEN 'unchanged' ELSE 'updated' END AS outcome",

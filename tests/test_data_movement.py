@@ -6,7 +6,9 @@ import pytest
 
 from spokeline import schemas
 from spokeline.jobs import features as feature_jobs
+from spokeline.jobs.trips import merge_trips
 from spokeline.operators import features, key_filter
+from spokeline.operators.trips import ride_changes
 from spokeline.storage import tables
 from tests.event_log import recording
 from tests.support import assert_same_rows, small_builder
@@ -89,3 +91,15 @@ def test_the_monthly_summary_shuffles_little_but_ride_ids(spark, store, trips):
         summary = feature_jobs.feature_summary(store, ["2025-01", "2025-02", "2025-03"]).collect()
     assert [(month.feature_rows, month.rides) for month in summary] == [(RIDES // 3, RIDES // 3)] * 3
     assert activity.bytes_shuffled() < 1.2 * one_shuffle(trips.select("source_month", "ride_id"))
+
+
+def test_loading_and_correcting_trips_shuffles_only_the_rides_at_stake(spark, store, trips, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    again = trips.where("ride_id LIKE '00%'")
+    with recording(spark) as activity:
+        merge_trips(store, trips.union(again))
+        stored = store.table(schemas.TRIP_TABLE).read()
+        outcomes = ride_changes(stored, again.replace("member", "casual", "member_casual")).collect()
+    assert [row.outcome for row in outcomes] == ["updated"] * again.count()
+    assert activity.bytes_shuffled() < 0.6 * one_shuffle(trips)
+    assert_same_rows(stored.select(trips.columns), trips)
