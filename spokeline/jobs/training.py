@@ -89,10 +89,15 @@ def train(
     params: BoostingParams = BoostingParams(),
     name: str = MODEL_NAME,
     codes: CategoryCodes | None = None,
+    is_stored: bool = False,
 ) -> DurationModel:
-    """Fit and save the model ``name``, and return it as loaded back, so that what is measured is what will serve."""
+    """Fit and save the model ``name``, and return it as loaded back, so that what is measured is what will serve.
+
+    A set of rows that ``is_stored`` in files already is not copied for training.
+    """
     path = store.model_path(name)
-    DurationModel.fit(rows, params, codes).save(path)
+    fit = DurationModel.fit_stored if is_stored else DurationModel.fit
+    fit(rows, params, codes).save(path)
     return saved_model(store, name)
 
 
@@ -161,7 +166,7 @@ def train_and_evaluate(
     train_rows = materialize(model_inputs(train_rows, "ride_id"))
     sample = checkpoint(draw_sample(train_rows))
     params = tuning.best_params(tune(store, sample, candidates), params)
-    model = train(store, train_rows, params, model_name)
+    model = train(store, train_rows, params, model_name, is_stored=True)
 
     scored = checkpoint(model.predict(test_rows).select("ride_id", LABEL, PREDICTION))
     summary = scored.selectExpr(

@@ -11,7 +11,6 @@ chooses its splits from the provisional leaves of the older ones. By its last pa
 its leaf values are exact.
 """
 
-import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, closing
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from spokeline.execution import checkpoint
 from spokeline.learning.binning import BLOCK_ROW, MAX_BINS, TrainingSet, as_block, from_blocks
 from spokeline.learning.ensemble import Ensemble
+from spokeline.learning.histograms import leaf_histograms
 from spokeline.learning.trees import Tree
 
 MAX_DEPTH = 12
@@ -32,8 +32,6 @@ MAX_DEPTH = 12
 _TREES_PER_CHECKPOINT = 10
 # Histograms are added up in stages, in each of which a task receives about this many.
 _FAN_IN = 16
-# Sums of multiples of this step are exact up to two million, so the order of the rows cannot tip a split.
-_RESIDUAL_STEP = 2.0**-32
 _HISTOGRAM_ROW = "tree_no long, histogram binary, bytes long"
 _LEVEL_ROW = (
     "tree_no long, features array<long>, thresholds array<double>, rows array<double>, residual_sums array<double>"
@@ -94,23 +92,9 @@ def _next_levels(
 ) -> list[dict]:
     """One pass. For each growing tree, in order: the best split of every leaf, and the leaves that result."""
     bin_counts = [len(edges) for edges in training.edges]
-    *first_cells, cells_per_leaf = itertools.accumulate(bin_counts, initial=0)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple[int, np.ndarray]]:
-        histograms = [np.zeros((2, len(tree.values) * cells_per_leaf)) for tree in growing]
-        for bins, targets in from_blocks(batches):
-            residuals = targets - sum((tree.predict(bins) for tree in finished), base)
-            cells_within_leaf = bins + np.array(first_cells)[:, None]
-            for tree, (row_counts, residual_sums) in zip(growing, histograms):
-                leaves = tree.leaves_of(bins)
-                leaf_starts = leaves * cells_per_leaf
-                summands = np.rint(residuals / _RESIDUAL_STEP) * _RESIDUAL_STEP
-                for of_one_feature in cells_within_leaf:
-                    cells = leaf_starts + of_one_feature
-                    np.add.at(row_counts, cells, 1.0)
-                    np.add.at(residual_sums, cells, summands)
-                residuals -= tree.values.take(leaves)
-        return enumerate(histograms)
+        return enumerate(leaf_histograms(from_blocks(batches), bin_counts, base, finished, growing))
 
     def split(histograms: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for number, histogram in histograms:

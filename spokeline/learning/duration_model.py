@@ -32,7 +32,14 @@ class DurationModel:
         cls, train: DataFrame, params: BoostingParams = BoostingParams(), codes: CategoryCodes | None = None
     ) -> "DurationModel":
         """Fit to the label and the 19 features of all rows of ``train``, with the given ``codes`` or its own."""
-        train = checkpoint(train.selectExpr(LABEL, *MODEL_FEATURES))
+        return cls.fit_stored(checkpoint(train.selectExpr(LABEL, *MODEL_FEATURES)), params, codes)
+
+    @classmethod
+    def fit_stored(
+        cls, train: DataFrame, params: BoostingParams = BoostingParams(), codes: CategoryCodes | None = None
+    ) -> "DurationModel":
+        """Like :meth:`fit`, for rows that lie in files already and so can be read several times without a copy."""
+        train = train.selectExpr(LABEL, *MODEL_FEATURES)
         codes = codes or CategoryCodes.learn(train)
         features = codes.names(MODEL_FEATURES)
         with training_set(codes.apply(train), features, LABEL, params.max_bins, codes.sizes()) as training:

@@ -35,10 +35,12 @@ class CategoryCodes:
     @classmethod
     def learn(cls, train: DataFrame, features: Sequence[str] = CATEGORY_FEATURES) -> "CategoryCodes":
         """Number the cells of the training rows. The windows see one row per zone, so at most one per station."""
-        labelled = train.unpivot(LABEL, list(features), "feature", "cell").where("cell IS NOT NULL")
+        exact = train.selectExpr(*features, f"bigint(try_cast({LABEL} AS decimal(18, 9)) * {10**9}) AS billionths")
+        labelled = exact.unpivot("billionths", list(features), "feature", "cell").where("cell IS NOT NULL")
         others = key_table(train.sparkSession, "feature", features)
-        # Decimal sums are exact, so the order of the rows cannot change a place.
-        totals = f"count({LABEL}) AS n", f"sum(try_cast({LABEL} AS decimal(18, 9))) AS total"
+        # These sums are exact, so the order of the rows cannot change a place. Two longs add up faster than a decimal.
+        whole, fraction = (f"cast(sum(billionths {part} {10**9}) AS decimal(19, 0))" for part in ("div", "%"))
+        totals = "count(billionths) AS n", f"cast({whole} + {fraction} * 0.000000001BD AS decimal(28, 9)) AS total"
         cells = aggregate(labelled.unionByName(others, allowMissingColumns=True), ["feature", "cell"], *totals)
         mean = "try_divide(double(sum(total) OVER (PARTITION BY feature)), sum(n) OVER (PARTITION BY feature))"
         table = materialize(

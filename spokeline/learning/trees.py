@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# The top levels have so few nodes that testing all rows at each is quicker than looking up every row's own.
+_TOP_LEVELS = 4
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -32,8 +35,18 @@ class Tree:
     def leaves_of(self, matrix: np.ndarray) -> np.ndarray:
         """The leaf that each row of a features-by-rows matrix ends in."""
         cells, count = matrix.ravel(), matrix.shape[1]
-        rows, nodes = np.arange(count), np.zeros(count, np.intp)
-        for features, thresholds in zip(self.features, self.thresholds):
+        cuts = self.thresholds
+        if matrix.dtype.kind == "u":
+            # Bins are compared in their own narrow type.
+            cuts = [np.minimum(level, np.iinfo(matrix.dtype).max).astype(matrix.dtype) for level in cuts]
+        levels, nodes = list(zip(self.features, cuts)), np.zeros(count, np.uint8)
+        for features, thresholds in levels[:_TOP_LEVELS]:
+            goes_right = np.zeros(count, bool)
+            for node, (feature, threshold) in enumerate(zip(features, thresholds)):
+                goes_right |= (nodes == node) & (matrix[feature] > threshold)
+            nodes += nodes + goes_right.view(np.uint8)
+        rows, nodes = np.arange(count), nodes.astype(np.intp)
+        for features, thresholds in levels[_TOP_LEVELS:]:
             nodes += nodes + (cells.take((features * count).take(nodes) + rows) > thresholds.take(nodes))
         return nodes
 

@@ -81,7 +81,7 @@ def compare_saved_models(
     codes = training.save_zone_codes(store, train)
 
     def train_then_evaluate(name: str) -> DataFrame:
-        training.train(store, train, models[name], name, codes)
+        training.train(store, train, models[name], name, codes, is_stored=True)
         return training.evaluate(store, rows, name)
 
     return union_batches(run_together(spark, *(lambda name=name: train_then_evaluate(name) for name in models)))
