@@ -21,7 +21,7 @@ from spokeline.operators.trips import (
 from spokeline.operators.validation import with_reason
 from spokeline.schemas import STAGED_TRIPS, TRIP_TABLE
 from spokeline.sources.trip_archives import unpack_archives
-from spokeline.storage.staging import DELIVERY
+from spokeline.storage.bundles import Bundles
 from spokeline.storage.store import Store, load_name
 
 
@@ -46,12 +46,13 @@ def stage_trips(store: Store, trips: DataFrame) -> None:
 
     Records with an ``archive_id`` are one delivery per archive. Other rows are one per month.
     """
-    staged, carried = store.staged(STAGED_TRIPS), []
     if "archive_id" in trips.columns:
-        trips, carried = trips.withColumnRenamed("archive_id", DELIVERY), [DELIVERY]
+        Bundles(store, STAGED_TRIPS).write(clean_trips(trips, "archive_id"), trips.select("source_month", "archive_id"))
+        return
+    staged = store.staged(STAGED_TRIPS)
     usable = "count_if(start_station_id != '' AND end_station_id != '') AS usable"
-    emptied = aggregate(trips, ["source_month", *carried], usable).where("usable = 0")
-    _, all_have_rows = run_together(store.spark, lambda: staged.write(clean_trips(trips, *carried)), emptied.isEmpty)
+    emptied = aggregate(trips, ["source_month"], usable).where("usable = 0")
+    _, all_have_rows = run_together(store.spark, lambda: staged.write(clean_trips(trips)), emptied.isEmpty)
     if not all_have_rows:
         staged.clear(emptied)
 

@@ -14,6 +14,8 @@ from spokeline.sources.weather import history_fetches, history_hours, parse_weat
 from spokeline.storage.store import Store, load_name
 
 _NEWER_BY = ("fetched_at", "fetch_id")
+# Up to so many sites are read by the names of their folders; more are picked out of a scan of all.
+_MAX_NAMED_SITES = 100
 
 
 def _site_folder() -> Column:
@@ -34,6 +36,9 @@ def staged_weather(store: Store, locations: DataFrame | None = None) -> DataFram
     if locations is None:
         return staged.read().select(WEATHER.names)
     wanted = materialize(locations.select(_site_folder().alias("site")).distinct())
+    sites = [site for (site,) in wanted.take(_MAX_NAMED_SITES + 1)]
+    if len(sites) <= _MAX_NAMED_SITES and (present := [site for site in sites if site and staged.has_part(site)]):
+        return staged.read(present).select(WEATHER.names)
     return staged.read().join(wanted, "site", "left_semi").select(WEATHER.names)
 
 

@@ -37,7 +37,7 @@ class StagedCsv:
 
         A batch that ``is_balanced`` is written by the tasks that hold it.
         """
-        # The rows of a named delivery come from one file and lie together already.
+        # The rows of a named delivery lie together already, as they were read.
         arranged = rows if is_balanced or DELIVERY in rows.columns else self._arrange(rows)
         rows = self._delivered(arranged).selectExpr(*self.spec.schema.names, *self._folders)
         options = _WRITE_OPTIONS
@@ -65,6 +65,10 @@ class StagedCsv:
         """The staged values of the first ``split_by`` column, such as the months."""
         return self.folder.partition_values(self.spec.split_by[0])
 
+    def has_part(self, part: str) -> bool:
+        """Whether ``part`` is one of :meth:`parts`, without listing them."""
+        return self._part_folder(part).exists()
+
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """All staged rows, or those of some :meth:`parts`, with declared types and ``split_by`` restored."""
         if parts is None:
@@ -72,11 +76,14 @@ class StagedCsv:
                 raise MissingInputError(f"staged output {self.folder.path}", self.spec.made_by)
             sources = [self.folder]
         else:
-            if missing := sorted(set(parts) - set(self.parts())):
+            if missing := sorted({part for part in parts if not self.has_part(part)}):
                 raise MissingInputError(f"staged {self.spec.name} of {', '.join(missing)}", self.spec.made_by)
-            sources = [self.folder / f"{self.spec.split_by[0]}={part}" for part in parts]
+            sources = [self._part_folder(part) for part in parts]
         return read_csv(sources, self.spec.schema, self.folder, self.spec.split_by)
 
+    def _part_folder(self, part: str) -> Location:
+        return self.folder / f"{self.spec.split_by[0]}={part}"
+
     def _delivered(self, rows: DataFrame) -> DataFrame:
         return rows if DELIVERY in rows.columns else rows.withColumn(DELIVERY, F.lit(_WHOLE_OUTPUT))
 

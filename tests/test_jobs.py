@@ -13,7 +13,9 @@ from spokeline.jobs.stations import load_station_csv, refresh_stations, stored_s
 from spokeline.jobs.trips import apply_corrections, archive_load, ingest_trips, merge_trips, stage_trips
 from spokeline.jobs.weather import refresh_weather, staged_weather
 from spokeline.operators.holidays import new_york_rules
+from spokeline.storage.staging import StagedCsv
 from spokeline.storage.tables import Table
+from tests.event_log import recording
 from tests.support import (
     archive,
     archive_table,
@@ -157,3 +159,27 @@ def test_a_stopped_backfill_resumes_and_an_empty_month_is_cleared(spark, store):
     feature_jobs.replace_feature_months(store, builder, trips.limit(0), ["2025-02"])
     summary = feature_jobs.feature_summary(store, MONTHS)
     assert values(summary, "month_label", "feature_rows") == list(zip(MONTHS, [1, 0, 1]))
+
+
+def test_the_archives_of_a_load_share_files_and_each_can_be_replaced_alone(spark, store, tmp_path):
+    def stage(*rows):
+        stage_trips(store, frame(spark, rows, schemas.TRIP_TABLE.schema).coalesce(1))
+
+    staged = store.staged(schemas.STAGED_TRIPS)
+    stage(*(trip(ride, archive_id=n) for n, ride in enumerate("ABCD")), trip("E", "2025-02-10 08:00", archive_id=4))
+    assert len(list((tmp_path / "store/staged").rglob("*.csv"))) == 2
+    with stopping(StagedCsv, "write", after=StagedCsv.write):
+        stage(trip("X", archive_id=0))
+    stage(trip("X", archive_id=0), trip("E", "2025-02-10 08:00", archive_id=4, end_station_id=None))
+    assert values(staged.read(MONTHS[:2]), "ride_id") == ["B", "C", "D", "X"]
+    stage(trip("Y", archive_id=1))
+    assert values(staged.read(), "ride_id") == ["C", "D", "X", "Y"]
+
+
+def test_the_weather_of_a_few_sites_is_read_without_that_of_the_others(spark, store):
+    documents = [weather_document(name, ["2025-01-31T23:00"], [0]) for name in "abcdefghij"]
+    refresh_weather(store, document_table(spark, "weather_archives", *documents))
+    weather = staged_weather(store, frame(spark, [("b",), ("unknown",), (None,)], "location string"))
+    with recording(spark) as activity:
+        assert values(weather, "location") == ["b"]
+    assert (len(weather.inputFiles()), activity.rows_read()) == (1, 1)
