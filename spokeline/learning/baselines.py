@@ -107,7 +107,7 @@ def monthly_backtest(
         sizes = (f"'{month}' AS month_label", f"{train_rows}L AS train_rows", "count(*) AS test_rows")
         if train_rows == 0 or test.isEmpty():
             return test.selectExpr(*sizes, *(f"double(NULL) AS {name}" for name in ("baseline_mae", "mae", "bias")))
-        model = DurationModel.fit(train, params)
+        model = DurationModel.fit_stored(train, params)
         return model.predict(test).selectExpr(
             *sizes,
             f"{evaluation.constant_mae(model.train_mean)} AS baseline_mae",

@@ -1,5 +1,7 @@
 """One full run from features to a saved model, and everything that is reported or scored with it."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from spokeline.execution import materialize
 from spokeline.jobs import training
 from spokeline.jobs.features import landed_features
 from spokeline.jobs.scoring import RequestDesk, score_requests
-from spokeline.learning import baselines, evaluation
+from spokeline.learning import baselines, duration_model, evaluation
 from spokeline.learning.binning import training_set
 from spokeline.learning.boosting import BoostingParams
 from spokeline.learning.duration_model import DurationModel
@@ -180,6 +182,13 @@ def test_backtest_trains_only_on_earlier_months(features):
     assert abs(february.bias) <= february.mae <= 0.7 * february.baseline_mae
 
 
+def test_backtest_copies_no_training_rows_for_its_months(features):
+    with mock.patch.object(duration_model, "checkpoint", wraps=duration_model.checkpoint) as copy:
+        months = baselines.monthly_backtest(features, ["2026-01", "2026-02"], BoostingParams(0.5, 2, max_trees=2))
+    assert copy.call_count == 0
+    assert months.where("mae < baseline_mae").count() == 2
+
+
 def test_requests_get_a_prediction_unless_a_feature_is_missing(answers, dirty_dir):
     found = answers.to_pandas().set_index("request_id").sort_index()
     inputs = expected_rows("request_features", dirty_dir).to_pandas().set_index("request_id").sort_index()
